@@ -36,7 +36,7 @@ def forecast_views(views: DataFrame, active: DataFrame | None, first: date, last
     traffic = dict.fromkeys(days_between(first, last), 0) | dict(training.groupBy("date").sum("views").collect())
     half_life, damping = _tune(training, traffic, last - WEEK)
 
-    usual_week = WEEK.days * median(traffic.values())
+    usual_week = WEEK.days * _usual_day(list(traffic.values()))
     forecasts = materialize(
         counts.groupBy(*ADVERTISER_PRODUCT)
         .agg(
@@ -69,6 +69,12 @@ def _tune(training: DataFrame, traffic: dict[date, int], cutoff: date) -> tuple[
     return (_HALF_LIVES_IN_DAYS[best.choice], best.damping) if best else (_HALF_LIVES_IN_DAYS[-1], 1.0)
 
 
+def _usual_day(totals: list[int]) -> float:
+    """The views to expect on a day: the median of the days with traffic, times how often there is any."""
+    busy = [total for total in totals if total]
+    return median(busy) * len(busy) / len(totals) if busy else 0.0
+
+
 def _share(traffic: dict[date, int], cutoff: date, half_life: float) -> Column:
     """Aggregate: the product's share of all views up to ``cutoff``, with older days counting less."""
     daily_decay = 0.5 ** (1 / half_life)

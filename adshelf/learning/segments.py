@@ -23,7 +23,8 @@ def segment_advertisers(
 ) -> DataFrame:
     """Cluster the weekly profiles by k-means. ``distance`` is the squared distance to the segment's mean profile."""
     profiles = materialize(weekly_profiles(views, active))
-    if profiles.isEmpty():
+    # K-means needs two different points; with fewer there is only one segment anyway.
+    if profiles.select("profile").distinct().limit(2).count() < 2:
         assigned = profiles.withColumn("segment", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector(F.col("profile")))

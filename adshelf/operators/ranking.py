@@ -62,8 +62,11 @@ def close_gaps(df: DataFrame, by: Sequence[str], column: str) -> DataFrame:
     """Replace distinct integers by 1, 2, 3, … within each of many groups, keeping their order.
 
     Rows are numbered within blocks of neighbouring values, which bounds every window, and then shifted by the
-    size of their group's earlier blocks. Most groups lie in one block and need no shift.
+    size of their group's earlier blocks. Most groups lie in one block and need no shift. Keys must not be null.
     """
+    # The join implies these filters for one side only. Stated for both, they let the sides share their input.
+    for key in by:
+        df = df.where(F.isnotnull(key))
     block = [*by, "_block"]
     rows = df.withColumn("_block", F.shiftright(column, _BLOCK_BITS))
     sizes = rows.groupBy(*block).count()

@@ -56,6 +56,8 @@ def heavy_products(views: DataFrame, min_share: float = 0.0005, error_share: flo
         .withColumn("part", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("part")
         .agg(F.expr(f"approx_top_k_accumulate(product_id, {tracked})").alias("summary"), F.count("*").alias("n"))
+        # Combining fails on no summaries at all; with a constant group, an empty log has no group instead.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"), F.sum("n").alias("total_views"))
     )
     return (
