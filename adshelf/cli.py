@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adshelf.functions.lists import json_object
 from adshelf.operators import lookups
-from adshelf.operators.logs import stack_logs
-from adshelf.plans import daily, publishing
+from adshelf.operators.logs import rows_on, stack_logs
+from adshelf.plans import daily, late_rows, publishing
 from adshelf.queries.catalog import Query, all_queries
 from adshelf.schemas import ADS_LOG, CTR_MODEL, LIST_LENGTH, VIEWS_LOG
 from adshelf.session import build_session
@@ -34,12 +34,13 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "multiline": {"action": "store_true", "help": "quoted CSV fields may hold line breaks"},
     "output": {**_PATH, "help": "the folder that holds the staged logs and the recommendations"},
     "output-format": {"choices": [PARQUET, CSV], "default": PARQUET, "help": "format of the recommendations"},
-    "list-length": {"type": int, "default": LIST_LENGTH, "help": "products per list"},
-    "run-date": {**_DAY, "default": None, "help": "the day after the one to process; default: today"},
+    "list-length": {"dest": "k", "type": int, "default": LIST_LENGTH, "help": "products per list"},
+    "run-date": {**_DAY, "help": "the day after the one to process; default: today"},
     "resume": {"action": "store_true", "help": "do not stage again a day that is staged completely"},
-    "day": {**_DAY, "default": None, "help": "default: today"},
+    "day": {**_DAY, "help": "default: today"},
     "first": {**_DAY, "required": True},
     "last": {**_DAY, "required": True},
+    "received-from": {**_DAY, "help": "look for late rows only in the deliveries from this day on"},
     "advertiser": {"required": True},
     "model": {"default": CTR_MODEL},
 }
@@ -81,7 +82,7 @@ class Commands:
     def daily(self) -> None:
         """Stage yesterday's events and publish both models' lists."""
         run_date, args = self.args.run_date or self.today, self.args
-        daily.run_daily(*self._inputs(), run_date, self.staging, self.store, args.list_length, args.resume)
+        daily.run_daily(*self._inputs(), run_date, self.staging, self.store, args.k, args.resume)
 
     @takes(*_LOG_INPUTS, "run-date")
     def stage(self) -> None:
@@ -91,29 +92,31 @@ class Commands:
     @takes("run-date", "list-length")
     def score(self) -> None:
         """Only publish the lists of a day that is staged."""
-        daily.score_day(self.args.run_date or self.today, self.staging, self.store, self.args.list_length)
+        daily.score_day(self.args.run_date or self.today, self.staging, self.store, self.args.k)
 
     @takes(*_LOG_INPUTS, "list-length")
     def backfill(self) -> None:
         """Replace all recommendations by the lists of every day in the logs."""
         paths = [join_path(self.args.output, name) for name in ("overlap", "set_aside")]
-        publishing.backfill(*self._inputs(), self.store, *paths, self.args.list_length)
+        publishing.backfill(*self._inputs(), self.store, *paths, self.args.k)
 
     @takes(*_LOG_INPUTS, "run-date", "list-length")
     def republish(self) -> None:
         """Replace yesterday's lists straight from the logs, without staging."""
         day = daily.data_day(self.args.run_date or self.today)
-        publishing.republish_day(*self._inputs(), day, self.store, self.args.list_length)
+        publishing.republish_day(*self._inputs(), day, self.store, self.args.k)
 
     @takes(*_LOG_INPUTS, "first", "last", "list-length")
     def catch_up(self) -> None:
         """Publish the days and models of a range that have no lists yet."""
-        publishing.catch_up(*self._inputs(), self.args.first, self.args.last, self.store, self.args.list_length)
+        publishing.catch_up(*self._inputs(), self.args.first, self.args.last, self.store, self.args.k)
 
-    @takes(*_LOG_INPUTS, "list-length")
+    @takes(*_LOG_INPUTS, "received-from", "list-length")
     def refresh(self) -> None:
         """Correct the days that received late rows, and leave the changed places in OUTPUT/changes."""
-        changes = publishing.refresh_late_days(*self._inputs(), self.store, self.args.list_length)
+        logs, active = self._inputs()
+        events = rows_on(logs, late_rows.days_with_late_rows(logs, self.args.received_from))
+        changes = late_rows.refresh_late_days(late_rows.count_by_arrival(events, active), self.store, self.args.k)
         writer(changes, self.args.output_format).save(join_path(self.args.output, "changes"))
 
     @takes("export", "input-format", "multiline")

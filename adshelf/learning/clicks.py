@@ -23,7 +23,7 @@ from adshelf.sources.scratch import materialize
 
 # Each level's key, and the numbers of pseudo-events that are tried as the strength of its shrinkage.
 _LEVELS = {"advertiser": ["advertiser_id"], "product": ["product_id"], "pair": ADVERTISER_PRODUCT}
-_STRENGTHS = [10, 30, 100, 300, 3000]
+_STRENGTHS = {"advertiser": [30, 300], "product": [10, 100, 3000], "pair": [10, 30, 100, 1000]}
 _UNTUNED_STRENGTH = 30
 _VALIDATION_DAYS = 7
 
@@ -48,7 +48,7 @@ class ClickModel:
         is_validation = F.col("date") >= validation_start
         trials = _with_evidence(_per_pair(training.where(is_validation)), _per_pair(training.where(~is_validation)))
         for level in _LEVELS:
-            trials = trials.withColumn(level, F.explode(F.lit(_STRENGTHS)))
+            trials = trials.withColumn(level, F.explode(F.lit(_STRENGTHS[level])))
         trials = trials.withColumn("probability", _probability(clicks, events, {name: F.col(name) for name in _LEVELS}))
         losses = trials.groupBy(*_LEVELS).agg(_log_loss(F.col("probability")).alias("loss"))
         best = losses.orderBy("loss", *_LEVELS).first()

@@ -1,6 +1,6 @@
 """Separating a product's own click-through rate from its advertiser's good and bad days."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adshelf.operators.counts import count_ad_events, sums
@@ -12,32 +12,39 @@ from adshelf.sources.scratch import materialize
 def day_adjusted_ctr(ads: DataFrame, active: DataFrame | None = None, iterations: int = 10) -> DataFrame:
     """Fit clicks ≈ impressions × product rate × day factor, and return each product's rate as ``adjusted_ctr``.
 
-    This is iterative proportional fitting: from factors of 1, rates and factors are solved for in turn. Each step
-    groups by product or by day, never by advertiser alone. A product without clicks has rate 0 and adds nothing to
-    any factor, so it stays out of the loop.
+    This is iterative proportional fitting: from factors of 1, rates and factors are solved for in turn. A product's
+    days are packed into one row, so its rate needs no shuffle and an iteration exchanges only sums per advertiser
+    and day. A product without clicks has rate 0 and adds nothing to any factor, so it stays out of the loop.
     """
     if iterations < 1:
         raise ValueError(f"iterations must be at least 1, not {iterations}")
-    product = Window.partitionBy(*ADVERTISER_PRODUCT)
-    shown = count_ad_events(ads, active).where(F.col("impressions") > 0)
-    cells = materialize(shown.withColumn("product_clicks", F.sum("clicks").over(product)))
-    clicked = cells.where(F.col("product_clicks") > 0)
-    exposure = F.sum(F.col("impressions") * F.col("factor"))
+    products = materialize(
+        count_ad_events(ads, active)
+        .where(F.col("impressions") > 0)
+        .groupBy(*ADVERTISER_PRODUCT)
+        .agg(*sums("clicks", "impressions"), F.collect_list(F.struct("date", "clicks", "impressions")).alias("days"))
+    )
+    clicked = products.where(F.col("clicks") > 0)
+
+    def add_exposure(total: Column, day: Column) -> Column:
+        return total + day["impressions"] * F.col("factors")[day["date"]]
 
-    with_factors = clicked.withColumn("factor", F.lit(1.0))
+    rates = clicked.withColumn("rate", F.col("clicks") / F.col("impressions"))
     for _ in range(iterations - 1):
         factors = (
-            with_factors.withColumn("rate", _ratio(F.col("product_clicks"), exposure.over(product)))
+            rates.select("advertiser_id", "rate", F.inline("days"))
             .groupBy(*ADVERTISER_DAY)
             .agg(_ratio(F.sum("clicks"), F.sum(F.col("impressions") * F.col("rate"))).alias("factor"))
+            .groupBy("advertiser_id")
+            .agg(F.map_from_entries(F.collect_list(F.struct("date", "factor"))).alias("factors"))
         )
-        with_factors = skew_safe_join(clicked, factors, ADVERTISER_DAY, "left")
+        exposure = F.aggregate("days", F.lit(0.0), add_exposure)
+        rates = skew_safe_join(clicked, factors, ["advertiser_id"], "left")
+        rates = rates.withColumn("rate", _ratio(F.col("clicks"), exposure))
 
-    return (
-        with_factors.unionByName(cells.where(F.col("product_clicks") == 0), allowMissingColumns=True)
-        .groupBy(*ADVERTISER_PRODUCT)
-        .agg(*sums("clicks", "impressions"), _ratio(F.sum("clicks"), exposure).alias("adjusted_ctr"))
-    )
+    unclicked = products.where(F.col("clicks") == 0).withColumn("rate", F.lit(0.0))
+    fitted = rates.unionByName(unclicked, allowMissingColumns=True)
+    return fitted.select(*ADVERTISER_PRODUCT, "clicks", "impressions", F.col("rate").alias("adjusted_ctr"))
 
 
 def _ratio(dividend: Column, divisor: Column) -> Column:

@@ -38,7 +38,9 @@ def lists_with_trials(
     entries = keep_active(distinct_entries(select_lists(lists, modelo=CTR_MODEL)), active)
     published = materialize(top_k(entries, ADVERTISER_DAY, ["rank"], k, name="place").select(*PRODUCT_DAY, "place"))
 
-    evidence = pool_trailing_days(count_ad_events(ads, active), lookback_days)
+    first, last = (F.lit(day).cast("date") for day in published.agg(F.min("date"), F.max("date")).first())
+    counts = count_ad_events(ads, active).where(F.col("date").between(F.date_sub(first, lookback_days), last))
+    evidence = pool_trailing_days(counts, lookback_days).where(F.col("date").between(first, last))
     unproven = evidence.where(F.col("impressions") < proven_impressions).withColumn("upper_bound", wilson_upper_bound())
     promising = [F.desc("upper_bound"), F.desc("clicks"), "product_id"]
     # At most k of them can be listed already, so the first k + trial_places are sure to hold the trials.

@@ -14,9 +14,20 @@ from adshelf.operators.logs import is_click_or_impression, is_view, keep_active,
 from adshelf.schemas import CLICK, IMPRESSION, PRODUCT_DAY
 
 
+def event_kinds() -> dict[str, Column]:
+    """The name of each count, and the test for the rows of stacked logs that it counts."""
+    return {"clicks": F.col("type") == CLICK, "impressions": F.col("type") == IMPRESSION, "views": is_view()}
+
+
+def counted_events(logs: DataFrame) -> DataFrame:
+    """The usable clicks, impressions and views in stacked logs."""
+    return usable_rows(logs).where(is_view() | is_click_or_impression())
+
+
 def count_ad_events(ads: DataFrame, active: DataFrame | None = None, by: Sequence[str] = PRODUCT_DAY) -> DataFrame:
     """``clicks`` and ``impressions`` of every group that has either; a missing count is 0."""
-    return keep_active(usable_rows(ads).where(is_click_or_impression()).groupBy(*by).agg(*_ad_counts()), active)
+    events = usable_rows(ads).where(is_click_or_impression())
+    return keep_active(events.groupBy(*by).agg(*_counts("clicks", "impressions")), active)
 
 
 def count_views(views: DataFrame, active: DataFrame | None = None, by: Sequence[str] = PRODUCT_DAY) -> DataFrame:
@@ -26,8 +37,7 @@ def count_views(views: DataFrame, active: DataFrame | None = None, by: Sequence[
 
 def count_traffic(logs: DataFrame, active: DataFrame | None = None, by: Sequence[str] = PRODUCT_DAY) -> DataFrame:
     """``clicks``, ``impressions`` and ``views`` from stacked logs, in one shuffle and without a join."""
-    events = usable_rows(logs).where(is_view() | is_click_or_impression())
-    return keep_active(events.groupBy(*by).agg(*_ad_counts(), F.count_if(is_view()).alias("views")), active)
+    return keep_active(counted_events(logs).groupBy(*by).agg(*_counts("clicks", "impressions", "views")), active)
 
 
 def count_event_types(ads: DataFrame, active: DataFrame | None = None) -> DataFrame:
@@ -41,8 +51,6 @@ def sums(*columns: str) -> list[Column]:
     return [F.sum(column).alias(column) for column in columns]
 
 
-def _ad_counts() -> list[Column]:
-    return [
-        F.count_if(F.col("type") == CLICK).alias("clicks"),
-        F.count_if(F.col("type") == IMPRESSION).alias("impressions"),
-    ]
+def _counts(*names: str) -> list[Column]:
+    kinds = event_kinds()
+    return [F.count_if(kinds[name]).alias(name) for name in names]

@@ -3,7 +3,7 @@
 Equal rows are separate events, so nothing here removes duplicates.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -57,6 +57,12 @@ def rows_between(log: DataFrame, first: date, last: date) -> DataFrame:
     return with_day(log).where(F.col("date").between(first, last)).drop("date_text")
 
 
+def rows_on(log: DataFrame, days: Collection[date]) -> DataFrame:
+    """The rows of the given days."""
+    span = rows_between(log, min(days), max(days)) if days else with_day(log).drop("date_text")
+    return span.where(F.col("date").isin(list(days)))
+
+
 def keep_active(df: DataFrame, active: DataFrame | None) -> DataFrame:
     """The rows of the advertisers in ``active``, or all rows if it is ``None``.
 

@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adshelf.operators.counts import count_views
@@ -37,15 +37,16 @@ def advertiser_groups(logs: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every ``node`` that a two-column table links to another one with a member of its ``component``.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node joins the neighbour with the
-    lowest hash, or stays itself, and the merged nodes form the next, smaller graph. It takes a logarithmic number
-    of passes even for a long chain.
+    This is local contraction (Łącki, Mirrokni and Włodarczyk, 2018). Every node is merged into the node with the
+    lowest hash within two links of it, and the merged nodes form the next, much smaller graph. A star collapses at
+    once, and even a long chain takes only a logarithmic number of passes.
     """
     edges = materialize(_simple_edges(links.toDF("node", "neighbour")))
     merges = []
     for seed in count():
-        merges.append(_choose_leaders(edges, seed))
-        edges = materialize(_simple_edges(_relabel(_relabel(edges, "node", merges[-1]), "neighbour", merges[-1])))
+        leaders = materialize(_choose_leaders(edges, seed))
+        merges.append(leaders)
+        edges = materialize(_simple_edges(_relabel(_relabel(edges, "node", leaders), "neighbour", leaders)))
         if edges.isEmpty():
             break
     labels = merges.pop()
@@ -61,14 +62,11 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ticket(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("id"))
-
-    offers = edges.select(
-        F.least(ticket("node"), ticket("neighbour")).alias("ticket"),
-        F.explode(F.array("node", "neighbour")).alias("end"),
-    )
-    return offers.groupBy(F.col("end").alias("node")).agg(F.min("ticket")["id"].alias("leader"))
+    both_ways = edges.union(edges.select("neighbour", "node"))
+    tickets = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in edges.columns]
+    lowest_nearby = both_ways.groupBy("neighbour").agg(F.min(F.least(*tickets)).alias("ticket"))
+    offers = skew_safe_join(both_ways, lowest_nearby, ["neighbour"])
+    return offers.groupBy("node").agg(F.min("ticket")["id"].alias("leader"))
 
 
 def _relabel(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

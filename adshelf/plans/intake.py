@@ -1,7 +1,8 @@
 """Taking events in: good rows become typed logs, and the others go to a quarantine with a reason.
 
-Layout: ``root/outcome=accepted|quarantined/log=…/date=…/``. One job writes both outcomes, so the input is parsed
-once and no row can end up in both or in neither. A run replaces the folder, so running it again adds nothing.
+Layout: ``root/outcome=accepted|quarantined/log=…/``, for uploads followed by ``date=…/``. One job writes both
+outcomes, so the input is parsed once and no row can end up in both or in neither. A run replaces the folder, so
+running it again adds nothing.
 """
 
 from typing import NamedTuple
@@ -27,7 +28,10 @@ class Intake(NamedTuple):
 
 def validate_logs(logs: DataFrame, root: str) -> Intake:
     """Split stacked logs into the rows that the models can use, with typed days, and the rest, unchanged."""
-    accepted, quarantined = _write_by_outcome(with_fault_reason(logs), root)
+    rows = _with_folders(with_fault_reason(logs))
+    # Each task writes one file per outcome straight from its scan; the logs are not shuffled.
+    writer(rows).partitionBy("outcome", "log").save(root)
+    accepted, quarantined = _read_back(rows, root)
     event = ["advertiser_id", "product_id", "type"]
     return Intake(
         accepted.select("log_name", "date", *event, "received_at"),
@@ -42,24 +46,23 @@ def ingest_uploads(uploads: DataFrame, root: str) -> Intake:
         .withColumn("reason", F.coalesce("file_fault", "record_fault"))
         .where(F.isnotnull("record") | F.isnotnull("file_fault"))
         .withColumn("record", F.when(F.isnotnull("reason"), F.col("record")))
+        .withColumn("date", F.when(F.isnull("reason"), F.col("date")))
         .drop("file_fault", "record_fault")
     )
-    accepted, quarantined = _write_by_outcome(records, root)
+    rows = _with_folders(records)
+    writer(rows, partition_by=["outcome", "log", "date"]).save(root)
+    accepted, quarantined = _read_back(rows, root)
     return Intake(
         accepted.select("file_id", "log_name", "date", "advertiser_id", "product_id", "type"),
         quarantined.select("file_id", "log_name", "record_no", "record", "reason"),
     )
 
 
-def _write_by_outcome(rows: DataFrame, root: str) -> Intake:
-    is_good = F.isnull("reason")
-    filed = rows.withColumns(
-        {
-            "outcome": F.when(is_good, ACCEPTED).otherwise(QUARANTINED),
-            "log": folder_label(F.col("log_name")),
-            "date": F.when(is_good, F.col("date")),
-        }
-    )
-    writer(filed, partition_by=["outcome", "log", "date"]).save(root)
-    stored = reader(rows.sparkSession, filed.schema).load(root)
+def _with_folders(rows: DataFrame) -> DataFrame:
+    outcome = F.when(F.isnull("reason"), ACCEPTED).otherwise(QUARANTINED)
+    return rows.withColumns({"outcome": outcome, "log": folder_label(F.col("log_name"))})
+
+
+def _read_back(written: DataFrame, root: str) -> Intake:
+    stored = reader(written.sparkSession, written.schema).load(root)
     return Intake(*[stored.where(F.col("outcome") == outcome) for outcome in (ACCEPTED, QUARANTINED)])

@@ -2,20 +2,16 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adshelf.functions.dates import days_between, hours_into
+from adshelf.functions.dates import days_between
 from adshelf.operators.lists import with_combined_key, with_true_ranks
-from adshelf.operators.logs import rows_between, undated_rows, usable_rows
+from adshelf.operators.logs import rows_on, undated_rows
 from adshelf.operators.models import recommend
-from adshelf.schemas import LIST_ENTRY, LIST_LENGTH, MODELS
+from adshelf.schemas import LIST_LENGTH, MODELS
 from adshelf.sources.day_tables import ListStore
 from adshelf.sources.formats import writer
-from adshelf.sources.scratch import materialize
-
-# A day's lists are made at 06:00 on the next day; rows received from then on are late.
-DEADLINE_HOURS = 30
 
 
 def import_lists(lists: DataFrame, store: ListStore) -> DataFrame:
@@ -40,7 +36,7 @@ def backfill(
 
 def republish_day(logs: DataFrame, active: DataFrame, day: date, store: ListStore, k: int = LIST_LENGTH) -> None:
     """Replace one day's lists straight from the logs. Its old lists go even if nothing succeeds them."""
-    store.replace_days(recommend(rows_between(logs, day, day), active, k), [day])
+    store.replace_days(recommend(rows_on(logs, [day]), active, k), [day])
 
 
 def missing_days(store: ListStore, first: date, last: date) -> dict[str, list[date]]:
@@ -64,42 +60,5 @@ def catch_up(
     for modelo, its_days in missing.items():
         is_missing |= (F.col("modelo") == modelo) & F.col("date").isin(its_days)
     if days:
-        events = rows_between(logs, days[0], days[-1]).where(F.col("date").isin(days))
-        store.put(recommend(events, active, k).where(is_missing))
+        store.put(recommend(rows_on(logs, days), active, k).where(is_missing))
     return store.read(days).where(is_missing)
-
-
-def publish_on_time_lists(
-    logs: DataFrame, active: DataFrame, store: ListStore, k: int = LIST_LENGTH, deadline_hours: int = DEADLINE_HOURS
-) -> None:
-    """Replace the store by the lists as the nightly runs saw them, without the rows that came late."""
-    store.replace_all(recommend(usable_rows(logs).where(~_is_late(deadline_hours)), active, k))
-
-
-def refresh_late_days(
-    logs: DataFrame, active: DataFrame, store: ListStore, k: int = LIST_LENGTH, deadline_hours: int = DEADLINE_HOURS
-) -> DataFrame:
-    """Rebuild the days that received late rows, and return each product whose place differs from the stored one.
-
-    Only days on which something differs are rewritten, so a second run changes nothing and reports nothing.
-    """
-    events = usable_rows(logs)
-    late_days = _days_of(events.where(_is_late(deadline_hours)))
-    rebuilt = recommend(events.where(F.col("date").isin(late_days)), active, k).withColumnRenamed("rank", "new_rank")
-    stored = store.read(late_days).withColumnRenamed("rank", "old_rank")
-    compared = materialize(stored.join(rebuilt, LIST_ENTRY, "full"))
-
-    changes = compared.where(~F.col("old_rank").eqNullSafe(F.col("new_rank")))
-    if changed_days := _days_of(changes):
-        corrected = compared.where(F.col("date").isin(changed_days) & F.col("new_rank").isNotNull())
-        store.replace_days(corrected.withColumnRenamed("new_rank", "rank"), changed_days)
-    return changes
-
-
-def _is_late(deadline_hours: int) -> Column:
-    """A row without a receipt stamp is taken to be on time."""
-    return F.coalesce(F.col("received_at") >= hours_into(F.col("date"), deadline_hours), F.lit(False))
-
-
-def _days_of(rows: DataFrame) -> list[date]:
-    return [row.date for row in rows.select("date").distinct().collect()]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adshelf.operators.logs import stack_logs
-from adshelf.plans import daily, publishing
+from adshelf.plans import daily, late_rows, publishing
 from adshelf.plans.running_counts import RunningCounts
 from adshelf.queries.defaults import DAY, FIRST_DAY, LAST_DAY, LAST_WEEK_START, RUN_DATE, output_folder
 from adshelf.queries.shared_sql import LISTS, LOGS, lists_from
@@ -118,9 +118,9 @@ def late_rows_refresh(
     spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, output: str | None = None
 ) -> DataFrame:
     """Store the lists as the nightly runs saw them, correct them for late rows, and return the changed places."""
-    inputs, store = _logs_and_active(Tables(spark, data_dir)), _store(spark, output)
-    publishing.publish_on_time_lists(*inputs, store, k)
-    return publishing.refresh_late_days(*inputs, store, k)
+    counts, store = late_rows.count_by_arrival(*_logs_and_active(Tables(spark, data_dir))), _store(spark, output)
+    late_rows.publish_on_time_lists(counts, store, k)
+    return late_rows.refresh_late_days(counts, store, k)
 
 
 LATE_ROWS_REFRESH_SQL = f"""

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from adshelf.operators import traffic
-from adshelf.operators.logs import keep_advertisers, rows_between, stack_logs
+from adshelf.operators.logs import keep_advertisers, rows_on, stack_logs
 from adshelf.queries.defaults import DAY, LAST_DAY
 from adshelf.queries.shared_sql import LOGS
 from adshelf.schemas import LIST_LENGTH, PRODUCT_DAY
@@ -19,7 +19,7 @@ def advertiser_log_extract(
     spark: SparkSession, data_dir: str, *, day: date = DAY, advertiser_ids: Sequence[str] = _EXTRACTED_ADVERTISERS
 ) -> DataFrame:
     """One day's ad events for the advertisers that the caller names, active or not."""
-    events = rows_between(keep_advertisers(Tables(spark, data_dir).ads, advertiser_ids), day, day)
+    events = rows_on(keep_advertisers(Tables(spark, data_dir).ads, advertiser_ids), [day])
     return events.select(*PRODUCT_DAY, "type", "received_at")
 
 

@@ -8,8 +8,9 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
-    # Event logs compress to a few bytes per row, so even a small file is worth several tasks.
-    "spark.sql.files.openCostInBytes": "262144",
+    # Event logs compress to a few bytes per row, so even a small file or shuffle is worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Product-day keys overflow the small first-level map at once; probing it only costs time.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Streaming state belongs on disk, not on the executors' heap.

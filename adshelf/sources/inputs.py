@@ -76,10 +76,10 @@ def _typed(part: DataFrame, field: StructField) -> Column:
 class Tables:
     """A folder that holds the input tables under their usual names, each as ``NAME.parquet`` or ``NAME.csv``."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, multiline: bool = False) -> None:
         self.spark = spark
         self.folder = folder
-        self._reader = InputReader(spark)
+        self._reader = InputReader(spark, multiline=multiline)
 
     def path(self, name: str) -> str:
         """Where a table lies. Parquet is preferred if both forms exist."""

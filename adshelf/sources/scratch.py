@@ -17,15 +17,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and continue from the written rows.
+def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``df`` once and continue from the written rows, in the same session unless ``spark`` is another.
 
     Parquet is used instead of ``checkpoint()`` because it is far smaller, can be pruned by column and tells the
     planner the true size of the table.
     """
     path = join_path(scratch_folder(df.sparkSession, "step"), "rows")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return (spark or df.sparkSession).read.schema(df.schema).parquet(path)
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -13,6 +13,7 @@ from adshelf.schemas import ADVERTISER_PRODUCT, BIGINT, BOOLEAN, DAY, DOUBLE, MO
 from adshelf.sources.day_tables import DayTable
 from adshelf.sources.files import join_path
 from adshelf.sources.formats import read_if_present, writer
+from adshelf.sources.scratch import materialize
 from adshelf.streaming.base import LedgerJob, StreamJob
 
 
@@ -33,6 +34,8 @@ class FirstSeenProducts(StreamJob):
 
     def apply_batch(self, new_pairs: DataFrame, batch_id: int) -> None:
         """Announce one batch's pairs in a folder of their own, which a replay overwrites."""
+        # A stateful stream's own session has adaptive execution off, and only that can split a hot advertiser.
+        new_pairs = materialize(new_pairs, self.spark)
         known = self.lists.select(*ADVERTISER_PRODUCT).distinct()
         news = keep_active(new_pairs, self.active).join(known, ADVERTISER_PRODUCT, "left_anti")
         writer(news).save(self._path("announced", f"batch={batch_id}"))

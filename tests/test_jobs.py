@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from adshelf.operators.logs import stack_logs
-from adshelf.plans import daily, publishing
+from adshelf.plans import daily, late_rows, publishing
 from adshelf.plans.running_counts import RunningCounts
 from adshelf.schemas import AD_EVENTS, PRODUCT_VIEWS
 from adshelf.sources.day_tables import DayTable, ListStore
@@ -162,13 +162,16 @@ def test_late_rows_correct_their_day_once(spark, tmp_path, logs, active, store):
     just_in_time = stacked(spark, [(APRIL_27, "B", "p4", 0, 0, 1)], datetime(2023, 4, 28, 5, 59, 59))
     late = stacked(spark, [(APRIL_28, "A", "p3", 0, 0, 2)], datetime(2023, 4, 29, 6))
     logs = logs.unionByName(just_in_time).unionByName(late)
-    publishing.publish_on_time_lists(logs, active, store, k=2)
+    assert late_rows.days_with_late_rows(logs) == [APRIL_28]
+    assert late_rows.days_with_late_rows(logs, received_from=date(2023, 4, 30)) == []
+    counts = late_rows.count_by_arrival(logs, active)
+    late_rows.publish_on_time_lists(counts, store, k=2)
     assert as_lists(store.read()) == LISTS_OF_TWO
     punctual_day = data_files(tmp_path / "store" / f"date={APRIL_27}")
 
-    changes = publishing.refresh_late_days(logs, active, store, k=2)
+    changes = late_rows.refresh_late_days(counts, store, k=2)
     assert rows(changes, "product_id", "old_rank", "new_rank") == [("p1", 1, 2), ("p2", 2, None), ("p3", None, 1)]
-    assert rows(publishing.refresh_late_days(logs, active, store, k=2)) == []
+    assert rows(late_rows.refresh_late_days(counts, store, k=2)) == []
     assert as_lists(store.read()) == LISTS_OF_TWO | {(APRIL_28, "A", "modelo_2"): ["p3", "p1"]}
     assert data_files(tmp_path / "store" / f"date={APRIL_27}") == punctual_day
 
