@@ -18,7 +18,7 @@ from adshelf.schemas import ADS_LOG, CTR_MODEL, LIST_LENGTH, VIEWS_LOG
 from adshelf.session import build_session
 from adshelf.sources.day_tables import ListStore
 from adshelf.sources.files import join_path
-from adshelf.sources.formats import CSV, PARQUET, writer
+from adshelf.sources.formats import CSV, PARQUET, write_table
 from adshelf.sources.inputs import InputReader
 from adshelf.sources.staged_logs import StagedLogs
 
@@ -117,7 +117,7 @@ class Commands:
         logs, active = self._inputs()
         events = rows_on(logs, late_rows.days_with_late_rows(logs, self.args.received_from))
         changes = late_rows.refresh_late_days(late_rows.count_by_arrival(events, active), self.store, self.args.k)
-        writer(changes, self.args.output_format).save(join_path(self.args.output, "changes"))
+        write_table(changes, join_path(self.args.output, "changes"), self.args.output_format)
 
     @takes("export", "input-format", "multiline")
     def import_lists(self) -> None:

@@ -18,7 +18,7 @@ from adshelf.operators.counts import count_ad_events, sums
 from adshelf.operators.joins import skew_safe_join
 from adshelf.schemas import ADVERTISER_PRODUCT
 from adshelf.sources.files import join_path, read_text, write_text
-from adshelf.sources.formats import writer
+from adshelf.sources.formats import write_table
 from adshelf.sources.scratch import materialize
 
 # Each level's key, and the numbers of pseudo-events that are tried as the strength of its shrinkage.
@@ -63,7 +63,7 @@ class ClickModel:
 
     def save(self, path: str) -> None:
         """Write the model to a folder."""
-        writer(self.evidence).save(join_path(path, "evidence"))
+        write_table(self.evidence, join_path(path, "evidence"))
         settings = {"clicks": self.clicks, "events": self.events, "strengths": self.strengths}
         write_text(self.evidence.sparkSession, join_path(path, "settings.json"), json.dumps(settings))
 

@@ -7,7 +7,7 @@ per community, never once per advertiser, so the work grows in step with the dat
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adshelf.learning.scorecard import Scorecard
@@ -21,7 +21,7 @@ _EVERYONE = "everyone"
 
 
 def suggest_products(
-    views: DataFrame, active: DataFrame | None, first: date, last: date, k: int = LIST_LENGTH, iterations: int = 3
+    views: DataFrame, active: DataFrame | None, first: date, last: date, k: int = LIST_LENGTH, iterations: int = 2
 ) -> tuple[DataFrame, Scorecard]:
     """Suggest ``k`` products per advertiser from the days before ``first``, and count the hits up to ``last``.
 
@@ -46,22 +46,22 @@ def suggest_products(
 
 
 def find_communities(pairs: DataFrame, iterations: int) -> DataFrame:
-    """The ``community`` of each advertiser that shares a product, from the ``views`` per advertiser and product.
+    """The ``community`` of each advertiser that shares a product, from distinct advertiser and product pairs.
 
-    In each iteration a product takes the community that views it most, and then an advertiser takes the community
-    that most of its shared products have.
+    In each iteration a product takes the community that most of its advertisers have, and then an advertiser the one
+    that most of its shared products have. Votes are not weighted by views, or one giant would absorb everybody.
     """
     sellers = pairs.groupBy("product_id").count().where(F.col("count") > 1)
     shared = materialize(skew_safe_join(pairs, sellers, ["product_id"], "left_semi"))
     advertisers = shared.select("advertiser_id", F.col("advertiser_id").alias("community")).distinct()
     for _ in range(iterations):
-        products = _elect(skew_safe_join(shared, advertisers, ["advertiser_id"]), "product_id", F.sum("views"))
-        advertisers = _elect(skew_safe_join(shared, products, ["product_id"]), "advertiser_id", F.count("*"))
+        products = _elect(skew_safe_join(shared, advertisers, ["advertiser_id"]), "product_id")
+        advertisers = _elect(skew_safe_join(shared, products, ["product_id"]), "advertiser_id")
     return advertisers
 
 
-def _elect(ballots: DataFrame, voter: str, votes: Column) -> DataFrame:
-    tally = ballots.groupBy(voter, "community").agg((-votes).alias("minus_votes"))
+def _elect(ballots: DataFrame, voter: str) -> DataFrame:
+    tally = ballots.groupBy(voter, "community").agg((-F.count("*")).alias("minus_votes"))
     return tally.groupBy(voter).agg(F.min(F.struct("minus_votes", "community"))["community"].alias("community"))
 
 

@@ -37,6 +37,15 @@ def least_viewed_products(views: DataFrame, active: DataFrame | None = None, k:
     return ranked.select(*RANKED_PRODUCT, "views")
 
 
+def consolidate(ctr_lists: DataFrame, view_lists: DataFrame) -> DataFrame:
+    """Label and stack two separately ranked results, for instance to publish a variant of either model."""
+    labelled = [
+        ranked.withColumn("modelo", F.lit(modelo)).select(RECOMMENDATIONS.names)
+        for ranked, modelo in ((ctr_lists, CTR_MODEL), (view_lists, VIEWS_MODEL))
+    ]
+    return DataFrame.unionByName(*labelled)
+
+
 def model_scores(counts: DataFrame) -> DataFrame:
     """Each model's candidates and their ``score``, from clicks, impressions and views per product-day."""
     scores = counts.select(

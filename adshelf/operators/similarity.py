@@ -29,7 +29,8 @@ def similar_advertisers(views: DataFrame, min_jaccard: float = 0.5, block_size:
     pairs = materialize(usable_rows(views).select(*ADVERTISER_PRODUCT).distinct())
     owners = materialize(_fold_equal_catalogues(pairs, block_size))
     catalogues = owners.where(F.col("advertiser_id") == F.col("catalogue"))
-    contents = skew_safe_join(pairs.toDF("catalogue", "product_id"), catalogues.select("catalogue", "size"), ["catalogue"])
+    sizes = catalogues.select("catalogue", "size")
+    contents = skew_safe_join(pairs.toDF("catalogue", "product_id"), sizes, ["catalogue"])
 
     similar = _verify(_candidates(contents, min_jaccard), pairs).where(F.col("jaccard") >= min_jaccard)
     equal = catalogues.where(F.col("n_owners") > 1).select("catalogue", "catalogue", "size", F.lit(1.0))

@@ -11,6 +11,9 @@ from adshelf.schemas import ADS_LOG
 _EVENT_COLUMNS = ["advertiser_id", "product_id", "type", "date"]
 _MALFORMED = ["broken_quoting", "wrong_field_count"]
 
+# Parsing a record costs far more than moving it, so the records of a large file are shared out in chunks.
+_RECORDS_PER_CHUNK = 1000
+
 
 def latest_uploads(uploads: DataFrame) -> DataFrame:
     """The last upload of each file name. The winners are chosen without reading any body."""
@@ -36,6 +39,9 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     records = (
         _bind_headers(uploads)
         .select("*", F.posexplode_outer("records").alias("index", "record"))
+        .drop("records")
+        .withColumn("chunk", F.floor(F.col("index") / _RECORDS_PER_CHUNK))
+        .hint("rebalance", "file_id", "chunk")
         .withColumn("fields", F.explode(F.array(csv_fields(F.col("record")))))
         .withColumns({name: csv_value(F.try_element_at("fields", f"{name}_at")) for name in _EVENT_COLUMNS})
     )

@@ -71,9 +71,11 @@ def stable_lists(
         fields = {"date": day["date"], "ranking": day["ranking"], "n_kept": F.size(kept), "products": products}
         return F.array_append(built, F.struct(*[value.alias(name) for name, value in fields.items()]))
 
-    rankings = top_products(views, active, keep_within).groupBy(*ADVERTISER_DAY).agg(products_by_rank().alias("ranking"))
     return (
-        rankings.groupBy("advertiser_id")
+        top_products(views, active, keep_within)
+        .groupBy(*ADVERTISER_DAY)
+        .agg(products_by_rank().alias("ranking"))
+        .groupBy("advertiser_id")
         .agg(timeline("ranking").alias("days"))
         .select("advertiser_id", F.inline(F.aggregate("days", F.array().cast(_BUILT_LISTS), add_day)))
         .select("*", F.posexplode("products").alias("index", "product_id"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from adshelf.operators.logs import with_fault_reason
 from adshelf.operators.uploads import latest_uploads, parse_uploads
 from adshelf.sources.day_tables import folder_label
-from adshelf.sources.formats import reader, writer
+from adshelf.sources.formats import reader, write_table
 
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
@@ -30,7 +30,7 @@ def validate_logs(logs: DataFrame, root: str) -> Intake:
     """Split stacked logs into the rows that the models can use, with typed days, and the rest, unchanged."""
     rows = _with_folders(with_fault_reason(logs))
     # Each task writes one file per outcome straight from its scan; the logs are not shuffled.
-    writer(rows).partitionBy("outcome", "log").save(root)
+    write_table(rows, root, partition_by=["outcome", "log"], rebalance=False)
     accepted, quarantined = _read_back(rows, root)
     event = ["advertiser_id", "product_id", "type"]
     return Intake(
@@ -50,7 +50,7 @@ def ingest_uploads(uploads: DataFrame, root: str) -> Intake:
         .drop("file_fault", "record_fault")
     )
     rows = _with_folders(records)
-    writer(rows, partition_by=["outcome", "log", "date"]).save(root)
+    write_table(rows, root, partition_by=["outcome", "log", "date"])
     accepted, quarantined = _read_back(rows, root)
     return Intake(
         accepted.select("file_id", "log_name", "date", "advertiser_id", "product_id", "type"),

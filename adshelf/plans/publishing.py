@@ -11,7 +11,7 @@ from adshelf.operators.logs import rows_on, undated_rows
 from adshelf.operators.models import recommend
 from adshelf.schemas import LIST_LENGTH, MODELS
 from adshelf.sources.day_tables import ListStore
-from adshelf.sources.formats import writer
+from adshelf.sources.formats import write_table
 
 
 def import_lists(lists: DataFrame, store: ListStore) -> DataFrame:
@@ -27,10 +27,10 @@ def backfill(
 
     The same rows with their combined key go to ``overlap_path``, and undated log rows to ``set_aside_path``.
     """
-    writer(undated_rows(logs), store.fmt, ["log_name"]).save(set_aside_path)
+    write_table(undated_rows(logs), set_aside_path, store.fmt, ["log_name"])
     store.replace_all(recommend(logs, active, k))
     published = store.read()
-    writer(with_combined_key(published), store.fmt).save(overlap_path)
+    write_table(with_combined_key(published), overlap_path, store.fmt)
     return published
 
 

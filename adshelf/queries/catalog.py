@@ -5,7 +5,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from adshelf.queries import changes, estimates, exchange, jobs, learned, lists, models, quality, requests, streams, traffic
+from adshelf.queries import (
+    changes,
+    estimates,
+    exchange,
+    jobs,
+    learned,
+    lists,
+    models,
+    quality,
+    requests,
+    streams,
+    traffic,
+)
 
 Query = Callable[..., DataFrame]
 

@@ -77,9 +77,9 @@ BACKFILL_RECOMMENDATIONS_SQL = f"WITH {LOGS} SELECT * FROM {lists_from('served')
 def publish_day_upsert(
     spark: SparkSession, data_dir: str, *, day: date = DAY, k: int = LIST_LENGTH, output: str | None = None
 ) -> DataFrame:
-    """Store the published lists, replace one day by a rerun from the logs, and return the whole store."""
-    tables, store = Tables(spark, data_dir), _store(spark, output)
-    publishing.import_lists(tables.lists, store)
+    """Replace one day of the stored lists by a rerun from the logs, and return the whole store."""
+    tables = Tables(spark, data_dir)
+    store = _store_of_published_lists(tables, output)
     publishing.republish_day(*_logs_and_active(tables), day, store, k)
     return store.read()
 
@@ -101,9 +101,9 @@ def catch_up_missing_days(
     k: int = LIST_LENGTH,
     output: str | None = None,
 ) -> DataFrame:
-    """Store the published lists, add the days and models that they lack, and return what was added."""
-    tables, store = Tables(spark, data_dir), _store(spark, output)
-    publishing.import_lists(tables.lists, store)
+    """Add the days and models that the stored lists lack, and return what was added."""
+    tables = Tables(spark, data_dir)
+    store = _store_of_published_lists(tables, output)
     return publishing.catch_up(*_logs_and_active(tables), first, last, store, k)
 
 
@@ -117,9 +117,13 @@ WHERE date BETWEEN '2023-04-10' AND '2023-05-07'
 def late_rows_refresh(
     spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, output: str | None = None
 ) -> DataFrame:
-    """Store the lists as the nightly runs saw them, correct them for late rows, and return the changed places."""
+    """Correct the stored lists for late rows, and return the changed places.
+
+    A new store starts with the lists as the nightly runs saw them.
+    """
     counts, store = late_rows.count_by_arrival(*_logs_and_active(Tables(spark, data_dir))), _store(spark, output)
-    late_rows.publish_on_time_lists(counts, store, k)
+    if not store.days():
+        late_rows.publish_on_time_lists(counts, store, k)
     return late_rows.refresh_late_days(counts, store, k)
 
 
@@ -160,3 +164,11 @@ def _logs_and_active(tables: Tables) -> tuple[DataFrame, DataFrame]:
 
 def _store(spark: SparkSession, output: str | None) -> ListStore:
     return ListStore(spark, join_path(output_folder(spark, output), "recommendations"))
+
+
+def _store_of_published_lists(tables: Tables, output: str | None) -> ListStore:
+    """The store in ``output``. A new one starts with the published lists."""
+    store = _store(tables.spark, output)
+    if not store.days():
+        publishing.import_lists(tables.lists, store)
+    return store

@@ -6,6 +6,7 @@ from adshelf.operators.logs import stack_logs
 from adshelf.queries.defaults import output_folder
 from adshelf.queries.shared_sql import CALLS, LISTS, LOGS, lists_from
 from adshelf.schemas import ADS_LOG, API_REQUESTS, LIST_LENGTH, LOG_SCHEMAS, VIEWS_LOG
+from adshelf.sources.files import join_path
 from adshelf.sources.inputs import Tables
 from adshelf.streaming.base import read_stream
 from adshelf.streaming.monitoring import FeedSessions, FirstSeenProducts, RequestHitRate
@@ -16,7 +17,8 @@ from adshelf.streaming.traffic import ClickedAndViewed, LiveCtr, LiveRecommendat
 def stream_stage_logs(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Stage ad events continuously: parse days, keep active advertisers and append each row to its day."""
     tables = Tables(spark, data_dir)
-    return ContinuousStaging(spark, output_folder(spark, output), tables.active).run(_log(tables, ADS_LOG))
+    job = ContinuousStaging(spark, _job_folder(spark, output, "staging"), tables.active)
+    return job.run(_log(tables, ADS_LOG))
 
 
 STREAM_STAGE_LOGS_SQL = f"""
@@ -27,7 +29,8 @@ WITH {LOGS} SELECT date, advertiser_id, product_id, type, received_at FROM stage
 def stream_daily_ctr(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Keep daily click-through rates current, accepting rows for two days after their day ends."""
     tables = Tables(spark, data_dir)
-    return LiveCtr(spark, output_folder(spark, output), tables.active).run(_log(tables, ADS_LOG))
+    job = LiveCtr(spark, _job_folder(spark, output, "daily_ctr"), tables.active)
+    return job.run(_log(tables, ADS_LOG))
 
 
 STREAM_DAILY_CTR_SQL = f"""
@@ -43,7 +46,8 @@ def stream_recommendations(
 ) -> DataFrame:
     """Keep both models' daily lists current from the event streams instead of waiting for the nightly run."""
     tables = Tables(spark, data_dir)
-    return LiveRecommendations(spark, output_folder(spark, output), tables.active, k).run(_both_logs(tables))
+    job = LiveRecommendations(spark, _job_folder(spark, output, "recommendations"), tables.active, k)
+    return job.run(_both_logs(tables))
 
 
 STREAM_RECOMMENDATIONS_SQL = f"WITH {LOGS} SELECT * FROM {lists_from('served')}"
@@ -52,7 +56,8 @@ STREAM_RECOMMENDATIONS_SQL = f"WITH {LOGS} SELECT * FROM {lists_from('served')}"
 def stream_sliding_views(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Track each advertiser's views over a sliding eight-day window."""
     tables = Tables(spark, data_dir)
-    return SlidingViews(spark, output_folder(spark, output), tables.active).run(_log(tables, VIEWS_LOG))
+    job = SlidingViews(spark, _job_folder(spark, output, "sliding_views"), tables.active)
+    return job.run(_log(tables, VIEWS_LOG))
 
 
 STREAM_SLIDING_VIEWS_SQL = f"""
@@ -66,7 +71,8 @@ GROUP BY ALL
 def stream_first_seen_products(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Announce each product once, when it first appears in an advertiser's ad or view stream."""
     tables = Tables(spark, data_dir)
-    return FirstSeenProducts(spark, output_folder(spark, output), tables.active, tables.lists).run(_both_logs(tables))
+    job = FirstSeenProducts(spark, _job_folder(spark, output, "first_seen"), tables.active, tables.lists)
+    return job.run(_both_logs(tables))
 
 
 STREAM_FIRST_SEEN_PRODUCTS_SQL = f"""
@@ -79,7 +85,8 @@ EXCEPT SELECT advertiser_id, product_id FROM published_lists
 def stream_clicked_and_viewed(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Match the two event streams to find the products that were both clicked and viewed on a day."""
     tables = Tables(spark, data_dir)
-    return ClickedAndViewed(spark, output_folder(spark, output), tables.active).run(_both_logs(tables))
+    job = ClickedAndViewed(spark, _job_folder(spark, output, "clicked_and_viewed"), tables.active)
+    return job.run(_both_logs(tables))
 
 
 STREAM_CLICKED_AND_VIEWED_SQL = f"""
@@ -94,7 +101,8 @@ def stream_request_hit_rate(spark: SparkSession, data_dir: str, *, output: str |
     """Monitor the request stream: per hour, how many recommendation lookups found a list."""
     tables = Tables(spark, data_dir)
     requests = read_stream(spark, tables.path("api_requests"), API_REQUESTS)
-    return RequestHitRate(spark, output_folder(spark, output), tables.lists).run(requests)
+    job = RequestHitRate(spark, _job_folder(spark, output, "hit_rate"), tables.lists)
+    return job.run(requests)
 
 
 STREAM_REQUEST_HIT_RATE_SQL = f"""
@@ -109,7 +117,8 @@ WHERE endpoint = 'recommendation' GROUP BY hour_start
 def stream_feed_sessions(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Detect from the ad stream when each advertiser's traffic runs and when it pauses for over six hours."""
     tables = Tables(spark, data_dir)
-    return FeedSessions(spark, output_folder(spark, output), tables.active).run(_log(tables, ADS_LOG))
+    job = FeedSessions(spark, _job_folder(spark, output, "feed_sessions"), tables.active)
+    return job.run(_log(tables, ADS_LOG))
 
 
 STREAM_FEED_SESSIONS_SQL = """
@@ -127,6 +136,10 @@ FROM numbered GROUP BY advertiser_id, session
 """
 
 
+def _job_folder(spark: SparkSession, output: str | None, name: str) -> str:
+    return join_path(output_folder(spark, output), "streams", name)
+
+
 def _log(tables: Tables, log_name: str) -> DataFrame:
     return read_stream(tables.spark, tables.path(log_name), LOG_SCHEMAS[log_name])
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField, StructType
 
 from adshelf.schemas import BIGINT, RECOMMENDATIONS, TEXT
 from adshelf.sources.files import join_path, matching_paths
-from adshelf.sources.formats import PARQUET, empty_table, read_if_present, writer
+from adshelf.sources.formats import PARQUET, empty_table, read_if_present, write_partitions, write_table
 
 _DAY_FOLDER = re.compile(r"/date=(\d{4}-\d\d-\d\d)")
 
@@ -42,12 +42,11 @@ class DayTable:
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        writer(self._as_stored(rows), self.fmt, self.partition_by).save(self.root)
+        write_table(self._as_stored(rows), self.root, self.fmt, self.partition_by)
 
     def put(self, rows: DataFrame) -> None:
-        """Add or replace the folders that ``rows`` fall into. Each is written aside and then moved into place."""
-        target = writer(self._as_stored(rows), self.fmt, self.partition_by)
-        target.option("partitionOverwriteMode", "dynamic").save(self.root)
+        """Add or replace the folders that ``rows`` fall into. A job that fails leaves them as they were."""
+        write_partitions(self._as_stored(rows), self.root, self.fmt, self.partition_by)
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
         """Make ``rows``, which must all be dated within ``days``, the content of those days.
@@ -58,7 +57,7 @@ class DayTable:
         self.put(rows)
         stale_files = earlier_files and earlier_files & set(self._scan(days).inputFiles())
         for folder in {unquote(file).rpartition("/")[0] for file in stale_files}:
-            writer(empty_table(self.spark, self.schema).drop(*self.partition_by), self.fmt).save(folder)
+            write_table(empty_table(self.spark, self.schema).drop(*self.partition_by), folder, self.fmt)
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return rows.select(self.schema.names)

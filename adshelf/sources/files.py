@@ -1,5 +1,7 @@
 """Paths on any file system that the cluster can reach: local, HDFS or an object store."""
 
+from collections.abc import Sequence
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -21,6 +23,15 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def holds_only(spark: SparkSession, path: str, name_patterns: Sequence[str]) -> bool:
+    """Whether ``path`` is absent, or a folder whose entries all match one of the glob patterns."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return True
+    _, matching = _locate(spark, join_path(path, "{" + ",".join(name_patterns) + "}"))
+    return len(file_system.globStatus(matching) or []) == len(file_system.listStatus(location))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file that is not empty."""
     return spark.read.text(path, wholetext=True).first().value

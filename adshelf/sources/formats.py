@@ -1,4 +1,4 @@
-"""Readers and writers for Parquet and CSV, set up so that ids survive a round trip byte for byte."""
+"""Readers and writers for Parquet and CSV, set up so that ids come back byte for byte."""
 
 from collections import defaultdict
 from collections.abc import Sequence
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adshelf.sources.files import exists
+from adshelf.sources.files import exists, holds_only
 
 PARQUET = "parquet"
 CSV = "csv"
@@ -29,24 +29,26 @@ _CSV_READING = {**_CSV_DIALECT, "nullValue": chr(0xFDD0) + chr(0xFDD1)}
 _CSV_WRITING = {**_CSV_DIALECT, "lineSep": "\n", "maxRecordsPerFile": "1000000"}
 
 
-def writer(df: DataFrame, fmt: str = PARQUET, partition_by: Sequence[str] = ()) -> DataFrameWriter:
-    """A writer that replaces its whole target.
+def write_table(
+    df: DataFrame, path: str, fmt: str = PARQUET, partition_by: Sequence[str] = (), rebalance: bool = True
+) -> None:
+    """Write a table in place of its earlier version. A path that holds anything else is refused, not replaced.
 
     Partitioned output is rebalanced first: a small folder gets one file, a large one is spread over many tasks.
     """
-    if partition_by:
-        df = df.hint("rebalance", *partition_by)
-    options = _CSV_WRITING if fmt == CSV else {}
-    return (
-        df.write.format(fmt)
-        .mode("overwrite")
-        .options(partitionOverwriteMode="static", **options)
-        .partitionBy(*partition_by)
-    )
+    own_names = ["part-*", "_*", ".*", *[f"{column}=*" for column in partition_by[:1]]]
+    if not holds_only(df.sparkSession, path, own_names):
+        raise FileExistsError(f"{path} holds something other than an earlier version of this table")
+    _writer(df, fmt, partition_by, rebalance).option("partitionOverwriteMode", "static").save(path)
+
+
+def write_partitions(df: DataFrame, root: str, fmt: str, partition_by: Sequence[str]) -> None:
+    """Add or replace just the partitions that ``df`` has rows for. Each is written aside, then moved into place."""
+    _writer(df, fmt, partition_by, rebalance=True).option("partitionOverwriteMode", "dynamic").save(root)
 
 
 def reader(spark: SparkSession, schema: StructType, fmt: str = PARQUET) -> DataFrameReader:
-    """A reader for files that :func:`writer` made."""
+    """A reader for files that this module made."""
     options = {**_CSV_READING, "multiLine": "true", "lineSep": "\n"} if fmt == CSV else {}
     return spark.read.format(fmt).schema(schema).options(**options)
 
@@ -54,7 +56,7 @@ def reader(spark: SparkSession, schema: StructType, fmt: str = PARQUET) -> DataF
 def read_if_present(
     spark: SparkSession, root: str, schema: StructType, fmt: str = PARQUET, folders: Sequence[str] | None = None
 ) -> DataFrame:
-    """A table that :func:`writer` made, or only some of its partition ``folders``. What is not there has no rows."""
+    """A table that this module made, or only some of its partition ``folders``. What is not there has no rows."""
     present = [folder for folder in ([root] if folders is None else folders) if exists(spark, folder)]
     if not present:
         return empty_table(spark, schema)
@@ -78,12 +80,20 @@ def read_csv_by_header(spark: SparkSession, path: str, multiline: bool = False)
     return [spark.read.options(multiLine=multiline, **_CSV_READING).csv(files) for files in file_groups]
 
 
+def _writer(df: DataFrame, fmt: str, partition_by: Sequence[str], rebalance: bool) -> DataFrameWriter:
+    if partition_by and rebalance:
+        df = df.hint("rebalance", *partition_by)
+    options = _CSV_WRITING if fmt == CSV else {}
+    return df.write.format(fmt).mode("overwrite").options(**options).partitionBy(*partition_by)
+
+
 def _files_by_header(lines: DataFrame) -> list[list[str]]:
     # One row per file comes back, no more than the file listing that Spark holds for any read.
     headers = (
         lines.where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
-        .groupBy("_metadata.file_path")
-        .agg(F.first("value"))
+        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line_no"))
+        .groupBy("file_path")
+        .agg(F.min_by(F.xxhash64("value"), "line_no"))
     )
     groups = defaultdict(list)
     for file, header in headers.collect():

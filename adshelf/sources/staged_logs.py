@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from adshelf.functions.dates import iso_text
 from adshelf.schemas import TEXT, table_schema
 from adshelf.sources.files import exists, join_path, matching_paths, write_text
-from adshelf.sources.formats import CSV, reader, writer
+from adshelf.sources.formats import CSV, reader, write_table
 
 KEPT = "kept"
 SET_ASIDE = "set_aside"
@@ -38,12 +38,12 @@ class StagedLogs:
     def replace_day(self, rows: DataFrame, day: date) -> None:
         """Replace one day, even by nothing. Rows without a day are set aside within that day's folder."""
         folder = self._folder(day)
-        writer(_as_stored(rows).drop("day"), self.fmt, ["status", "log_name"]).save(folder)
+        write_table(_as_stored(rows).drop("day"), folder, self.fmt, ["status", "log_name"])
         self._mark_complete(folder)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Replace every day. Rows without a day are set aside under ``day=unknown``."""
-        writer(_as_stored(rows), self.fmt, ["day", "status", "log_name"]).save(self.root)
+        write_table(_as_stored(rows), self.root, self.fmt, ["day", "status", "log_name"])
         for folder in matching_paths(self.spark, join_path(self.root, "day=*")):
             self._mark_complete(folder)
 

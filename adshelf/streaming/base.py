@@ -11,7 +11,9 @@ from adshelf.sources.day_tables import BatchLedger, DayTable
 from adshelf.sources.files import join_path
 
 
-def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_batch: int | None = None) -> DataFrame:
+def read_stream(
+    spark: SparkSession, path: str, schema: StructType, max_files_per_batch: int | None = None
+) -> DataFrame:
     """A Parquet file, or a folder that such files arrive in, as a stream with a declared schema."""
     source = spark.readStream.schema(schema)
     if max_files_per_batch:

@@ -12,7 +12,7 @@ from adshelf.operators.sessions import SESSION_GAP_HOURS, bursts, hours, join_st
 from adshelf.schemas import ADVERTISER_PRODUCT, BIGINT, BOOLEAN, DAY, DOUBLE, MOMENT, TEXT, table_schema
 from adshelf.sources.day_tables import DayTable
 from adshelf.sources.files import join_path
-from adshelf.sources.formats import read_if_present, writer
+from adshelf.sources.formats import read_if_present, write_table
 from adshelf.sources.scratch import materialize
 from adshelf.streaming.base import LedgerJob, StreamJob
 
@@ -38,7 +38,7 @@ class FirstSeenProducts(StreamJob):
         new_pairs = materialize(new_pairs, self.spark)
         known = self.lists.select(*ADVERTISER_PRODUCT).distinct()
         news = keep_active(new_pairs, self.active).join(known, ADVERTISER_PRODUCT, "left_anti")
-        writer(news).save(self._path("announced", f"batch={batch_id}"))
+        write_table(news, self._path("announced", f"batch={batch_id}"))
 
     def _sink(self, stream: DataFrame) -> DataStreamWriter:
         # In a stream the current timestamp is that of the batch, and a replay gets the same one.

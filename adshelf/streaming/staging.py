@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from adshelf.operators.logs import rows_to_stage
 from adshelf.schemas import DAY, MOMENT, TEXT, table_schema
-from adshelf.sources.formats import reader
+from adshelf.sources.formats import read_if_present
 from adshelf.sources.staged_logs import KEPT, SET_ASIDE
 from adshelf.streaming.base import StreamJob
 
@@ -39,4 +39,4 @@ class ContinuousStaging(StreamJob):
         return rows.writeStream.format("parquet").partitionBy("status", "date").option("path", self._path("staged"))
 
     def _stored(self, status: str) -> DataFrame:
-        return reader(self.spark, _STORED).load(self._path("staged")).where(F.col("status") == status)
+        return read_if_present(self.spark, self._path("staged"), _STORED).where(F.col("status") == status)

@@ -29,7 +29,8 @@ UPLOAD_BODIES = [
     'advertiser_id,product_id,type,date\nA,"open,click,1/5/2023\nA,"p"x,click,1/5/2023\n'
     'A,p"q,click,1/5/2023\nA,"""",,1/5/2023',
     "advertiser_id,product_id,type,date\nA,p1,click\nA,p1,click,1/5/2023,\n,,,\n,p1,click,soon\n \nA,p2,hover,2/5/2023",
-    "advertiser_id,product_id,type,date,date\nA,p1,click,never,1/5/2023\nA,p2,click,1/5/2023,never\nA,p3,click,,1/5/2023",
+    "advertiser_id,product_id,type,date,date\nA,p1,click,never,1/5/2023\n"
+    "A,p2,click,1/5/2023,never\nA,p3,click,,1/5/2023",
     "Advertiser_id,product_id,type,date\nA,p1,click,never\nA,p1",
     "advertiser_id,product_id,type\nA,p1,click",
     '"advertiser_id,product_id,type,date\nA,p1,click,1/5/2023',

@@ -16,9 +16,9 @@ from tests.compare import rows
 
 MAY_1 = date(2023, 5, 1)
 SPELLINGS_OF_MAY_1 = ["1/5/2023", "01/5/2023", "1/05/2023", "01/05/2023", "2023-05-01", "2023-05-01 23:59:59"]
-UNREADABLE = ["", "31/02/2023", "29/2/2023", "5/13/2023", "1/5/23", "001/5/2023", "1.5.2023", "2023-5-1", "2023", "45044"]
+UNREADABLE = ["", "31/02/2023", "29/2/2023", "5/13/2023", "1/5/23", "001/5/2023", "1.5.2023", "2023-5-1", "2023"]
 UNREADABLE += ["2023-05-01 ", " 1/5/2023", "2023-05-01\n", "2023-05-01T10:00:00", "2023-05-01 24:00:00", "0000-01-01"]
-UNREADABLE += ["2023-05-01 10:00", "2023-05-01 10:00:60", "+2023-05-01", "\N{ARABIC-INDIC DIGIT ONE}/5/2023"]
+UNREADABLE += ["2023-05-01 10:00", "2023-05-01 10:00:60", "+2023-05-01", "\N{ARABIC-INDIC DIGIT ONE}/5/2023", "45044"]
 
 
 def texts(spark, values):
@@ -57,7 +57,10 @@ def test_request_dates_have_one_spelling(spark):
     assert {text: day for text, day in days.items() if day} == {"2023-05-01": MAY_1}
 
 
-NEAR_DATES = r"[0-3]?[0-9]/[01]?[0-9]/[0-2][0-9]{2,3}|[0-2][0-9]{3}-[01][0-9]?-[0-3][0-9]([ T][0-2][0-9](:[0-6][0-9]){2})? ?"
+NEAR_DATES = (
+    r"[0-3]?[0-9]/[01]?[0-9]/[0-2][0-9]{2,3}"
+    r"|[0-2][0-9]{3}-[01][0-9]?-[0-3][0-9]([ T][0-2][0-9](:[0-6][0-9]){2})? ?"
+)
 
 
 @given(st.lists(st.from_regex(NEAR_DATES, fullmatch=True), min_size=30, max_size=60))

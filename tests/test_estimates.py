@@ -19,7 +19,7 @@ def exact(folder, sql):
 
 
 def views_of(spark, catalogues):
-    cells = [(APRIL_28, advertiser, product, 0, 0, 1) for advertiser in catalogues for product in catalogues[advertiser]]
+    cells = [(APRIL_28, owner, product, 0, 0, 1) for owner, products in catalogues.items() for product in products]
     return logs_of(spark, cells)[1]
 
 

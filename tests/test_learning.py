@@ -39,14 +39,11 @@ def with_another_future(log, **values):
 
 
 def mean_log_likelihood(cells, shape, rate):
-    total = sum(
-        weight
-        * (
-            math.lgamma(c + shape) - math.lgamma(shape) + shape * math.log(rate / (rate + n)) + c * math.log(n / (rate + n))
-        )
-        for (c, n), weight in cells.items()
-    )
-    return total / cells.total()
+    def of_cell(c, n):
+        odds = n / rate
+        return math.lgamma(c + shape) - math.lgamma(shape) + c * math.log(odds) - (c + shape) * math.log(1 + odds)
+
+    return sum(of_cell(*cell) for cell in cells) / len(cells)
 
 
 @pytest.mark.parametrize("most_impressions", [10, 1_000_000])
@@ -58,8 +55,8 @@ def test_the_prior_maximises_the_likelihood(spark, most_impressions):
 
     assert (prior.clicks, prior.impressions) == pytest.approx((2, 8), rel=0.2)
     steps = [0.5, 0.9, 0.98, 1, 1.02, 1.1, 2]
-    best = max(mean_log_likelihood(Counter(cells), prior.clicks * a, prior.impressions * b) for a in steps for b in steps)
-    assert mean_log_likelihood(Counter(cells), prior.clicks, prior.impressions) > best - 1e-4
+    best = max(mean_log_likelihood(cells, prior.clicks * a, prior.impressions * b) for a in steps for b in steps)
+    assert mean_log_likelihood(cells, prior.clicks, prior.impressions) > best - 1e-4
 
 
 @pytest.mark.parametrize("cells", [[], [(3, 0)], [(0, 5), (0, 9)], [(2, 4)] * 3])
@@ -123,7 +120,8 @@ def test_the_forecast_beats_last_week(spark, tmp_path, sample_dir):
     result = learned.view_forecast(spark, sample_dir, output=str(tmp_path))
     weeks = f"""
         WITH {LOGS}
-        SELECT advertiser_id, product_id, count(*) FILTER (date BETWEEN '2023-04-24' AND '{APRIL_30}') AS last_week_views,
+        SELECT advertiser_id, product_id,
+               count(*) FILTER (date BETWEEN '2023-04-24' AND '{APRIL_30}') AS last_week_views,
                count(*) FILTER (date BETWEEN '{MAY_1}' AND '{MAY_7}') AS actual_views
         FROM served WHERE is_view GROUP BY 1, 2 HAVING bool_or(date BETWEEN '{APRIL_10}' AND '{APRIL_30}')"""
     assert_matches_sql(result.drop("forecast"), weeks, sample_dir)
@@ -205,8 +203,9 @@ def test_suggestions_ignore_the_held_out_days(spark, awkward_dir):
 
 def test_a_failing_trial_makes_way_and_returns_when_its_evidence_has_aged(spark):
     much_later = APRIL_28 + timedelta(days=8)
-    cells = [(APRIL_27, "A", "first", 0, 1, 0), (APRIL_27, "A", "second", 0, 3, 0), (APRIL_27, "A", "proven", 30, 30, 0)]
-    cells += [(APRIL_28, "A", "first", 0, 9, 0), (much_later, "A", "first", 0, 1, 0), (much_later, "A", "second", 0, 2, 0)]
-    published = lists_frame(spark, {(day, "A", "modelo_1"): ["w1", "w2"] for day in (APRIL_27, APRIL_28, much_later)})
-    found = lists_with_trials(logs_of(spark, cells)[0], None, published, k=2, trial_places=1)
-    assert [row[2] for row in rows(found, "date", "rank", "product_id")] == ["w1", "first", "w1", "second", "w1", "first"]
+    unclicked = {APRIL_27: {"x": 1, "y": 3}, APRIL_28: {"x": 9}, much_later: {"x": 1, "y": 2}}
+    cells = [(day, "A", product, 0, n, 0) for day, shown in unclicked.items() for product, n in shown.items()]
+    ads, _ = logs_of(spark, [*cells, (APRIL_27, "A", "proven", 30, 30, 0)])
+    published = lists_frame(spark, {(day, "A", "modelo_1"): ["best", "second"] for day in unclicked})
+    found = lists_with_trials(ads, None, published, k=2, trial_places=1)
+    assert [row[2] for row in rows(found, "date", "rank", "product_id")] == ["best", "x", "best", "y", "best", "x"]

@@ -99,5 +99,6 @@ def test_a_statement_may_have_its_own_tables_and_leaves_no_view_behind(spark, pu
         WITH firsts AS (SELECT * FROM recommendations WHERE rank = ?)
         SELECT DISTINCT product_id FROM firsts ORDER BY product_id DESC -- best first
     """
-    assert [row.product_id for row in lookups.query_lists(published, statement, [1]).collect()] == ["p7", "p5", "p4", "p1"]
+    found = lookups.query_lists(published, statement, [1]).collect()
+    assert [row.product_id for row in found] == ["p7", "p5", "p4", "p1"]
     assert spark.sql("SHOW VIEWS").isEmpty()

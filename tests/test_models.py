@@ -18,8 +18,15 @@ def test_both_models_on_the_worked_example(spark):
     assert as_lists(models.recommend(stacked(spark, TRAFFIC), active, k=2)) == LISTS_OF_TWO
 
 
+def test_the_models_run_separately_give_the_same_table(spark):
+    (ads, views), active = logs_of(spark, TRAFFIC), advertisers(spark, "A", "B")
+    both = models.consolidate(models.top_ctr(ads, active, k=2), models.top_products(views, active, k=2))
+    assert as_lists(both) == LISTS_OF_TWO
+
+
 def test_rates_may_exceed_one_and_an_infinite_rate_ranks_first(spark):
-    ads, _ = logs_of(spark, [(APRIL_28, "A", "a", 0, 1, 0), (APRIL_28, "A", "b", 3, 2, 0), (APRIL_28, "A", "c", 1, 0, 0)])
+    cells = [(APRIL_28, "A", "a", 0, 1, 0), (APRIL_28, "A", "b", 3, 2, 0), (APRIL_28, "A", "c", 1, 0, 0)]
+    ads, _ = logs_of(spark, cells)
     assert rows(models.top_ctr(ads), "rank", "product_id", "ctr") == [(1, "c", None), (2, "b", 1.5), (3, "a", 0.0)]
 
 
@@ -31,12 +38,13 @@ def test_least_viewed_products_had_at_least_one_view(spark):
 
 def test_ties_go_to_the_smallest_ids_and_never_extend_a_list(spark):
     products = [f"p{number:02}" for number in range(25)]
-    lists = as_lists(models.recommend(stacked(spark, [(APRIL_28, "A", product, 1, 2, 1) for product in products[::-1]])))
-    assert list(lists.values()) == [products[:20]] * 2
+    logs = stacked(spark, [(APRIL_28, "A", product, 1, 2, 1) for product in reversed(products)])
+    assert list(as_lists(models.recommend(logs)).values()) == [products[:20]] * 2
 
 
 COUNTS = st.integers(0, 3)
-CELLS = st.tuples(st.sampled_from([APRIL_27, APRIL_28]), st.sampled_from("ABZ"), st.text("aB ñ", max_size=1), *[COUNTS] * 3)
+PRODUCTS = st.text("aB ñ", max_size=1)
+CELLS = st.tuples(st.sampled_from([APRIL_27, APRIL_28]), st.sampled_from("ABZ"), PRODUCTS, COUNTS, COUNTS, COUNTS)
 
 
 @given(cells=st.lists(CELLS, max_size=40), k=st.integers(1, 4), partitions=st.integers(1, 5))

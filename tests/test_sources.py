@@ -13,7 +13,7 @@ from adshelf.operators.models import recommend
 from adshelf.schemas import ADS_LOG, VIEWS_LOG
 from adshelf.sources.day_tables import ListStore
 from adshelf.sources.files import make_temporary_folder
-from adshelf.sources.formats import CSV, PARQUET, reader, writer
+from adshelf.sources.formats import CSV, PARQUET, reader, write_table
 from adshelf.sources.inputs import InputReader, MissingColumnError, Tables
 from adshelf.sources.scratch import CHECKPOINT_SETTING, materialize
 from tests.awkward import ODD_IDS
@@ -28,7 +28,8 @@ def file_with(path: Path, text: str) -> str:
 
 
 def test_csv_columns_are_bound_by_name_and_ids_stay_text(spark, tmp_path):
-    text = '\N{BYTE ORDER MARK}date,extra,type,product_id,advertiser_id\r\n1/5/2023,x,click,007,1e3\r\n,x,,"a,""b"" ",\\\r\n'
+    text = "\N{BYTE ORDER MARK}date,extra,type,product_id,advertiser_id\r\n"
+    text += '1/5/2023,x,click,007,1e3\r\n,x,,"a,""b"" ",\\\r\n'
     log = InputReader(spark).event_log(file_with(tmp_path / "ads.csv", text), ADS_LOG)
     assert rows(log) == [("1e3", "007", "click", "1/5/2023", None), ("\\", 'a,"b" ', None, None, None)]
 
@@ -77,7 +78,7 @@ TRICKY_TEXT = st.none() | st.text(st.sampled_from([*',"\\ \t\r\n#a\0', "\N{BYTE
 def test_any_text_survives_a_csv_file(spark, tmp_path_factory, pairs):
     path = str(tmp_path_factory.mktemp("csv") / "rows")
     table = frame(spark, "first string, second string", pairs)
-    writer(table, CSV).save(path)
+    write_table(table, path, CSV)
     assert rows(reader(spark, table.schema, CSV).load(path)) == rows(table)
 
 
@@ -94,6 +95,14 @@ def test_replacing_a_day_empties_what_gets_no_rows_and_spares_other_days(spark,
     assert data_files(root / f"date={APRIL_27}") == other_day
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_a_path_with_somebody_elses_files_is_not_replaced(spark, tmp_path, target):
+    notes = file_with(tmp_path / "notes.txt", "keep me")
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(1), str(tmp_path / target))
+    assert Path(notes).read_text() == "keep me"
+
+
 def test_any_model_label_survives_the_store(spark, tmp_path):
     lists = {(APRIL_28, "A", label): ["p"] for label in ["modelo_1", "", "01", "other", "a/b", "ñ", "m" * 300]}
     store = ListStore(spark, str(tmp_path / "store"))

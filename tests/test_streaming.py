@@ -57,7 +57,7 @@ def test_shuffled_deliveries_with_a_crash_between_them(spark, tmp_path, monkeypa
         # Without its commit entry, a batch looks as if the job had died right after writing it.
         query(spark, str(data), output=str(output))
         for entry in ("1", ".1.crc"):
-            (output / "checkpoint" / "commits" / entry).unlink()
+            (output / "streams" / "staging" / "checkpoint" / "commits" / entry).unlink()
     else:
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
             stop_after(patch, DayTable, "replace_days")
@@ -72,13 +72,15 @@ def test_rows_past_the_cutoff_go_to_the_side_output(spark, tmp_path):
     deliver(tmp_path, "ads_views", [("A", "p", "click", "28/4/2023", cutoff)])
     path = deliver(tmp_path, "ads_views", [("A", "p", "impression", "28/4/2023", cutoff - timedelta(microseconds=1))])
     job = LiveCtr(spark, str(tmp_path / "job"), advertisers(spark, "A"))
-    assert rows(job.run(read_stream(spark, path, AD_EVENTS, max_files_per_batch=1))) == [(APRIL_28, "A", "p", 0, 1, 0.0)]
+    rates = job.run(read_stream(spark, path, AD_EVENTS, max_files_per_batch=1))
+    assert rows(rates) == [(APRIL_28, "A", "p", 0, 1, 0.0)]
     assert rows(job.too_late.read(), "type", "received_at") == [("click", cutoff)]
 
 
 def test_undated_rows_are_set_aside(spark, tmp_path):
     events = [("A", None, None, text, datetime(2023, 4, 28)) for text in ("28/4/2023", "soon", None)]
     job = ContinuousStaging(spark, str(tmp_path / "job"), advertisers(spark, "A"))
+    assert rows(job.read()) == []
     assert rows(job.run(read_stream(spark, deliver(tmp_path, "ads_views", events), AD_EVENTS)), "date") == [(APRIL_28,)]
     assert rows(job.read_set_aside(), "date_text") == [(None,), ("soon",)]
 
