@@ -16,11 +16,10 @@ from adshelf.plans import daily, late_rows, publishing
 from adshelf.queries.catalog import Query, all_queries
 from adshelf.schemas import ADS_LOG, CTR_MODEL, LIST_LENGTH, VIEWS_LOG
 from adshelf.session import build_session
-from adshelf.sources.day_tables import ListStore
-from adshelf.sources.files import join_path
 from adshelf.sources.formats import CSV, PARQUET, write_table
 from adshelf.sources.inputs import InputReader
 from adshelf.sources.staged_logs import StagedLogs
+from adshelf.sources.workspace import Workspace
 
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _PATH = {"required": True, "metavar": "PATH"}
@@ -34,6 +33,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "multiline": {"action": "store_true", "help": "quoted CSV fields may hold line breaks"},
     "output": {**_PATH, "help": "the folder that holds the staged logs and the recommendations"},
     "output-format": {"choices": [PARQUET, CSV], "default": PARQUET, "help": "format of the recommendations"},
+    "staging-format": {"choices": [PARQUET, CSV], "default": CSV, "help": "format of the staged logs"},
     "list-length": {"dest": "k", "type": int, "default": LIST_LENGTH, "help": "products per list"},
     "run-date": {**_DAY, "help": "the day after the one to process; default: today"},
     "resume": {"action": "store_true", "help": "do not stage again a day that is staged completely"},
@@ -48,6 +48,7 @@ _LOG_INPUTS = ("ads", "views", "active", "input-format", "multiline")
 
 # How a query's keyword argument is given on the command line, by its annotation.
 _QUERY_OPTIONS = {
+    bool: {"action": "store_true"},
     int: {"type": int},
     float: {"type": float},
     str: {},
@@ -75,30 +76,34 @@ class Commands:
         self.spark = spark
         self.args = args
         self.today = date.today()
-        self.staging = StagedLogs(spark, join_path(args.output, "staged"))
-        self.store = ListStore(spark, join_path(args.output, "recommendations"), args.output_format)
+        self.workspace = Workspace(spark, args.output)
+        self.store = self.workspace.store(args.output_format)
 
-    @takes(*_LOG_INPUTS, "run-date", "list-length", "resume")
+    @takes(*_LOG_INPUTS, "run-date", "staging-format", "list-length", "resume")
     def daily(self) -> None:
         """Stage yesterday's events and publish both models' lists."""
         run_date, args = self.args.run_date or self.today, self.args
-        daily.run_daily(*self._inputs(), run_date, self.staging, self.store, args.k, args.resume)
+        daily.run_daily(*self._inputs(), run_date, self._staging(), self.store, args.k, args.resume)
 
-    @takes(*_LOG_INPUTS, "run-date")
+    @takes(*_LOG_INPUTS, "run-date", "staging-format")
     def stage(self) -> None:
         """Only stage yesterday's events."""
-        daily.stage_day(*self._inputs(), self.args.run_date or self.today, self.staging)
+        daily.stage_day(*self._inputs(), self.args.run_date or self.today, self._staging())
 
-    @takes("run-date", "list-length")
+    @takes(*_LOG_INPUTS, "staging-format")
+    def stage_all(self) -> None:
+        """Stage every day of the logs in one pass, and leave a list of what was written in OUTPUT/staged_days."""
+        write_table(daily.stage_history(*self._inputs(), self._staging()), self.workspace.path("staged_days"), CSV)
+
+    @takes("run-date", "staging-format", "list-length")
     def score(self) -> None:
         """Only publish the lists of a day that is staged."""
-        daily.score_day(self.args.run_date or self.today, self.staging, self.store, self.args.k)
+        daily.score_day(self.args.run_date or self.today, self._staging(), self.store, self.args.k)
 
     @takes(*_LOG_INPUTS, "list-length")
     def backfill(self) -> None:
         """Replace all recommendations by the lists of every day in the logs."""
-        paths = [join_path(self.args.output, name) for name in ("overlap", "set_aside")]
-        publishing.backfill(*self._inputs(), self.store, *paths, self.args.k)
+        publishing.backfill(*self._inputs(), self.workspace, self.args.k, self.args.output_format)
 
     @takes(*_LOG_INPUTS, "run-date", "list-length")
     def republish(self) -> None:
@@ -117,7 +122,7 @@ class Commands:
         logs, active = self._inputs()
         events = rows_on(logs, late_rows.days_with_late_rows(logs, self.args.received_from))
         changes = late_rows.refresh_late_days(late_rows.count_by_arrival(events, active), self.store, self.args.k)
-        write_table(changes, join_path(self.args.output, "changes"), self.args.output_format)
+        write_table(changes, self.workspace.path("changes"), self.args.output_format)
 
     @takes("export", "input-format", "multiline")
     def import_lists(self) -> None:
@@ -140,6 +145,9 @@ class Commands:
         """Print one advertiser's lists of a day and the seven days before as JSON."""
         _print_json(lookups.lookup_history(*self._question(), self.args.model))
 
+    def _staging(self) -> StagedLogs:
+        return self.workspace.staging(self.args.staging_format)
+
     def _reader(self) -> InputReader:
         return InputReader(self.spark, self.args.input_format, self.args.multiline)
 

@@ -4,9 +4,8 @@ import json
 import logging
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import SparkSession
-
-from adshelf.sources.files import join_path, write_text
+from adshelf.sources.files import write_text
+from adshelf.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
@@ -19,7 +18,7 @@ class Scorecard:
     model: float | None
     baseline: float | None
 
-    def report(self, spark: SparkSession, folder: str) -> None:
-        """Log the scores and leave them in ``folder/scorecard.json``."""
-        logger.info("%s: model %s, baseline %s", self.metric, self.model, self.baseline)
-        write_text(spark, join_path(folder, "scorecard.json"), json.dumps(asdict(self)) + "\n")
+    def report(self, workspace: Workspace, name: str) -> None:
+        """Log the scores and leave them in the workspace as ``scorecards/NAME.json``."""
+        logger.info("%s, %s: model %s, baseline %s", name, self.metric, self.model, self.baseline)
+        write_text(workspace.spark, workspace.path("scorecards", f"{name}.json"), json.dumps(asdict(self)) + "\n")

@@ -11,7 +11,8 @@ from adshelf.operators.logs import rows_on, undated_rows
 from adshelf.operators.models import recommend
 from adshelf.schemas import LIST_LENGTH, MODELS
 from adshelf.sources.day_tables import ListStore
-from adshelf.sources.formats import write_table
+from adshelf.sources.formats import PARQUET, write_table
+from adshelf.sources.workspace import Workspace
 
 
 def import_lists(lists: DataFrame, store: ListStore) -> DataFrame:
@@ -21,16 +22,17 @@ def import_lists(lists: DataFrame, store: ListStore) -> DataFrame:
 
 
 def backfill(
-    logs: DataFrame, active: DataFrame, store: ListStore, overlap_path: str, set_aside_path: str, k: int = LIST_LENGTH
+    logs: DataFrame, active: DataFrame, workspace: Workspace, k: int = LIST_LENGTH, fmt: str = PARQUET
 ) -> DataFrame:
-    """Replace the store by both models' lists for every day in the logs, and return it.
+    """Replace the workspace's store by both models' lists for every day in the logs, and return it.
 
-    The same rows with their combined key go to ``overlap_path``, and undated log rows to ``set_aside_path``.
+    The same rows with their combined key go to its folder ``overlap``, and undated log rows to ``set_aside``.
     """
-    write_table(undated_rows(logs), set_aside_path, store.fmt, ["log_name"])
+    write_table(undated_rows(logs), workspace.path("set_aside"), fmt, ["log_name"])
+    store = workspace.store(fmt)
     store.replace_all(recommend(logs, active, k))
     published = store.read()
-    write_table(with_combined_key(published), overlap_path, store.fmt)
+    write_table(with_combined_key(published), workspace.path("overlap"), fmt)
     return published
 
 

@@ -1,18 +1,9 @@
-"""What the queries use where the caller gives no day and no output folder."""
+"""The days that the queries are about unless the caller names others."""
 
 from datetime import date
 
-from pyspark.sql import SparkSession
-
-from adshelf.sources.scratch import scratch_folder
-
 FIRST_DAY = date(2023, 4, 10)
 DAY = date(2023, 4, 28)
 RUN_DATE = date(2023, 4, 29)
 LAST_WEEK_START = date(2023, 5, 1)
 LAST_DAY = date(2023, 5, 7)
-
-
-def output_folder(spark: SparkSession, output: str | None) -> str:
-    """``output``, or else a new scratch folder."""
-    return str(output) if output else scratch_folder(spark, "output")

@@ -3,20 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from adshelf.operators import network, sketches
-from adshelf.operators.logs import stack_logs
 from adshelf.operators.similarity import similar_advertisers
-from adshelf.queries.defaults import output_folder
 from adshelf.queries.shared_sql import LOGS
 from adshelf.sources.day_tables import DayTable
-from adshelf.sources.files import join_path
 from adshelf.sources.inputs import Tables
+from adshelf.sources.workspace import Workspace
 
 
 def approx_distinct_products(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Estimate distinct viewed products per advertiser and week, and in total, from stored daily summaries."""
     tables = Tables(spark, data_dir)
     summaries = sketches.daily_product_summaries(tables.views, tables.active)
-    store = DayTable(spark, join_path(output_folder(spark, output), "product_summaries"), summaries.schema)
+    store = DayTable(spark, Workspace(spark, output).path("product_summaries"), summaries.schema)
     store.replace_all(summaries)
     return sketches.distinct_products(store.read())
 
@@ -54,7 +52,7 @@ GROUP BY 1, 2, a.size, b.size HAVING jaccard >= 0.5
 def advertiser_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the advertisers that shared product ids link; they hide each other's products in the global change."""
     tables = Tables(spark, data_dir)
-    return network.advertiser_groups(stack_logs(tables.ads, tables.views))
+    return network.advertiser_groups(tables.logs)
 
 
 ADVERTISER_GROUPS_SQL = f"""

@@ -5,26 +5,29 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adshelf.operators.logs import stack_logs
 from adshelf.plans import daily, late_rows, publishing
 from adshelf.plans.running_counts import RunningCounts
-from adshelf.queries.defaults import DAY, FIRST_DAY, LAST_DAY, LAST_WEEK_START, RUN_DATE, output_folder
+from adshelf.queries.defaults import DAY, FIRST_DAY, LAST_DAY, LAST_WEEK_START, RUN_DATE
 from adshelf.queries.shared_sql import LISTS, LOGS, lists_from
 from adshelf.schemas import LIST_LENGTH, MOMENT
 from adshelf.sources.day_tables import ListStore
-from adshelf.sources.files import join_path
 from adshelf.sources.formats import PARQUET
 from adshelf.sources.inputs import Tables
-from adshelf.sources.staged_logs import StagedLogs
+from adshelf.sources.workspace import Workspace
 
 
 def daily_recommendations(
-    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, k: int = LIST_LENGTH, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = RUN_DATE,
+    k: int = LIST_LENGTH,
+    output: str | None = None,
+    resume: bool = False,
 ) -> DataFrame:
     """The daily job: stage yesterday's events and publish each active advertiser's lists under both models."""
-    root = output_folder(spark, output)
-    staging, store = StagedLogs(spark, join_path(root, "staged")), _store(spark, root)
-    return daily.run_daily(*_logs_and_active(Tables(spark, data_dir)), run_date, staging, store, k)
+    tables, workspace = Tables(spark, data_dir), Workspace(spark, output)
+    return daily.run_daily(tables.logs, tables.active, run_date, workspace.staging(), workspace.store(), k, resume)
 
 
 DAILY_RECOMMENDATIONS_SQL = f"WITH {LOGS} SELECT * FROM {lists_from('served')} WHERE date = '2023-04-28'"
@@ -34,8 +37,8 @@ def stage_daily_logs(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
     """Stage yesterday's events of active advertisers as CSV, and read them back."""
-    staging = StagedLogs(spark, join_path(output_folder(spark, output), "staged"))
-    return daily.stage_day(*_logs_and_active(Tables(spark, data_dir)), run_date, staging)
+    tables = Tables(spark, data_dir)
+    return daily.stage_day(tables.logs, tables.active, run_date, Workspace(spark, output).staging())
 
 
 STAGE_DAILY_LOGS_SQL = f"""
@@ -45,8 +48,8 @@ WITH {LOGS} SELECT log_name, date, advertiser_id, product_id, type FROM staged W
 
 def stage_all_days(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Stage both logs by day as Parquet, so that later runs read only their day, and list what was written."""
-    staging = StagedLogs(spark, join_path(output_folder(spark, output), "staged_history"), PARQUET)
-    return daily.stage_history(*_logs_and_active(Tables(spark, data_dir)), staging)
+    tables = Tables(spark, data_dir)
+    return daily.stage_history(tables.logs, tables.active, Workspace(spark, output).staging(PARQUET))
 
 
 STAGE_ALL_DAYS_SQL = f"""
@@ -61,14 +64,8 @@ def backfill_recommendations(
     spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, output: str | None = None
 ) -> DataFrame:
     """Run both models for every day in the logs, and publish the consolidated and the overlap table."""
-    root = output_folder(spark, output)
-    return publishing.backfill(
-        *_logs_and_active(Tables(spark, data_dir)),
-        store=_store(spark, root),
-        overlap_path=join_path(root, "overlap"),
-        set_aside_path=join_path(root, "set_aside"),
-        k=k,
-    )
+    tables = Tables(spark, data_dir)
+    return publishing.backfill(tables.logs, tables.active, Workspace(spark, output), k)
 
 
 BACKFILL_RECOMMENDATIONS_SQL = f"WITH {LOGS} SELECT * FROM {lists_from('served')}"
@@ -80,7 +77,7 @@ def publish_day_upsert(
     """Replace one day of the stored lists by a rerun from the logs, and return the whole store."""
     tables = Tables(spark, data_dir)
     store = _store_of_published_lists(tables, output)
-    publishing.republish_day(*_logs_and_active(tables), day, store, k)
+    publishing.republish_day(tables.logs, tables.active, day, store, k)
     return store.read()
 
 
@@ -104,7 +101,7 @@ def catch_up_missing_days(
     """Add the days and models that the stored lists lack, and return what was added."""
     tables = Tables(spark, data_dir)
     store = _store_of_published_lists(tables, output)
-    return publishing.catch_up(*_logs_and_active(tables), first, last, store, k)
+    return publishing.catch_up(tables.logs, tables.active, first, last, store, k)
 
 
 CATCH_UP_MISSING_DAYS_SQL = f"""
@@ -121,7 +118,8 @@ def late_rows_refresh(
 
     A new store starts with the lists as the nightly runs saw them.
     """
-    counts, store = late_rows.count_by_arrival(*_logs_and_active(Tables(spark, data_dir))), _store(spark, output)
+    tables, store = Tables(spark, data_dir), Workspace(spark, output).store()
+    counts = late_rows.count_by_arrival(tables.logs, tables.active)
     if not store.days():
         late_rows.publish_on_time_lists(counts, store, k)
     return late_rows.refresh_late_days(counts, store, k)
@@ -140,11 +138,10 @@ def merge_daily_counts(
 ) -> DataFrame:
     """Store the counts of the rows received before a day, merge in the rest, and show what the merge changed."""
     tables = Tables(spark, data_dir)
-    logs = stack_logs(tables.ads, tables.views)
     is_new = F.col("received_at") >= F.lit(received_from).cast(MOMENT)
-    counts = RunningCounts(spark, output_folder(spark, output))
-    counts.merge(logs.where(~is_new), batch_id=0)
-    counts.merge(logs.where(is_new | F.isnull("received_at")), batch_id=1)
+    counts = RunningCounts(spark, Workspace(spark, output).path("running_counts"))
+    counts.merge(tables.logs.where(~is_new), batch_id=0)
+    counts.merge(tables.logs.where(is_new | F.isnull("received_at")), batch_id=1)
     return counts.read_with_status(since_batch=1)
 
 
@@ -158,17 +155,9 @@ FROM counted GROUP BY date, advertiser_id, product_id
 """
 
 
-def _logs_and_active(tables: Tables) -> tuple[DataFrame, DataFrame]:
-    return stack_logs(tables.ads, tables.views), tables.active
-
-
-def _store(spark: SparkSession, output: str | None) -> ListStore:
-    return ListStore(spark, join_path(output_folder(spark, output), "recommendations"))
-
-
 def _store_of_published_lists(tables: Tables, output: str | None) -> ListStore:
     """The store in ``output``. A new one starts with the published lists."""
-    store = _store(tables.spark, output)
+    store = Workspace(tables.spark, output).store()
     if not store.days():
         publishing.import_lists(tables.lists, store)
     return store

@@ -1,15 +1,15 @@
-"""Models fitted to the logs. Those that are tested on held-out days leave a ``scorecard.json`` in ``output``."""
+"""Models fitted to the logs. Those that are tested on held-out days leave their scores in ``output/scorecards``."""
 
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adshelf.learning import clicks, day_effects, exploration, forecast, segments, smoothing, suggestions
-from adshelf.queries.defaults import FIRST_DAY, LAST_DAY, LAST_WEEK_START, output_folder
+from adshelf.queries.defaults import FIRST_DAY, LAST_DAY, LAST_WEEK_START
 from adshelf.queries.shared_sql import LISTS, LOGS
 from adshelf.schemas import LIST_LENGTH
-from adshelf.sources.files import join_path
 from adshelf.sources.inputs import Tables
+from adshelf.sources.workspace import Workspace
 
 _LAST_TRAINING_DAY = LAST_WEEK_START - timedelta(days=1)
 
@@ -55,9 +55,9 @@ def click_probability_model(
     output: str | None = None,
 ) -> DataFrame:
     """Train on past ad events to predict each product's chance of a click, and score the following days."""
-    tables, root = Tables(spark, data_dir), output_folder(spark, output)
-    scored, scorecard = clicks.train_and_score(tables.ads, tables.active, first, last, join_path(root, "click_model"))
-    scorecard.report(spark, root)
+    tables, workspace = Tables(spark, data_dir), Workspace(spark, output)
+    scored, scorecard = clicks.train_and_score(tables.ads, tables.active, first, last, workspace.path("click_model"))
+    scorecard.report(workspace, "click_model")
     return scored
 
 
@@ -72,7 +72,7 @@ def view_forecast(
     """Learn from the daily views of a range of days to forecast each product's views in the week after it."""
     tables = Tables(spark, data_dir)
     forecasts, scorecard = forecast.forecast_views(tables.views, tables.active, first, last)
-    scorecard.report(spark, output_folder(spark, output))
+    scorecard.report(Workspace(spark, output), "view_forecast")
     return forecasts
 
 
@@ -94,7 +94,7 @@ def catalog_suggestions(
     """Suggest the products that are likely to be viewed next at an advertiser, from advertisers like it."""
     tables = Tables(spark, data_dir)
     suggested, scorecard = suggestions.suggest_products(tables.views, tables.active, first, last, k)
-    scorecard.report(spark, output_folder(spark, output))
+    scorecard.report(Workspace(spark, output), "suggestions")
     return suggested
 
 

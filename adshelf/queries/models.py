@@ -5,7 +5,6 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from adshelf.operators import evaluation, models, variants
-from adshelf.operators.logs import stack_logs
 from adshelf.queries.defaults import FIRST_DAY, LAST_DAY
 from adshelf.queries.shared_sql import LISTS, LOGS, candidates_from, lists_from
 from adshelf.schemas import LIST_LENGTH, LOOKBACK_DAYS
@@ -78,7 +77,7 @@ def trailing_window_recommendations(
 ) -> DataFrame:
     """Both models on a trailing eight-day window, which gives small advertisers fuller and steadier lists."""
     tables = Tables(spark, data_dir)
-    return variants.trailing_window_lists(stack_logs(tables.ads, tables.views), tables.active, first, last, k)
+    return variants.trailing_window_lists(tables.logs, tables.active, first, last, k)
 
 
 TRAILING_WINDOW_RECOMMENDATIONS_SQL = f"""
@@ -113,7 +112,7 @@ SELECT * EXCLUDE (step) FROM built
 def cut_tie_report(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
     """Where the cut of a list is decided by the tie-break instead of by the score."""
     tables = Tables(spark, data_dir)
-    return evaluation.ties_at_the_cut(stack_logs(tables.ads, tables.views), tables.active, k)
+    return evaluation.ties_at_the_cut(tables.logs, tables.active, k)
 
 
 CUT_TIE_REPORT_SQL = f"""
@@ -128,7 +127,7 @@ WHERE b.rank = 20 GROUP BY ALL HAVING count(*) > 20
 def model_backtest(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
     """How many of the next day's clicks and views each model's lists would have caught."""
     tables = Tables(spark, data_dir)
-    return evaluation.backtest(stack_logs(tables.ads, tables.views), tables.active, k)
+    return evaluation.backtest(tables.logs, tables.active, k)
 
 
 MODEL_BACKTEST_SQL = f"""
@@ -171,7 +170,7 @@ FROM judged GROUP BY advertiser_id, modelo
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each active advertiser's products that has ever been recommended."""
     tables = Tables(spark, data_dir)
-    return evaluation.catalog_coverage(stack_logs(tables.ads, tables.views), tables.lists, tables.active)
+    return evaluation.catalog_coverage(tables.logs, tables.lists, tables.active)
 
 
 CATALOG_COVERAGE_SQL = f"""

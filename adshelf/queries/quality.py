@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adshelf.operators import audits
 from adshelf.operators.counts import count_event_types
-from adshelf.operators.logs import stack_logs
 from adshelf.queries.shared_sql import LOGS
 from adshelf.schemas import ADS_LOG, LIST_LENGTH, VIEWS_LOG
 from adshelf.sources.inputs import Tables
@@ -69,7 +68,7 @@ FROM staged WHERE product_id IS NOT NULL AND type IS NOT NULL GROUP BY ALL
 def date_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the logs spell their dates, and how many are unreadable or could be misread as month-first."""
     tables = Tables(spark, data_dir)
-    return audits.audit_date_forms(stack_logs(tables.ads, tables.views))
+    return audits.audit_date_forms(tables.logs)
 
 
 DATE_FORMAT_AUDIT_SQL = f"""
@@ -89,7 +88,7 @@ FROM spelled GROUP BY log_name, form
 def arrival_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days log rows take to arrive, to decide when a day is complete and how far back to rerun."""
     tables = Tables(spark, data_dir)
-    return audits.arrival_delays(stack_logs(tables.ads, tables.views))
+    return audits.arrival_delays(tables.logs)
 
 
 ARRIVAL_DELAY_REPORT_SQL = f"""
@@ -105,7 +104,7 @@ FROM delays
 def advertiser_activity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the active list with the logs: traffic that is discarded, and active advertisers without any."""
     tables = Tables(spark, data_dir)
-    return audits.audit_activity(stack_logs(tables.ads, tables.views), tables.active)
+    return audits.audit_activity(tables.logs, tables.active)
 
 
 ADVERTISER_ACTIVITY_AUDIT_SQL = f"""

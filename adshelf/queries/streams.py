@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from adshelf.operators.logs import stack_logs
-from adshelf.queries.defaults import output_folder
 from adshelf.queries.shared_sql import CALLS, LISTS, LOGS, lists_from
 from adshelf.schemas import ADS_LOG, API_REQUESTS, LIST_LENGTH, LOG_SCHEMAS, VIEWS_LOG
-from adshelf.sources.files import join_path
 from adshelf.sources.inputs import Tables
+from adshelf.sources.workspace import Workspace
 from adshelf.streaming.base import read_stream
 from adshelf.streaming.monitoring import FeedSessions, FirstSeenProducts, RequestHitRate
 from adshelf.streaming.staging import ContinuousStaging
@@ -17,7 +16,7 @@ from adshelf.streaming.traffic import ClickedAndViewed, LiveCtr, LiveRecommendat
 def stream_stage_logs(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Stage ad events continuously: parse days, keep active advertisers and append each row to its day."""
     tables = Tables(spark, data_dir)
-    job = ContinuousStaging(spark, _job_folder(spark, output, "staging"), tables.active)
+    job = ContinuousStaging(spark, Workspace(spark, output).path("streams", "staging"), tables.active)
     return job.run(_log(tables, ADS_LOG))
 
 
@@ -29,7 +28,7 @@ WITH {LOGS} SELECT date, advertiser_id, product_id, type, received_at FROM stage
 def stream_daily_ctr(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Keep daily click-through rates current, accepting rows for two days after their day ends."""
     tables = Tables(spark, data_dir)
-    job = LiveCtr(spark, _job_folder(spark, output, "daily_ctr"), tables.active)
+    job = LiveCtr(spark, Workspace(spark, output).path("streams", "daily_ctr"), tables.active)
     return job.run(_log(tables, ADS_LOG))
 
 
@@ -46,7 +45,7 @@ def stream_recommendations(
 ) -> DataFrame:
     """Keep both models' daily lists current from the event streams instead of waiting for the nightly run."""
     tables = Tables(spark, data_dir)
-    job = LiveRecommendations(spark, _job_folder(spark, output, "recommendations"), tables.active, k)
+    job = LiveRecommendations(spark, Workspace(spark, output).path("streams", "recommendations"), tables.active, k)
     return job.run(_both_logs(tables))
 
 
@@ -56,7 +55,7 @@ STREAM_RECOMMENDATIONS_SQL = f"WITH {LOGS} SELECT * FROM {lists_from('served')}"
 def stream_sliding_views(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Track each advertiser's views over a sliding eight-day window."""
     tables = Tables(spark, data_dir)
-    job = SlidingViews(spark, _job_folder(spark, output, "sliding_views"), tables.active)
+    job = SlidingViews(spark, Workspace(spark, output).path("streams", "sliding_views"), tables.active)
     return job.run(_log(tables, VIEWS_LOG))
 
 
@@ -71,7 +70,7 @@ GROUP BY ALL
 def stream_first_seen_products(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Announce each product once, when it first appears in an advertiser's ad or view stream."""
     tables = Tables(spark, data_dir)
-    job = FirstSeenProducts(spark, _job_folder(spark, output, "first_seen"), tables.active, tables.lists)
+    job = FirstSeenProducts(spark, Workspace(spark, output).path("streams", "first_seen"), tables.active, tables.lists)
     return job.run(_both_logs(tables))
 
 
@@ -85,7 +84,7 @@ EXCEPT SELECT advertiser_id, product_id FROM published_lists
 def stream_clicked_and_viewed(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Match the two event streams to find the products that were both clicked and viewed on a day."""
     tables = Tables(spark, data_dir)
-    job = ClickedAndViewed(spark, _job_folder(spark, output, "clicked_and_viewed"), tables.active)
+    job = ClickedAndViewed(spark, Workspace(spark, output).path("streams", "clicked_and_viewed"), tables.active)
     return job.run(_both_logs(tables))
 
 
@@ -101,7 +100,7 @@ def stream_request_hit_rate(spark: SparkSession, data_dir: str, *, output: str |
     """Monitor the request stream: per hour, how many recommendation lookups found a list."""
     tables = Tables(spark, data_dir)
     requests = read_stream(spark, tables.path("api_requests"), API_REQUESTS)
-    job = RequestHitRate(spark, _job_folder(spark, output, "hit_rate"), tables.lists)
+    job = RequestHitRate(spark, Workspace(spark, output).path("streams", "hit_rate"), tables.lists)
     return job.run(requests)
 
 
@@ -117,7 +116,7 @@ WHERE endpoint = 'recommendation' GROUP BY hour_start
 def stream_feed_sessions(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Detect from the ad stream when each advertiser's traffic runs and when it pauses for over six hours."""
     tables = Tables(spark, data_dir)
-    job = FeedSessions(spark, _job_folder(spark, output, "feed_sessions"), tables.active)
+    job = FeedSessions(spark, Workspace(spark, output).path("streams", "feed_sessions"), tables.active)
     return job.run(_log(tables, ADS_LOG))
 
 
@@ -136,10 +135,6 @@ FROM numbered GROUP BY advertiser_id, session
 """
 
 
-def _job_folder(spark: SparkSession, output: str | None, name: str) -> str:
-    return join_path(output_folder(spark, output), "streams", name)
-
-
 def _log(tables: Tables, log_name: str) -> DataFrame:
     return read_stream(tables.spark, tables.path(log_name), LOG_SCHEMAS[log_name])
 

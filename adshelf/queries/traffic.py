@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from adshelf.operators import traffic
-from adshelf.operators.logs import keep_advertisers, rows_on, stack_logs
+from adshelf.operators.logs import keep_advertisers, rows_on
 from adshelf.queries.defaults import DAY, LAST_DAY
 from adshelf.queries.shared_sql import LOGS
 from adshelf.schemas import LIST_LENGTH, PRODUCT_DAY
@@ -46,7 +46,7 @@ SELECT row_number() OVER (ORDER BY date, advertiser_id, views DESC, product_id)
 def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impressions, clicks, views and rate per advertiser and day, with subtotals and a grand total."""
     tables = Tables(spark, data_dir)
-    return traffic.rollup(stack_logs(tables.ads, tables.views), tables.active)
+    return traffic.rollup(tables.logs, tables.active)
 
 
 TRAFFIC_ROLLUP_SQL = f"""

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from adshelf import schemas
+from adshelf.operators.logs import stack_logs
 from adshelf.schemas import ADS_LOG, DAY, LOG_SCHEMAS, VIEWS_LOG
 from adshelf.sources.files import exists, join_path
 from adshelf.sources.formats import CSV, PARQUET, read_csv_by_header
+from adshelf.sources.workspace import Workspace
 
 _CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
 _UNNAMED_FIRST_COLUMN = "_c0"
@@ -96,6 +98,11 @@ class Tables:
         """Product views on the advertisers' sites."""
         return self._reader.event_log(self.path(VIEWS_LOG), VIEWS_LOG)
 
+    @cached_property
+    def logs(self) -> DataFrame:
+        """Both event logs, stacked."""
+        return stack_logs(self.ads, self.views)
+
     @cached_property
     def active(self) -> DataFrame:
         """The advertisers to serve."""
@@ -108,7 +115,13 @@ class Tables:
 
     @cached_property
     def lists(self) -> DataFrame:
-        """The published lists with the row number standing in for ``rank``: it orders a list but has gaps."""
+        """The published lists with the row number standing in for ``rank``: it orders a list but has gaps.
+
+        A folder that has no such export but is the output folder of the jobs gives the lists that they stored.
+        """
+        store = Workspace(self.spark, self.folder).store()
+        if not exists(self.spark, self.path("published_lists")) and exists(self.spark, store.root):
+            return store.read()
         return self.export.withColumnRenamed("row_no", "rank")
 
     @cached_property

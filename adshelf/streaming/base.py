@@ -11,13 +11,9 @@ from adshelf.sources.day_tables import BatchLedger, DayTable
 from adshelf.sources.files import join_path
 
 
-def read_stream(
-    spark: SparkSession, path: str, schema: StructType, max_files_per_batch: int | None = None
-) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_batch: int = 1000) -> DataFrame:
     """A Parquet file, or a folder that such files arrive in, as a stream with a declared schema."""
-    source = spark.readStream.schema(schema)
-    if max_files_per_batch:
-        source = source.option("maxFilesPerTrigger", max_files_per_batch)
+    source = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch)
     # The file source refuses a single file, but takes a pattern that matches nothing else.
     return source.parquet(re.sub(r"([^/]+\.parquet)\Z", r"{\1}", str(path)))
 

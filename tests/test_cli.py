@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from adshelf.cli import main
-from adshelf.sources.day_tables import ListStore
+from adshelf.sources.workspace import Workspace
 from tests.builders import LISTS_OF_TWO, TRAFFIC, as_lists, event_rows
 from tests.compare import rows
 
@@ -35,7 +35,7 @@ def test_jobs_share_one_store_that_the_lookups_read(spark, tmp_path, capsys, inp
     main(["stage", *inputs, *output, "--run-date", "2023-04-28"])
     main(["score", *output, "--run-date", "2023-04-28", "--list-length", "2"])
     main(["daily", *inputs, *output, "--run-date", "2023-04-29", "--list-length", "2"])
-    assert as_lists(ListStore(spark, str(tmp_path / "out" / "recommendations"), "csv").read()) == LISTS_OF_TWO
+    assert as_lists(Workspace(spark, str(tmp_path / "out")).store("csv").read()) == LISTS_OF_TWO
 
     for lookup in ("recommendation", "overlap", "history"):
         main([lookup, *output, "--advertiser", "A", "--day", "2023-04-28"])
@@ -46,7 +46,7 @@ def test_jobs_share_one_store_that_the_lookups_read(spark, tmp_path, capsys, inp
 
 
 def test_an_imported_store_is_repaired_to_what_a_backfill_gives(spark, tmp_path, inputs):
-    store = ListStore(spark, str(tmp_path / "out" / "recommendations"))
+    store = Workspace(spark, str(tmp_path / "out")).store()
     job = [*inputs, "--output", str(tmp_path / "out"), "--list-length", "2"]
     header = ["", "date", "advertiser_id", "product_id", "modelo"]
     export = write_csv(tmp_path / "export.csv", header, [(0, "2023-04-28", "A", "stale", "modelo_1")])
@@ -65,6 +65,14 @@ def test_a_query_takes_its_own_options(spark, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "result")), "product_id") == [("p1",), ("p1",), ("p4",), ("p7",)]
 
 
+def test_queries_about_lists_also_read_the_output_of_the_jobs(tmp_path, capsys, inputs):
+    output = ["--output", str(tmp_path / "out"), "--staging-format", "parquet"]
+    main(["stage-all", *inputs, *output])
+    main(["score", *output, "--run-date", "2023-04-29"])
+    main(["query", "model_overlap", "--data", str(tmp_path / "out")])
+    assert "p4,p1,p3" in capsys.readouterr().out
+
+
 def test_the_help_lists_the_queries(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])

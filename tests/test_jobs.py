@@ -14,6 +14,7 @@ from adshelf.schemas import AD_EVENTS, PRODUCT_VIEWS
 from adshelf.sources.day_tables import DayTable, ListStore
 from adshelf.sources.formats import CSV, PARQUET
 from adshelf.sources.staged_logs import NotStagedError, StagedLogs
+from adshelf.sources.workspace import Workspace
 from tests.builders import (
     APRIL_27,
     APRIL_28,
@@ -117,10 +118,11 @@ def test_any_day_of_a_staged_history_can_be_scored(spark, tmp_path, logs, active
     assert as_lists(daily.score_day(APRIL_28, staging, store, k=2)) == of_day(LISTS_OF_TWO, APRIL_27)
 
 
-def test_a_backfill_replaces_everything(spark, tmp_path, logs, active, store):
-    store.replace_all(lists_frame(spark, {(date(2020, 1, 1), "A", "modelo_1"): ["old"]}))
-    overlap, set_aside = str(tmp_path / "overlap"), str(tmp_path / "set_aside")
-    assert as_lists(publishing.backfill(logs, active, store, overlap, set_aside, k=2)) == LISTS_OF_TWO
+def test_a_backfill_replaces_everything(spark, tmp_path, logs, active):
+    workspace = Workspace(spark, str(tmp_path))
+    workspace.store().replace_all(lists_frame(spark, {(date(2020, 1, 1), "A", "modelo_1"): ["old"]}))
+    overlap, set_aside = workspace.path("overlap"), workspace.path("set_aside")
+    assert as_lists(publishing.backfill(logs, active, workspace, k=2)) == LISTS_OF_TWO
     assert as_lists(spark.read.parquet(overlap)) == LISTS_OF_TWO
     assert ("A", "p4", "Ap4") in rows(spark.read.parquet(overlap), "advertiser_id", "product_id", "advertiser_product")
     assert rows(spark.read.parquet(set_aside), "log_name", "advertiser_id", "date") == UNDATED

@@ -28,7 +28,8 @@ def exact(folder, sql):
 
 
 def scorecard_in(folder):
-    scorecard = json.loads((folder / "scorecard.json").read_text())
+    [file] = (folder / "scorecards").glob("*.json")
+    scorecard = json.loads(file.read_text())
     return scorecard["model"], scorecard["baseline"]
 
 
