@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adshelf.functions.dates import date_form, parse_day
-from adshelf.operators.joins import flag_matches
+from adshelf.operators.counts import count_traffic
+from adshelf.operators.joins import flag_matches, skew_safe_join
 from adshelf.operators.logs import is_view, usable_rows
-from adshelf.schemas import ADVERTISER_DAY, LIST_KEY, LIST_LENGTH
+from adshelf.schemas import ADVERTISER_DAY, CTR_MODEL, LIST_KEY, LIST_LENGTH, MODELS, VIEWS_MODEL
 
 # An advertiser id is 20 capital letters and digits.
 ADVERTISER_ID_PATTERN = r"\A[A-Z0-9]{20}\z"
@@ -71,16 +72,7 @@ def arrival_delays(logs: DataFrame) -> DataFrame:
 
 def audit_activity(logs: DataFrame, active: DataFrame) -> DataFrame:
     """Reconcile the active list with the logs: an advertiser is ``active``, ``silent`` or ``unlisted``."""
-    traffic = (
-        usable_rows(logs)
-        .groupBy("advertiser_id")
-        .agg(
-            F.count_if(~is_view()).alias("ad_rows"),
-            F.count_if(is_view()).alias("view_rows"),
-            F.min("date").alias("first_day"),
-            F.max("date").alias("last_day"),
-        )
-    )
+    traffic = _rows_per_advertiser(logs)
     listed = active.select("advertiser_id").dropna().distinct().withColumn("listed", F.lit(True))
     status = F.when(F.isnull("listed"), "unlisted").when(F.isnull("first_day"), "silent").otherwise("active")
     return traffic.join(listed, "advertiser_id", "full").select(
@@ -93,6 +85,32 @@ def audit_activity(logs: DataFrame, active: DataFrame) -> DataFrame:
     )
 
 
+def near_miss_ids(logs: DataFrame, active: DataFrame) -> DataFrame:
+    """The unlisted ids in the logs that equal a listed one but for case and outer spaces, with the rows they lose.
+
+    Ids match exactly everywhere else, so this traffic is discarded without a trace. If several listed ids are
+    near, ``listed_id`` is the smallest.
+    """
+    folded = F.upper(F.trim("advertiser_id")).alias("folded_id")
+    listed = active.groupBy(folded).agg(F.min("advertiser_id").alias("listed_id"))
+    unlisted = _rows_per_advertiser(logs).join(active.select("advertiser_id").distinct(), "advertiser_id", "left_anti")
+    near = skew_safe_join(unlisted.select("*", folded), listed, ["folded_id"])
+    return near.select("advertiser_id", "listed_id", "ad_rows", "view_rows", "first_day", "last_day")
+
+
+def missing_lists(logs: DataFrame, active: DataFrame, lists: DataFrame) -> DataFrame:
+    """The active advertisers that a model passed over on a day it was published, although they had events for it.
+
+    Catching up finds only whole days that are missing; this finds the holes within the days that are there.
+    """
+    days = count_traffic(logs, active, by=ADVERTISER_DAY)
+    evidence = days.withColumns({CTR_MODEL: F.col("clicks") + F.col("impressions"), VIEWS_MODEL: F.col("views")})
+    due = evidence.unpivot(ADVERTISER_DAY, MODELS, "modelo", "n_events").where(F.col("n_events") > 0)
+    published = lists.select(*LIST_KEY).distinct()
+    passed_over = due.join(published, LIST_KEY, "left_anti")
+    return skew_safe_join(passed_over, published.select("date", "modelo").distinct(), ["date", "modelo"])
+
+
 def audit_lists(lists: DataFrame, active: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """The lists that break a rule: over ``k`` products, repeats, an inactive advertiser or no second model."""
     sizes = lists.groupBy(*LIST_KEY).agg(
@@ -106,3 +124,16 @@ def audit_lists(lists: DataFrame, active: DataFrame, k: int = LIST_LENGTH) -> Da
     }
     judged = flag_matches(sizes, active, ["advertiser_id"], "listed").withColumns(faults).drop("listed")
     return judged.where(F.greatest(*faults))
+
+
+def _rows_per_advertiser(logs: DataFrame) -> DataFrame:
+    return (
+        usable_rows(logs)
+        .groupBy("advertiser_id")
+        .agg(
+            F.count_if(~is_view()).alias("ad_rows"),
+            F.count_if(is_view()).alias("view_rows"),
+            F.min("date").alias("first_day"),
+            F.max("date").alias("last_day"),
+        )
+    )

@@ -45,7 +45,8 @@ def query_lists(
     spark = lists.sparkSession
     view = f"lists_{uuid.uuid4().hex}"
     query = f"WITH recommendations AS (SELECT * FROM {view}) (\n{statement.strip().rstrip(';')}\n)"
-    lists.createTempView(view)
+    # Dropping a view uncaches its plan; the idle filter keeps that from being the caller's own.
+    lists.where(F.lit(True)).createTempView(view)
     try:
         return spark.sql(query, args=dict(parameters) if isinstance(parameters, Mapping) else list(parameters or []))
     finally:

@@ -54,6 +54,9 @@ def number_rows(df: DataFrame, order: Order, by: Sequence[str] = (), total: str
         (sum_before("_size", groups, ["_slice"]) + 1 - F.col("_first")).alias("_shift"),
         *([F.sum("_size").over(Window.partitionBy(*groups)).alias(total)] if total else []),
     )
+    if not by:
+        # Without groups there is one row per shuffle partition, whatever the size of the table.
+        starts = F.broadcast(starts)
     numbered = rows.join(starts, [*groups, "_slice"]).withColumn("position", F.col("_serial") + F.col("_shift"))
     return numbered.select(*df.columns, "position", *([total] if total else []))
 

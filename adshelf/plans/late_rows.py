@@ -70,4 +70,5 @@ def _is_late(deadline_hours: int) -> Column:
 
 
 def _days_of(rows: DataFrame) -> list[date]:
+    """The distinct days, which the calendar bounds."""
     return sorted(row.date for row in rows.select("date").distinct().collect())

@@ -118,6 +118,36 @@ FROM usable FULL JOIN listed USING (advertiser_id) GROUP BY 1
 """
 
 
+def near_miss_advertiser_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The traffic that is discarded only because its advertiser id differs from a listed one in case or spaces."""
+    tables = Tables(spark, data_dir)
+    return audits.near_miss_ids(tables.logs, tables.active)
+
+
+NEAR_MISS_ADVERTISER_IDS_SQL = f"""
+SELECT u.advertiser_id, min(a.advertiser_id) AS listed_id, ad_rows, view_rows, first_day, last_day
+FROM ({ADVERTISER_ACTIVITY_AUDIT_SQL}) u
+JOIN active_advertisers a ON upper(trim(a.advertiser_id, ' ')) = upper(trim(u.advertiser_id, ' '))
+WHERE status = 'unlisted' GROUP BY ALL
+"""
+
+
+def missing_advertiser_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The active advertisers that had events on a published day but got no list."""
+    tables = Tables(spark, data_dir)
+    return audits.missing_lists(tables.logs, tables.active, tables.lists)
+
+
+MISSING_ADVERTISER_LISTS_SQL = f"""
+WITH {LOGS}, due AS (
+    SELECT date, advertiser_id, if(is_view, 'modelo_2', 'modelo_1') AS modelo, count(*) AS n_events
+    FROM served GROUP BY ALL
+)
+SELECT * FROM due SEMI JOIN published_lists a USING (date, modelo)
+ANTI JOIN published_lists b USING (date, advertiser_id, modelo)
+"""
+
+
 def published_list_audit(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
     """The published lists that are too long, repeat a product, serve an inactive advertiser or lack a twin."""
     tables = Tables(spark, data_dir)

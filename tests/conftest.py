@@ -30,6 +30,9 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # Tiny jobs spend their time on clearing memory pages and on recording call sites.
+        "spark.buffer.pageSize": "1m",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # This zone skipped the first hour of 2023-04-28, which exposes any detour through zoned timestamps.
         "spark.sql.session.timeZone": "Africa/Cairo",
     }

@@ -102,3 +102,10 @@ def test_a_statement_may_have_its_own_tables_and_leaves_no_view_behind(spark, pu
     found = lookups.query_lists(published, statement, [1]).collect()
     assert [row.product_id for row in found] == ["p7", "p5", "p4", "p1"]
     assert spark.sql("SHOW VIEWS").isEmpty()
+
+
+def test_a_query_leaves_the_callers_cache_alone(published):
+    published.cache()
+    lookups.query_lists(published, "SELECT * FROM recommendations")
+    assert published.storageLevel.useMemory
+    published.unpersist()
