@@ -17,8 +17,8 @@ from adshelf.queries.catalog import Query, all_queries
 from adshelf.schemas import ADS_LOG, CTR_MODEL, LIST_LENGTH, VIEWS_LOG
 from adshelf.session import build_session
 from adshelf.sources.formats import CSV, PARQUET, write_table
-from adshelf.sources.inputs import InputReader
-from adshelf.sources.staged_logs import StagedLogs
+from adshelf.sources.inputs import InputReader, MissingColumnError
+from adshelf.sources.staged_logs import NotStagedError, StagedLogs
 from adshelf.sources.workspace import Workspace
 
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
@@ -184,7 +184,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig()
     logging.getLogger("adshelf").setLevel(logging.INFO)
-    args.run(build_session(), args)
+    try:
+        args.run(build_session(), args)
+    except (MissingColumnError, NotStagedError, FileExistsError) as error:
+        raise SystemExit(f"adshelf: {error}") from error
 
 
 def _describe_query(command: argparse.ArgumentParser, query: Query) -> None:

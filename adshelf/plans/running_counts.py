@@ -20,11 +20,15 @@ class RunningCounts:
         self._table = DayTable(spark, join_path(root, "counts"), _STORED)
 
     def merge(self, logs: DataFrame, batch_id: int) -> None:
-        """Add a batch of stacked log rows, rewriting only its days. Repeating a ``batch_id`` adds nothing."""
+        """Add a batch of stacked log rows, rewriting only its days.
+
+        A ``batch_id`` that is used again replaces what it added before, so a replay counts nothing twice and a
+        faulty delivery can be corrected.
+        """
         days = self._ledger.record(count_traffic(logs), batch_id)
         batches = F.min("batch").alias("first_batch"), F.max("batch").alias("last_batch")
         totals = self._ledger.read(days).groupBy(*PRODUCT_DAY).agg(*sums("clicks", "impressions", "views"), *batches)
-        self._table.put(totals)
+        self._table.replace_days(totals, days)
 
     def read(self) -> DataFrame:
         """The current counts."""

@@ -34,41 +34,43 @@ class DayTable:
 
     def days(self) -> list[date]:
         """The days that have a folder, oldest first."""
-        return self._days_matching("date=*")
+        return _days_of(self._matching("date=*"))
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The whole table, or only ``days``, in which case no other day's files are even listed."""
-        return self._scan(days)
-
-    def replace_all(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        write_table(self._as_stored(rows), self.root, self.fmt, self.partition_by)
+        return self._scan(None if days is None else self._folders_of(days))
 
     def put(self, rows: DataFrame) -> None:
         """Add or replace the folders that ``rows`` fall into. A job that fails leaves them as they were."""
         write_partitions(self._as_stored(rows), self.root, self.fmt, self.partition_by)
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
-        """Make ``rows``, which must all be dated within ``days``, the content of those days.
+        """Make ``rows``, which must all be dated within ``days``, the content of those days, even if there are none."""
+        self._replace(rows, self._folders_of(days))
+
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table. The old rows stay readable until the new ones are written."""
+        self._replace(rows, self._matching("date=*"))
 
-        Unlike :meth:`put`, this also empties the folders of those days that receive no rows.
-        """
-        earlier_files = set(self._scan(days).inputFiles())
+    def _replace(self, rows: DataFrame, folders: list[str]) -> None:
+        # Every write gives its files new names, so a file that is still there marks a folder that got no rows.
+        earlier_files = set(self._scan(folders).inputFiles()) if folders else set()
         self.put(rows)
-        stale_files = earlier_files and earlier_files & set(self._scan(days).inputFiles())
+        stale_files = earlier_files & set(self._scan(folders).inputFiles()) if earlier_files else set()
         for folder in {unquote(file).rpartition("/")[0] for file in stale_files}:
             write_table(empty_table(self.spark, self.schema).drop(*self.partition_by), folder, self.fmt)
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return rows.select(self.schema.names)
 
-    def _scan(self, days: Collection[date] | None) -> DataFrame:
-        folders = None if days is None else [join_path(self.root, f"date={day}") for day in sorted(set(days))]
+    def _scan(self, folders: list[str] | None) -> DataFrame:
         return read_if_present(self.spark, self.root, self.schema, self.fmt, folders)
 
-    def _days_matching(self, pattern: str) -> list[date]:
-        folders = matching_paths(self.spark, join_path(self.root, pattern))
-        return sorted({date.fromisoformat(_DAY_FOLDER.findall(folder)[-1]) for folder in folders})
+    def _folders_of(self, days: Collection[date]) -> list[str]:
+        return [join_path(self.root, f"date={day}") for day in sorted(set(days))]
+
+    def _matching(self, pattern: str) -> list[str]:
+        return matching_paths(self.spark, join_path(self.root, pattern))
 
 
 class ListStore(DayTable):
@@ -81,7 +83,7 @@ class ListStore(DayTable):
 
     def read(self, days: Collection[date] | None = None, modelo: str | None = None) -> DataFrame:
         """The stored recommendations, optionally only those of some days or of one model."""
-        stored = self._scan(days)
+        stored = super().read(days)
         if modelo is not None:
             stored = stored.where((F.col("model") == folder_label(F.lit(modelo))) & (F.col("modelo") == modelo))
         return stored.drop("model")
@@ -103,6 +105,11 @@ class BatchLedger(DayTable):
         super().__init__(spark, root, StructType([*schema, StructField("batch", BIGINT)]))
 
     def record(self, contribution: DataFrame, batch_id: int) -> list[date]:
-        """File a batch's contribution and return the days it touches."""
-        self.put(contribution.withColumn("batch", F.lit(batch_id).cast(BIGINT)))
-        return self._days_matching(f"date=*/batch={batch_id}")
+        """File a batch's contribution in place of any earlier attempt, and return the days that either touches."""
+        own_folders = f"date=*/batch={batch_id}"
+        self._replace(contribution.withColumn("batch", F.lit(batch_id).cast(BIGINT)), self._matching(own_folders))
+        return _days_of(self._matching(own_folders))
+
+
+def _days_of(folders: list[str]) -> list[date]:
+    return sorted({date.fromisoformat(_DAY_FOLDER.findall(folder)[-1]) for folder in folders})

@@ -76,8 +76,9 @@ def read_csv_by_header(spark: SparkSession, path: str, multiline: bool = False)
     each file in one task.
     """
     lines = spark.read.text(path)
-    file_groups = [[path]] if len(lines.inputFiles()) <= 1 else _files_by_header(lines)
-    return [spark.read.options(multiLine=multiline, **_CSV_READING).csv(files) for files in file_groups]
+    groups = _files_by_header(lines) if len(lines.inputFiles()) > 1 else []
+    sources = groups if len(groups) > 1 else [path]
+    return [spark.read.options(multiLine=multiline, **_CSV_READING).csv(source) for source in sources]
 
 
 def _writer(df: DataFrame, fmt: str, partition_by: Sequence[str], rebalance: bool) -> DataFrameWriter:

@@ -26,7 +26,7 @@ class StreamJob(ABC):
         self.root = str(root)
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Process new files every ``interval``, such as ``"10 minutes"``; without one, stop when none is left."""
+        """Process new files every ``interval``, such as ``"1 hour"``; without one, stop when none is left."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return self._sink(stream).option("checkpointLocation", self._path("checkpoint")).trigger(**trigger).start()
 

@@ -13,9 +13,10 @@ from adshelf.schemas import ADVERTISER_PRODUCT, BIGINT, BOOLEAN, DAY, DOUBLE, MO
 from adshelf.sources.day_tables import DayTable
 from adshelf.sources.files import join_path
 from adshelf.sources.formats import read_if_present, write_table
-from adshelf.sources.scratch import materialize
 from adshelf.streaming.base import LedgerJob, StreamJob
 
+_PAIRS = table_schema(advertiser_id=TEXT, product_id=TEXT)
+
 
 class FirstSeenProducts(StreamJob):
     """Announces an active advertiser's product once, when it first appears, unless a published list has it.
@@ -30,12 +31,14 @@ class FirstSeenProducts(StreamJob):
         self.lists = lists
 
     def read(self) -> DataFrame:
-        return read_if_present(self.spark, self._path("announced"), table_schema(advertiser_id=TEXT, product_id=TEXT))
+        return read_if_present(self.spark, self._path("announced"), _PAIRS)
 
     def apply_batch(self, new_pairs: DataFrame, batch_id: int) -> None:
         """Announce one batch's pairs in a folder of their own, which a replay overwrites."""
         # A stateful stream's own session has adaptive execution off, and only that can split a hot advertiser.
-        new_pairs = materialize(new_pairs, self.spark)
+        # The pairs are therefore handed over to the job's session through a folder.
+        write_table(new_pairs, self._path("last_batch"))
+        new_pairs = read_if_present(self.spark, self._path("last_batch"), _PAIRS)
         known = self.lists.select(*ADVERTISER_PRODUCT).distinct()
         news = keep_active(new_pairs, self.active).join(known, ADVERTISER_PRODUCT, "left_anti")
         write_table(news, self._path("announced", f"batch={batch_id}"))

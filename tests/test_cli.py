@@ -73,6 +73,11 @@ def test_queries_about_lists_also_read_the_output_of_the_jobs(tmp_path, capsys,
     assert "p4,p1,p3" in capsys.readouterr().out
 
 
+def test_a_mistake_is_reported_in_one_line(tmp_path):
+    with pytest.raises(SystemExit, match="2023-04-28 is not staged"):
+        main(["score", "--output", str(tmp_path), "--run-date", "2023-04-29"])
+
+
 def test_the_help_lists_the_queries(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from adshelf.operators.logs import stack_logs
 from adshelf.plans import daily, late_rows, publishing
 from adshelf.plans.running_counts import RunningCounts
+from adshelf.queries import jobs
 from adshelf.schemas import AD_EVENTS, PRODUCT_VIEWS
 from adshelf.sources.day_tables import DayTable, ListStore
 from adshelf.sources.formats import CSV, PARQUET
@@ -201,3 +202,18 @@ def test_a_batch_of_counts_is_merged_once_even_after_a_stop(spark, tmp_path, mon
             (APRIL_28, "A", "new", 0, 0, 1, "inserted"),
         ]
     assert data_files(tmp_path / "counts" / f"date={APRIL_27}") == quiet_day
+
+
+def test_a_corrected_batch_withdraws_what_it_added_before(spark, tmp_path):
+    counts = RunningCounts(spark, str(tmp_path))
+    counts.merge(stacked(spark, [(APRIL_27, "A", "wrong day", 1, 0, 0), (APRIL_28, "A", "p", 1, 0, 0)]), batch_id=0)
+    counts.merge(stacked(spark, [(APRIL_28, "A", "p", 2, 0, 0)]), batch_id=0)
+    assert rows(counts.read()) == [(APRIL_28, "A", "p", 2, 0, 0)]
+
+
+@pytest.mark.parametrize("query", [jobs.catch_up_missing_days, jobs.late_rows_refresh])
+def test_a_repair_query_finds_nothing_to_do_the_second_time(spark, tmp_path, awkward_dir, query):
+    assert not query(spark, awkward_dir, output=str(tmp_path)).isEmpty()
+    files = data_files(tmp_path)
+    assert query(spark, awkward_dir, output=str(tmp_path)).isEmpty()
+    assert data_files(tmp_path) == files

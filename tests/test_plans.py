@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from adshelf.operators import lists, lookups, models
 from adshelf.operators.logs import rows_on, stack_logs
+from adshelf.session import build_session
 from adshelf.sources.day_tables import ListStore
 from adshelf.sources.inputs import Tables
 from tests.builders import APRIL_28, LISTS_OF_TWO, lists_frame, session_settings
@@ -77,3 +78,8 @@ def test_the_lists_are_scanned_once(tables, plan_of, operator):
     plan = plan_of(operator(tables.lists))
     assert plan.count("FileScan") == 1
     assert "SinglePartition" not in plan
+
+
+def test_a_setting_of_the_cluster_wins_over_the_recommended_one(spark):
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "8m"}):
+        assert build_session().conf.get("spark.sql.files.openCostInBytes") == "8m"

@@ -2,6 +2,7 @@
 
 import gzip
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -15,7 +16,7 @@ from adshelf.sources.day_tables import ListStore
 from adshelf.sources.files import make_temporary_folder
 from adshelf.sources.formats import CSV, PARQUET, reader, write_table
 from adshelf.sources.inputs import InputReader, MissingColumnError, Tables
-from adshelf.sources.scratch import CHECKPOINT_SETTING, materialize
+from adshelf.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 from tests.awkward import ODD_IDS
 from tests.builders import APRIL_27, APRIL_28, LISTS_OF_TWO, as_lists, data_files, frame, lists_frame, logs_of, of_day
 from tests.compare import rows
@@ -123,6 +124,15 @@ def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     assert all(urlparse(file).path.startswith(urlparse(root).path) for file in files)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock()
+    cluster.conf.get.return_value = None
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        scratch_folder(cluster, "step")
+
+
 def test_an_existing_folder_is_never_taken_for_a_temporary_one(spark, tmp_path):
     with pytest.raises(FileExistsError):
         make_temporary_folder(spark, str(tmp_path))
