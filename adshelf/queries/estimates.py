@@ -33,7 +33,7 @@ def approx_ctr_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_advertisers(spark: SparkSession, data_dir: str, *, min_jaccard: float = 0.5) -> DataFrame:
-    """Find the pairs of advertisers whose viewed products largely coincide. No pair is missed."""
+    """Find the pairs of advertisers whose viewed products largely coincide, without comparing all pairs."""
     return similar_advertisers(Tables(spark, data_dir).views, min_jaccard)
 
 

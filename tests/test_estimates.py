@@ -87,17 +87,31 @@ def test_quantiles_are_real_rates_near_their_place(spark, folder):
         assert min(abs(place - n_rates * percentile / 100) for place in places) <= 1 + 0.001 * n_rates
 
 
+def similar_pairs(catalogues, threshold):
+    pairs = [
+        (first, second, len(one & other), len(one & other) / len(one | other))
+        for (first, one), (second, other) in combinations(sorted(catalogues.items()), 2)
+    ]
+    return [pair for pair in pairs if pair[3] >= threshold]
+
+
 @pytest.mark.parametrize("threshold", [0.2, 0.5, 0.8, 1.0])
 def test_similar_advertisers_equal_brute_force(spark, threshold):
     rng = random.Random(5)
     catalogues = {f"a{n}": {"hot", *rng.sample("abcdefghijkl", rng.randrange(9))} for n in range(90)}
     catalogues |= {f"own{n}": {"hot", f"own{n}"} for n in range(20)} | {f"twin{n}": {"x", "y"} for n in range(12)}
-    expected = [
-        (first, second, len(one & other), len(one & other) / len(one | other))
-        for (first, one), (second, other) in combinations(sorted(catalogues.items()), 2)
-    ]
     found = similar_advertisers(views_of(spark, catalogues), threshold, block_size=3)
-    assert rows(found) == [pair for pair in expected if pair[3] >= threshold]
+    assert rows(found) == similar_pairs(catalogues, threshold)
+
+
+@pytest.mark.parametrize("threshold", [0.5, 1.0])
+def test_in_a_crowd_nearly_all_pairs_are_found_and_no_wrong_one(spark, threshold):
+    rng = random.Random(6)
+    catalogues = {f"a{n}": set(rng.sample("abcdefghijklmnopqrst", rng.randint(1, 7))) for n in range(400)}
+    expected = similar_pairs(catalogues, threshold)
+    found = rows(similar_advertisers(views_of(spark, catalogues), threshold, crowd=5))
+    assert {pair for pair in expected if pair[3] == 1} <= set(found) <= set(expected)
+    assert len(found) == len(set(found)) >= 0.97 * len(expected)
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
