@@ -115,7 +115,7 @@ def _min_hash_bands(contents: DataFrame, min_jaccard: float) -> DataFrame:
     match_chance = min_jaccard**hashes_per_band * _SLACK
     n_bands = math.ceil(math.log(_MISS_CHANCE) / math.log1p(-match_chance))
     minima = [F.min(F.xxhash64("band", F.lit(seed), "product_id")) for seed in range(hashes_per_band)]
-    # With a catalogue's products together, or in a few parts if it is huge, the copies per band fold before any shuffle.
+    # With a catalogue's products together, or in a few parts if it is huge, the copies per band are not shuffled.
     part = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("size") / _PRODUCTS_PER_PART))
     return (
         contents.repartition("catalogue", part)

@@ -136,3 +136,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_an_existing_folder_is_never_taken_for_a_temporary_one(spark, tmp_path):
     with pytest.raises(FileExistsError):
         make_temporary_folder(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize(("rebalance", "files_per_folder"), [(True, 1), (False, 5)])
+def test_small_folders_get_one_file_unless_the_shuffle_is_skipped(spark, tmp_path, rebalance, files_per_folder):
+    table = spark.range(0, 100, 1, 5).selectExpr("id", "id % 2 AS folder")
+    write_table(table, str(tmp_path / "table"), partition_by=["folder"], rebalance=rebalance)
+    assert len(data_files(tmp_path / "table" / "folder=0")) == files_per_folder
+    assert rows(spark.read.parquet(str(tmp_path / "table"))) == rows(table)
