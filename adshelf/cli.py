@@ -2,23 +2,27 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adshelf.functions.dates import days_between
 from adshelf.functions.lists import json_object
 from adshelf.operators import lookups
 from adshelf.operators.logs import rows_on, stack_logs
 from adshelf.plans import daily, late_rows, publishing
 from adshelf.queries.catalog import Query, all_queries
-from adshelf.schemas import ADS_LOG, CTR_MODEL, LIST_LENGTH, VIEWS_LOG
+from adshelf.schemas import ADS_LOG, CTR_MODEL, LIST_LENGTH, LOOKBACK_DAYS, VIEWS_LOG
 from adshelf.session import build_session
+from adshelf.sources.database import DatabaseTable
 from adshelf.sources.formats import CSV, PARQUET, write_table
 from adshelf.sources.inputs import InputReader, MissingColumnError
-from adshelf.sources.staged_logs import NotStagedError, StagedLogs
+from adshelf.sources.staged_logs import StagedLogs
 from adshelf.sources.workspace import Workspace
 
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
@@ -41,6 +45,9 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "first": {**_DAY, "required": True},
     "last": {**_DAY, "required": True},
     "received-from": {**_DAY, "help": "look for late rows only in the deliveries from this day on"},
+    "jdbc-url": {"required": True, "metavar": "URL"},
+    "table": {"required": True, "help": "the database table to replace"},
+    "properties": {"type": Path, "metavar": "FILE", "help": "a local JSON file of JDBC options, such as credentials"},
     "advertiser": {"required": True},
     "model": {"default": CTR_MODEL},
 }
@@ -130,6 +137,14 @@ class Commands:
         export = self._reader().list_export(self.args.export)
         publishing.import_lists(export.withColumnRenamed("row_no", "rank"), self.store)
 
+    @takes("jdbc-url", "table", "properties")
+    def export_database(self) -> None:
+        """Replace a database table by the stored recommendations."""
+        if not self.store.days():
+            raise FileNotFoundError(f"{self.store.root} holds no recommendations")
+        properties = json.loads(self.args.properties.read_text()) if self.args.properties else {}
+        DatabaseTable(self.args.jdbc_url, self.args.table, properties).replace(self.store.read())
+
     @takes("advertiser", "day", "model")
     def recommendation(self) -> None:
         """Print one advertiser's list of a day as JSON."""
@@ -157,7 +172,8 @@ class Commands:
         return logs, reader.active_advertisers(self.args.active)
 
     def _question(self) -> tuple[DataFrame, str, date]:
-        return self.store.read(), self.args.advertiser, self.args.day or self.today
+        day = self.args.day or self.today
+        return self.store.read(days_between(day - timedelta(days=LOOKBACK_DAYS), day)), self.args.advertiser, day
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -186,7 +202,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("adshelf").setLevel(logging.INFO)
     try:
         args.run(build_session(), args)
-    except (MissingColumnError, NotStagedError, FileExistsError) as error:
+    except (MissingColumnError, FileNotFoundError, FileExistsError) as error:
         raise SystemExit(f"adshelf: {error}") from error
 
 

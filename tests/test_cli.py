@@ -7,8 +7,9 @@ from pathlib import Path
 import pytest
 
 from adshelf.cli import main
+from adshelf.sources.database import embedded_table
 from adshelf.sources.workspace import Workspace
-from tests.builders import LISTS_OF_TWO, TRAFFIC, as_lists, event_rows
+from tests.builders import APRIL_27, APRIL_28, LISTS_OF_TWO, TRAFFIC, as_lists, event_rows, lists_frame
 from tests.compare import rows
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -73,6 +74,18 @@ def test_queries_about_lists_also_read_the_output_of_the_jobs(tmp_path, capsys,
     assert "p4,p1,p3" in capsys.readouterr().out
 
 
+def test_the_store_is_exported_to_a_database_but_a_mistyped_folder_is_not(spark, tmp_path):
+    Workspace(spark, str(tmp_path)).store().replace_all(lists_frame(spark, LISTS_OF_TWO))
+    properties = tmp_path / "jdbc.json"
+    properties.write_text('{"batchsize": "5"}')
+    with embedded_table(spark) as table:
+        command = ["export-database", "--jdbc-url", table.url, "--table", table.name, "--properties", str(properties)]
+        main([*command, "--output", str(tmp_path)])
+        with pytest.raises(SystemExit, match="no recommendations"):
+            main([*command, "--output", str(tmp_path / "mistyped")])
+        assert table.read(spark, APRIL_27, APRIL_28).count() == 12
+
+
 def test_a_mistake_is_reported_in_one_line(tmp_path):
     with pytest.raises(SystemExit, match="2023-04-28 is not staged"):
         main(["score", "--output", str(tmp_path), "--run-date", "2023-04-29"])
