@@ -1,13 +1,13 @@
 """How good the lists are, measured against the logs."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adshelf.operators.counts import count_ad_events, count_traffic, sums
 from adshelf.operators.joins import latest_date_as_of, skew_safe_join
 from adshelf.operators.logs import keep_active, usable_rows
 from adshelf.operators.models import lists_from_counts, model_scores
-from adshelf.operators.ranking import sum_before
+from adshelf.operators.ranking import sum_before, top_k
 from adshelf.schemas import (
     ADVERTISER_DAY,
     ADVERTISER_MODEL,
@@ -93,17 +93,16 @@ def catalog_coverage(logs: DataFrame, lists: DataFrame, active: DataFrame | None
 def ties_at_the_cut(logs: DataFrame, active: DataFrame | None = None, k: int = LIST_LENGTH) -> DataFrame:
     """For every list that was cut, how many products share the last listed score and how many of them lost out.
 
-    Products with equal scores are counted first, so the window sees one row per distinct score.
+    Products with equal scores are counted first, and only a list's ``k`` best scores can reach the cut.
     """
     scores = model_scores(count_traffic(logs, active)).groupBy(*LIST_KEY, "score").agg(F.count("*").alias("n_tied"))
+    scores = materialize(scores)
+    cut_lists = scores.groupBy(*LIST_KEY).agg(F.sum("n_tied").alias("n_candidates")).where(F.col("n_candidates") > k)
     places_left = k - F.col("n_better")
     return (
-        scores.withColumns(
-            {
-                "n_better": sum_before("n_tied", LIST_KEY, [F.desc("score")]),
-                "n_candidates": F.sum("n_tied").over(Window.partitionBy(*LIST_KEY)),
-            }
-        )
-        .where((F.col("n_candidates") > k) & places_left.between(1, F.col("n_tied")))
+        top_k(scores, LIST_KEY, [F.desc("score")], k)
+        .withColumn("n_better", sum_before("n_tied", LIST_KEY, [F.desc("score")]))
+        .where(places_left.between(1, F.col("n_tied")))
+        .join(cut_lists, LIST_KEY)
         .select(*LIST_KEY, "n_candidates", "n_tied", (F.col("n_tied") - places_left).alias("n_tied_dropped"))
     )

@@ -9,14 +9,15 @@ from adshelf.schemas import BIGINT, PRODUCT_DAY, TRAFFIC_COUNTS, table_schema
 from adshelf.sources.day_tables import BatchLedger, DayTable
 from adshelf.sources.files import join_path
 
-_STORED = StructType([*TRAFFIC_COUNTS, *table_schema(first_batch=BIGINT, last_batch=BIGINT)])
+_BATCHES = table_schema(first_batch=BIGINT, last_batch=BIGINT)
+_STORED = StructType([*TRAFFIC_COUNTS, *_BATCHES])
 
 
 class RunningCounts:
     """Clicks, impressions and views per product-day, under ``root/counts``. Raw rows are counted only once."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._ledger = BatchLedger(spark, join_path(root, "ledger"), TRAFFIC_COUNTS)
+        self._ledger = BatchLedger(spark, join_path(root, "ledger"), _STORED)
         self._table = DayTable(spark, join_path(root, "counts"), _STORED)
 
     def merge(self, logs: DataFrame, batch_id: int) -> None:
@@ -25,10 +26,8 @@ class RunningCounts:
         A ``batch_id`` that is used again replaces what it added before, so a replay counts nothing twice and a
         faulty delivery can be corrected.
         """
-        days = self._ledger.record(count_traffic(logs), batch_id)
-        batches = F.min("batch").alias("first_batch"), F.max("batch").alias("last_batch")
-        totals = self._ledger.read(days).groupBy(*PRODUCT_DAY).agg(*sums("clicks", "impressions", "views"), *batches)
-        self._table.replace_days(totals, days)
+        counts = count_traffic(logs).withColumns(dict.fromkeys(_BATCHES.names, F.lit(batch_id).cast(BIGINT)))
+        self._ledger.merge_into(self._table, counts, batch_id, _add_up)
 
     def read(self) -> DataFrame:
         """The current counts."""
@@ -42,3 +41,8 @@ class RunningCounts:
             .otherwise("unchanged")
         )
         return self._table.read().select(*TRAFFIC_COUNTS.names, status.alias("status"))
+
+
+def _add_up(parts: DataFrame) -> DataFrame:
+    batches = F.min("first_batch").alias("first_batch"), F.max("last_batch").alias("last_batch")
+    return parts.groupBy(*PRODUCT_DAY).agg(*sums("clicks", "impressions", "views"), *batches)

@@ -1,7 +1,7 @@
 """Stored tables with one folder per day, so that a job reads and rewrites only the days it is about."""
 
 import re
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 from urllib.parse import unquote
 
@@ -106,9 +106,28 @@ class BatchLedger(DayTable):
 
     def record(self, contribution: DataFrame, batch_id: int) -> list[date]:
         """File a batch's contribution in place of any earlier attempt, and return the days that either touches."""
-        own_folders = f"date=*/batch={batch_id}"
-        self._replace(contribution.withColumn("batch", F.lit(batch_id).cast(BIGINT)), self._matching(own_folders))
-        return _days_of(self._matching(own_folders))
+        self._replace(contribution.withColumn("batch", F.lit(batch_id).cast(BIGINT)), self._batch_folders(batch_id))
+        return _days_of(self._batch_folders(batch_id))
+
+    def merge_into(
+        self, totals: DayTable, contribution: DataFrame, batch_id: int, add_up: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Record a batch and upsert it into ``totals``, a table that ``add_up`` makes from ledger rows or its own.
+
+        A new batch is added to the stored totals, so its cost does not depend on how many came before. A batch that
+        the ledger knows may or may not have reached the totals, so its days are added up afresh from the ledger.
+        """
+        is_replay = bool(self._batch_folders(batch_id))
+        if not (days := self.record(contribution, batch_id)):
+            return
+        if is_replay:
+            parts = self.read(days)
+        else:
+            parts = self._scan(self._batch_folders(batch_id)).unionByName(totals.read(days), allowMissingColumns=True)
+        totals.replace_days(add_up(parts), days)
+
+    def _batch_folders(self, batch_id: int) -> list[str]:
+        return self._matching(f"date=*/batch={batch_id}")
 
 
 def _days_of(folders: list[str]) -> list[date]:

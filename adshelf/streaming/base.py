@@ -81,3 +81,10 @@ class LedgerJob(StreamJob):
 
     def _sink(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.apply_batch)
+
+
+class TotalsJob(LedgerJob):
+    """A job whose table keeps all that the ledger adds up to, so that only a replay has to go back to the ledger."""
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.ledger.merge_into(self.table, self._reduce(batch), batch_id, self._derive)

@@ -24,12 +24,12 @@ from adshelf.schemas import (
 )
 from adshelf.sources.day_tables import BatchLedger, DayTable, ListStore
 from adshelf.sources.files import join_path
-from adshelf.streaming.base import LedgerJob
+from adshelf.streaming.base import LedgerJob, TotalsJob
 
 _PRODUCT_DAY = {"date": DAY, "advertiser_id": TEXT, "product_id": TEXT}
 
 
-class LiveCtr(LedgerJob):
+class LiveCtr(TotalsJob):
     """Daily click-through rates per product, from the ad stream.
 
     A day closes ``cutoff_hours`` after its start. Lateness is judged by a row's own receipt stamp rather than by a
@@ -78,7 +78,7 @@ class LiveRecommendations(LedgerJob):
         return lists_from_counts(entries.groupBy(*PRODUCT_DAY).agg(*sums("clicks", "impressions", "views")), self.k)
 
 
-class SlidingViews(LedgerJob):
+class SlidingViews(TotalsJob):
     """Each advertiser's views in windows of ``lookback_days + 1`` days, one ending on every day.
 
     Views are counted per day before they are spread over the windows, which are filed under their last day.

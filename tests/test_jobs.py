@@ -204,6 +204,17 @@ def test_a_batch_of_counts_is_merged_once_even_after_a_stop(spark, tmp_path, mon
     assert data_files(tmp_path / "counts" / f"date={APRIL_27}") == quiet_day
 
 
+def test_a_new_batch_is_added_to_the_stored_counts_without_reading_earlier_batches(spark, tmp_path):
+    counts = RunningCounts(spark, str(tmp_path))
+    counts.merge(stacked(spark, [(APRIL_28, "A", "p", 1, 2, 3), (APRIL_28, "A", "q", 1, 0, 0)]), batch_id=0)
+    for file in data_files(tmp_path / "ledger"):
+        # Corrupted on purpose: reading it would fail the merge.
+        file.write_text("not Parquet")
+    counts.merge(stacked(spark, [(APRIL_28, "A", "p", 1, 1, 1)]), batch_id=1)
+    merged = [(APRIL_28, "A", "p", 2, 3, 4, "updated"), (APRIL_28, "A", "q", 1, 0, 0, "unchanged")]
+    assert rows(counts.read_with_status(since_batch=1)) == merged
+
+
 def test_a_corrected_batch_withdraws_what_it_added_before(spark, tmp_path):
     counts = RunningCounts(spark, str(tmp_path))
     counts.merge(stacked(spark, [(APRIL_27, "A", "wrong day", 1, 0, 0), (APRIL_28, "A", "p", 1, 0, 0)]), batch_id=0)

@@ -51,7 +51,7 @@ def test_shuffled_deliveries_with_a_crash_between_them(spark, tmp_path, monkeypa
         deliver(data, name, content[:300] if name in STREAMED_TABLES else content)
     query(spark, str(data), output=str(output))
     for name in STREAMED_TABLES:
-        deliver(data, name, tables[name][300:])
+        deliver(data, name, tables[name][300:500])
 
     if query is streams.stream_stage_logs:
         # Without its commit entry, a batch looks as if the job had died right after writing it.
@@ -64,6 +64,8 @@ def test_shuffled_deliveries_with_a_crash_between_them(spark, tmp_path, monkeypa
             stop_after(patch, FirstSeenProducts, "apply_batch")
             query(spark, str(data), output=str(output))
 
+    for name in STREAMED_TABLES:
+        deliver(data, name, tables[name][500:])
     assert_matches_sql(query(spark, str(data), output=str(output)), sql_of(query), data)
 
 
