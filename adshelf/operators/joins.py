@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from adshelf.schemas import TEXT
 
+_SALTS = 4096
+
 
 def skew_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join whose ``left`` side may have hot text keys.
@@ -25,6 +27,17 @@ def skew_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], spread: Column, how: str = "inner") -> DataFrame:
+    """An inner or left equi-join that splits every key of ``left`` itself, whatever the session's settings.
+
+    The rows of a key are dealt by ``spread`` over many salts, and each row of ``right`` is copied to just the salts
+    that its key uses. ``left`` is read twice, so it should be a stored table or a cheap scan.
+    """
+    salted = left.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(_SALTS)))
+    copies = salted.select(*on, "_salt").distinct().join(right, list(on))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
 def flag_matches(left: DataFrame, right: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
     """Add a never-null column that tells whether ``right`` has the row's key. Repeated keys multiply nothing."""
     keys = right.select(*on).distinct().withColumn(flag, F.lit(True))
