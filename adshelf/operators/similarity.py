@@ -1,41 +1,33 @@
 """Advertisers with similar catalogues, found without comparing all pairs.
 
-Equal catalogues are folded into one first. Candidates then come from prefix filtering (Bayardo, Ma and Srikant,
-2007; Xiao et al., 2008), which misses nothing: with every catalogue ordered from its rarest product to its most
-common one, two similar catalogues must share a product near the start of both. A product that everybody sells
-thus proposes next to no pairs.
-
-That fails only for a crowd of catalogues that have nothing but common products. Those are matched by MinHash
-(Broder, 1997) instead, which misses a pair right at the threshold once in a hundred times and a closer pair far
-less often. Every candidate is counted exactly, so a reported pair is always right.
+Equal catalogues are folded into one first, and a catalogue is dropped if it shares too few products with anybody to be
+similar to anything. The others meet in the buckets of banded MinHash (Broder, 1997), which misses a pair right at the
+threshold once in ten thousand times and a closer pair far less often. Every candidate is counted exactly, so a reported
+pair is always right. Whether a pair is found depends on its two catalogues alone, not on how many others there are.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adshelf.operators.joins import skew_safe_join
 from adshelf.operators.logs import usable_rows
-from adshelf.operators.ranking import sum_before
 from adshelf.schemas import ADVERTISER_PRODUCT
 from adshelf.sources.scratch import materialize
 
 # Filters are loosened by this factor, so that floating-point error can only let a pair through, never lose it.
 _SLACK = 1 - 1e-9
 
-_MISS_CHANCE = 0.01
+_MISS_CHANCE = 1e-4
 _PRODUCTS_PER_PART = 10_000
 
 
-def similar_advertisers(
-    views: DataFrame, min_jaccard: float = 0.5, crowd: int = 500, block_size: int = 1000
-) -> DataFrame:
+def similar_advertisers(views: DataFrame, min_jaccard: float = 0.5, block_size: int = 1000) -> DataFrame:
     """The pairs of advertisers whose viewed products have a Jaccard similarity of at least ``min_jaccard``.
 
-    MinHash takes over where more than ``crowd`` catalogues have the same product among their rarest. Advertisers
-    with equal catalogues all belong in the result with each other; their pairs are spelled out in blocks of about
-    ``block_size`` advertisers, so that many tasks share a large group.
+    Advertisers with equal catalogues all belong in the result with each other. Such a group, like a large bucket, is
+    worked through in blocks of about ``block_size`` members, so that many tasks share it.
     """
     if not 0 < min_jaccard <= 1:
         raise ValueError(f"min_jaccard must be above 0 and at most 1, not {min_jaccard}")
@@ -45,7 +37,8 @@ def similar_advertisers(
     sizes = catalogues.select("catalogue", "size")
     contents = skew_safe_join(pairs.toDF("catalogue", "product_id"), sizes, ["catalogue"])
 
-    similar = _verify(_candidates(contents, min_jaccard, crowd), pairs).where(F.col("jaccard") >= min_jaccard)
+    bands = materialize(_min_hash_bands(_with_enough_shared(contents, min_jaccard), min_jaccard))
+    similar = _verify(_candidates(bands, min_jaccard, block_size), pairs).where(F.col("jaccard") >= min_jaccard)
     equal = catalogues.where(F.col("n_owners") > 1).select("catalogue", "catalogue", "size", F.lit(1.0))
     matches = similar.unionByName(equal.toDF(*similar.columns))
 
@@ -75,38 +68,13 @@ def _fold_equal_catalogues(pairs: DataFrame, block_size: int) -> DataFrame:
     return skew_safe_join(fingerprints, catalogues, ["fingerprint"]).withColumn("block", block).drop("fingerprint")
 
 
-def _candidates(contents: DataFrame, min_jaccard: float, crowd: int) -> DataFrame:
-    """The pairs of a ``small`` and a ``large`` catalogue that are worth counting, with the sum of their ``sizes``."""
+def _with_enough_shared(contents: DataFrame, min_jaccard: float) -> DataFrame:
+    """The contents of the catalogues of which at least ``min_jaccard`` is also found in some other catalogue."""
     rarity = contents.groupBy("product_id").agg(F.count("*").alias("sellers"))
     rated = materialize(skew_safe_join(contents, rarity, ["product_id"]))
-    prefixes = materialize(_prefixes(rated, min_jaccard))
-    # The smaller catalogue of a pair must share more of itself, so a shorter prefix does for it.
-    short_prefixes = prefixes.where(F.col("room") >= _least_overlap(2 * F.col("size"), min_jaccard))
-    crowded_keys = short_prefixes.groupBy("key").count().where(F.col("count") > crowd)
-    if crowded_keys.isEmpty():
-        return _meet(short_prefixes, prefixes, min_jaccard).distinct()
-
-    apart = _meet(skew_safe_join(short_prefixes, crowded_keys, ["key"], "left_anti"), prefixes, min_jaccard)
-    in_crowds = skew_safe_join(prefixes, crowded_keys, ["key"], "left_semi").select("catalogue").distinct()
-    bands = materialize(_min_hash_bands(skew_safe_join(rated, in_crowds, ["catalogue"], "left_semi"), min_jaccard))
-    return apart.unionByName(_meet(bands, bands, min_jaccard)).distinct()
-
-
-def _prefixes(rated: DataFrame, min_jaccard: float) -> DataFrame:
-    """The products, as ``key``, that could be the rarest one that a catalogue shares with a similar one.
-
-    ``room`` is the most that the catalogue can share if nothing rarer is shared. It comes from a histogram of
-    rarities, so no catalogue has to be sorted.
-    """
-    rooms = (
-        rated.groupBy("catalogue", "size", "sellers")
-        .count()
-        .withColumn("room", F.col("size") - sum_before("count", ["catalogue"], ["sellers"]))
-        .where((F.col("sellers") > 1) & (F.col("room") >= F.col("size") * min_jaccard * _SLACK))
-        .select("catalogue", "sellers", "room")
-    )
-    prefixes = skew_safe_join(rated, rooms, ["catalogue", "sellers"])
-    return prefixes.select(F.col("product_id").alias("key"), "catalogue", "size", "room")
+    shared = rated.where(F.col("sellers") > 1).groupBy("catalogue", "size").count()
+    hopeful = shared.where(F.col("count") >= F.col("size") * min_jaccard * _SLACK).select("catalogue")
+    return skew_safe_join(rated, hopeful, ["catalogue"], "left_semi")
 
 
 def _min_hash_bands(contents: DataFrame, min_jaccard: float) -> DataFrame:
@@ -122,28 +90,28 @@ def _min_hash_bands(contents: DataFrame, min_jaccard: float) -> DataFrame:
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
         .groupBy("catalogue", "size", "band")
         .agg(F.xxhash64(*minima).alias("key"))
-        .select("key", "catalogue", "size", F.col("size").alias("room"))
+        .select("key", "catalogue", "size")
     )
 
 
-def _meet(small_keys: DataFrame, large_keys: DataFrame, min_jaccard: float) -> DataFrame:
-    """The catalogues that have a key in common and room enough to be similar."""
-    small = small_keys.toDF("key", "small", "small_size", "small_room")
-    large = large_keys.toDF("key", "large", "large_size", "large_room")
+def _candidates(bands: DataFrame, min_jaccard: float, block_size: int) -> DataFrame:
+    """The pairs of a ``small`` and a ``large`` catalogue that share a bucket, with the sum of their ``sizes``."""
+    buckets = bands.groupBy("key").count().where(F.col("count") > 1)
+    n_blocks = F.ceil(F.col("count") / block_size)
+    own_block, every_block = F.pmod(F.xxhash64("catalogue"), n_blocks), F.explode(F.sequence(F.lit(0), n_blocks - 1))
+    members = skew_safe_join(bands, buckets, ["key"]).select("key", "catalogue", "size", own_block, every_block)
+    small = members.toDF("key", "small", "small_size", "small_block", "large_block")
+    large = members.toDF("key", "large", "large_size", "large_block", "small_block")
     small_size, large_size = F.col("small_size"), F.col("large_size")
     return (
-        skew_safe_join(large, small, ["key"])
+        large.join(small, ["key", "small_block", "large_block"])
         .where((small_size < large_size) | ((small_size == large_size) & (F.col("small") < F.col("large"))))
-        .where(F.least("small_room", "large_room") >= _least_overlap(small_size + large_size, min_jaccard))
+        .where(small_size >= large_size * min_jaccard * _SLACK)
         .select("small", "large", (small_size + large_size).alias("sizes"))
+        .distinct()
     )
 
 
-def _least_overlap(sizes: Column, min_jaccard: float) -> Column:
-    """How many products two catalogues must share, given the sum of their sizes."""
-    return sizes * (min_jaccard / (1 + min_jaccard) * _SLACK)
-
-
 def _verify(candidates: DataFrame, pairs: DataFrame) -> DataFrame:
     """Count what each pair shares by looking up the small catalogue's products in the large one."""
     lookups = skew_safe_join(pairs.toDF("small", "product_id"), candidates, ["small"])

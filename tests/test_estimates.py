@@ -105,13 +105,17 @@ def test_similar_advertisers_equal_brute_force(spark, threshold):
 
 
 @pytest.mark.parametrize("threshold", [0.5, 1.0])
-def test_in_a_crowd_nearly_all_pairs_are_found_and_no_wrong_one(spark, threshold):
+def test_in_a_crowd_nearly_all_pairs_are_found_and_the_same_ones_as_among_few(spark, threshold):
     rng = random.Random(6)
-    catalogues = {f"a{n}": set(rng.sample("abcdefghijklmnopqrst", rng.randint(1, 7))) for n in range(400)}
-    expected = similar_pairs(catalogues, threshold)
-    found = rows(similar_advertisers(views_of(spark, catalogues), threshold, crowd=5))
-    assert {pair for pair in expected if pair[3] == 1} <= set(found) <= set(expected)
-    assert len(found) == len(set(found)) >= 0.97 * len(expected)
+    crowd = [(f"a{n}", {f"p{p}" for p in rng.sample(range(40), rng.randint(1, 7))}) for n in range(2500)]
+    few, results = dict(crowd[:100]), []
+    for catalogues in (few, dict(crowd)):
+        expected = similar_pairs(catalogues, threshold)
+        found = rows(similar_advertisers(views_of(spark, catalogues), threshold, block_size=50))
+        assert {pair for pair in expected if pair[3] == 1} <= set(found) <= set(expected)
+        assert len(found) == len(set(found)) >= 0.999 * len(expected)
+        results.append([pair for pair in found if pair[0] in few and pair[1] in few])
+    assert results[0] == results[1]
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
