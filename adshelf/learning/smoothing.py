@@ -5,24 +5,23 @@ one gamma distribution. Its shape and rate act as clicks and impressions that ev
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adshelf.operators.counts import count_ad_events
+from adshelf.operators.counts import count_ad_events, sums
 from adshelf.operators.models import RANKED_PRODUCT
 from adshelf.operators.ranking import best_products
 from adshelf.schemas import ADVERTISER_DAY, LIST_LENGTH
 from adshelf.sources.scratch import materialize
 
-# Counts up to about this value get a histogram bin each; larger ones share bins that are 3% wide.
-_BINS_PER_E_FOLD = 32
-
-_SHAPE_RANGE = (1e-6, 1e6)
-_MEAN_RATE_RANGE = (1e-15, 1e12)
+# The search tries this many shapes in each pass, at first from a millionth to a hundred million.
+_TRIALS = 17
+_LOG_SHAPES = (math.log(1e-6), math.log(1e8))
+_LOG_SHAPE_TOLERANCE = 0.01
+_MAX_PASSES = 60
 
 
 @dataclass(frozen=True)
@@ -36,29 +35,27 @@ class CtrPrior:
 def fit_prior(counts: DataFrame) -> CtrPrior:
     """The prior of maximum likelihood for the rows with impressions; a neutral one if there are none.
 
-    The likelihood depends only on how often each pair of counts occurs, so Spark reduces the table to a histogram
-    on a logarithmic grid in one pass, and the search for two numbers runs on that.
+    The likelihood depends only on how often each pair of counts occurs. That exact histogram stays in Spark, and each
+    pass over it rates a grid of shapes, each with a Newton step for the mean rate. The grid closes in on the best.
     """
-    measures = ("clicks", "impressions")
-    bins = [F.round(F.log1p(measure) * _BINS_PER_E_FOLD) for measure in measures]
-    histogram = counts.where(F.col("impressions") > 0).groupBy(*bins).agg(*map(F.avg, measures), F.count("*")).collect()
-    if not histogram:
-        return CtrPrior(1.0, 1.0)
-    clicks, impressions, weights = np.array(sorted(histogram), dtype=float).T[len(bins) :]
-    log_gamma = np.vectorize(math.lgamma)
-
-    def rate_terms(shape: float, mean_rate: float) -> float:
-        odds = impressions * mean_rate / shape
-        return -weights @ (shape * np.log1p(odds) + clicks * np.log1p(1 / odds))
-
-    def best_mean_rate(shape: float) -> float:
-        return _peak(lambda mean_rate: rate_terms(shape, mean_rate), *_MEAN_RATE_RANGE)
-
-    def log_likelihood(shape: float) -> float:
-        return weights @ (log_gamma(clicks + shape) - math.lgamma(shape)) + rate_terms(shape, best_mean_rate(shape))
-
-    shape = _peak(log_likelihood, *_SHAPE_RANGE)
-    return CtrPrior(shape, shape / best_mean_rate(shape))
+    shown = counts.where(F.col("impressions") > 0)
+    clicks, impressions = shown.agg(*sums("clicks", "impressions")).first()
+    if not clicks:
+        # Without any click the likelihood only rises as the mean rate falls.
+        return CtrPrior(1e-6, float(impressions)) if impressions else CtrPrior(1.0, 1.0)
+    histogram = materialize(shown.groupBy("clicks", "impressions").count())
+    log_rate, log_shape, reach = math.log(clicks / impressions), np.mean(_LOG_SHAPES), np.ptp(_LOG_SHAPES) / 2
+    for _ in range(_MAX_PASSES):
+        grid = np.unique(np.clip(np.linspace(log_shape - reach, log_shape + reach, _TRIALS), *_LOG_SHAPES))
+        likelihoods, slopes, curvatures = _rate_shapes(histogram, np.exp(grid), math.exp(log_rate))
+        steps = np.clip(slopes / curvatures, -1, 1)
+        gains = steps * (slopes - curvatures * steps / 2)
+        best = np.argmax(likelihoods + gains)
+        is_settled = gains[best] < 1e-6 and abs(grid[best] - log_shape) < 0.99 * reach
+        log_shape, log_rate = grid[best], log_rate + steps[best]
+        if is_settled and (reach := 2 * reach / (_TRIALS - 1)) < _LOG_SHAPE_TOLERANCE:
+            break
+    return CtrPrior(math.exp(log_shape), math.exp(log_shape - log_rate))
 
 
 def smoothed_top_ctr(ads: DataFrame, active: DataFrame | None = None, k: int = LIST_LENGTH) -> DataFrame:
@@ -73,12 +70,21 @@ def smoothed_top_ctr(ads: DataFrame, active: DataFrame | None = None, k: int = L
     )
 
 
-def _peak(function: Callable[[float], float], low: float, high: float) -> float:
-    """Where a function with one peak is highest, by ternary search on a logarithmic scale."""
-    while high / low > 1 + 1e-5:
-        third = (high / low) ** (1 / 3)
-        if function(low * third) < function(high / third):
-            low *= third
-        else:
-            high /= third
-    return math.sqrt(low * high)
+def _rate_shapes(histogram: DataFrame, shapes: np.ndarray, mean_rate: float) -> np.ndarray:
+    """For each shape, the mean log-likelihood up to a constant, and its slope and curvature in the log mean rate."""
+    shape, clicks, expected = F.col("shape"), F.col("clicks"), F.col("impressions") * mean_rate
+    odds = expected / shape
+    terms = (
+        _log_gamma(clicks + shape) - _log_gamma(shape) - shape * F.log1p(odds) - clicks * F.log1p(1 / odds),
+        (clicks - expected) / (1 + odds),
+        (clicks + shape) * odds / (1 + odds) ** 2,
+    )
+    trials = histogram.withColumn("shape", F.explode(F.lit(shapes))).groupBy("shape")
+    means = trials.agg(*[F.sum(term * F.col("count")) / F.sum("count") for term in terms])
+    return np.array(sorted(means.collect())).T[1:]
+
+
+def _log_gamma(x: Column) -> Column:
+    """The log of the gamma function up to a constant, by Stirling's series at ``x + 6``. The error is about 1e-7."""
+    z = x + 6
+    return (z - 0.5) * F.log(z) - z + 1 / (12 * z) - 1 / (360 * z**3) - F.log(math.prod(x + n for n in range(6)))

@@ -60,6 +60,17 @@ def test_the_prior_maximises_the_likelihood(spark, most_impressions):
     assert mean_log_likelihood(cells, prior.clicks, prior.impressions) > best - 1e-4
 
 
+@pytest.mark.parametrize("shape", [2, 2500, 10_000])
+def test_the_prior_fits_close_rates_at_high_volume(spark, shape):
+    rng = np.random.default_rng(2)
+    impressions = rng.integers(500_000, 2_000_000, 5000)
+    n_clicks = rng.poisson(impressions * rng.gamma(shape, 0.02 / shape, 5000))
+    cells = list(zip(n_clicks.tolist(), impressions.tolist(), strict=True))
+    prior = smoothing.fit_prior(frame(spark, "clicks long, impressions long", cells))
+    best = max(mean_log_likelihood(cells, shape * step, shape * step / 0.02) for step in np.linspace(0.8, 1.2, 21))
+    assert mean_log_likelihood(cells, prior.clicks, prior.impressions) > best - 1e-4
+
+
 @pytest.mark.parametrize("cells", [[], [(3, 0)], [(0, 5), (0, 9)], [(2, 4)] * 3])
 def test_the_prior_is_positive_and_finite_on_degenerate_counts(spark, cells):
     prior = smoothing.fit_prior(frame(spark, "clicks long, impressions long", cells))
