@@ -15,11 +15,12 @@ from adshelf.functions.dates import days_between
 from adshelf.functions.lists import json_object
 from adshelf.operators import lookups
 from adshelf.operators.logs import rows_on, stack_logs
-from adshelf.plans import daily, late_rows, publishing
+from adshelf.plans import daily, exports, late_rows, publishing
 from adshelf.queries.catalog import Query, all_queries
 from adshelf.schemas import ADS_LOG, CTR_MODEL, LIST_LENGTH, LOOKBACK_DAYS, VIEWS_LOG
 from adshelf.session import build_session
 from adshelf.sources.database import DatabaseTable
+from adshelf.sources.day_tables import ListStore
 from adshelf.sources.formats import CSV, PARQUET, write_table
 from adshelf.sources.inputs import InputReader, MissingColumnError
 from adshelf.sources.staged_logs import StagedLogs
@@ -35,8 +36,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "export": {**_PATH, "help": "an exported consolidated table"},
     "input-format": {"choices": [PARQUET, CSV], "help": "default: CSV for paths named like CSV files"},
     "multiline": {"action": "store_true", "help": "quoted CSV fields may hold line breaks"},
-    "output": {**_PATH, "help": "the folder that holds the staged logs and the recommendations"},
-    "output-format": {"choices": [PARQUET, CSV], "default": PARQUET, "help": "format of the recommendations"},
+    "output": {"metavar": "PATH", "help": "the folder that holds the staged logs and the recommendations"},
+    "output-format": {"choices": [PARQUET, CSV], "help": "of the recommendations; default: as stored, else Parquet"},
     "staging-format": {"choices": [PARQUET, CSV], "default": CSV, "help": "format of the staged logs"},
     "list-length": {"dest": "k", "type": int, "default": LIST_LENGTH, "help": "products per list"},
     "run-date": {**_DAY, "help": "the day after the one to process; default: today"},
@@ -48,10 +49,12 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "jdbc-url": {"required": True, "metavar": "URL"},
     "table": {"required": True, "help": "the database table to replace"},
     "properties": {"type": Path, "metavar": "FILE", "help": "a local JSON file of JDBC options, such as credentials"},
+    "database": {"nargs": 2, "metavar": ("URL", "TABLE"), "help": "answer from a database table instead of OUTPUT"},
     "advertiser": {"required": True},
     "model": {"default": CTR_MODEL},
 }
 _LOG_INPUTS = ("ads", "views", "active", "input-format", "multiline")
+_QUESTION = ("advertiser", "day", "properties", "database")
 
 # How a query's keyword argument is given on the command line, by its annotation.
 _QUERY_OPTIONS = {
@@ -110,7 +113,7 @@ class Commands:
     @takes(*_LOG_INPUTS, "list-length")
     def backfill(self) -> None:
         """Replace all recommendations by the lists of every day in the logs."""
-        publishing.backfill(*self._inputs(), self.workspace, self.args.k, self.args.output_format)
+        publishing.backfill(*self._inputs(), self.workspace, self.args.k, self.store.fmt)
 
     @takes(*_LOG_INPUTS, "run-date", "list-length")
     def republish(self) -> None:
@@ -129,7 +132,7 @@ class Commands:
         logs, active = self._inputs()
         events = rows_on(logs, late_rows.days_with_late_rows(logs, self.args.received_from))
         changes = late_rows.refresh_late_days(late_rows.count_by_arrival(events, active), self.store, self.args.k)
-        write_table(changes, self.workspace.path("changes"), self.args.output_format)
+        write_table(changes, self.workspace.path("changes"), self.store.fmt)
 
     @takes("export", "input-format", "multiline")
     def import_lists(self) -> None:
@@ -137,28 +140,44 @@ class Commands:
         export = self._reader().list_export(self.args.export)
         publishing.import_lists(export.withColumnRenamed("row_no", "rank"), self.store)
 
+    @takes()
+    def export_lists(self) -> None:
+        """Write the stored recommendations to OUTPUT/serving as the two CSV tables that the service loads."""
+        paths = [self.workspace.path("serving", name) for name in ("consolidated.csv", "overlap.csv")]
+        exports.export_serving_files(self._filled_store().read(), *paths)
+
     @takes("jdbc-url", "table", "properties")
     def export_database(self) -> None:
         """Replace a database table by the stored recommendations."""
-        if not self.store.days():
-            raise FileNotFoundError(f"{self.store.root} holds no recommendations")
-        properties = json.loads(self.args.properties.read_text()) if self.args.properties else {}
-        DatabaseTable(self.args.jdbc_url, self.args.table, properties).replace(self.store.read())
+        self._database(self.args.jdbc_url, self.args.table).replace(self._filled_store().read())
 
-    @takes("advertiser", "day", "model")
+    @takes("model", *_QUESTION)
     def recommendation(self) -> None:
         """Print one advertiser's list of a day as JSON."""
         _print_json(lookups.lookup_list(*self._question(), self.args.model))
 
-    @takes("advertiser", "day")
+    @takes(*_QUESTION)
     def overlap(self) -> None:
         """Print the products that both models chose for an advertiser and day as JSON."""
         _print_json(lookups.lookup_overlap(*self._question()))
 
-    @takes("advertiser", "day", "model")
+    @takes(*_QUESTION)
+    def sorted_overlap(self) -> None:
+        """Print the products that exactly both models chose for an advertiser and day as JSON, ordered by id."""
+        _print_json(lookups.lookup_sorted_overlap(*self._question()))
+
+    @takes("model", *_QUESTION)
     def history(self) -> None:
         """Print one advertiser's lists of a day and the seven days before as JSON."""
-        _print_json(lookups.lookup_history(*self._question(), self.args.model))
+        _print_json(lookups.lookup_history(*self._question(LOOKBACK_DAYS), self.args.model))
+
+    def _filled_store(self) -> ListStore:
+        if not self.store.days():
+            raise FileNotFoundError(f"{self.workspace.root} holds no recommendations")
+        return self.store
+
+    def _database(self, url: str, table: str) -> DatabaseTable:
+        return DatabaseTable(url, table, json.loads(self.args.properties.read_text()) if self.args.properties else {})
 
     def _staging(self) -> StagedLogs:
         return self.workspace.staging(self.args.staging_format)
@@ -168,12 +187,15 @@ class Commands:
 
     def _inputs(self) -> tuple[DataFrame, DataFrame]:
         reader = self._reader()
-        logs = stack_logs(reader.event_log(self.args.ads, ADS_LOG), reader.event_log(self.args.views, VIEWS_LOG))
+        logs = stack_logs(reader.traced_log(self.args.ads, ADS_LOG), reader.traced_log(self.args.views, VIEWS_LOG))
         return logs, reader.active_advertisers(self.args.active)
 
-    def _question(self) -> tuple[DataFrame, str, date]:
-        day = self.args.day or self.today
-        return self.store.read(days_between(day - timedelta(days=LOOKBACK_DAYS), day)), self.args.advertiser, day
+    def _question(self, lookback_days: int = 0) -> tuple[DataFrame, str, date]:
+        advertiser, day = self.args.advertiser, self.args.day or self.today
+        first = day - timedelta(days=lookback_days)
+        if self.args.database:
+            return self._database(*self.args.database).read_key(self.spark, advertiser, first, day), advertiser, day
+        return self._filled_store().read(days_between(first, day)), advertiser, day
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -184,8 +206,10 @@ def build_parser() -> argparse.ArgumentParser:
         if hasattr(method, "options"):
             command = commands.add_parser(name.replace("_", "-"), help=method.__doc__, description=method.__doc__)
             command.set_defaults(run=lambda spark, args, method=method: method(Commands(spark, args)))
+            source = command.add_mutually_exclusive_group(required=True)
             for option in method.options:
-                command.add_argument(f"--{option}", **_OPTIONS[option])
+                group = source if option in ("output", "database") else command
+                group.add_argument(f"--{option}", **_OPTIONS[option])
 
     query_command = commands.add_parser("query", help="Run a ready-made query over a folder of tables.")
     queries = query_command.add_subparsers(required=True, metavar="NAME")
@@ -215,8 +239,10 @@ def _describe_query(command: argparse.ArgumentParser, query: Query) -> None:
         if parameter.kind is parameter.KEYWORD_ONLY and parameter.annotation in _QUERY_OPTIONS
     ]
     for parameter in parameters:
-        option = {"default": parameter.default, "help": "default: %(default)s", **_QUERY_OPTIONS[parameter.annotation]}
-        command.add_argument(f"--{parameter.name.replace('_', '-')}", **option)
+        # No fixed day or list of ids suits everybody's data, so the command line asks for them.
+        is_asked = isinstance(parameter.default, date | tuple)
+        usage = {"required": True} if is_asked else {"default": parameter.default, "help": "default: %(default)s"}
+        command.add_argument(f"--{parameter.name.replace('_', '-')}", **usage, **_QUERY_OPTIONS[parameter.annotation])
 
     def run(spark: SparkSession, args: argparse.Namespace) -> None:
         result = query(spark, args.data, **{parameter.name: getattr(args, parameter.name) for parameter in parameters})

@@ -25,7 +25,12 @@ def csv_fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted_fields)
 
 
+def csv_text(field: Column) -> Column:
+    """A field without its quoting. An empty field is null unless it is quoted."""
+    unquoted = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unquoted).when(field != "", field)
+
+
 def csv_value(field: Column) -> Column:
     """A field without its quoting; null if it is empty, quoted or not."""
-    unquoted = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
+    return F.when(field != '""', csv_text(field))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adshelf.operators.logs import is_click_or_impression, is_view, keep_active, usable_rows
+from adshelf.operators.logs import is_click_or_impression, is_view, keep_active, usable_rows, with_rejects
 from adshelf.schemas import CLICK, IMPRESSION, PRODUCT_DAY
 
 
@@ -40,6 +40,13 @@ def count_traffic(logs: DataFrame, active: DataFrame | None = None, by: Sequence
     return keep_active(counted_events(logs).groupBy(*by).agg(*_counts("clicks", "impressions", "views")), active)
 
 
+def count_traffic_with_rejects(logs: DataFrame) -> DataFrame:
+    """The counts of all product-days and, from the same scan, one row with its ``reject`` for every undated row."""
+    is_counted = F.isnotnull("advertiser_id") & F.isnotnull("product_id") & (is_view() | is_click_or_impression())
+    rows = with_rejects(logs).where(F.isnull("date") | is_counted)
+    return rows.groupBy(*PRODUCT_DAY, "reject").agg(*_counts("clicks", "impressions", "views"))
+
+
 def count_event_types(ads: DataFrame, active: DataFrame | None = None) -> DataFrame:
     """``n_events`` per product-day and event type as it was written, so that misspelled types show."""
     typed = usable_rows(ads).where(F.col("type").isNotNull())

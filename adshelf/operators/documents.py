@@ -5,7 +5,7 @@ service's clients know.
 """
 
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,19 +44,20 @@ def lookup_documents(lists: DataFrame, day: date) -> DataFrame:
 def report_documents(lists: DataFrame, day: date) -> DataFrame:
     """The responses that are arrays: advertisers, new products, list size changes and the sorted overlap.
 
-    Such an array grows with the number of advertisers, so each element is a document of its own and ``position``
-    is its place in the array.
+    Such an array grows with the number of advertisers, so each element is a document of its own. Its first field,
+    ``position``, is its place in the array.
     """
     advertiser_id, modelo = F.col("advertiser_id"), F.col("modelo")
-    advertiser = json_object(advertiser_id=advertiser_id)
-    novelty = json_object(modelo=modelo, advertiser=advertiser_id, variacion_en_productos=F.col("n_new"))
-    size_changes = json_object(
+    element = partial(json_object, position=F.col("position"))
+    advertiser = element(advertiser_id=advertiser_id)
+    novelty = element(modelo=modelo, advertiser=advertiser_id, variacion_en_productos=F.col("n_new"))
+    size_changes = element(
         modelo=modelo,
         advertiser_id=advertiser_id,
         variaciones=timeline_as_map(F.col("variations"), "change"),
         total_variaciones=F.col("total"),
     )
-    shared = json_object(
+    shared = element(
         fecha=iso_text(F.col("date")), advertiser_id=advertiser_id, product_id_list=F.col("product_id_list")
     )
     overlaps = exclusive_overlap(select_lists(lists, day=day)).withColumn("position", F.lit(1))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adshelf.schemas import TEXT
 
 _SALTS = 4096
+_REPLICAS = 64
 
 
 def skew_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -38,6 +39,19 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], spread: Co
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def replicated_join(left: DataFrame, right: DataFrame, on: Sequence[str], spread: Column, how: str) -> DataFrame:
+    """An inner or left equi-join with a far smaller ``right`` that reads ``left``, which may be a stream, only once.
+
+    If ``right`` is too large for Spark to broadcast, it is copied to a fixed number of salts, and the rows of each key
+    of ``left`` are dealt over those by ``spread``.
+    """
+    if _fits_broadcast(right):
+        return skew_safe_join(left, right, on, how)
+    copies = right.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_REPLICAS - 1))))
+    salted = left.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(_REPLICAS)))
+    return skew_safe_join(salted, copies, [*on, "_salt"], how).drop("_salt")
+
+
 def flag_matches(left: DataFrame, right: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
     """Add a never-null column that tells whether ``right`` has the row's key. Repeated keys multiply nothing."""
     keys = right.select(*on).distinct().withColumn(flag, F.lit(True))
@@ -58,3 +72,9 @@ def latest_date_as_of(probes: DataFrame, versions: DataFrame, by: Sequence[str],
         .where("_is_probe")
         .drop("_day", "_is_probe")
     )
+
+
+def _fits_broadcast(df: DataFrame) -> bool:
+    """Whether the planner's estimate of a table's size is within the session's threshold."""
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold

@@ -2,7 +2,8 @@
 
 ``lists`` is any table of date, advertiser_id, modelo, product_id and rank. The rank only has to order a list: it
 may have gaps, and a product that is repeated within a list keeps its best place. Repeats are always folded before
-a list is collected, so a task never holds more than the one answer it is building.
+a list is collected, so a task never holds more than the one answer it is building. Lists and overlaps can also be
+assembled from a table without ranks, such as a database's; their products are then ordered by id.
 """
 
 from datetime import date, timedelta
@@ -17,6 +18,7 @@ from adshelf.schemas import (
     ADVERTISER_MODEL,
     CTR_MODEL,
     LIST_ENTRY,
+    LIST_EXPORT,
     LIST_KEY,
     LIST_LENGTH,
     LOOKBACK_DAYS,
@@ -39,7 +41,7 @@ def select_lists(
 
 def distinct_entries(lists: DataFrame) -> DataFrame:
     """Each product of each list once, at its best rank."""
-    return lists.groupBy(*LIST_ENTRY).agg(F.min("rank").alias("rank"))
+    return lists.groupBy(*LIST_ENTRY).agg(F.min(_rank(lists)).alias("rank"))
 
 
 def with_true_ranks(lists: DataFrame) -> DataFrame:
@@ -47,6 +49,12 @@ def with_true_ranks(lists: DataFrame) -> DataFrame:
     return close_gaps(distinct_entries(lists), LIST_KEY, "rank").select(RECOMMENDATIONS.names)
 
 
+def with_row_numbers(lists: DataFrame) -> DataFrame:
+    """The lists as an export, in which ``row_no`` counts from 0 by model, day, advertiser and rank."""
+    numbered = number_rows(lists, ["modelo", "date", "advertiser_id", "rank"])
+    return numbered.withColumn("row_no", F.col("position") - 1).select(LIST_EXPORT.names)
+
+
 def list_sizes(lists: DataFrame) -> DataFrame:
     """The number of distinct products, ``n_products``, of each list."""
     return lists.groupBy(*LIST_KEY).agg(F.count_distinct("product_id").alias("n_products"))
@@ -154,7 +162,7 @@ def _side_by_side(lists: DataFrame) -> DataFrame:
     """Each product-day with its rank under either model: one scan and one shuffle instead of a self-join."""
 
     def rank_under(modelo: str) -> Column:
-        return F.min(F.when(F.col("modelo") == modelo, F.col("rank")))
+        return F.min(F.when(F.col("modelo") == modelo, _rank(lists)))
 
     return (
         lists.where(F.col("modelo").isin(MODELS))
@@ -163,5 +171,9 @@ def _side_by_side(lists: DataFrame) -> DataFrame:
     )
 
 
+def _rank(lists: DataFrame) -> Column:
+    return F.col("rank" if "rank" in lists.columns else "product_id")
+
+
 def _in_both() -> Column:
     return F.col("ctr_rank").isNotNull() & F.col("views_rank").isNotNull()

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adshelf.functions.dates import iso_text, may_name_day_between, parse_day
-from adshelf.operators.joins import flag_matches, skew_safe_join
-from adshelf.schemas import ADS_LOG, CLICK, DAY, IMPRESSION, VIEWS_LOG
+from adshelf.operators.joins import replicated_join, skew_safe_join
+from adshelf.schemas import ADS_LOG, CLICK, DAY, IMPRESSION, TEXT, VIEWS_LOG
 
 
 def stack_logs(ads: DataFrame, views: DataFrame) -> DataFrame:
@@ -44,10 +44,17 @@ def usable_rows(log: DataFrame) -> DataFrame:
     return with_day(named).where(F.col("date").isNotNull()).drop("date_text")
 
 
-def undated_rows(log: DataFrame) -> DataFrame:
-    """The rows whose date is missing or unreadable, unchanged."""
-    undated = with_day(log).where(F.col("date").isNull())
-    return undated.withColumn("date", F.col("date_text")).select(*log.columns)
+def with_rejects(logs: DataFrame) -> DataFrame:
+    """Parse stacked logs and add ``reject``: for a row without a day, its raw columns and the ``reason``; else null.
+
+    No two rejects are equal, so an aggregate that also groups by ``reject`` carries each of them along whole.
+    """
+    fault, record = (F.col(name) if name in logs.columns else F.lit(None).cast(TEXT) for name in ("fault", "record"))
+    reason = F.coalesce(fault, F.when(F.isnull("date_text"), "null_date").otherwise("bad_date"))
+    event = ["log_name", "advertiser_id", "product_id", "type", F.col("date_text").alias("date"), "received_at"]
+    reject = F.struct(*event, record.alias("record"), reason.alias("reason"), "serial")
+    numbered = with_day(logs).withColumn("serial", F.monotonically_increasing_id())
+    return numbered.withColumn("reject", F.when(F.isnull("date"), reject)).drop("serial")
 
 
 def rows_between(log: DataFrame, first: date, last: date) -> DataFrame:
@@ -63,6 +70,11 @@ def rows_on(log: DataFrame, days: Collection[date]) -> DataFrame:
     return span.where(F.col("date").isin(list(days)))
 
 
+def distinct_days(rows: DataFrame) -> list[date]:
+    """The values of ``date``, oldest first. The calendar bounds their number."""
+    return sorted(row.date for row in rows.select("date").distinct().collect())
+
+
 def keep_active(df: DataFrame, active: DataFrame | None) -> DataFrame:
     """The rows of the advertisers in ``active``, or all rows if it is ``None``.
 
@@ -79,13 +91,17 @@ def keep_advertisers(df: DataFrame, advertiser_ids: Iterable[str]) -> DataFrame:
     return df.where(F.col("advertiser_id").isin(sorted(set(advertiser_ids))))
 
 
-def rows_to_stage(log: DataFrame, active: DataFrame, day: date | None = None) -> DataFrame:
-    """Active advertisers' rows of ``day`` (or of any day), plus every row without a day, which is to be set aside."""
-    undated = F.col("date").isNull()
-    rows = with_day(log)
-    if day is not None:
-        rows = rows.where(undated | (F.col("date") == day))
-    return flag_matches(rows, active, ["advertiser_id"], "_active").where(undated | F.col("_active")).drop("_active")
+def mark_active(rows: DataFrame, active: DataFrame) -> DataFrame:
+    """Add ``is_active`` to events or product counts. A hot advertiser is split even without adaptive execution."""
+    listed = active.select("advertiser_id").distinct().withColumn("is_active", F.lit(True))
+    spread = F.struct(*[name for name in ("product_id", "date", "received_at") if name in rows.columns])
+    marked = replicated_join(rows, listed, ["advertiser_id"], spread, "left")
+    return marked.withColumn("is_active", F.isnotnull("is_active"))
+
+
+def rows_to_stage(log: DataFrame, active: DataFrame) -> DataFrame:
+    """Active advertisers' rows, plus every row without a day, which is to be set aside."""
+    return mark_active(with_day(log), active).where(F.isnull("date") | F.col("is_active")).drop("is_active")
 
 
 def with_fault_reason(logs: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adshelf.functions.lists import comma_joined, timeline, timeline_as_map
-from adshelf.operators.lists import overlap, product_arrays, recent_lists, select_lists
+from adshelf.operators.lists import exclusive_overlap, overlap, product_arrays, recent_lists, select_lists
 from adshelf.schemas import LOOKBACK_DAYS
 
 
@@ -25,6 +25,13 @@ def lookup_overlap(lists: DataFrame, advertiser_id: str, day: date) -> DataFrame
     return found.agg(*_echo(advertiser_id=advertiser_id, date=day), _only_list())
 
 
+def lookup_sorted_overlap(lists: DataFrame, advertiser_id: str, day: date) -> DataFrame:
+    """The products that exactly both models chose for one advertiser and day, by id; empty if there are none."""
+    found = exclusive_overlap(select_lists(lists, advertiser_id, day))
+    products = F.coalesce(F.first("product_id_list"), F.array()).alias("product_id_list")
+    return found.agg(*_echo(advertiser_id=advertiser_id, date=day), products)
+
+
 def lookup_history(
     lists: DataFrame, advertiser_id: str, day: date, modelo: str, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:

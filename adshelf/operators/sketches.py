@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from adshelf.functions.dates import week_start
 from adshelf.operators.counts import sums
-from adshelf.operators.logs import keep_active, usable_rows
+from adshelf.operators.logs import keep_active, mark_active, usable_rows
 from adshelf.operators.models import ctr_table
 from adshelf.operators.traffic import cube_level
 from adshelf.schemas import ADVERTISER_DAY
@@ -72,9 +72,9 @@ def ctr_quantiles(
 ) -> DataFrame:
     """Percentiles of each day's finite product rates. Each is a real rate, within 0.01% of its true place."""
     fractions = [percentile / 100 for percentile in percentiles]
+    rates = ctr_table(ads).where(F.col("impressions") > 0)
     days = (
-        ctr_table(ads, active)
-        .where(F.col("impressions") > 0)
+        (rates if active is None else mark_active(rates, active).where("is_active"))
         .groupBy("date")
         .agg(F.count("*").alias("n_rates"), F.percentile_approx("ctr", fractions, _QUANTILE_ACCURACY).alias("ctr"))
         .withColumn("percentile", F.lit(list(percentiles)).cast("array<long>"))

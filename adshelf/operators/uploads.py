@@ -16,9 +16,8 @@ _RECORDS_PER_CHUNK = 1000
 
 
 def latest_uploads(uploads: DataFrame) -> DataFrame:
-    """The last upload of each file name. The winners are chosen without reading any body."""
-    winners = top_k(uploads, ["file_name"], [F.desc("received_at"), F.desc("file_id")], 1)
-    return uploads.join(winners.select("file_id"), "file_id", "left_semi")
+    """The last upload of each file name. Leave out the bodies, or they are shuffled."""
+    return top_k(uploads, ["file_name"], [F.desc("received_at"), F.desc("file_id")], 1).drop("rank")
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adshelf.functions.dates import iso_text
-from adshelf.operators.logs import rows_to_stage
+from adshelf.operators.logs import rows_on, rows_to_stage
 from adshelf.operators.models import recommend
 from adshelf.schemas import LIST_LENGTH
 from adshelf.sources.day_tables import ListStore
@@ -23,9 +23,13 @@ def data_day(run_date: date) -> date:
 
 
 def stage_day(logs: DataFrame, active: DataFrame, run_date: date, staging: StagedLogs) -> DataFrame:
-    """Stage the active advertisers' events of the run's day, set undated rows aside, and return the staged day."""
+    """Stage the active advertisers' events of the run's day, set undated rows aside, and return the staged day.
+
+    The day is picked out at the scan. With traced logs, only files that no earlier run has seen are read in full.
+    """
     day = data_day(run_date)
-    staging.replace_day(rows_to_stage(logs, active, day), day)
+    staging.rejects.check(logs, label=f"the logs of {run_date}")
+    staging.replace_day(rows_to_stage(rows_on(logs, [day]), active), day)
     return staging.read(day)
 
 

@@ -1,23 +1,31 @@
 """Taking events in: good rows become typed logs, and the others go to a quarantine with a reason.
 
 Layout: ``root/outcome=accepted|quarantined/log=…/``, for uploads followed by ``date=…/``. One job writes both
-outcomes, so the input is parsed once and no row can end up in both or in neither. A run replaces the folder, so
-running it again adds nothing.
+outcomes, so the input is parsed once and no row can end up in both or in neither.
 """
 
+import uuid
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adshelf.operators.joins import skew_safe_join
 from adshelf.operators.logs import with_fault_reason
 from adshelf.operators.uploads import latest_uploads, parse_uploads
+from adshelf.schemas import BIGINT, DAY, MOMENT, TEXT, table_schema
 from adshelf.sources.day_tables import folder_label
-from adshelf.sources.formats import reader, write_table
+from adshelf.sources.files import join_path
+from adshelf.sources.formats import PARQUET, append_rows, publish_table, read_if_present, replace_partitions
+from adshelf.sources.scratch import materialize
 
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
+_EVENT = {"file_id": BIGINT, "log_name": TEXT, "date": DAY, "advertiser_id": TEXT, "product_id": TEXT, "type": TEXT}
+_RECORDS = table_schema(**_EVENT, record_no=BIGINT, record=TEXT, reason=TEXT, load=TEXT, outcome=TEXT, log=TEXT)
+_MANIFEST = table_schema(file_id=BIGINT, file_name=TEXT, received_at=MOMENT, load=TEXT)
+
 
 class Intake(NamedTuple):
     """Both outcomes of a run, as read back."""
@@ -30,8 +38,8 @@ def validate_logs(logs: DataFrame, root: str) -> Intake:
     """Split stacked logs into the rows that the models can use, with typed days, and the rest, unchanged."""
     rows = _with_folders(with_fault_reason(logs))
     # Each task writes one file per outcome straight from its scan; the logs are not shuffled.
-    write_table(rows, root, partition_by=["outcome", "log"], rebalance=False)
-    accepted, quarantined = _read_back(rows, root)
+    publish_table(rows, root, partition_by=["outcome", "log"], rebalance=False)
+    accepted, quarantined = _by_outcome(read_if_present(logs.sparkSession, root, rows.schema))
     event = ["advertiser_id", "product_id", "type"]
     return Intake(
         accepted.select("log_name", "date", *event, "received_at"),
@@ -39,23 +47,62 @@ def validate_logs(logs: DataFrame, root: str) -> Intake:
     )
 
 
+class UploadedLogs:
+    """The records of all uploads so far, of which the latest of each file name counts.
+
+    A load appends its records and then enters its files in a manifest. Readers go by the manifest, so they see neither
+    the records of a load that stopped halfway nor those of a file that was replaced.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self.root = str(root)
+        self._manifest_root = join_path(root, "_manifest", "loads")
+
+    def load(self, uploads: DataFrame) -> None:
+        """Parse the uploads that are new or replace an older one. If there are none, no body is read."""
+        loaded = self._manifest().drop("load")
+        latest = latest_uploads(uploads.select(loaded.columns).union(loaded))
+        fresh = materialize(latest.join(loaded, "file_id", "left_anti"))
+        if fresh.isEmpty():
+            return
+        load = F.lit(uuid.uuid4().hex)
+        records = (
+            parse_uploads(uploads.join(fresh, "file_id", "left_semi"))
+            .withColumn("reason", F.coalesce("file_fault", "record_fault"))
+            .where(F.isnotnull("record") | F.isnotnull("file_fault"))
+            .withColumn("record", F.when(F.isnotnull("reason"), F.col("record")))
+            .withColumn("date", F.when(F.isnull("reason"), F.col("date")))
+            .withColumn("load", load)
+        )
+        append_rows(_with_folders(records).to(_RECORDS), self.root, ["outcome", "log", "date"])
+        replace_partitions(fresh.withColumn("load", load), self._manifest_root, PARQUET, ["load"], rebalance=False)
+
+    def read(self) -> Intake:
+        """The events and the quarantine. A skipped file is quarantined with all its records, if any."""
+        current = latest_uploads(self._manifest()).select("file_id", "load")
+        accepted, quarantined = _by_outcome(skew_safe_join(self._records(), current, current.columns, "left_semi"))
+        return Intake(
+            accepted.select(*_EVENT), quarantined.select("file_id", "log_name", "record_no", "record", "reason")
+        )
+
+    def events_ever_named(self, uploads: DataFrame) -> DataFrame:
+        """The events of all loaded versions, replaced ones too, of the file names in ``uploads``."""
+        versions = self._manifest().join(uploads, "file_name", "left_semi").select("file_id")
+        return skew_safe_join(_by_outcome(self._records()).accepted, versions, ["file_id"], "left_semi").select(*_EVENT)
+
+    def _manifest(self) -> DataFrame:
+        return read_if_present(self.spark, self._manifest_root, _MANIFEST)
+
+    def _records(self) -> DataFrame:
+        return read_if_present(self.spark, self.root, _RECORDS)
+
+
 def ingest_uploads(uploads: DataFrame, root: str) -> Intake:
-    """Load the latest upload of each file name. A skipped file is quarantined with all its records, if any."""
-    records = (
-        parse_uploads(latest_uploads(uploads))
-        .withColumn("reason", F.coalesce("file_fault", "record_fault"))
-        .where(F.isnotnull("record") | F.isnotnull("file_fault"))
-        .withColumn("record", F.when(F.isnotnull("reason"), F.col("record")))
-        .withColumn("date", F.when(F.isnull("reason"), F.col("date")))
-        .drop("file_fault", "record_fault")
-    )
-    rows = _with_folders(records)
-    write_table(rows, root, partition_by=["outcome", "log", "date"])
-    accepted, quarantined = _read_back(rows, root)
-    return Intake(
-        accepted.select("file_id", "log_name", "date", "advertiser_id", "product_id", "type"),
-        quarantined.select("file_id", "log_name", "record_no", "record", "reason"),
-    )
+    """Add a delivery of uploads to those under ``root``, and return the outcome of them all."""
+    stored = UploadedLogs(uploads.sparkSession, root)
+    stored.load(uploads)
+    return stored.read()
 
 
 def _with_folders(rows: DataFrame) -> DataFrame:
@@ -63,6 +110,5 @@ def _with_folders(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"outcome": outcome, "log": folder_label(F.col("log_name"))})
 
 
-def _read_back(written: DataFrame, root: str) -> Intake:
-    stored = reader(written.sparkSession, written.schema).load(root)
+def _by_outcome(stored: DataFrame) -> Intake:
     return Intake(*[stored.where(F.col("outcome") == outcome) for outcome in (ACCEPTED, QUARANTINED)])

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from adshelf.functions.dates import hours_into
 from adshelf.operators.counts import counted_events, event_kinds
-from adshelf.operators.logs import keep_active
+from adshelf.operators.logs import distinct_days, keep_active
 from adshelf.operators.models import lists_from_counts
 from adshelf.schemas import LIST_ENTRY, LIST_LENGTH, MOMENT, PRODUCT_DAY
 from adshelf.sources.day_tables import ListStore
+from adshelf.sources.inputs import MissingColumnError
 from adshelf.sources.scratch import materialize
 
 # A day's lists are made at 06:00 on the next day; rows received from then on are late.
@@ -24,10 +25,15 @@ DEADLINE_HOURS = 30
 def days_with_late_rows(
     logs: DataFrame, received_from: date | None = None, deadline_hours: int = DEADLINE_HOURS
 ) -> list[date]:
-    """The days that have late rows. With ``received_from``, earlier deliveries are skipped at the scan."""
+    """The days that have late rows. With ``received_from``, earlier deliveries are skipped at the scan.
+
+    A row without a receipt stamp is on time. Logs in which no row has one are refused, since nothing could be late.
+    """
+    if logs.where(F.isnotnull("received_at")).isEmpty() and not logs.isEmpty():
+        raise MissingColumnError("the logs have no received_at, so late rows cannot be told from others")
     if received_from is not None:
         logs = logs.where(F.col("received_at") >= F.lit(received_from).cast(MOMENT))
-    return _days_of(counted_events(logs).where(_is_late(deadline_hours)))
+    return distinct_days(counted_events(logs).where(_is_late(deadline_hours)))
 
 
 def count_by_arrival(logs: DataFrame, active: DataFrame, deadline_hours: int = DEADLINE_HOURS) -> DataFrame:
@@ -53,13 +59,13 @@ def refresh_late_days(counts: DataFrame, store: ListStore, k: int = LIST_LENGTH)
 
     Only days on which something differs are rewritten, so a second run changes nothing and reports nothing.
     """
-    late_days = _days_of(counts.where(F.greatest(*[f"late_{name}" for name in event_kinds()]) > 0))
+    late_days = distinct_days(counts.where(F.greatest(*[f"late_{name}" for name in event_kinds()]) > 0))
     rebuilt = lists_from_counts(counts.where(F.col("date").isin(late_days)), k).withColumnRenamed("rank", "new_rank")
     stored = store.read(late_days).withColumnRenamed("rank", "old_rank")
     compared = materialize(stored.join(rebuilt, LIST_ENTRY, "full"))
 
     changes = compared.where(~F.col("old_rank").eqNullSafe(F.col("new_rank")))
-    if changed_days := _days_of(changes):
+    if changed_days := distinct_days(changes):
         corrected = compared.where(F.col("date").isin(changed_days) & F.col("new_rank").isNotNull())
         store.replace_days(corrected.withColumnRenamed("new_rank", "rank"), changed_days)
     return changes
@@ -67,8 +73,3 @@ def refresh_late_days(counts: DataFrame, store: ListStore, k: int = LIST_LENGTH)
 
 def _is_late(deadline_hours: int) -> Column:
     return F.col("received_at") >= hours_into(F.col("date"), deadline_hours)
-
-
-def _days_of(rows: DataFrame) -> list[date]:
-    """The distinct days, which the calendar bounds."""
-    return sorted(row.date for row in rows.select("date").distinct().collect())

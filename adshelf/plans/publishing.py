@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adshelf.functions.dates import days_between
+from adshelf.operators.counts import count_traffic_with_rejects
+from adshelf.operators.joins import skew_safe_join
 from adshelf.operators.lists import with_combined_key, with_true_ranks
-from adshelf.operators.logs import rows_on, undated_rows
-from adshelf.operators.models import recommend
+from adshelf.operators.logs import distinct_days, keep_active, rows_on
+from adshelf.operators.models import lists_from_counts, recommend
 from adshelf.schemas import LIST_LENGTH, MODELS
 from adshelf.sources.day_tables import ListStore
-from adshelf.sources.formats import PARQUET, write_table
+from adshelf.sources.formats import PARQUET, publish_table
+from adshelf.sources.scratch import materialize
 from adshelf.sources.workspace import Workspace
 
 
@@ -27,12 +30,15 @@ def backfill(
     """Replace the workspace's store by both models' lists for every day in the logs, and return it.
 
     The same rows with their combined key go to its folder ``overlap``, and undated log rows to ``set_aside``.
+    The logs are read once.
     """
-    write_table(undated_rows(logs), workspace.path("set_aside"), fmt, ["log_name"])
+    counts = materialize(count_traffic_with_rejects(logs))
+    rejects = counts.where(F.isnull("date")).select("reject.*").drop("serial")
+    publish_table(rejects, workspace.path("set_aside"), fmt, ["log_name"], rebalance=False)
     store = workspace.store(fmt)
-    store.replace_all(recommend(logs, active, k))
+    store.replace_all(lists_from_counts(keep_active(counts.where(F.isnotnull("date")), active), k))
     published = store.read()
-    write_table(with_combined_key(published), workspace.path("overlap"), fmt)
+    publish_table(with_combined_key(published), workspace.path("overlap"), fmt)
     return published
 
 
@@ -64,3 +70,18 @@ def catch_up(
     if days:
         store.put(recommend(rows_on(logs, days), active, k).where(is_missing))
     return store.read(days).where(is_missing)
+
+
+def sync_advertisers(logs: DataFrame, active: DataFrame, store: ListStore, k: int = LIST_LENGTH) -> DataFrame:
+    """Withdraw the lists of advertisers that left, build the history of those that joined, and return both.
+
+    Each returned row has the ``action`` ``removed`` or ``added``. Only days with such a row are rewritten.
+    """
+    listed, stored = active.select("advertiser_id"), store.read()
+    joined = materialize(listed.join(stored.select("advertiser_id").distinct(), "advertiser_id", "left_anti"))
+    removed = skew_safe_join(stored, listed, ["advertiser_id"], "left_anti").withColumn("action", F.lit("removed"))
+    changes = materialize(removed.unionByName(recommend(logs, joined, k).withColumn("action", F.lit("added"))))
+    if days := distinct_days(changes):
+        added = changes.where(F.col("action") == "added").drop("action")
+        store.replace_days(keep_active(store.read(days), active).unionByName(added), days)
+    return changes

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from adshelf.operators import changes
+from adshelf.operators.lists import select_lists
 from adshelf.queries.shared_sql import LISTS
 from adshelf.sources.inputs import Tables
 
@@ -39,9 +40,11 @@ def new_products_per_advertiser(
 NEW_PRODUCTS_PER_ADVERTISER_SQL = _new_products("b.advertiser_id = a.advertiser_id AND b.modelo = a.modelo")
 
 
-def list_size_variation(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_size_variation(
+    spark: SparkSession, data_dir: str, *, advertiser_id: str | None = None, modelo: str | None = None
+) -> DataFrame:
     """Rank advertisers by how much the length of their lists changes from one published day to the next."""
-    return changes.size_variation(Tables(spark, data_dir).lists)
+    return changes.size_variation(select_lists(Tables(spark, data_dir).lists, advertiser_id, modelo=modelo))
 
 
 LIST_SIZE_VARIATION_SQL = f"""

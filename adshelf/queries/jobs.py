@@ -24,21 +24,22 @@ def daily_recommendations(
     k: int = LIST_LENGTH,
     output: str | None = None,
     resume: bool = False,
+    multiline: bool = False,
 ) -> DataFrame:
     """The daily job: stage yesterday's events and publish each active advertiser's lists under both models."""
-    tables, workspace = Tables(spark, data_dir), Workspace(spark, output)
-    return daily.run_daily(tables.logs, tables.active, run_date, workspace.staging(), workspace.store(), k, resume)
+    tables, out = Tables(spark, data_dir, multiline), Workspace(spark, output)
+    return daily.run_daily(tables.traced_logs, tables.active, run_date, out.staging(), out.store(), k, resume)
 
 
 DAILY_RECOMMENDATIONS_SQL = f"WITH {LOGS} SELECT * FROM {lists_from('served')} WHERE date = '2023-04-28'"
 
 
 def stage_daily_logs(
-    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, output: str | None = None
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, output: str | None = None, multiline: bool = False
 ) -> DataFrame:
     """Stage yesterday's events of active advertisers as CSV, and read them back."""
-    tables = Tables(spark, data_dir)
-    return daily.stage_day(tables.logs, tables.active, run_date, Workspace(spark, output).staging())
+    tables = Tables(spark, data_dir, multiline)
+    return daily.stage_day(tables.traced_logs, tables.active, run_date, Workspace(spark, output).staging())
 
 
 STAGE_DAILY_LOGS_SQL = f"""
@@ -61,11 +62,11 @@ FROM staged GROUP BY log_name, date
 
 
 def backfill_recommendations(
-    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, output: str | None = None
+    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, output: str | None = None, multiline: bool = False
 ) -> DataFrame:
     """Run both models for every day in the logs, and publish the consolidated and the overlap table."""
-    tables = Tables(spark, data_dir)
-    return publishing.backfill(tables.logs, tables.active, Workspace(spark, output), k)
+    tables = Tables(spark, data_dir, multiline)
+    return publishing.backfill(tables.traced_logs, tables.active, Workspace(spark, output), k)
 
 
 BACKFILL_RECOMMENDATIONS_SQL = f"WITH {LOGS} SELECT * FROM {lists_from('served')}"
@@ -111,6 +112,22 @@ WHERE date BETWEEN '2023-04-10' AND '2023-05-07'
 """
 
 
+def sync_active_advertisers(
+    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, output: str | None = None
+) -> DataFrame:
+    """Remove the stored lists of advertisers that left and add the history of those that joined; return both."""
+    tables = Tables(spark, data_dir)
+    return publishing.sync_advertisers(tables.logs, tables.active, _store_of_published_lists(tables, output), k)
+
+
+SYNC_ACTIVE_ADVERTISERS_SQL = f"""
+WITH {LOGS}, {LISTS}
+SELECT *, 'removed' AS action FROM entries ANTI JOIN active_advertisers USING (advertiser_id)
+UNION ALL
+SELECT *, 'added' FROM {lists_from('served')} ANTI JOIN published_lists USING (advertiser_id)
+"""
+
+
 def late_rows_refresh(
     spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, output: str | None = None
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What the published lists hold, for all keys at once."""
+"""What the published lists hold, for all keys at once. A key that is given narrows the scan."""
 
 from datetime import date, timedelta
 
@@ -22,19 +22,34 @@ GROUP BY product_id
 """
 
 
-def recommendation_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommendation_lists(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    advertiser_id: str | None = None,
+    day: date | None = None,
+    modelo: str | None = None,
+) -> DataFrame:
     """Each advertiser's ordered product list per day and model."""
-    return lists.as_text(lists.product_arrays(Tables(spark, data_dir).lists))
+    chosen = lists.select_lists(Tables(spark, data_dir).lists, advertiser_id, day, modelo)
+    return lists.as_text(lists.product_arrays(chosen))
 
 
 RECOMMENDATION_LISTS_SQL = f"WITH {LISTS} SELECT * EXCLUDE (ids) FROM lists"
 
 
 def recommendation_history(
-    spark: SparkSession, data_dir: str, *, day: date = DAY, lookback_days: int = LOOKBACK_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    day: date = DAY,
+    lookback_days: int = LOOKBACK_DAYS,
+    advertiser_id: str | None = None,
+    modelo: str | None = None,
 ) -> DataFrame:
     """Each advertiser's lists per model for a day and the seven days before it."""
-    return lists.history(Tables(spark, data_dir).lists, day, lookback_days)
+    chosen = lists.select_lists(Tables(spark, data_dir).lists, advertiser_id, modelo=modelo)
+    return lists.history(chosen, day, lookback_days)
 
 
 RECOMMENDATION_HISTORY_SQL = f"""
@@ -44,9 +59,9 @@ FROM lists WHERE date BETWEEN '2023-04-21' AND '2023-04-28' GROUP BY ALL
 """
 
 
-def advertiser_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def advertiser_stats(spark: SparkSession, data_dir: str, *, modelo: str | None = None) -> DataFrame:
     """List and count the advertisers that have any recommendation."""
-    return lists.advertiser_roll(Tables(spark, data_dir).lists)
+    return lists.advertiser_roll(lists.select_lists(Tables(spark, data_dir).lists, modelo=modelo))
 
 
 ADVERTISER_STATS_SQL = """
@@ -67,17 +82,21 @@ FROM published_lists GROUP BY ALL
 """
 
 
-def model_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_overlap(
+    spark: SparkSession, data_dir: str, *, advertiser_id: str | None = None, day: date | None = None
+) -> DataFrame:
     """The products that both models recommend for an advertiser and day, in click-through order."""
-    return lists.as_text(lists.overlap(Tables(spark, data_dir).lists))
+    return lists.as_text(lists.overlap(lists.select_lists(Tables(spark, data_dir).lists, advertiser_id, day)))
 
 
 MODEL_OVERLAP_SQL = f"WITH {LISTS} SELECT * FROM shared"
 
 
-def model_overlap_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_overlap_sorted(
+    spark: SparkSession, data_dir: str, *, advertiser_id: str | None = None, day: date | None = None
+) -> DataFrame:
     """The products recommended by exactly both models, as a sorted array per advertiser and day."""
-    return lists.exclusive_overlap(Tables(spark, data_dir).lists)
+    return lists.exclusive_overlap(lists.select_lists(Tables(spark, data_dir).lists, advertiser_id, day))
 
 
 MODEL_OVERLAP_SORTED_SQL = """

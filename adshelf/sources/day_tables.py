@@ -3,7 +3,6 @@
 import re
 from collections.abc import Callable, Collection
 from datetime import date
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from adshelf.schemas import BIGINT, RECOMMENDATIONS, TEXT
 from adshelf.sources.files import join_path, matching_paths
-from adshelf.sources.formats import PARQUET, empty_table, read_if_present, write_partitions, write_table
+from adshelf.sources.formats import PARQUET, read_if_present, replace_partitions
 
 _DAY_FOLDER = re.compile(r"/date=(\d{4}-\d\d-\d\d)")
 
@@ -42,23 +41,18 @@ class DayTable:
 
     def put(self, rows: DataFrame) -> None:
         """Add or replace the folders that ``rows`` fall into. A job that fails leaves them as they were."""
-        write_partitions(self._as_stored(rows), self.root, self.fmt, self.partition_by)
+        self._replace(rows, [])
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
         """Make ``rows``, which must all be dated within ``days``, the content of those days, even if there are none."""
-        self._replace(rows, self._folders_of(days))
+        self._replace(rows, [f"date={day}" for day in set(days)])
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. The old rows stay readable until the new ones are written."""
-        self._replace(rows, self._matching("date=*"))
+        self._replace(rows, ["date=*"])
 
-    def _replace(self, rows: DataFrame, folders: list[str]) -> None:
-        # Every write gives its files new names, so a file that is still there marks a folder that got no rows.
-        earlier_files = set(self._scan(folders).inputFiles()) if folders else set()
-        self.put(rows)
-        stale_files = earlier_files & set(self._scan(folders).inputFiles()) if earlier_files else set()
-        for folder in {unquote(file).rpartition("/")[0] for file in stale_files}:
-            write_table(empty_table(self.spark, self.schema).drop(*self.partition_by), folder, self.fmt)
+    def _replace(self, rows: DataFrame, scope: list[str]) -> None:
+        replace_partitions(self._as_stored(rows), self.root, self.fmt, self.partition_by, scope)
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return rows.select(self.schema.names)
@@ -106,7 +100,7 @@ class BatchLedger(DayTable):
 
     def record(self, contribution: DataFrame, batch_id: int) -> list[date]:
         """File a batch's contribution in place of any earlier attempt, and return the days that either touches."""
-        self._replace(contribution.withColumn("batch", F.lit(batch_id).cast(BIGINT)), self._batch_folders(batch_id))
+        self._replace(contribution.withColumn("batch", F.lit(batch_id).cast(BIGINT)), [f"date=*/batch={batch_id}"])
         return _days_of(self._batch_folders(batch_id))
 
     def merge_into(

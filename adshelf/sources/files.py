@@ -1,8 +1,9 @@
 """Paths on any file system that the cluster can reach: local, HDFS or an object store."""
 
 from collections.abc import Sequence
+from functools import lru_cache
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -62,5 +63,11 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, settings = _hadoop(spark)
+    location = path_class(str(path))
+    return location.getFileSystem(settings), location
+
+
+@lru_cache(maxsize=1)
+def _hadoop(spark: SparkSession) -> tuple[JavaClass, JavaObject]:
+    return spark._jvm.org.apache.hadoop.fs.Path, spark._jsc.hadoopConfiguration()

@@ -1,14 +1,12 @@
 """Readers and writers for Parquet and CSV, set up so that ids come back byte for byte."""
 
-from collections import defaultdict
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adshelf.sources.files import exists, holds_only
+from adshelf.sources.files import exists, holds_only, join_path, matching_paths
 
 PARQUET = "parquet"
 CSV = "csv"
@@ -23,33 +21,63 @@ _CSV_DIALECT = {
 
 # By default Spark reads a quoted empty string as null. With a null marker made of Unicode noncharacters, which
 # are reserved for such internal use, only an unquoted empty field is null.
-_CSV_READING = {**_CSV_DIALECT, "nullValue": chr(0xFDD0) + chr(0xFDD1)}
+CSV_READING = {**_CSV_DIALECT, "nullValue": chr(0xFDD0) + chr(0xFDD1)}
 
 # A CSV file whose fields may hold line breaks is read by one task, so such files are kept short.
 _CSV_WRITING = {**_CSV_DIALECT, "lineSep": "\n", "maxRecordsPerFile": "1000000"}
 
 
-def write_table(
-    df: DataFrame, path: str, fmt: str = PARQUET, partition_by: Sequence[str] = (), rebalance: bool = True
-) -> None:
+def write_table(df: DataFrame, path: str, fmt: str = PARQUET, partition_by: Sequence[str] = ()) -> None:
     """Write a table in place of its earlier version. A path that holds anything else is refused, not replaced.
 
     Partitioned output is rebalanced first: a small folder gets one file, a large one is spread over many tasks.
     """
-    own_names = ["part-*", "_*", ".*", *[f"{column}=*" for column in partition_by[:1]]]
-    if not holds_only(df.sparkSession, path, own_names):
-        raise FileExistsError(f"{path} holds something other than an earlier version of this table")
-    _writer(df, fmt, partition_by, rebalance).option("partitionOverwriteMode", "static").save(path)
+    _refuse_foreign_files(df.sparkSession, path, ["part-*", *[f"{column}=*" for column in partition_by[:1]]])
+    _writer(df, fmt, partition_by, rebalance=True).option("partitionOverwriteMode", "static").save(path)
 
 
-def write_partitions(df: DataFrame, root: str, fmt: str, partition_by: Sequence[str]) -> None:
-    """Add or replace just the partitions that ``df`` has rows for. Each is written aside, then moved into place."""
-    _writer(df, fmt, partition_by, rebalance=True).option("partitionOverwriteMode", "dynamic").save(root)
+def publish_table(
+    df: DataFrame, path: str, fmt: str = PARQUET, partition_by: Sequence[str] = (), rebalance: bool = True
+) -> None:
+    """Like ``write_table``, for a table that others rely on: a run that fails leaves the earlier version readable.
+
+    Spark swaps folders only at the level of partitions, so a table without any lies in ``path/edition=current``.
+    """
+    if not partition_by:
+        df, partition_by, rebalance = df.select("*", F.lit("current").alias("edition")), ["edition"], False
+    _refuse_foreign_files(df.sparkSession, path, [f"{partition_by[0]}=*"])
+    replace_partitions(df, path, fmt, partition_by, [f"{partition_by[0]}=*"], rebalance)
+
+
+def replace_partitions(
+    df: DataFrame, root: str, fmt: str, partition_by: Sequence[str], scope: Sequence[str] = (), rebalance: bool = True
+) -> None:
+    """Add or replace the partitions that ``df`` has rows for. They are written aside, then moved into place.
+
+    Partitions that get no rows are emptied if they lie under one of the glob patterns in ``scope``.
+    """
+    spark = df.sparkSession
+
+    def files_in_scope() -> set[str]:
+        patterns = [join_path(root, top, *["*=*"] * (len(partition_by) - top.count("=")), "part-*") for top in scope]
+        return {file for pattern in patterns for file in matching_paths(spark, pattern)}
+
+    earlier_files = files_in_scope()
+    _writer(df, fmt, partition_by, rebalance).option("partitionOverwriteMode", "dynamic").save(root)
+    # Every write gives its files new names, so a file that is still there marks a folder that got no rows.
+    for folder in {file.rpartition("/")[0] for file in earlier_files and earlier_files & files_in_scope()}:
+        write_table(empty_table(spark, df.schema).drop(*partition_by), folder, fmt)
+
+
+def append_rows(df: DataFrame, root: str, partition_by: Sequence[str]) -> None:
+    """Add rows to a partitioned Parquet table."""
+    _refuse_foreign_files(df.sparkSession, root, [f"{partition_by[0]}=*"])
+    _writer(df, PARQUET, partition_by, rebalance=True).mode("append").save(root)
 
 
 def reader(spark: SparkSession, schema: StructType, fmt: str = PARQUET) -> DataFrameReader:
     """A reader for files that this module made."""
-    options = {**_CSV_READING, "multiLine": "true", "lineSep": "\n"} if fmt == CSV else {}
+    options = {**CSV_READING, "multiLine": "true", "lineSep": "\n"} if fmt == CSV else {}
     return spark.read.format(fmt).schema(schema).options(**options)
 
 
@@ -68,17 +96,9 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
 
 
-def read_csv_by_header(spark: SparkSession, path: str, multiline: bool = False) -> list[DataFrame]:
-    """Read CSV files made elsewhere, all columns as text: one DataFrame for each distinct header.
-
-    Spark applies one header to all files of a read, by position, which would silently swap the columns of a
-    file that orders them differently. ``multiline`` allows line breaks in quoted fields, at the price of reading
-    each file in one task.
-    """
-    lines = spark.read.text(path)
-    groups = _files_by_header(lines) if len(lines.inputFiles()) > 1 else []
-    sources = groups if len(groups) > 1 else [path]
-    return [spark.read.options(multiLine=multiline, **_CSV_READING).csv(source) for source in sources]
+def _refuse_foreign_files(spark: SparkSession, path: str, own_names: Sequence[str]) -> None:
+    if not holds_only(spark, path, ["_*", ".*", *own_names]):
+        raise FileExistsError(f"{path} holds something other than an earlier version of this table")
 
 
 def _writer(df: DataFrame, fmt: str, partition_by: Sequence[str], rebalance: bool) -> DataFrameWriter:
@@ -86,17 +106,3 @@ def _writer(df: DataFrame, fmt: str, partition_by: Sequence[str], rebalance: boo
         df = df.hint("rebalance", *partition_by)
     options = _CSV_WRITING if fmt == CSV else {}
     return df.write.format(fmt).mode("overwrite").options(**options).partitionBy(*partition_by)
-
-
-def _files_by_header(lines: DataFrame) -> list[list[str]]:
-    # One row per file comes back, no more than the file listing that Spark holds for any read.
-    headers = (
-        lines.where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line_no"))
-        .groupBy("file_path")
-        .agg(F.min_by(F.xxhash64("value"), "line_no"))
-    )
-    groups = defaultdict(list)
-    for file, header in headers.collect():
-        groups[header].append(unquote(file))
-    return list(groups.values())

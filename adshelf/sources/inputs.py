@@ -1,7 +1,7 @@
 """The service's input tables, from Parquet or CSV, with columns bound by name."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,13 +10,14 @@ from pyspark.sql.types import StructField, StructType
 
 from adshelf import schemas
 from adshelf.operators.logs import stack_logs
-from adshelf.schemas import ADS_LOG, DAY, LOG_SCHEMAS, VIEWS_LOG
+from adshelf.schemas import ADS_LOG, BIGINT, DAY, LOG_SCHEMAS, TEXT, VIEWS_LOG, table_schema
 from adshelf.sources.files import exists, join_path
-from adshelf.sources.formats import CSV, PARQUET, read_csv_by_header
+from adshelf.sources.foreign_csv import FAULT, FILE, RECORD, UNNAMED_FIRST_COLUMN, read_csv_by_header, source_file
+from adshelf.sources.formats import CSV, PARQUET
 from adshelf.sources.workspace import Workspace
 
 _CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
-_UNNAMED_FIRST_COLUMN = "_c0"
+_TRACE = table_schema(**{FILE: table_schema(path=TEXT, version=BIGINT), FAULT: TEXT, RECORD: TEXT})
 
 
 class MissingColumnError(ValueError):
@@ -32,24 +33,36 @@ class InputReader:
     multiline: bool = False
 
     def event_log(self, path: str, log_name: str) -> DataFrame:
-        """The ad or product view log. ``received_at`` is null if the files carry no receipt stamp."""
-        return self.table(path, LOG_SCHEMAS[log_name], optional={"received_at"})
+        """The ad or product view log. ``received_at`` is null if the files carry no receipt stamp.
+
+        A malformed CSV record is a row of nulls.
+        """
+        return _bind(self._load(path), LOG_SCHEMAS[log_name], path, optional={"received_at"})
+
+    def traced_log(self, path: str, log_name: str) -> DataFrame:
+        """A log with each row's ``file`` and, for a malformed CSV record, its ``fault`` and its text as ``record``."""
+        parts = [part if FILE in part.columns else part.select("*", source_file()) for part in self._load(path)]
+        traced = _bind(parts, StructType([*LOG_SCHEMAS[log_name], *_TRACE]), path, {"received_at", *_TRACE.names})
+        return traced.withColumnsRenamed({FILE: "file", FAULT: "fault", RECORD: "record"})
 
     def active_advertisers(self, path: str) -> DataFrame:
-        """The advertisers to serve, as listed: repeats and nulls included."""
-        return self.table(path, schemas.ACTIVE_ADVERTISERS)
+        """The advertisers to serve, as listed: repeats and nulls included. The list is short enough to read unsplit."""
+        return replace(self, multiline=True).table(path, schemas.ACTIVE_ADVERTISERS)
 
     def list_export(self, path: str) -> DataFrame:
         """An exported consolidated table, whose row number is ``row_no`` or an unnamed first column."""
         parts = [
-            part if "row_no" in part.columns else part.withColumnRenamed(_UNNAMED_FIRST_COLUMN, "row_no")
-            for part in self._load(path)
+            part if "row_no" in part.columns else part.withColumnRenamed(UNNAMED_FIRST_COLUMN, "row_no")
+            for part in self._load_strictly(path)
         ]
         return _bind(parts, schemas.LIST_EXPORT, path)
 
-    def table(self, path: str, schema: StructType, optional: Collection[str] = ()) -> DataFrame:
-        """The columns of ``schema``, picked by name and cast; other columns are ignored."""
-        return _bind(self._load(path), schema, path, optional)
+    def table(self, path: str, schema: StructType) -> DataFrame:
+        """The columns of ``schema``, picked by name and cast. A malformed CSV record fails the job that reads it."""
+        return _bind(self._load_strictly(path), schema, path)
+
+    def _load_strictly(self, path: str) -> list[DataFrame]:
+        return [part.where(_is_sound(path)) if FAULT in part.columns else part for part in self._load(path)]
 
     def _load(self, path: str) -> list[DataFrame]:
         fmt = self.fmt or (CSV if path.rstrip("/").lower().endswith(_CSV_SUFFIXES) else PARQUET)
@@ -58,6 +71,11 @@ class InputReader:
         return [self.spark.read.format(fmt).load(path)]
 
 
+def _is_sound(path: str) -> Column:
+    failure = F.raise_error(F.concat_ws(": ", F.lit(f"Malformed record in {path}"), FAULT, RECORD))
+    return F.when(F.isnull(FAULT), True).otherwise(failure)
+
+
 def _bind(parts: list[DataFrame], schema: StructType, path: str, optional: Collection[str] = ()) -> DataFrame:
     present = set.intersection(*[set(part.columns) for part in parts]) if parts else set()
     missing = [name for name in schema.names if name not in present and name not in optional]
@@ -70,7 +88,7 @@ def _typed(part: DataFrame, field: StructField) -> Column:
     if field.name not in part.columns:
         return F.lit(None).cast(field.dataType).alias(field.name)
     # A day that is typed already stays typed, so that filters on it still prune partitions.
-    if part.schema[field.name].dataType in (field.dataType, DAY):
+    if field.name == FILE or part.schema[field.name].dataType in (field.dataType, DAY):
         return F.col(field.name)
     return F.col(field.name).cast(field.dataType)
 
@@ -103,6 +121,11 @@ class Tables:
         """Both event logs, stacked."""
         return stack_logs(self.ads, self.views)
 
+    @cached_property
+    def traced_logs(self) -> DataFrame:
+        """Both event logs, stacked, with what the jobs need to set bad rows aside once and with a reason."""
+        return stack_logs(*[self._reader.traced_log(self.path(name), name) for name in (ADS_LOG, VIEWS_LOG)])
+
     @cached_property
     def active(self) -> DataFrame:
         """The advertisers to serve."""
@@ -119,10 +142,12 @@ class Tables:
 
         A folder that has no such export but is the output folder of the jobs gives the lists that they stored.
         """
+        if exists(self.spark, self.path("published_lists")):
+            return self.export.withColumnRenamed("row_no", "rank")
         store = Workspace(self.spark, self.folder).store()
-        if not exists(self.spark, self.path("published_lists")) and exists(self.spark, store.root):
-            return store.read()
-        return self.export.withColumnRenamed("row_no", "rank")
+        if not exists(self.spark, store.root):
+            raise FileNotFoundError(f"{self.folder} holds neither published_lists nor stored recommendations")
+        return store.read()
 
     @cached_property
     def requests(self) -> DataFrame:

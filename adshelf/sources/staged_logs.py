@@ -1,8 +1,8 @@
 """The hand-over between staging and scoring.
 
-Layout: ``root/day=yyyy-MM-dd/status=kept|set_aside/log_name=…/``. Every file is a valid event log of its own.
-Kept and set-aside rows of both logs are written by one job, so the raw logs are scanned once and a single marker
-says that a day is complete.
+Layout: ``root/day=yyyy-MM-dd/status=kept/log_name=…/``. Every file is a valid event log of its own. Both logs are
+written by one job, so a single marker says that a day is complete. Rows without a day go to ``day=unknown`` when the
+whole history is staged, and to ``_undated`` when single days are.
 """
 
 from datetime import date
@@ -14,6 +14,7 @@ from adshelf.functions.dates import iso_text
 from adshelf.schemas import TEXT, table_schema
 from adshelf.sources.files import exists, join_path, matching_paths, write_text
 from adshelf.sources.formats import CSV, reader, write_table
+from adshelf.sources.rejects import RejectedRows
 
 KEPT = "kept"
 SET_ASIDE = "set_aside"
@@ -34,9 +35,10 @@ class StagedLogs:
         self.spark = spark
         self.root = str(root)
         self.fmt = fmt
+        self.rejects = RejectedRows(spark, join_path(root, "_undated", "runs"))
 
     def replace_day(self, rows: DataFrame, day: date) -> None:
-        """Replace one day, even by nothing. Rows without a day are set aside within that day's folder."""
+        """Replace one day, even by nothing."""
         folder = self._folder(day)
         write_table(_as_stored(rows).drop("day"), folder, self.fmt, ["status", "log_name"])
         self._mark_complete(folder)
@@ -56,9 +58,9 @@ class StagedLogs:
         kept = self._scan(day, KEPT)
         return kept.select("log_name", F.col("day").cast("date").alias("date"), "advertiser_id", "product_id", "type")
 
-    def read_set_aside(self, day: date | None = None) -> DataFrame:
-        """The rows with an unreadable date that were met while staging one day, or any day."""
-        return self._scan(day, SET_ASIDE).select("log_name", "date", "advertiser_id", "product_id", "type")
+    def read_set_aside(self) -> DataFrame:
+        """The rows with an unreadable date that were met while staging the whole history."""
+        return self._scan(None, SET_ASIDE).select("log_name", "date", "advertiser_id", "product_id", "type")
 
     def _scan(self, day: date | None, status: str) -> DataFrame:
         if day is not None and not self.has_day(day):

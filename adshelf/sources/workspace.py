@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from adshelf.sources.day_tables import ListStore
-from adshelf.sources.files import join_path
+from adshelf.sources.files import exists, join_path
 from adshelf.sources.formats import CSV, PARQUET
 from adshelf.sources.scratch import scratch_folder
 from adshelf.sources.staged_logs import StagedLogs
@@ -24,6 +24,11 @@ class Workspace:
         """The staged logs. Each format has a folder of its own."""
         return StagedLogs(self.spark, self.path(f"staged_{fmt}"), fmt)
 
-    def store(self, fmt: str = PARQUET) -> ListStore:
-        """The published recommendations. Each format has a folder of its own."""
-        return ListStore(self.spark, self.path(f"recommendations_{fmt}"), fmt)
+    def store(self, fmt: str | None = None) -> ListStore:
+        """The published recommendations. Each format has a folder of its own.
+
+        Without ``fmt`` it is Parquet, unless there is only a CSV store.
+        """
+        roots = {known: self.path(f"recommendations_{known}") for known in (PARQUET, CSV)}
+        fmt = fmt or next((known for known, root in roots.items() if exists(self.spark, root)), PARQUET)
+        return ListStore(self.spark, roots[fmt], fmt)

@@ -2,12 +2,14 @@
 
 import csv
 import json
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from adshelf.cli import main
 from adshelf.sources.database import embedded_table
+from adshelf.sources.inputs import Tables
 from adshelf.sources.workspace import Workspace
 from tests.builders import APRIL_27, APRIL_28, LISTS_OF_TWO, TRAFFIC, as_lists, event_rows, lists_frame
 from tests.compare import rows
@@ -37,10 +39,12 @@ def test_jobs_share_one_store_that_the_lookups_read(spark, tmp_path, capsys, inp
     main(["score", *output, "--run-date", "2023-04-28", "--list-length", "2"])
     main(["daily", *inputs, *output, "--run-date", "2023-04-29", "--list-length", "2"])
     assert as_lists(Workspace(spark, str(tmp_path / "out")).store("csv").read()) == LISTS_OF_TWO
+    assert as_lists(Tables(spark, str(tmp_path / "out")).lists) == LISTS_OF_TWO
 
-    for lookup in ("recommendation", "overlap", "history"):
-        main([lookup, *output, "--advertiser", "A", "--day", "2023-04-28"])
-    recommendation, overlap, history = map(json.loads, capsys.readouterr().out.splitlines())
+    for lookup in ("recommendation", "overlap", "sorted-overlap", "history"):
+        main([lookup, "--output", str(tmp_path / "out"), "--advertiser", "A", "--day", "2023-04-28"])
+    recommendation, overlap, sorted_overlap, history = map(json.loads, capsys.readouterr().out.splitlines())
+    assert sorted_overlap["product_id_list"] == ["p1"]
     assert recommendation["products"] == "p4,p1"
     assert overlap == {"advertiser_id": "A", "date": "2023-04-28", "products": "p1"}
     assert history["results"] == {"2023-04-27": ["p1", "p2"], "2023-04-28": ["p4", "p1"]}
@@ -55,11 +59,33 @@ def test_an_imported_store_is_repaired_to_what_a_backfill_gives(spark, tmp_path,
     main(["catch-up", *job, "--first", "2023-04-27", "--last", "2023-04-28"])
     assert ("stale",) in rows(store.read(), "product_id")
 
-    for command in (["republish", "--run-date", "2023-04-29"], ["refresh"], ["backfill"]):
+    for command in (["republish", "--run-date", "2023-04-29"], ["backfill"]):
+        store.put(lists_frame(spark, {(APRIL_28, "A", "modelo_1"): ["stale"]}))
         main([*command, *job])
         assert as_lists(store.read()) == LISTS_OF_TWO
 
 
+def test_a_refresh_needs_receipt_stamps_and_corrects_the_days_with_late_rows(spark, tmp_path, inputs):
+    store = Workspace(spark, str(tmp_path / "out")).store()
+    store.replace_all(lists_frame(spark, LISTS_OF_TWO))
+    refresh = ["refresh", *inputs, "--output", str(tmp_path / "out"), "--list-length", "2"]
+    with pytest.raises(SystemExit, match="no received_at"):
+        main(refresh)
+
+    views = event_rows(TRAFFIC)[1] + event_rows([(APRIL_28, "B", "late", 0, 0, 2)], datetime(2023, 5, 1))[1]
+    write_csv(tmp_path / "product_views.csv", ["advertiser_id", "product_id", "date", "received_at"], views)
+    main(refresh)
+    assert as_lists(store.read()) == LISTS_OF_TWO | {(APRIL_28, "B", "modelo_2"): ["late", "p7"]}
+
+
+def test_a_backfill_survives_the_way_through_the_serving_files(spark, tmp_path, inputs):
+    main(["backfill", *inputs, "--output", str(tmp_path / "out"), "--list-length", "2"])
+    main(["export-lists", "--output", str(tmp_path / "out")])
+    for name in ("consolidated.csv", "overlap.csv"):
+        main(["import-lists", "--export", str(tmp_path / "out" / "serving" / name), "--output", str(tmp_path / name)])
+        assert as_lists(Workspace(spark, str(tmp_path / name)).store().read()) == LISTS_OF_TWO
+
+
 @pytest.mark.usefixtures("inputs")
 def test_a_query_takes_its_own_options(spark, tmp_path):
     main(["query", "top_products", "--data", str(tmp_path), "--k", "1", "--save", str(tmp_path / "result")])
@@ -74,7 +100,7 @@ def test_queries_about_lists_also_read_the_output_of_the_jobs(tmp_path, capsys,
     assert "p4,p1,p3" in capsys.readouterr().out
 
 
-def test_the_store_is_exported_to_a_database_but_a_mistyped_folder_is_not(spark, tmp_path):
+def test_the_store_is_exported_to_a_database_but_a_mistyped_folder_is_not(spark, tmp_path, capsys):
     Workspace(spark, str(tmp_path)).store().replace_all(lists_frame(spark, LISTS_OF_TWO))
     properties = tmp_path / "jdbc.json"
     properties.write_text('{"batchsize": "5"}')
@@ -84,6 +110,14 @@ def test_the_store_is_exported_to_a_database_but_a_mistyped_folder_is_not(spark,
         with pytest.raises(SystemExit, match="no recommendations"):
             main([*command, "--output", str(tmp_path / "mistyped")])
         assert table.read(spark, APRIL_27, APRIL_28).count() == 12
+        main(["recommendation", "--database", table.url, table.name, "--advertiser", "A", "--day", "2023-04-28"])
+    assert json.loads(capsys.readouterr().out)["products"] == "p1,p4"
+
+
+@pytest.mark.parametrize("command", ["overlap --advertiser A --output", "query model_overlap --data"])
+def test_a_folder_without_a_store_is_not_taken_for_an_empty_one(tmp_path, command):
+    with pytest.raises(SystemExit, match="recommendations"):
+        main([*command.split(), str(tmp_path)])
 
 
 def test_a_mistake_is_reported_in_one_line(tmp_path):

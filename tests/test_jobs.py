@@ -12,7 +12,7 @@ from adshelf.plans import daily, late_rows, publishing
 from adshelf.plans.running_counts import RunningCounts
 from adshelf.queries import jobs
 from adshelf.schemas import AD_EVENTS, PRODUCT_VIEWS
-from adshelf.sources.day_tables import DayTable, ListStore
+from adshelf.sources.day_tables import BatchLedger, ListStore
 from adshelf.sources.formats import CSV, PARQUET
 from adshelf.sources.staged_logs import NotStagedError, StagedLogs
 from adshelf.sources.workspace import Workspace
@@ -82,7 +82,7 @@ def test_a_staged_day_is_csv_with_a_header_and_undated_rows_lie_aside(tmp_path,
     header, *records = file.read_text().splitlines()
     assert header == "advertiser_id,product_id,type,date"
     assert sorted(records) == ["A,p1,,2023-04-27"] * 3 + ["B,p4,,2023-04-27"]
-    assert rows(staging.read_set_aside(APRIL_27), "log_name", "advertiser_id", "date") == UNDATED
+    assert rows(staging.rejects.read(), "log_name", "advertiser_id", "date") == UNDATED
 
 
 def test_scoring_resumes_without_reading_the_logs_again(logs, failing_logs, active, staging, store):
@@ -129,6 +129,25 @@ def test_a_backfill_replaces_everything(spark, tmp_path, logs, active):
     assert rows(spark.read.parquet(set_aside), "log_name", "advertiser_id", "date") == UNDATED
 
 
+def test_a_backfill_reads_the_logs_once_and_keeps_equal_undated_rows_apart(spark, tmp_path, logs, active):
+    reads, workspace = spark.sparkContext.accumulator(0), Workspace(spark, str(tmp_path))
+    watched = logs.union(logs).where(F.udf(lambda: reads.add(1) is None, "boolean").asNondeterministic()())
+    publishing.backfill(watched, active, workspace)
+    assert reads.value == 2 * logs.count()
+    assert rows(spark.read.parquet(workspace.path("set_aside")), "reason") == [("bad_date",)] * 2 + [("null_date",)] * 2
+
+
+def test_syncing_withdraws_leavers_adds_joiners_and_spares_the_rest(spark, tmp_path, logs, active, store):
+    kept, left = {(APRIL_28, "A", "modelo_1"): ["x"]}, {(date(2023, 1, 1), "GONE", "modelo_1"): ["y", "z"]}
+    joined = {key: products for key, products in LISTS_OF_TWO.items() if key[1] == "B"}
+    store.replace_all(lists_frame(spark, kept | left))
+    changes = publishing.sync_advertisers(logs, active, store, k=2)
+    assert [as_lists(changes.where(changes.action == action)) for action in ("removed", "added")] == [left, joined]
+    files = data_files(tmp_path / "store")
+    assert rows(publishing.sync_advertisers(logs, active, store, k=2)) == []
+    assert (as_lists(store.read()), data_files(tmp_path / "store")) == (kept | joined, files)
+
+
 def test_republishing_drops_lists_without_a_successor(spark, logs, active, store):
     untouched = {(APRIL_27, "GONE", "modelo_1"): ["x"]}
     store.replace_all(lists_frame(spark, untouched | {(APRIL_28, "GONE", "modelo_3"): ["x"]}))
@@ -185,14 +204,14 @@ def test_a_batch_of_counts_is_merged_once_even_after_a_stop(spark, tmp_path, mon
     quiet_day = data_files(tmp_path / "counts" / f"date={APRIL_27}")
     batch = stacked(spark, [(APRIL_28, "A", "both", 1, 1, 1), (APRIL_28, "A", "new", 0, 0, 1)])
 
-    put = DayTable.put
+    record = BatchLedger.record
 
-    def put_and_stop(table, new_rows):
-        put(table, new_rows)
+    def record_and_stop(*args):
+        record(*args)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(DayTable, "put", put_and_stop)
+        patch.setattr(BatchLedger, "record", record_and_stop)
         counts.merge(batch, batch_id=1)
     for _ in range(2):
         counts.merge(batch, batch_id=1)

@@ -8,13 +8,15 @@ from urllib.parse import urlparse
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from adshelf.operators.logs import stack_logs
 from adshelf.operators.models import recommend
 from adshelf.schemas import ADS_LOG, VIEWS_LOG
 from adshelf.sources.day_tables import ListStore
 from adshelf.sources.files import make_temporary_folder
-from adshelf.sources.formats import CSV, PARQUET, reader, write_table
+from adshelf.sources.formats import CSV, PARQUET, publish_table, reader, write_table
 from adshelf.sources.inputs import InputReader, MissingColumnError, Tables
 from adshelf.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 from tests.awkward import ODD_IDS
@@ -96,11 +98,24 @@ def test_replacing_a_day_empties_what_gets_no_rows_and_spares_other_days(spark,
     assert data_files(root / f"date={APRIL_27}") == other_day
 
 
+@pytest.mark.parametrize("partition_by", [[], ["folder"]])
+def test_a_failed_rerun_leaves_a_published_table_as_it_was(spark, tmp_path, partition_by):
+    path, table = str(tmp_path / "table"), spark.range(0, 6, 1, 1).selectExpr("id", "id % 2 AS folder")
+    publish_table(table, path, partition_by=partition_by, rebalance=False)
+    failing = table.selectExpr("if(id = 5, raise_error('input lost'), id + 10) AS id", "folder")
+    with pytest.raises((PySparkException, Py4JJavaError), match="input lost"):
+        publish_table(failing, path, partition_by=partition_by, rebalance=False)
+    assert rows(spark.read.parquet(path), "id", "folder") == rows(table)
+    publish_table(table.where("id = 2"), path, partition_by=partition_by)
+    assert rows(spark.read.parquet(path), "id") == [(2,)]
+
+
+@pytest.mark.parametrize("write", [write_table, publish_table])
 @pytest.mark.parametrize("target", ["", "notes.txt"])
-def test_a_path_with_somebody_elses_files_is_not_replaced(spark, tmp_path, target):
+def test_a_path_with_somebody_elses_files_is_not_replaced(spark, tmp_path, target, write):
     notes = file_with(tmp_path / "notes.txt", "keep me")
     with pytest.raises(FileExistsError):
-        write_table(spark.range(1), str(tmp_path / target))
+        write(spark.range(1), str(tmp_path / target))
     assert Path(notes).read_text() == "keep me"
 
 
@@ -141,6 +156,6 @@ def test_an_existing_folder_is_never_taken_for_a_temporary_one(spark, tmp_path):
 @pytest.mark.parametrize(("rebalance", "files_per_folder"), [(True, 1), (False, 5)])
 def test_small_folders_get_one_file_unless_the_shuffle_is_skipped(spark, tmp_path, rebalance, files_per_folder):
     table = spark.range(0, 100, 1, 5).selectExpr("id", "id % 2 AS folder")
-    write_table(table, str(tmp_path / "table"), partition_by=["folder"], rebalance=rebalance)
+    publish_table(table, str(tmp_path / "table"), partition_by=["folder"], rebalance=rebalance)
     assert len(data_files(tmp_path / "table" / "folder=0")) == files_per_folder
     assert rows(spark.read.parquet(str(tmp_path / "table"))) == rows(table)
