@@ -1,50 +1,81 @@
 """Separating a product's own click-through rate from its advertiser's good and bad days."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adshelf.operators.counts import count_ad_events, sums
-from adshelf.operators.joins import skew_safe_join
+from adshelf.operators.joins import salted_join
+from adshelf.operators.logs import mark_active
 from adshelf.schemas import ADVERTISER_DAY, ADVERTISER_PRODUCT
 from adshelf.sources.scratch import materialize
 
+_PART = ["advertiser_id", "salt"]
 
-def day_adjusted_ctr(ads: DataFrame, active: DataFrame | None = None, iterations: int = 10) -> DataFrame:
+
+def day_adjusted_ctr(
+    ads: DataFrame, active: DataFrame | None = None, iterations: int = 10, cells_per_salt: int = 10_000
+) -> DataFrame:
     """Fit clicks ≈ impressions × product rate × day factor, and return each product's rate as ``adjusted_ctr``.
 
     This is iterative proportional fitting: from factors of 1, rates and factors are solved for in turn. A product's
-    days are packed into one row, so its rate needs no shuffle and an iteration exchanges only sums per advertiser
-    and day. A product without clicks has rate 0 and adds nothing to any factor, so it stays out of the loop.
+    days are packed into one row, and the products are partitioned once, a large advertiser's over many salts. An
+    iteration then moves only sums per advertiser and day, and a copy of the factors to each salt. A product without
+    clicks has rate 0 and adds nothing to any factor, so it stays out of the loop.
     """
     if iterations < 1:
         raise ValueError(f"iterations must be at least 1, not {iterations}")
-    products = materialize(
-        count_ad_events(ads, active)
-        .where(F.col("impressions") > 0)
-        .groupBy(*ADVERTISER_PRODUCT)
-        .agg(*sums("clicks", "impressions"), F.collect_list(F.struct("date", "clicks", "impressions")).alias("days"))
+    cells = count_ad_events(ads).where(F.col("impressions") > 0)
+    cells = materialize(cells if active is None else mark_active(cells, active).where("is_active"))
+    products = materialize(salted_products(cells, cells_per_salt))
+    clicked = products.where(F.col("clicks") > 0).repartition(*_PART).sortWithinPartitions(*_PART).persist()
+    try:
+        rates = clicked.withColumn("rate", F.col("clicks") / F.col("impressions"))
+        for _ in range(iterations - 1):
+            rates = refit_rates(clicked, rates)
+        fitted = materialize(rates.select(*ADVERTISER_PRODUCT, "clicks", "impressions", "rate"))
+    finally:
+        clicked.unpersist()
+    unclicked = products.where(F.col("clicks") == 0).withColumn("rate", F.lit(0.0)).select(fitted.columns)
+    return fitted.union(unclicked).withColumnRenamed("rate", "adjusted_ctr")
+
+
+def salted_products(cells: DataFrame, cells_per_salt: int) -> DataFrame:
+    """One row per product with its ``salt`` and its ``days``, each with its ``place`` among the advertiser's factors.
+
+    A day on which the advertiser had no click has the factor 0 and needs no place.
+    """
+    advertiser, has_clicks = Window.partitionBy("advertiser_id"), F.col("clicks") > 0
+    calendar = cells.groupBy(*ADVERTISER_DAY).agg(*sums("clicks"), F.count("*").alias("n_cells"))
+    calendar = calendar.select(
+        *ADVERTISER_DAY,
+        F.when(has_clicks, F.count_if(has_clicks).over(advertiser.orderBy("date")) - 1).cast("int").alias("place"),
+        F.ceil(F.sum("n_cells").over(advertiser) / cells_per_salt).alias("n_salts"),
+    )
+    day = F.when(F.isnotnull("place"), F.struct("place", "clicks", "impressions"))
+    return (
+        salted_join(cells, calendar, ADVERTISER_DAY, F.col("product_id"))
+        .groupBy(*ADVERTISER_PRODUCT, "n_salts")
+        .agg(*sums("clicks", "impressions"), F.collect_list(day).alias("days"))
+        .withColumn("salt", F.pmod(F.xxhash64("product_id"), F.col("n_salts")))
+    )
+
+
+def refit_rates(products: DataFrame, rates: DataFrame) -> DataFrame:
+    """One iteration: the day factors that ``rates`` imply, and from them a new ``rate`` for each product."""
+    factors = materialize(
+        rates.select("advertiser_id", "n_salts", "rate", F.inline("days"))
+        .groupBy("advertiser_id", "n_salts", "place")
+        .agg(_ratio(F.sum("clicks"), F.sum(F.col("impressions") * F.col("rate"))).alias("factor"))
+        .groupBy("advertiser_id", "n_salts")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "factor")))["factor"].alias("factors"))
+        .select("advertiser_id", "factors", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt"))
     )
-    clicked = products.where(F.col("clicks") > 0)
 
     def add_exposure(total: Column, day: Column) -> Column:
-        return total + day["impressions"] * F.col("factors")[day["date"]]
-
-    rates = clicked.withColumn("rate", F.col("clicks") / F.col("impressions"))
-    for _ in range(iterations - 1):
-        factors = (
-            rates.select("advertiser_id", "rate", F.inline("days"))
-            .groupBy(*ADVERTISER_DAY)
-            .agg(_ratio(F.sum("clicks"), F.sum(F.col("impressions") * F.col("rate"))).alias("factor"))
-            .groupBy("advertiser_id")
-            .agg(F.map_from_entries(F.collect_list(F.struct("date", "factor"))).alias("factors"))
-        )
-        exposure = F.aggregate("days", F.lit(0.0), add_exposure)
-        rates = skew_safe_join(clicked, factors, ["advertiser_id"], "left")
-        rates = rates.withColumn("rate", _ratio(F.col("clicks"), exposure))
-
-    unclicked = products.where(F.col("clicks") == 0).withColumn("rate", F.lit(0.0))
-    fitted = rates.unionByName(unclicked, allowMissingColumns=True)
-    return fitted.select(*ADVERTISER_PRODUCT, "clicks", "impressions", F.col("rate").alias("adjusted_ctr"))
+        return total + day["impressions"] * F.col("factors")[day["place"]]
+
+    exposure = F.aggregate("days", F.lit(0.0), add_exposure)
+    return products.join(factors, _PART).withColumn("rate", _ratio(F.col("clicks"), exposure))
 
 
 def _ratio(dividend: Column, divisor: Column) -> Column:

@@ -1,16 +1,28 @@
 """The shapes of physical plans that decide whether a job scales."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
-
-from adshelf.operators import lists, lookups, models
-from adshelf.operators.logs import rows_on, stack_logs
+from pyspark.sql import functions as F
+
+from adshelf.learning.day_effects import refit_rates, salted_products
+from adshelf.operators import lists, lookups, models, sketches
+from adshelf.operators.counts import count_ad_events
+from adshelf.operators.logs import rows_on, rows_to_stage, stack_logs
+from adshelf.plans import daily
+from adshelf.queries import changes as change_queries
+from adshelf.queries import lists as list_queries
+from adshelf.schemas import AD_EVENTS
 from adshelf.session import build_session
 from adshelf.sources.day_tables import ListStore
 from adshelf.sources.inputs import Tables
-from tests.builders import APRIL_28, LISTS_OF_TWO, lists_frame, session_settings
+from adshelf.sources.scratch import materialize
+from adshelf.streaming.base import read_stream
+from adshelf.streaming.staging import ContinuousStaging
+from tests.builders import APRIL_28, APRIL_29, LISTS_OF_TWO, lists_frame, session_settings, write_tables
+from tests.compare import rows
 
 
 @pytest.fixture
@@ -65,6 +77,76 @@ def test_a_day_filter_reaches_the_scan_of_a_raw_log(tables, plan_of):
     assert "GreaterThanOrEqual(date,2023-04-28)" in pushed
 
 
+def test_the_daily_job_picks_its_day_at_both_scans(tables, plan_of):
+    staging = Mock()
+    daily.stage_day(tables.traced_logs, tables.active, APRIL_29, staging)
+    plan = plan_of(staging.replace_day.call_args.args[0])
+    assert len(re.findall(r"PushedFilters: .*In\(date, \[28/04/2023,28/4/2023\]\)", plan)) == 2
+
+
+@pytest.fixture
+def hot_ads(spark):
+    """30,000 events, a third of them one advertiser's, and an active list, with no help from Spark against skew."""
+    advertiser = "CAST(if(id % 3 = 0, 0, id % 500) AS STRING) AS advertiser_id"
+    event = ["string(id DIV 6) AS product_id", "if(id % 2 = 0, 'click', 'impression') AS type", "'28/4/2023' AS date"]
+    active = spark.range(500).selectExpr("string(id) AS advertiser_id")
+    unaided = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    with session_settings(spark, unaided):
+        yield spark.range(30_000).selectExpr(advertiser, *event), active
+
+
+def largest_share(df: DataFrame, part: str = "spark_partition_id()") -> float:
+    sizes = [size for _, size in df.selectExpr(f"{part} AS part").groupBy("part").count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_staging_splits_a_hot_advertiser_in_a_batch_and_in_a_stream(spark, tmp_path, hot_ads):
+    ads, active = hot_ads
+    assert largest_share(rows_to_stage(ads, active)) < 0.15
+    ads.write.parquet(str(tmp_path / "ads"))
+    stream = read_stream(spark, str(tmp_path / "ads"), AD_EVENTS)
+    staged = ContinuousStaging(spark, str(tmp_path / "job"), active).run(stream)
+    assert staged.count() == 30_000
+    assert largest_share(staged, "input_file_name()") < 0.15
+
+
+def test_the_quantiles_meet_the_active_list_on_a_salted_key(hot_ads, plan_of):
+    [join] = re.findall(r"SortMergeJoin .*", plan_of(sketches.ctr_quantiles(*hot_ads)))
+    assert "_salt" in join
+
+
+def test_day_factors_reach_a_hot_advertisers_products_in_many_tasks(hot_ads):
+    cells = materialize(count_ad_events(hot_ads[0]).where("advertiser_id = '0'"))
+    products = materialize(salted_products(cells, cells_per_salt=50))
+    assert largest_share(refit_rates(products, products.withColumn("rate", F.lit(1.0)))) < 0.2
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        list_queries.recommendation_lists,
+        list_queries.recommendation_history,
+        list_queries.model_overlap,
+        list_queries.model_overlap_sorted,
+    ],
+)
+def test_a_key_reaches_the_scan_and_narrows_the_answer(spark, tmp_path, plan_of, query):
+    entries = [(day, owner, product, modelo) for (day, owner, modelo), ids in LISTS_OF_TWO.items() for product in ids]
+    folder = write_tables(tmp_path, published_lists=[(row_no, *entry) for row_no, entry in enumerate(entries)])
+    narrowed = query(spark, folder, advertiser_id="A", day=APRIL_28)
+    assert re.search(r"PushedFilters: .*EqualTo\(advertiser_id,A\).*\(date,2023-04-28\)", plan_of(narrowed))
+    assert rows(narrowed) == rows(query(spark, folder, day=APRIL_28).where("advertiser_id = 'A'"))
+
+
+def test_size_changes_can_be_asked_for_one_model(spark, awkward_dir):
+    narrowed, whole = (change_queries.list_size_variation(spark, awkward_dir, modelo=one) for one in ("modelo_2", None))
+    assert rows(narrowed) == rows(whole.where("modelo = 'modelo_2'"))
+
+
 def test_a_lookup_prunes_the_store_by_day_and_pushes_the_advertiser_down(spark, tmp_path, plan_of):
     store = ListStore(spark, str(tmp_path / "store"))
     store.replace_all(lists_frame(spark, LISTS_OF_TWO))
