@@ -4,16 +4,21 @@ import re
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from adshelf.sources.day_tables import BatchLedger, DayTable
-from adshelf.sources.files import join_path
+from adshelf.sources.cell_tables import CellTable, RunningTotals
+from adshelf.sources.files import exists, join_path, read_text, write_text
+from adshelf.sources.scratch import materialize
+
+# By default Spark ignores a file that was last modified over a week before the newest one.
+_ANY_FILE_AGE = "10000000d"
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_batch: int = 1000) -> DataFrame:
     """A Parquet file, or a folder that such files arrive in, as a stream with a declared schema."""
-    source = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch)
+    source = spark.readStream.schema(schema).options(maxFilesPerTrigger=max_files_per_batch, maxFileAge=_ANY_FILE_AGE)
     # The file source refuses a single file, but takes a pattern that matches nothing else.
     return source.parquet(re.sub(r"([^/]+\.parquet)\Z", r"{\1}", str(path)))
 
@@ -47,44 +52,55 @@ class StreamJob(ABC):
         return join_path(self.root, *names)
 
 
-class LedgerJob(StreamJob):
-    """A job whose state is a ledger of aggregated batches on the file system.
+class TotalsJob(StreamJob):
+    """A job whose state is a table of running totals on the file system.
 
     Rows may come any number of days late, so no watermark could ever clear a state store. Instead each batch is
-    reduced and filed under its days, and those days of the table are derived again from their ledger folders. Both
-    writes can be repeated, so a batch that is replayed after a crash counts once. A day that gets no more rows
-    costs neither memory nor time.
+    reduced and added to the totals of the days and buckets that it touches, and just those cells of the job's table
+    are derived again. Both writes can be repeated, so a batch that is replayed after a crash counts once. A cell that
+    gets no more rows costs neither memory nor time.
+
+    The number of ``buckets`` is fixed when the job first starts; by default it follows the size of the cluster.
     """
 
-    ledger_schema: StructType
+    table_name: str
+    result_schema: StructType
+    totals_schema: StructType
+    bucket_key = "advertiser_id"
 
-    def __init__(self, spark: SparkSession, root: str, table: DayTable) -> None:
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None) -> None:
         super().__init__(spark, root)
-        self.ledger = BatchLedger(spark, self._path("ledger"), self.ledger_schema)
-        self.table = table
+        if exists(spark, layout := self._path("buckets.txt")):
+            buckets = int(read_text(spark, layout))
+        else:
+            buckets = buckets or min(max(spark.sparkContext.defaultParallelism // 8, 4), 512)
+            write_text(spark, layout, str(buckets))
+        bucket = F.pmod(F.xxhash64(self.bucket_key), F.lit(buckets))
+        self.totals = RunningTotals(spark, self._path("totals"), self.totals_schema, bucket)
+        self.table = CellTable(spark, self._path(self.table_name), self.result_schema, bucket)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the table up to date with one batch."""
-        if days := self.ledger.record(self._reduce(batch), batch_id):
-            self.table.replace_days(self._derive(self.ledger.read(days)), days)
+        """Bring the table up to date with one batch, which is read once."""
+        self._merge(materialize(self._reduce(batch)), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _merge(self, reduced: DataFrame, batch_id: int) -> None:
+        if slots := self.totals.add(reduced, batch_id, self._add_up):
+            self.table.replace_cells(self._derive(self.totals.read_slots(slots)), slots)
+
     @abstractmethod
     def _reduce(self, batch: DataFrame) -> DataFrame:
-        """A batch's rows for the ledger."""
+        """A batch's own totals."""
+
+    @abstractmethod
+    def _add_up(self, parts: DataFrame) -> DataFrame:
+        """The totals of several batches, from theirs."""
 
     @abstractmethod
-    def _derive(self, entries: DataFrame) -> DataFrame:
-        """The table's rows for some days, from all ledger rows of those days."""
+    def _derive(self, totals: DataFrame) -> DataFrame:
+        """The table's rows for some cells, from their totals."""
 
     def _sink(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.apply_batch)
-
-
-class TotalsJob(LedgerJob):
-    """A job whose table keeps all that the ledger adds up to, so that only a replay has to go back to the ledger."""
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.ledger.merge_into(self.table, self._reduce(batch), batch_id, self._derive)

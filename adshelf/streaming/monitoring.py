@@ -1,28 +1,29 @@
 """Jobs that watch the streams themselves: new products, feed pauses and the share of lookups that find a list."""
 
-from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from adshelf.functions.dates import iso_text
 from adshelf.operators.logs import keep_active, usable_rows
 from adshelf.operators.requests import hourly_hit_rate, mark_hits
 from adshelf.operators.sessions import SESSION_GAP_HOURS, bursts, hours, join_stretches, outermost_stretches
-from adshelf.schemas import ADVERTISER_PRODUCT, BIGINT, BOOLEAN, DAY, DOUBLE, MOMENT, TEXT, table_schema
-from adshelf.sources.day_tables import DayTable
-from adshelf.sources.files import join_path
-from adshelf.sources.formats import read_if_present, write_table
-from adshelf.streaming.base import LedgerJob, StreamJob
+from adshelf.schemas import ADVERTISER_PRODUCT, BIGINT, BOOLEAN, DAY, DOUBLE, LIST_KEY, MOMENT, TEXT, table_schema
+from adshelf.sources.cell_tables import Cell
+from adshelf.sources.formats import PARQUET, read_if_present, replace_partitions
+from adshelf.sources.scratch import materialize
+from adshelf.streaming.base import StreamJob, TotalsJob
 
-_PAIRS = table_schema(advertiser_id=TEXT, product_id=TEXT)
+_ANNOUNCED = table_schema(advertiser_id=TEXT, product_id=TEXT, batch=BIGINT)
+_UNSTAMPED = table_schema(advertiser_id=TEXT, n_rows=BIGINT, batch=BIGINT)
 
 
 class FirstSeenProducts(StreamJob):
     """Announces an active advertiser's product once, when it first appears, unless a published list has it.
 
-    Spark's state store remembers the pairs. They are found by an aggregate rather than by ``dropDuplicates``,
-    because only an aggregate folds a hot product's rows before the shuffle.
+    The announcements are the only state, so inactive advertisers and published products take no room.
     """
 
     def __init__(self, spark: SparkSession, root: str, active: DataFrame, lists: DataFrame) -> None:
@@ -31,94 +32,124 @@ class FirstSeenProducts(StreamJob):
         self.lists = lists
 
     def read(self) -> DataFrame:
-        return read_if_present(self.spark, self._path("announced"), _PAIRS)
-
-    def apply_batch(self, new_pairs: DataFrame, batch_id: int) -> None:
-        """Announce one batch's pairs in a folder of their own, which a replay overwrites."""
-        # A stateful stream's own session has adaptive execution off, and only that can split a hot advertiser.
-        # The pairs are therefore handed over to the job's session through a folder.
-        write_table(new_pairs, self._path("last_batch"))
-        new_pairs = read_if_present(self.spark, self._path("last_batch"), _PAIRS)
-        known = self.lists.select(*ADVERTISER_PRODUCT).distinct()
-        news = keep_active(new_pairs, self.active).join(known, ADVERTISER_PRODUCT, "left_anti")
-        write_table(news, self._path("announced", f"batch={batch_id}"))
+        return self._announced().drop("batch")
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Announce one batch's new pairs in a folder of their own, which a replay overwrites."""
+        seen = materialize(keep_active(usable_rows(batch).select(*ADVERTISER_PRODUCT).distinct(), self.active))
+        known = self._announced().where(F.col("batch") < batch_id).drop("batch").union(self._published)
+        # While a batch is small enough for Spark to broadcast, the known pairs are only scanned, not shuffled.
+        seen_before = known.join(seen, ADVERTISER_PRODUCT, "left_semi")
+        _file_batch(seen.join(seen_before, ADVERTISER_PRODUCT, "left_anti"), self._path("announced"), batch_id)
+
+    @cached_property
+    def _published(self) -> DataFrame:
+        return materialize(self.lists.select(*ADVERTISER_PRODUCT).distinct())
+
+    def _announced(self) -> DataFrame:
+        return read_if_present(self.spark, self._path("announced"), _ANNOUNCED)
 
     def _sink(self, stream: DataFrame) -> DataStreamWriter:
-        # In a stream the current timestamp is that of the batch, and a replay gets the same one.
-        new_pairs = (
-            usable_rows(stream)
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy(*ADVERTISER_PRODUCT)
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-            .where("is_new")
-            .drop("is_new")
-        )
-        return new_pairs.writeStream.outputMode("update").foreachBatch(self.apply_batch)
-
-
-class RequestHitRate(LedgerJob):
+        return stream.writeStream.foreachBatch(self.apply_batch)
+
+
+class RequestHitRate(TotalsJob):
     """Per hour, how many recommendation lookups found a list.
 
-    The copies of a call share its time, so they meet in one day of the ledger, whichever batches brought them.
+    The copies of a call share its time, so they meet in one cell of the totals, whichever batches brought them.
     """
 
-    ledger_schema = table_schema(date=DAY, hour_start=MOMENT, request_id=BIGINT, hit=BOOLEAN)
+    table_name = "hit_rates"
+    result_schema = table_schema(date=DAY, hour_start=MOMENT, n_requests=BIGINT, n_hits=BIGINT, hit_rate=DOUBLE)
+    totals_schema = table_schema(date=DAY, hour_start=MOMENT, request_id=BIGINT, hit=BOOLEAN)
+    bucket_key = "hour_start"
 
-    def __init__(self, spark: SparkSession, root: str, lists: DataFrame) -> None:
-        rates = table_schema(date=DAY, hour_start=MOMENT, n_requests=BIGINT, n_hits=BIGINT, hit_rate=DOUBLE)
-        super().__init__(spark, root, DayTable(spark, join_path(root, "hit_rates"), rates))
+    def __init__(self, spark: SparkSession, root: str, lists: DataFrame, buckets: int | None = None) -> None:
+        super().__init__(spark, root, buckets)
         self.lists = lists
 
     def read(self) -> DataFrame:
         return self.table.read().drop("date")
 
+    @cached_property
+    def _list_keys(self) -> DataFrame:
+        return materialize(self.lists.select(*LIST_KEY).distinct())
+
     def _reduce(self, batch: DataFrame) -> DataFrame:
-        return _filed_by(mark_hits(batch, self.lists), "hour_start")
+        return _filed_by(mark_hits(batch, self._list_keys), "hour_start")
+
+    def _add_up(self, parts: DataFrame) -> DataFrame:
+        return parts.distinct()
 
-    def _derive(self, entries: DataFrame) -> DataFrame:
-        return _filed_by(hourly_hit_rate(entries), "hour_start")
+    def _derive(self, totals: DataFrame) -> DataFrame:
+        return _filed_by(hourly_hit_rate(totals), "hour_start")
 
 
-class FeedSessions(LedgerJob):
+class FeedSessions(TotalsJob):
     """The stretches in which each active advertiser's feed runs, filed under the day on which they end so far.
 
     A batch can extend or bridge only sessions that end shortly before its oldest row or later, so it reads no older
     day. It records the sessions as they then stand, and these supersede the entries that lie within them.
     """
 
-    ledger_schema = table_schema(date=DAY, advertiser_id=TEXT, first_at=MOMENT, last_at=MOMENT, n_rows=BIGINT)
-
-    def __init__(self, spark: SparkSession, root: str, active: DataFrame, gap_hours: int = SESSION_GAP_HOURS) -> None:
-        super().__init__(spark, root, DayTable(spark, join_path(root, "sessions"), self.ledger_schema))
+    table_name = "sessions"
+    totals_schema = table_schema(date=DAY, advertiser_id=TEXT, first_at=MOMENT, last_at=MOMENT, n_rows=BIGINT)
+    result_schema = totals_schema
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        active: DataFrame,
+        gap_hours: int = SESSION_GAP_HOURS,
+        buckets: int | None = None,
+    ) -> None:
+        super().__init__(spark, root, buckets)
         self.active = active
         self.gap_hours = gap_hours
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self._reduce(batch)
-        horizon = batch.agg((F.min("received_at") - hours(self.gap_hours)).cast("date")).first()[0]
-        if horizon is None:
-            return
-        entries = self.ledger.read(self._days_from(horizon)).where(F.col("batch") < batch_id)
-        reachable = self._derive(entries).select(*fresh.columns).join(fresh, "advertiser_id", "left_semi")
-        self.ledger.record(_filed_by(join_stretches(fresh.unionByName(reachable), self.gap_hours), "last_at"), batch_id)
-        if days := self._days_from(horizon):
-            self.table.replace_days(self._derive(self.ledger.read(days)), days)
-
     def read(self) -> DataFrame:
         return self.table.read().drop("date")
 
+    def read_unstamped(self) -> DataFrame:
+        """Per advertiser and batch, the number of rows that fit no session because they have no receipt stamp."""
+        return read_if_present(self.spark, self._path("unstamped"), _UNSTAMPED)
+
     def _reduce(self, batch: DataFrame) -> DataFrame:
         return bursts(batch, self.active, self.gap_hours)
 
-    def _derive(self, entries: DataFrame) -> DataFrame:
-        return outermost_stretches(entries)
+    def _merge(self, reduced: DataFrame, batch_id: int) -> None:
+        unstamped = reduced.where(F.isnull("first_at")).select("advertiser_id", "n_rows")
+        _file_batch(unstamped, self._path("unstamped"), batch_id)
+        fresh = reduced.where(F.isnotnull("first_at"))
+        if not (buckets := {cell.bucket for cell in self.table.cells_of(_filed_by(fresh, "last_at"))}):
+            return
+        horizon = fresh.agg(iso_text((F.min("first_at") - hours(self.gap_hours)).cast("date"))).first()[0]
+
+        def slots_in_reach(before_batch: int) -> dict[Cell, int]:
+            cells = [cell for cell in self.totals.cells() if cell.day >= horizon and cell.bucket in buckets]
+            return self.totals.slots_before(before_batch, cells)
+
+        earlier = self._derive(self.totals.read_slots(slots_in_reach(batch_id)))
+        reachable = earlier.select(*fresh.columns).join(fresh, "advertiser_id", "left_semi")
+        sessions = _filed_by(join_stretches(fresh.unionByName(reachable), self.gap_hours), "last_at")
+        self.totals.add(materialize(sessions), batch_id, self._add_up)
+        slots = slots_in_reach(batch_id + 1)
+        self.table.replace_cells(self._derive(self.totals.read_slots(slots)), slots)
+
+    def _add_up(self, parts: DataFrame) -> DataFrame:
+        return outermost_stretches(parts)
+
+    def _derive(self, totals: DataFrame) -> DataFrame:
+        return outermost_stretches(totals)
 
     def _sink(self, stream: DataFrame) -> DataStreamWriter:
         return super()._sink(stream.select("advertiser_id", "received_at"))
 
-    def _days_from(self, horizon: date) -> list[date]:
-        return [day for day in self.ledger.days() if day >= horizon]
-
 
 def _filed_by(rows: DataFrame, moment: str) -> DataFrame:
     return rows.withColumn("date", F.col(moment).cast("date"))
+
+
+def _file_batch(rows: DataFrame, root: str, batch_id: int) -> None:
+    replace_partitions(rows.withColumn("batch", F.lit(batch_id)), root, PARQUET, ["batch"], rebalance=False)

@@ -1,12 +1,12 @@
 """Rates, lists and counts that follow the event streams."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adshelf.functions.dates import each_shift, hours_into
 from adshelf.functions.rates import reported_ctr
 from adshelf.operators.counts import count_ad_events, count_traffic, count_views, sums
-from adshelf.operators.logs import is_click_or_impression, is_view, keep_active, usable_rows
+from adshelf.operators.logs import is_view, keep_active, usable_rows
 from adshelf.operators.models import lists_from_counts
 from adshelf.schemas import (
     ADVERTISER_DAY,
@@ -18,13 +18,13 @@ from adshelf.schemas import (
     LOOKBACK_DAYS,
     MOMENT,
     PRODUCT_DAY,
+    RECOMMENDATIONS,
     TEXT,
     TRAFFIC_COUNTS,
     table_schema,
 )
-from adshelf.sources.day_tables import BatchLedger, DayTable, ListStore
-from adshelf.sources.files import join_path
-from adshelf.streaming.base import LedgerJob, TotalsJob
+from adshelf.sources.day_tables import BatchLedger
+from adshelf.streaming.base import TotalsJob
 
 _PRODUCT_DAY = {"date": DAY, "advertiser_id": TEXT, "product_id": TEXT}
 
@@ -33,49 +33,62 @@ class LiveCtr(TotalsJob):
     """Daily click-through rates per product, from the ad stream.
 
     A day closes ``cutoff_hours`` after its start. Lateness is judged by a row's own receipt stamp rather than by a
-    watermark, so the result does not depend on how the rows fall into batches.
+    watermark, so the result does not depend on how the rows fall into batches. A row without a stamp is on time.
     """
 
-    ledger_schema = table_schema(**_PRODUCT_DAY, clicks=BIGINT, impressions=BIGINT)
+    table_name = "rates"
+    result_schema = table_schema(**_PRODUCT_DAY, clicks=BIGINT, impressions=BIGINT, ctr=DOUBLE)
+    totals_schema = table_schema(**_PRODUCT_DAY, clicks=BIGINT, impressions=BIGINT)
 
-    def __init__(self, spark: SparkSession, root: str, active: DataFrame, cutoff_hours: int = 72) -> None:
-        rates = table_schema(**_PRODUCT_DAY, clicks=BIGINT, impressions=BIGINT, ctr=DOUBLE)
+    def __init__(
+        self, spark: SparkSession, root: str, active: DataFrame, cutoff_hours: int = 72, buckets: int | None = None
+    ) -> None:
+        super().__init__(spark, root, buckets)
         events = table_schema(**_PRODUCT_DAY, type=TEXT, received_at=MOMENT)
-        super().__init__(spark, root, DayTable(spark, join_path(root, "rates"), rates))
         self.too_late = BatchLedger(spark, self._path("too_late"), events)
         self.active = active
         self.cutoff_hours = cutoff_hours
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        late = usable_rows(batch).where(is_click_or_impression() & self._is_too_late())
-        self.too_late.record(keep_active(late, self.active), batch_id)
-        super().apply_batch(batch, batch_id)
-
     def _reduce(self, batch: DataFrame) -> DataFrame:
-        return count_ad_events(usable_rows(batch).where(~self._is_too_late()), self.active)
+        # A row that is too late is a group of its own, so it passes through the counting whole.
+        is_too_late = F.col("received_at") >= hours_into(F.col("date"), self.cutoff_hours)
+        rows = usable_rows(batch).withColumn("serial", F.monotonically_increasing_id())
+        rows = rows.withColumn("late", F.when(is_too_late, F.struct("type", "received_at", "serial")))
+        return count_ad_events(rows, self.active, by=[*PRODUCT_DAY, "late"])
+
+    def _merge(self, reduced: DataFrame, batch_id: int) -> None:
+        self.too_late.record(reduced.where(F.isnotnull("late")).select(*PRODUCT_DAY, "late.*"), batch_id)
+        super()._merge(reduced.where(F.isnull("late")).drop("late"), batch_id)
 
-    def _derive(self, entries: DataFrame) -> DataFrame:
-        return entries.groupBy(*PRODUCT_DAY).agg(*sums("clicks", "impressions")).withColumn("ctr", reported_ctr())
+    def _add_up(self, parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*PRODUCT_DAY).agg(*sums("clicks", "impressions"))
 
-    def _is_too_late(self) -> Column:
-        return F.col("received_at") >= hours_into(F.col("date"), self.cutoff_hours)
+    def _derive(self, totals: DataFrame) -> DataFrame:
+        return totals.withColumn("ctr", reported_ctr())
 
 
-class LiveRecommendations(LedgerJob):
-    """Both models' daily lists, from the stacked event streams. A day with new rows is ranked and published anew."""
+class LiveRecommendations(TotalsJob):
+    """Both models' daily lists, from the stacked event streams. A cell with new rows is ranked and published anew."""
 
-    ledger_schema = TRAFFIC_COUNTS
+    table_name = "recommendations"
+    result_schema = RECOMMENDATIONS
+    totals_schema = TRAFFIC_COUNTS
 
-    def __init__(self, spark: SparkSession, root: str, active: DataFrame, k: int = LIST_LENGTH) -> None:
-        super().__init__(spark, root, ListStore(spark, join_path(root, "recommendations")))
+    def __init__(
+        self, spark: SparkSession, root: str, active: DataFrame, k: int = LIST_LENGTH, buckets: int | None = None
+    ) -> None:
+        super().__init__(spark, root, buckets)
         self.active = active
         self.k = k
 
     def _reduce(self, batch: DataFrame) -> DataFrame:
         return count_traffic(batch, self.active)
 
-    def _derive(self, entries: DataFrame) -> DataFrame:
-        return lists_from_counts(entries.groupBy(*PRODUCT_DAY).agg(*sums("clicks", "impressions", "views")), self.k)
+    def _add_up(self, parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*PRODUCT_DAY).agg(*sums("clicks", "impressions", "views"))
+
+    def _derive(self, totals: DataFrame) -> DataFrame:
+        return lists_from_counts(totals, self.k)
 
 
 class SlidingViews(TotalsJob):
@@ -84,11 +97,19 @@ class SlidingViews(TotalsJob):
     Views are counted per day before they are spread over the windows, which are filed under their last day.
     """
 
-    ledger_schema = table_schema(date=DAY, advertiser_id=TEXT, views=BIGINT)
-
-    def __init__(self, spark: SparkSession, root: str, active: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> None:
-        windows = table_schema(advertiser_id=TEXT, window_start=DAY, date=DAY, views=BIGINT)
-        super().__init__(spark, root, DayTable(spark, join_path(root, "windows"), windows))
+    table_name = "windows"
+    result_schema = table_schema(advertiser_id=TEXT, window_start=DAY, date=DAY, views=BIGINT)
+    totals_schema = table_schema(date=DAY, advertiser_id=TEXT, views=BIGINT)
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        active: DataFrame,
+        lookback_days: int = LOOKBACK_DAYS,
+        buckets: int | None = None,
+    ) -> None:
+        super().__init__(spark, root, buckets)
         self.active = active
         self.lookback_days = lookback_days
 
@@ -97,25 +118,27 @@ class SlidingViews(TotalsJob):
 
     def _reduce(self, batch: DataFrame) -> DataFrame:
         days = count_views(batch, self.active, by=ADVERTISER_DAY)
-        windows = days.withColumn("date", each_shift(F.col("date"), 0, self.lookback_days))
-        return windows.groupBy(*ADVERTISER_DAY).agg(*sums("views"))
+        return self._add_up(days.withColumn("date", each_shift(F.col("date"), 0, self.lookback_days)))
+
+    def _add_up(self, parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*ADVERTISER_DAY).agg(*sums("views"))
 
-    def _derive(self, entries: DataFrame) -> DataFrame:
-        windows = entries.groupBy(*ADVERTISER_DAY).agg(*sums("views"))
-        return windows.withColumn("window_start", F.date_sub("date", self.lookback_days))
+    def _derive(self, totals: DataFrame) -> DataFrame:
+        return totals.withColumn("window_start", F.date_sub("date", self.lookback_days))
 
 
-class ClickedAndViewed(LedgerJob):
+class ClickedAndViewed(TotalsJob):
     """Products that were both clicked and viewed on a day, from the stacked event streams.
 
     The streams are counted side by side instead of joined, which would pair every click with every view.
     """
 
-    ledger_schema = table_schema(**_PRODUCT_DAY, clicks=BIGINT, views=BIGINT, first_click=MOMENT, first_view=MOMENT)
+    table_name = "matches"
+    result_schema = table_schema(**_PRODUCT_DAY, clicks=BIGINT, views=BIGINT, matched_at=MOMENT)
+    totals_schema = table_schema(**_PRODUCT_DAY, clicks=BIGINT, views=BIGINT, first_click=MOMENT, first_view=MOMENT)
 
-    def __init__(self, spark: SparkSession, root: str, active: DataFrame) -> None:
-        matches = table_schema(**_PRODUCT_DAY, clicks=BIGINT, views=BIGINT, matched_at=MOMENT)
-        super().__init__(spark, root, DayTable(spark, join_path(root, "matches"), matches))
+    def __init__(self, spark: SparkSession, root: str, active: DataFrame, buckets: int | None = None) -> None:
+        super().__init__(spark, root, buckets)
         self.active = active
 
     def _reduce(self, batch: DataFrame) -> DataFrame:
@@ -128,7 +151,10 @@ class ClickedAndViewed(LedgerJob):
         )
         return keep_active(counts, self.active)
 
-    def _derive(self, entries: DataFrame) -> DataFrame:
-        matched_at = F.greatest(F.min("first_click"), F.min("first_view")).alias("matched_at")
-        totals = entries.groupBy(*PRODUCT_DAY).agg(*sums("clicks", "views"), matched_at)
-        return totals.where((F.col("clicks") > 0) & (F.col("views") > 0))
+    def _add_up(self, parts: DataFrame) -> DataFrame:
+        firsts = [F.min(moment).alias(moment) for moment in ("first_click", "first_view")]
+        return parts.groupBy(*PRODUCT_DAY).agg(*sums("clicks", "views"), *firsts)
+
+    def _derive(self, totals: DataFrame) -> DataFrame:
+        matches = totals.where((F.col("clicks") > 0) & (F.col("views") > 0))
+        return matches.withColumn("matched_at", F.greatest("first_click", "first_view"))

@@ -1,7 +1,9 @@
 """The streaming jobs give the batch answer whatever the order of rows, the batch boundaries and the restarts."""
 
+import os
 import random
-from datetime import datetime, timedelta
+import time
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,14 +12,26 @@ from pyspark.errors import StreamingQueryException
 
 from adshelf.queries import streams
 from adshelf.queries.catalog import all_queries, sql_of
-from adshelf.schemas import AD_EVENTS
-from adshelf.sources.day_tables import DayTable
+from adshelf.schemas import AD_EVENTS, API_REQUESTS, PRODUCT_VIEWS
+from adshelf.sources.cell_tables import CellTable, RunningTotals
 from adshelf.streaming.base import read_stream
-from adshelf.streaming.monitoring import FeedSessions, FirstSeenProducts
+from adshelf.streaming.monitoring import FeedSessions, FirstSeenProducts, RequestHitRate
 from adshelf.streaming.staging import ContinuousStaging
-from adshelf.streaming.traffic import LiveCtr, LiveRecommendations
+from adshelf.streaming.traffic import ClickedAndViewed, LiveCtr, LiveRecommendations, SlidingViews
 from tests.awkward import awkward_tables
-from tests.builders import APRIL_27, APRIL_28, SCHEMAS, advertisers, arrow_table, as_lists, data_files, frame, stacked
+from tests.builders import (
+    APRIL_27,
+    APRIL_28,
+    SCHEMAS,
+    advertisers,
+    arrow_table,
+    as_lists,
+    data_files,
+    frame,
+    lists_frame,
+    logs_of,
+    stacked,
+)
 from tests.compare import assert_matches_sql, rows
 
 STREAMS = [query for query in all_queries().values() if query.__module__ == streams.__name__]
@@ -25,10 +39,12 @@ STREAMED_TABLES = ["ads_views", "product_views", "api_requests"]
 
 
 def deliver(folder: Path, table: str, new_rows: list[tuple]) -> str:
-    """Drop one more file into a table's folder."""
+    """Drop one more file into a table's folder. Each was last modified 30 days before the one that preceded it."""
     target = folder / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(SCHEMAS[table], new_rows), target / f"{len(list(target.iterdir()))}.parquet")
+    number = len(list(target.iterdir()))
+    pq.write_table(arrow_table(SCHEMAS[table], new_rows), target / f"{number}.parquet")
+    os.utime(target / f"{number}.parquet", (time.time() - number * timedelta(days=30).total_seconds(),) * 2)
     return str(target)
 
 
@@ -60,7 +76,7 @@ def test_shuffled_deliveries_with_a_crash_between_them(spark, tmp_path, monkeypa
             (output / "streams" / "staging" / "checkpoint" / "commits" / entry).unlink()
     else:
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
-            stop_after(patch, DayTable, "replace_days")
+            stop_after(patch, CellTable, "replace_cells")
             stop_after(patch, FirstSeenProducts, "apply_batch")
             query(spark, str(data), output=str(output))
 
@@ -108,3 +124,83 @@ def test_sessions_grow_across_days_and_late_rows_bridge_them(spark, tmp_path):
     for batch_id, (hours, sessions) in enumerate(batches):
         job.apply_batch(frame(spark, AD_EVENTS, [("A", None, None, None, start + n * hour) for n in hours]), batch_id)
         assert rows(job.read()) == [("A", start + first * hour, start + last * hour, n) for first, last, n in sessions]
+
+
+def test_a_batch_about_one_advertiser_rewrites_one_bucket_and_totals_stay_compact(spark, tmp_path, monkeypatch):
+    ids = [f"A{number}" for number in range(20)]
+    job = LiveRecommendations(spark, str(tmp_path), advertisers(spark, *ids), buckets=5)
+    job.apply_batch(stacked(spark, [(APRIL_28, owner, "a", 0, 0, 2) for owner in ids]), 0)
+    first_files, batch = data_files(tmp_path / "recommendations"), stacked(spark, [(APRIL_28, "A0", "b", 0, 0, 1)])
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_after(patch, RunningTotals, "add")
+        job.apply_batch(batch, 1)
+    job = LiveRecommendations(spark, str(tmp_path), advertisers(spark, *ids), buckets=9)
+    for batch_id in (1, 2, 3):
+        job.apply_batch(batch, batch_id)
+
+    assert (len(first_files), len(first_files - data_files(tmp_path / "recommendations"))) == (5, 1)
+    assert len(data_files(tmp_path / "totals")) == 6
+    assert rows(job.totals.read().where("advertiser_id = 'A0'"), "product_id", "views") == [("a", 2), ("b", 3)]
+    assert as_lists(job.read())[APRIL_28, "A0", "modelo_2"] == ["b", "a"]
+
+
+def test_rows_without_a_receipt_stamp_are_on_time_or_counted_aside(spark, tmp_path):
+    noon, active = datetime(2023, 4, 28, 12), advertisers(spark, "A")
+    events = [("A", "p", "click", "28/4/2023", None)] * 2 + [("A", "p", "impression", "28/4/2023", noon)]
+    rates, sessions = LiveCtr(spark, str(tmp_path / "r"), active), FeedSessions(spark, str(tmp_path / "s"), active)
+    for job in (rates, sessions):
+        job.apply_batch(frame(spark, AD_EVENTS, events), 0)
+    assert rows(rates.read()) == [(APRIL_28, "A", "p", 2, 1, 2.0)]
+    assert (rows(sessions.read()), rows(sessions.read_unstamped())) == ([("A", noon, noon, 1)], [("A", 2, 0)])
+
+
+def test_a_view_falls_into_eight_windows_even_on_the_last_day_of_the_calendar(spark, tmp_path):
+    job = SlidingViews(spark, str(tmp_path), advertisers(spark, "A"))
+    job.apply_batch(logs_of(spark, [(date(2023, 4, 10), "A", "p", 0, 0, 2), (APRIL_28, "Z", "p", 0, 0, 1)])[1], 0)
+    for batch_id, days in enumerate([["17/4/2023", "31/12/9999"], ["31/12/9999"]], 1):
+        job.apply_batch(frame(spark, PRODUCT_VIEWS, [("A", "p", day, None) for day in days]), batch_id)
+    windows = [(date(2023, 4, day), 7, 2 * (day <= 10) + (day >= 10)) for day in range(3, 18)]
+    windows += [(date(9999, 12, day), 7, 2) for day in range(24, 32)]
+    assert rows(job.read().selectExpr("window_start", "datediff(window_end, window_start)", "views")) == windows
+
+
+def test_a_match_counts_rows_not_pairs_and_dates_from_the_later_first_arrival(spark, tmp_path):
+    job = ClickedAndViewed(spark, str(tmp_path), advertisers(spark, "A"))
+    batches = {
+        15: [(APRIL_28, "A", "both", 2, 0, 0), (APRIL_27, "A", "other day", 1, 0, 0)],
+        9: [(APRIL_28, "A", "both", 0, 5, 4), (APRIL_28, "A", "other day", 0, 1, 1)],
+        11: [(APRIL_28, "A", "both", 1, 0, 0)],
+    }
+    for batch_id, (hour, traffic) in enumerate(batches.items()):
+        job.apply_batch(stacked(spark, traffic, datetime(2023, 4, 28, hour)), batch_id)
+    assert rows(job.read()) == [(APRIL_28, "A", "both", 3, 4, datetime(2023, 4, 28, 11))]
+
+
+@pytest.fixture
+def readable_once(spark, tmp_path):
+    """Published lists, and a function that corrupts their files on purpose so that reading them again fails."""
+    lists_frame(spark, {(APRIL_28, "A", "modelo_1"): ["listed"]}).write.parquet(str(tmp_path / "lists"))
+    files = data_files(tmp_path / "lists")
+    return spark.read.parquet(str(tmp_path / "lists")), lambda: [file.write_text("not Parquet") for file in files]
+
+
+def test_a_call_counts_once_and_hits_only_on_the_exact_key(spark, tmp_path, readable_once):
+    lists, corrupt_lists = readable_once
+    job, nine, ten = RequestHitRate(spark, str(tmp_path), lists), datetime(2023, 4, 28, 9), datetime(2023, 4, 28, 10)
+    hit = (1, nine + timedelta(minutes=59), "recommendation", "A", "2023-04-28", "modelo_1")
+    misspelled, overlap = (2, nine, "recommendation", "A", "28/4/2023", "modelo_1"), (3, nine, "overlap", *hit[3:])
+    job.apply_batch(frame(spark, API_REQUESTS, [hit, misspelled, overlap]), 0)
+    corrupt_lists()
+    job.apply_batch(frame(spark, API_REQUESTS, [hit, (4, ten, "recommendation", "A", "2023-04-28", None)]), 1)
+    assert rows(job.read()) == [(nine, 2, 1, 0.5), (ten, 1, 0, 0.0)]
+
+
+def test_only_unlisted_products_of_active_advertisers_are_announced_and_only_once(spark, tmp_path, readable_once):
+    lists, corrupt_lists = readable_once
+    job = FirstSeenProducts(spark, str(tmp_path), advertisers(spark, "A", "B"), lists)
+    pairs = [("A", "listed"), ("A", "new"), ("Z", "new"), ("B", "listed")]
+    job.apply_batch(stacked(spark, [(APRIL_28, *pair, 0, 2, 1) for pair in pairs[:3]]), 0)
+    corrupt_lists()
+    job.apply_batch(stacked(spark, [(APRIL_27, *pair, 0, 0, 1) for pair in pairs]), 1)
+    assert rows(job.read()) == [("A", "new"), ("B", "listed")]
