@@ -5,7 +5,6 @@ folder's manifest, and readers open only what the manifest lists. So the files o
 never read, and no rename is needed, which suits object stores.
 """
 
-import os
 import uuid
 
 import pyarrow as pa
@@ -13,7 +12,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from adshelf.sources.files import join_path
+from adshelf.sources.files import join_path, qualified_uri
 
 _MANIFEST = "manifest"
 
@@ -23,17 +22,22 @@ def new_file_name(serial: int, suffix: str) -> str:
     return f"part-{TaskContext.get().partitionId():07d}-{serial:05d}-{uuid.uuid4().hex}{suffix}"
 
 
-def create_file(folder: str, name: str) -> pa.NativeFile:
-    """Open a new file for writing."""
-    file_system, path = _locate(folder)
-    file_system.create_dir(path)
-    return file_system.open_output_stream(join_path(path, name), compression=None, buffer_size=1 << 20)
+class SharedFolder:
+    """A folder that tasks open with PyArrow. A path without a scheme lies on Spark's default file system."""
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._uri = qualified_uri(spark, path)
 
-def open_file(folder: str, name: str) -> pa.NativeFile:
-    """Open a file for reading at any offset."""
-    file_system, path = _locate(folder)
-    return file_system.open_input_file(join_path(path, name))
+    def create(self, name: str) -> pa.NativeFile:
+        """Open a new file for writing."""
+        file_system, path = fs.FileSystem.from_uri(self._uri)
+        file_system.create_dir(path)
+        return file_system.open_output_stream(join_path(path, name), compression=None, buffer_size=1 << 20)
+
+    def open(self, name: str) -> pa.NativeFile:
+        """Open a file for reading at any offset."""
+        file_system, path = fs.FileSystem.from_uri(self._uri)
+        return file_system.open_input_file(join_path(path, name))
 
 
 def commit_manifest(files: DataFrame, folder: str) -> None:
@@ -44,7 +48,3 @@ def commit_manifest(files: DataFrame, folder: str) -> None:
 def read_manifest(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """One row for each committed file."""
     return spark.read.schema(schema).parquet(join_path(folder, _MANIFEST))
-
-
-def _locate(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder if ":/" in folder else os.path.abspath(folder))

@@ -1,6 +1,7 @@
 """Running NumPy code on the Arrow batches of a DataFrame, in pieces of bounded size."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -29,7 +30,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = join_path(scratch_folder(spark, "code"), "adshelf-code.zip")
+    path = join_path(scratch_folder(spark, "code"), f"adshelf-{uuid.uuid4().hex}.zip")
     write_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(path)
     _supplied.add(spark.sparkContext)

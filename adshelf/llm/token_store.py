@@ -1,8 +1,8 @@
 """Token ids of a corpus in seekable zstandard files, from which single documents can be read.
 
-Decompressed and put together in the order of their names, the files are one stream of little-endian unsigned 32-bit
-ids in ascending order of ``doc_id``. A frame holds whole documents. Each file lists its documents in a skippable
-frame before its seek table, and the folder's manifest lists the files with their ranges of ids.
+The folder's manifest lists the files with their ranges of documents. Decompressed and put together in the order of
+their names, those files are one stream of little-endian unsigned 32-bit ids in ascending order of ``doc_id``. A frame
+holds whole documents, and each file lists its documents in a skippable frame before its seek table.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from adshelf.llm import documents, task_files
 from adshelf.llm.encoding import ID_TYPE, SLICE_BYTES, broadcast_tokenizer, load_encoder
 from adshelf.llm.seekable import SeekableReader, SeekableWriter
+from adshelf.llm.task_files import SharedFolder
 from adshelf.llm.tasks import Batches, map_batches, offsets_of, run_starts, text_slices
 from adshelf.operators.ranking import sum_before
 
@@ -49,7 +50,7 @@ class TokenStore:
         Frames and files end with the first document or batch that fills them. A null or empty text is stored as
         the end id alone. Null ids come first, and rows with one id are all stored, in the order of their texts.
         """
-        folder, definition = self.folder, broadcast_tokenizer(self.spark, tokenizer_path)
+        folder, definition = SharedFolder(self.spark, self.folder), broadcast_tokenizer(self.spark, tokenizer_path)
 
         def encode(batches: Batches) -> Iterator[tuple[int, Encoded]]:
             written = 0
@@ -65,7 +66,7 @@ class TokenStore:
                 yield _write_file(folder, name, map(itemgetter(1), parts), frame_tokens)
 
         ordered = documents.texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-        task_files.commit_manifest(map_batches(ordered, write_files, _MANIFEST), folder)
+        task_files.commit_manifest(map_batches(ordered, write_files, _MANIFEST), self.folder)
 
     def files(self) -> DataFrame:
         """The manifest, with the ``start`` of each file in the whole stream of ids."""
@@ -78,7 +79,7 @@ class TokenStore:
         Only the files and frames that hold requested documents are read. Unknown ids give no rows. A damaged frame
         fails the read with ``CorruptFileError``.
         """
-        folder, files = self.folder, self.files()
+        folder, files = SharedFolder(self.spark, self.folder), self.files()
         wanted = None if doc_ids is None else np.unique(np.fromiter(doc_ids, np.int64))
 
         def read_files(batches: Batches) -> Batches:
@@ -94,9 +95,9 @@ class TokenStore:
         return map_batches(tasks, read_files, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def _write_file(folder: str, name: str, parts: Iterable[Encoded], frame_tokens: int) -> pa.RecordBatch:
+def _write_file(folder: SharedFolder, name: str, parts: Iterable[Encoded], frame_tokens: int) -> pa.RecordBatch:
     listed = []
-    with task_files.create_file(folder, name) as stream:
+    with folder.create(name) as stream:
         writer = SeekableWriter(stream)
         for doc_ids, ids, offsets in parts:
             for start, end in pairwise([*offsets[run_starts(offsets[:-1] // frame_tokens)], len(ids)]):
@@ -111,8 +112,8 @@ def _write_file(folder: str, name: str, parts: Iterable[Encoded], frame_tokens:
     return pa.record_batch({"file": [name], **columns})
 
 
-def _read_file(folder: str, name: str, file_start: int, wanted: np.ndarray | None) -> Batches:
-    with task_files.open_file(folder, name) as file:
+def _read_file(folder: SharedFolder, name: str, file_start: int, wanted: np.ndarray | None) -> Batches:
+    with folder.open(name) as file:
         reader = SeekableReader(file)
         index = pa.ipc.open_stream(reader.metadata()).read_next_batch()
         lengths = index["n_tokens"].to_numpy()

@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from adshelf.llm import task_files
+from adshelf.llm.task_files import SharedFolder
 from adshelf.llm.tasks import Batches, map_batches
 from adshelf.llm.warc_records import LINE_END, Fields, format_fields, format_record, parse_fields, parse_records
 from adshelf.operators.joins import salted_join
@@ -51,6 +52,7 @@ def write_archives(
     id is left out of the metadata. Rows that are equal in all three columns are one capture. A folder that holds
     committed archives already is refused.
     """
+    target = SharedFolder(pages.sparkSession, folder)
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     captures = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
@@ -67,7 +69,7 @@ def write_archives(
     def write_files(batches: Batches) -> Batches:
         for serial, group in groupby(transactions(batches), itemgetter(0)):
             name = task_files.new_file_name(serial, ".warc.gz")
-            with task_files.create_file(folder, name) as stream:
+            with target.create(name) as stream:
                 sizes = [stream.write(members) for _, members in group]
             yield pa.record_batch({"file": [name], "n_captures": [len(sizes)]})
 
@@ -82,11 +84,11 @@ def read_records(spark: SparkSession, folder: str, files: DataFrame | None = Non
     and a block of WARC fields gives ``fields``; names are in lower case. Any other block is the payload.
     """
     files = task_files.read_manifest(spark, folder, _MANIFEST) if files is None else files
-    schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
+    source, schema = SharedFolder(spark, folder), to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
 
     def read_files(batches: Batches) -> Batches:
         for name in (name for batch in batches for name in batch["file"].to_pylist()):
-            for _, rows in groupby(_record_rows(folder, name), itemgetter(0)):
+            for _, rows in groupby(_record_rows(source, name), itemgetter(0)):
                 yield pa.RecordBatch.from_pylist([row for _, row in rows], schema)
 
     return map_batches(files.select("file").repartition(max(files.count(), 1)), read_files, RECORD_SCHEMA)
@@ -103,16 +105,16 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     kind, record_id = F.col("record_type"), F.col("record_id")
     stored = materialize(records.where(kind.isin(*_ANSWERS, "request", "metadata") & record_id.isNotNull()))
     wrapped = stored.select("record_id", "record_type", F.struct("*").alias("record"))
-    companions = wrapped.where(~kind.isin(*_ANSWERS)).join(_owners(stored), "record_id", "left")
-    parts = companions.unionByName(wrapped.where(kind.isin(*_ANSWERS)), allowMissingColumns=True)
+    companions = wrapped.where(~kind.isin(*_ANSWERS)).dropDuplicates(["record_id"])
+    parts = companions.join(_owners(stored), "record_id", "left")
+    parts = parts.unionByName(wrapped.where(kind.isin(*_ANSWERS)), allowMissingColumns=True)
 
-    def gathered(*types: str) -> Column:
-        found = F.collect_list(F.when(kind.isin(*types), F.col("record")))
-        ids = F.array_sort(F.array_distinct(found["record_id"]))
-        return F.transform(ids, lambda one: F.get(F.filter(found, lambda part: part["record_id"] == one), 0))
+    def gathered(record_type: str) -> Column:
+        found = F.collect_list(F.when(kind == record_type, F.col("record")))
+        return F.array_sort(found, lambda one, other: F.when(one["record_id"] < other["record_id"], -1).otherwise(1))
 
     return parts.groupBy(F.coalesce("capture_id", "record_id").alias("capture_id")).agg(
-        F.get(gathered(*_ANSWERS), 0).alias("response"),
+        F.first(F.when(kind.isin(*_ANSWERS), F.col("record")), ignorenulls=True).alias("response"),
         gathered("request").alias("requests"),
         gathered("metadata").alias("metadata"),
     )
@@ -190,9 +192,9 @@ def _target_uri(url: str | None) -> str:
     return quote(url or "about:blank", safe=string.punctuation)
 
 
-def _record_rows(folder: str, name: str) -> Iterator[tuple[int, dict]]:
+def _record_rows(folder: SharedFolder, name: str) -> Iterator[tuple[int, dict]]:
     """Each record of a file as a row, with the number of the batch that it belongs in."""
-    with task_files.open_file(folder, name) as file:
+    with folder.open(name) as file:
         position = 0
         stream = gzip.GzipFile(fileobj=file, mode="rb") if name.endswith(".gz") else io.BufferedReader(file)
         for fields, block in parse_records(stream):

@@ -76,6 +76,13 @@ def test_a_damaged_frame_stops_only_the_reads_that_need_it(spark, tmp_path, bpe_
         store.read([0]).collect()
 
 
+def test_tasks_find_the_folder_that_spark_means(spark, tmp_path, bpe_path):
+    store = TokenStore(spark, f"file:{tmp_path}/my tokens 100%")
+    store.write(documents(spark, [(1, "text")]), bpe_path)
+    assert list((tmp_path / "my tokens 100%").glob("*.zst"))
+    assert rows(store.read(), "doc_id") == [(1,)]
+
+
 def test_an_empty_store_is_read_as_empty_and_no_store_is_overwritten(spark, tmp_path, bpe_path):
     store = TokenStore(spark, str(tmp_path))
     store.write(documents(spark, []), bpe_path)

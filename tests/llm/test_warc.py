@@ -63,7 +63,8 @@ def test_records_are_joined_across_files_whichever_carries_the_link(spark, tmp_p
     second += [record("revisit", "r3", refers_to="<gone>"), record("response", "r1"), record("request", "q1", "r1")]
     (tmp_path / "first.warc").write_bytes(b"".join([*first, record("response", None)]))
     (tmp_path / "second.warc.gz").write_bytes(b"".join(map(gzip.compress, second)))
-    records = warc.read_records(spark, str(tmp_path), frame(spark, "file string", [("first.warc",), ("second.warc.gz",)]))
+    files = frame(spark, "file string", [("first.warc",), ("second.warc.gz",)])
+    records = warc.read_records(spark, str(tmp_path), files)
     captures = warc.with_originals(warc.assemble_captures(records), F.col("capture_id"))
     assert rows(captures, "capture_id", "response.payload", "requests.record_id", "metadata.record_id", "original") == [
         ("<gone>", None, ["<lost>"], [], None),
@@ -80,7 +81,8 @@ def test_a_broken_archive_is_an_error(content):
 
 
 def test_a_folded_header_is_unfolded():
-    [(fields, block)] = parse_records(io.BytesIO(b"WARC/1.0\r\nNote: one\r\n\ttwo\r\nCONTENT-LENGTH: 1\r\n\r\nx\r\n\r\n"))
+    content = b"WARC/1.0\r\nNote: one\r\n\ttwo\r\nCONTENT-LENGTH: 1\r\n\r\nx\r\n\r\n"
+    [(fields, block)] = parse_records(io.BytesIO(content))
     assert (fields[0], block) == (("note", "one two"), b"x")
 
 
