@@ -4,8 +4,10 @@ The index is a Parquet table that is bucketed and sorted by digest. A delivery i
 shuffled to match those buckets, so a sort-merge anti-join finds the new texts without ever shuffling the index.
 """
 
-import hashlib
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,17 +44,12 @@ class DigestIndex:
             self.buckets = int(buckets or spark.conf.get("spark.sql.shuffle.partitions"))
             write_text(spark, join_path(folder, "digests", "_CREATED"), "")
             write_text(spark, layout, json.dumps({"buckets": self.buckets}))
-        (location,) = matching_paths(spark, join_path(folder, "digests"))
-        self._table = f"digest_index_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
-        spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self._table} (digest BINARY, keep_id BIGINT) USING parquet
-            CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION {json.dumps(location)}"""
-        )
+        (self._location,) = matching_paths(spark, join_path(folder, "digests"))
 
     def entries(self) -> DataFrame:
-        """The stored ``digest`` and ``keep_id`` pairs."""
-        self.spark.catalog.refreshTable(self._table)
-        return self.spark.table(self._table)
+        """The ``digest`` and ``keep_id`` pairs as they now stand."""
+        with self._as_table() as table:
+            return self.spark.table(table)
 
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The rows whose ``digest`` is not in the index."""
@@ -75,7 +72,8 @@ class DigestIndex:
             )
         )
         arrivals = self.unseen(groups.select("digest", "keep_id").repartition(self.buckets, "digest"))
-        arrivals.write.insertInto(self._table)
+        with self._as_table() as table:
+            arrivals.write.insertInto(table)
 
         verdicts = groups.drop("keep_id").join(self.entries().hint("merge"), "digest")
         return salted_join(rows, verdicts, ["digest"], F.col("serial")).select(
@@ -91,3 +89,16 @@ class DigestIndex:
         """Admit a delivery and return the rows that stay, with all their columns."""
         kept = self.admit(docs).where("kept").select("row_key", F.lit(1).alias("copies"))
         return documents.take_rows(docs, documents.row_key("text"), kept)
+
+    @contextmanager
+    def _as_table(self) -> Iterator[str]:
+        """Spark knows buckets only through its catalog. The entry is an external table, so the files outlive it."""
+        table, location = f"digest_index_{uuid.uuid4().hex}", json.dumps(self._location)
+        self.spark.sql(
+            f"""CREATE TABLE {table} (digest BINARY, keep_id BIGINT) USING parquet
+            CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION {location}"""
+        )
+        try:
+            yield table
+        finally:
+            self.spark.sql(f"DROP TABLE {table}")

@@ -28,8 +28,7 @@ def test_only_runs_of_ascii_white_space_are_levelled(spark):
 def test_later_deliveries_meet_the_stored_index_and_a_replay_adds_nothing(spark, tmp_path):
     folder = str(tmp_path / "my index")
     DigestIndex(spark, folder, buckets=3).admit(documents(spark, [(5, "old"), (6, "other")]))
-    for table in spark.catalog.listTables(pattern="digest_index_*"):
-        spark.sql(f"DROP TABLE {table.name}")
+    assert not spark.catalog.listTables(pattern="digest_index_*")
 
     index = DigestIndex(spark, folder, buckets=7)
     for _ in range(2):
