@@ -47,22 +47,30 @@ class QualityModel:
         return _sigmoid(np.concatenate(log_odds))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, cost: float = 0.01) -> QualityModel:
+def fit_quality(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_features: int = 40_000_000, cost: float = 0.01
+) -> QualityModel:
     """Learn from the whole texts of the documents for which ``labels`` has a ``quality`` of 0 or 1.
 
-    The fit takes the ``max_examples`` labelled ids with the lowest hashes, so no text is shuffled and one task can
-    hold the n-gram sets. ``cost`` weighs the hinge loss against the size of the weights. Null labels, null ids and
-    ids with conflicting labels are ignored; repeated rows count once. Without examples every score is 0.5, and with
-    one class it is that class's smoothed frequency.
+    The fit runs in one task on a random sample of whole documents: ``max_examples`` of them, or fewer if those already
+    have ``max_features`` n-grams, of four bytes each. No text is shuffled. ``cost`` weighs the hinge loss against the
+    size of the weights.
+
+    Null labels, null ids and ids with conflicting labels are ignored; repeated rows count once. Without examples
+    every score is 0.5, and with one class it is that class's smoothed frequency.
     """
     usable = labels.where(F.col("quality").isin(0, 1) & F.isnotnull("doc_id")).select(documents.doc_id(), "quality")
     agreed = usable.groupBy("doc_id").agg(F.avg("quality").alias("label")).where(F.col("label").isin(0, 1))
-    chosen = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    present = agreed.join(docs.select(documents.doc_id()).distinct(), "doc_id", "left_semi")
+    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     examples = documents.texts(docs).join(F.broadcast(chosen), "doc_id")
     examples = examples.select(F.xxhash64("doc_id", "text").alias("ticket"), "label", "text")
-    featured = map_batches(examples, _with_features, "ticket long, label double, features array<int>").repartition(1)
-    fitted = map_batches(featured, partial(_fit, cost=cost), "weights binary, bias double").first()
-    return QualityModel(np.frombuffer(fitted.weights), fitted.bias) if fitted else QualityModel(np.zeros(_N_FEATURES), 0)
+    featured = map_batches(examples, _with_features, "ticket long, label double, features array<int>")
+    in_order = featured.repartition(1).sortWithinPartitions("ticket")
+    fit = partial(_fit, max_features=max_features, cost=cost)
+    if fitted := map_batches(in_order, fit, "weights binary, bias double").first():
+        return QualityModel(np.frombuffer(fitted.weights), fitted.bias)
+    return QualityModel(np.zeros(_N_FEATURES), 0.0)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:
@@ -154,13 +162,14 @@ def _with_features(batches: Batches) -> Batches:
         yield batch.drop_columns("text").append_column("features", pa.ListArray.from_arrays(offsets, features))
 
 
-def _fit(batches: Batches, cost: float) -> Batches:
-    by_ticket = {}
+def _fit(batches: Batches, max_features: int, cost: float) -> Batches:
+    sample = {}
     for batch in batches:
         for ticket, label, features in zip(batch["ticket"].to_numpy(), batch["label"].to_numpy(), batch["features"]):
-            by_ticket[ticket] = 2 * label - 1, features.values.to_numpy()
-    ordered = [by_ticket[ticket] for ticket in sorted(by_ticket)]
-    signs, examples = np.array([sign for sign, _ in ordered]), [features for _, features in ordered]
+            if max_features > 0 and ticket not in sample:
+                sample[ticket] = 2 * label - 1, np.array(features.values)
+                max_features -= len(features)
+    signs, examples = np.array([sign for sign, _ in sample.values()]), [features for _, features in sample.values()]
 
     def train(rows: np.ndarray) -> QualityModel:
         chosen = [examples[row] for row in rows]

@@ -79,8 +79,12 @@ def test_odd_rows_are_scored_and_filtered_by_their_own_text(spark, model):
     assert rows(kept, "doc_id", "text") == nulls_first(row[:2] for row in expected if row[2] >= 0.7)
 
 
-@pytest.mark.parametrize(("n_good", "bound", "score"), [(0, 10, 0.5), (8, 10, 0.9), (8, 3, 0.8)])
-def test_one_class_gives_its_smoothed_share_within_the_bound(spark, n_good, bound, score):
-    model = fit(spark, [(number, None, 1) for number in range(n_good)], max_examples=bound)
+@pytest.mark.parametrize(
+    ("n_good", "bounds", "score"),
+    [(0, {}, 0.5), (8, {}, 0.9), (8, {"max_examples": 3}, 0.8), (8, {"max_features": 2}, 0.75)],
+)
+def test_one_class_gives_its_smoothed_share_within_the_bounds(spark, n_good, bounds, score):
+    labels_of_absent_documents = [(number, 0) for number in range(100, 200)]
+    model = fit(spark, [(number, None, 1) for number in range(n_good)], labels_of_absent_documents, **bounds)
     assert model.score(pa.array(["any text", ""])) == pytest.approx([score, score])
     assert rows(quality.score_quality(documents(spark, []), model)) == []
