@@ -6,8 +6,10 @@ pieces of the same length.
 """
 
 import heapq
+import zlib
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adshelf.llm import documents
-from adshelf.llm.encoding import ID_TYPE, SLICE_BYTES, broadcast_tokenizer, load_encoder
+from adshelf.llm.encoding import SLICE_BYTES, broadcast_tokenizer, load_encoder
 from adshelf.llm.tasks import Batches, cut_bytes, map_batches, spans, text_slices
 from adshelf.operators.ranking import sum_before
 from adshelf.sources.scratch import materialize
@@ -23,21 +25,26 @@ from adshelf.sources.scratch import materialize
 # The (length, repeats) runs of a sequence, in order.
 Pattern = tuple[tuple[int, int], ...]
 
+_PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "repeats", "first_sequence", "first_offset")
 
 
-def cut_pieces(docs: DataFrame, tokenizer_path: str, max_length: int = 2048, end_id: int = 1) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, tokenizer_path: str, max_length: int = 2048, end_id: int = 1, id_bytes: int = 4
+) -> DataFrame:
     """Encode each text, append ``end_id`` and cut the ids into full pieces of ``max_length`` and a shorter rest.
 
-    Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids`` (little-endian unsigned 32-bit integers).
-    A null or empty text is one piece that holds the end id. Every row is cut on its own, so a repeated row gives
-    its pieces again, and a null id stays null.
+    Returns ``doc_id``, ``start``, ``length``, ``ids_crc32``, ``doc_tokens`` and the ``ids`` as little-endian unsigned
+    integers of ``id_bytes``. The checksum is always that of their 32-bit form. A null or empty text is one piece that
+    holds the end id. Every row is cut on its own, so a repeated row gives its pieces again, and a null id stays null.
     """
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Batches) -> Batches:
         for batch in text_slices(batches, SLICE_BYTES):
             ids, offsets = load_encoder(definition.value).encode(batch["text"], end_id)
+            if int(ids.max()) >= 256**id_bytes:
+                raise ValueError(f"the id {ids.max()} does not fit into {id_bytes} bytes")
             sizes = np.diff(offsets)
             n_pieces = -(-sizes // max_length)
             owners = np.repeat(np.arange(len(sizes)), n_pieces)
@@ -48,12 +55,13 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, max_length: int = 2048, end
                     "doc_id": batch["doc_id"].take(owners),
                     "start": starts,
                     "length": np.diff(bounds),
+                    "ids_crc32": [zlib.crc32(ids[start:end]) for start, end in pairwise(bounds)],
                     "doc_tokens": sizes[owners],
-                    "ids": cut_bytes(ids, bounds),
+                    "ids": cut_bytes(ids.astype(f"<u{id_bytes}", copy=False), bounds),
                 }
             )
 
-    return map_batches(documents.texts(docs), cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    return map_batches(documents.texts(docs), cut, _PIECES)
 
 
 def pack_pieces(pieces: DataFrame, max_length: int = 2048) -> DataFrame:
@@ -89,7 +97,7 @@ def pack_pieces(pieces: DataFrame, max_length: int = 2048) -> DataFrame:
     )
 
 
-def assemble_sequences(packed: DataFrame, max_length: int = 2048, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(packed: DataFrame, max_length: int = 2048, pad_id: int = 0, id_bytes: int = 4) -> DataFrame:
     """One row per sequence of packed pieces: ``sequence_id``, ``n_tokens``, the ``pieces`` in order and the ``ids``.
 
     The ids are padded to ``max_length``, unless their number is a power of two.
@@ -98,12 +106,12 @@ def assemble_sequences(packed: DataFrame, max_length: int = 2048, pad_id: int =
     sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), parts.alias("parts"))
     padded_length = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(max_length)
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, part: F.concat(joined, part))
-    padding = F.lit(np.array(pad_id, ID_TYPE).tobytes())
+    padding = F.lit(pad_id.to_bytes(id_bytes, "little"))
     return sequences.select(
         "sequence_id",
         "n_tokens",
         F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"),
-        F.rpad(ids, (padded_length * ID_TYPE.itemsize).cast("int"), padding).alias("ids"),
+        F.rpad(ids, (padded_length * id_bytes).cast("int"), padding).alias("ids"),
     )
 
 

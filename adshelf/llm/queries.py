@@ -55,21 +55,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies among sequences of 2,048 tokens, with a checksum of its ids."""
-    pieces = packing.cut_pieces(docs, tokenizer_file(BYTE_BPE))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
-
-
 def trained_quality_model(docs: DataFrame, sf_dir: str) -> quality.QualityModel:
     """The classifier, fitted to the folder's labels outside the held-out quarter."""
     return quality.fit_quality(docs, read_table(docs.sparkSession, sf_dir, "labels").where(~is_held_out()))
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pack all documents into training sequences; one row per piece."""
-    return packing_layout(read_table(spark, sf_dir, "documents"))
+    """Pack all documents into training sequences; one row per piece, with a checksum in place of its ids."""
+    pieces = packing.cut_pieces(read_table(spark, sf_dir, "documents"), tokenizer_file(BYTE_BPE))
+    return packing.pack_pieces(pieces.drop("ids"))
 
 
 def archived_pages(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ columns pass through, and an empty table gives an empty table. The operators say
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adshelf.llm import mixing, quality, queries
+from adshelf.llm import mixing, packing, quality, queries
 from adshelf.llm.digest_index import DigestIndex
 from adshelf.llm.jaccard import JaccardJoin
 from adshelf.sources.scratch import materialize
@@ -33,8 +33,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay every row out in sequences of 2,048 tokens, one row per piece. A document taken twice is packed twice."""
-    return queries.packing_layout(docs)
+    """Place every row's pieces, with their 16-bit ids, in sequences of 2,048 tokens. A repeated row is packed again."""
+    return packing.pack_pieces(packing.cut_pieces(docs, queries.tokenizer_file(queries.BYTE_BPE), id_bytes=2))
 
 
 STAGES = [

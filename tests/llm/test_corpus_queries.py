@@ -87,13 +87,14 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, library_ids):
     kept, taken = rows(dissimilar, "doc_id", "text"), rows(mixed, "doc_id", "text")
     assert set(taken) <= set(kept)
     assert max(Counter(taken).values()) == 2
-    tokens = Counter()
-    for doc_id, text in taken:
-        tokens[doc_id] += len(library_ids(text)) + 1
-    assert dict(rows(packed.groupBy("doc_id").sum("length"))) == tokens
+    found = Counter()
+    for doc_id, ids, checksum in rows(packed, "doc_id", "ids", "ids_crc32"):
+        assert checksum == zlib.crc32(np.frombuffer(ids, "<u2").astype("<u4"))
+        found.update((doc_id, token) for token in np.frombuffer(ids, "<u2").tolist())
+    assert found == Counter((doc_id, token) for doc_id, text in taken for token in [*library_ids(text), 1])
 
 
 def test_the_pipeline_on_an_empty_corpus(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], []))
-    assert result.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    assert result.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids", "sequence_id", "offset"]
     assert rows(result) == []

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from adshelf.llm.packing import assemble_sequences, cut_pieces, pack_pieces, shortest_pack_first
 from tests.builders import frame
@@ -83,5 +84,10 @@ def test_a_piece_that_cannot_be_placed_is_an_error(spark, length):
         pack_pieces(frame(spark, "length long", [(3,), (length,)]), 8)
 
 
+def test_ids_are_never_cut_down_to_fit(spark, bpe_path):
+    with pytest.raises(PythonException, match="does not fit"):
+        cut_pieces(documents(spark, [(1, "vocabulary")]), bpe_path, id_bytes=1).collect()
+
+
 def test_no_documents_give_no_sequences(spark, bpe_path):
     assert rows(assemble_sequences(pack_pieces(cut_pieces(documents(spark, []), bpe_path)))) == []
