@@ -28,6 +28,7 @@ _TASK_KEY = ["block", "low", "high"]
 _LINKS_PER_BATCH = 1 << 16
 # Each set counts as this many shingles more, which bounds the number of sets in a tile.
 _SET_OVERHEAD = 256
+_MIN_SETTLED_SHARE = 0.2
 
 
 class JaccardJoin:
@@ -60,7 +61,7 @@ class JaccardJoin:
         self._members = self._sets.select(F.explode("blocks").alias("block"), "set_key", "node", tile_share)
 
     def representatives(self) -> DataFrame:
-        """``doc_id`` and ``representative``, the smallest id with the same set, for documents that are not their own."""
+        """``doc_id`` and ``representative``, the smallest id with the same set, wherever the two differ."""
         owners = self._sets.select("set_key", F.col("node").alias("representative"))
         copies = salted_join(self._candidates.select("set_key", "doc_id"), owners, ["set_key"], F.col("doc_id"))
         return copies.where(F.col("doc_id") != F.col("representative")).select("doc_id", "representative")
@@ -71,14 +72,15 @@ class JaccardJoin:
         A group of near copies has quadratically many of these. ``components`` does without them.
         """
         alone = self._members.withColumns({"label": F.col("node"), "is_settled": F.lit(False)})
-        return self._links(_tile_pairs(alone), spanning=False).distinct()
+        return self._links(_tile_pairs(_with_tile_counts(alone), F.lit(True)), spanning=False).distinct()
 
     def components(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links reach) and ``row_key``.
 
         First each set meets the others in two random tiles of its block, which is all of a small block and connects a
-        large group of near copies in linear time. Then the members of a large block that are still outside its main
-        component meet all the others, so no link that could join two components is missed.
+        large group of near copies in linear time. Then the main component of a large block meets the members that are
+        still outside it, and leaves. That repeats while it shrinks the block quickly; whoever is left meets everybody
+        else. So no link that could join two components is missed, and none within a large component is looked for.
         """
         sizes = self._members.groupBy("block").agg(_n_tiles(F.lit(True)).alias("n_tiles"), F.count("*").alias("n"))
         members = materialize(salted_join(self._members, sizes.where(F.col("n") > 1), ["block"], F.col("set_key")))
@@ -86,11 +88,14 @@ class JaccardJoin:
         tiled = tiled.withColumns({"low": F.col("tile"), "high": F.col("tile"), "label": F.col("node")})
         labels = _smallest_reachable(self._links(tiled, spanning=True).drop("similarity").union(self.representatives()))
 
-        large = members.where(F.col("n_tiles") > 1)
-        if not large.isEmpty():
-            labelled = large.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-            more = materialize(self._links(_tile_pairs(_mark_main_component(labelled)), spanning=True))
+        rest, is_last_pass = members.where(F.col("n_tiles") > 1), F.col("n_open") == 1
+        while not rest.isEmpty():
+            labelled = rest.select(self._members.columns).join(labels, "node", "left")
+            sized = materialize(_with_tile_counts(_mark_main_component(labelled)))
+            more = materialize(self._links(_tile_pairs(sized, is_last_pass), spanning=True))
             labels = labels if more.isEmpty() else _smallest_reachable(labels.union(more.select("doc_a", "doc_b")))
+            rest = sized.where(~F.col("is_settled") & ~is_last_pass)
+            is_last_pass = (F.col("n_open") == 1) | (F.col("settled_share") < _MIN_SETTLED_SHARE)
         labelled = self._rows.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         return labelled.select("doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id"), "row_key")
 
@@ -112,13 +117,23 @@ def _n_tiles(counts: Column) -> Column:
     return F.ceil(F.sum(F.when(counts, F.col("tile_share")).otherwise(0)))
 
 
-def _tile_pairs(members: DataFrame) -> DataFrame:
-    """Copy each member to every pair of tiles that it is in. Two tiles of settled members are no pair."""
-    is_settled, n_open, n_settled = F.col("is_settled"), F.col("n_open"), F.col("n_settled")
-    sizes = members.groupBy("block").agg(_n_tiles(~is_settled).alias("n_open"), _n_tiles(is_settled).alias("n_settled"))
-    sized = salted_join(members, sizes.where(n_open > 0), ["block"], F.col("set_key"))
+def _with_tile_counts(members: DataFrame) -> DataFrame:
+    """Add the block's numbers of tiles for open and for settled members. Blocks without open members are done."""
+    is_settled = F.col("is_settled")
+    sizes = members.groupBy("block").agg(
+        _n_tiles(~is_settled).alias("n_open"),
+        _n_tiles(is_settled).alias("n_settled"),
+        F.avg(is_settled.cast("int")).alias("settled_share"),
+    )
+    return salted_join(members, sizes.where(F.col("n_open") > 0), ["block"], F.col("set_key"))
+
+
+def _tile_pairs(sized: DataFrame, among_open: Column) -> DataFrame:
+    """Copy each member to its pairs of tiles: every open one with every settled one, and perhaps with the open ones."""
+    is_settled, n_open = F.col("is_settled"), F.col("n_open")
     tile = F.when(is_settled, n_open + _tile(2, "n_settled")).otherwise(_tile(2, "n_open"))
-    partner = F.explode(F.sequence(F.lit(0), F.when(is_settled, n_open).otherwise(n_open + n_settled) - 1))
+    first = F.when(is_settled | among_open, 0).otherwise(n_open)
+    partner = F.explode(F.sequence(first, F.when(is_settled, n_open).otherwise(n_open + F.col("n_settled")) - 1))
     paired = sized.withColumn("tile", tile).withColumn("partner", partner)
     return paired.withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
 
@@ -135,12 +150,12 @@ def _smallest_reachable(links: DataFrame) -> DataFrame:
 
 
 def _mark_main_component(members: DataFrame) -> DataFrame:
-    """Add ``is_settled``: whether a member has the most frequent label of its block."""
-    members = materialize(members)
+    """Add ``is_settled``: whether a member has the most frequent label of its block. One without is its own."""
+    members = materialize(members.withColumn("label", F.coalesce("label", "node")))
     shares = members.groupBy("block", "label").count()
     mains = shares.groupBy("block").agg(F.max(F.struct("count", "label"))["label"].alias("main"))
     marked = salted_join(members, mains, ["block"], F.col("set_key"))
-    return materialize(marked.withColumn("is_settled", F.col("label") == F.col("main")))
+    return marked.withColumn("is_settled", F.col("label") == F.col("main"))
 
 
 def _join_tiles(batches: Batches, threshold: Fraction, spanning: bool) -> Batches:

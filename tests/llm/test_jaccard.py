@@ -77,18 +77,39 @@ def test_pairs_and_representatives_hold_every_link(spark, texts):
     sets = {name: shingles(text) for name, text in texts.items()}
     firsts = {sets[name]: name for name in sorted(sets, reverse=True)}
     assert rows(join.pairs()) == similar_pairs({name: one for one, name in firsts.items()})
-    assert rows(join.representatives()) == sorted((n, firsts[one]) for n, one in sets.items() if one and firsts[one] != n)
+    copies = [(name, firsts[one]) for name, one in sets.items() if one and firsts[one] != name]
+    assert rows(join.representatives()) == sorted(copies)
 
 
 def test_a_shared_passage_makes_no_block_and_near_copies_make_few(spark):
     rng = random.Random(2)
     passage, base = prose(rng, 60), prose(rng, 400)
-    given = [(n, f"{prose(rng, 40)} {passage}") for n in range(500)] + [(-n, edited(rng, base, 2)) for n in range(1, 500)]
+    given = [(n, f"{prose(rng, 40)} {passage}") for n in range(500)]
+    given += [(-n, edited(rng, base, 2)) for n in range(1, 500)]
     found = blocked_sets(documents(spark, given), 5, THRESHOLD, 300_000).select("row_key.doc_id", "blocks").collect()
     assert all(blocks is None for doc_id, blocks in found if doc_id >= 0)
     assert np.mean([len(blocks) for doc_id, blocks in found if doc_id < 0]) < 4
 
 
+def test_copies_that_resemble_only_their_original_are_never_paired_with_each_other(spark, monkeypatch):
+    rng, copied_rows = random.Random(4), []
+    base = prose(rng, 204)
+    given = [(n, edited(rng, base, 4)) for n in range(1200)] + [(1200, base)]
+    find_links = JaccardJoin._links
+
+    def count_and_find_links(join, tiled, spanning):
+        copied_rows.append(tiled.count())
+        return find_links(join, tiled, spanning)
+
+    monkeypatch.setattr(JaccardJoin, "_links", count_and_find_links)
+    join = JaccardJoin(documents(spark, given), tile_shingles=10_000)
+    assert set(rows(join.components(), "component_id")) == {(0,)}
+    join.pairs()
+    first_pass, with_main_component, among_the_rest, all_pairs = copied_rows
+    assert among_the_rest == 0
+    assert first_pass + with_main_component < 0.6 * all_pairs
+
+
 def test_one_row_stays_of_each_group_whatever_the_ids(spark):
     rng = random.Random(3)
     one, other = prose(rng, 200), prose(rng, 200)
