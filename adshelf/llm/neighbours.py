@@ -37,7 +37,7 @@ class PartitionIndex:
     def __init__(
         self, embeddings: DataFrame, sample_size: int = 8192, n_parts: int | None = None, block_rows: int = 8192
     ) -> None:
-        self._spark, self._block_rows = embeddings.sparkSession, block_rows
+        self._block_rows = block_rows
         vectors = materialize(_usable(embeddings))
         lengths = vectors.groupBy(F.size("vector").alias("length")).count()
         self._length, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
@@ -46,7 +46,7 @@ class PartitionIndex:
         sample = _matrix(_sample(vectors, sample_size, seed=0)["vector"]) if n_rows else np.zeros((1, 1))
         n_parts = n_parts or min(2 * math.isqrt(n_rows), len(sample) // _SAMPLE_ROWS_PER_PART)
         self.router = learn_router(sample, min(max(n_parts, 1), MAX_PARTS))
-        self.rows = materialize(_routed(vectors, self.router, 1))
+        self.rows = materialize(_per_part(_routed(vectors, self.router, 1)))
 
     def search(self, queries: DataFrame, k: int = 10, probes: int | None = None, recall: float = 0.97) -> DataFrame:
         """Each query's ``k`` nearest rows with another id: ``query_id``, ``rank``, ``vec_id`` and distance ``score``.
@@ -57,15 +57,12 @@ class PartitionIndex:
         queries = self._as_queries(queries)
         if probes is None:
             probes = int(np.searchsorted(self._recall_curve(queries, k), recall)) + 1
-        # The sizes of the parts are at most MAX_PARTS rows.
-        sizes = self.rows.groupBy("part").count().toArrow()
-        part_sizes = np.bincount(sizes["part"].to_numpy(), sizes["count"].to_numpy(), self.router.n_parts)
-        visits = _routed(queries, self.router, probes, part_sizes, k + 1)
+        part_sizes = self._count_by_part(self.rows)
+        visits = _per_part(materialize(_routed(queries, self.router, probes, part_sizes, k + 1)))
 
-        row_blocks = F.get(F.lit(np.ceil(part_sizes / self._block_rows).astype(np.int64)), F.col("part").cast("int"))
-        query_blocks = F.lit(math.ceil(queries.count() / self._block_rows) or 1).cast("long")
+        row_blocks, query_blocks = self._n_blocks(part_sizes), self._n_blocks(self._count_by_part(visits))
         keys = ["part", "row_block", "query_block"]
-        asked = _into_blocks(visits.where(row_blocks > 0), "query_block", query_blocks, "row_block", row_blocks)
+        asked = _into_blocks(visits, "query_block", query_blocks, "row_block", row_blocks)
         held = _into_blocks(self.rows, "row_block", row_blocks, "query_block", query_blocks)
         blocks = asked.groupBy(*keys).cogroup(held.groupBy(*keys))
         return _ranked(blocks.applyInArrow(lambda left, right: _nearest(left, right, k), _MATCHES), k)
@@ -77,6 +74,13 @@ class PartitionIndex:
         """
         return self._recall_curve(self._as_queries(queries), k, n_queries)
 
+    def _count_by_part(self, rows: DataFrame) -> np.ndarray:
+        counts = dict(rows.groupBy("part").count().collect())
+        return np.array([counts.get(part, 0) for part in range(self.router.n_parts)])
+
+    def _n_blocks(self, counts: np.ndarray) -> Column:
+        return F.get(F.lit(-(-counts // self._block_rows)), F.col("part").cast("int"))
+
     def _as_queries(self, queries: DataFrame) -> DataFrame:
         return materialize(_usable(queries).where(F.size("vector") == self._length))
 
@@ -111,7 +115,7 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def _routed(
     vectors: DataFrame, router: Router, probes: int, part_sizes: np.ndarray | None = None, min_rows: int = 0
 ) -> DataFrame:
-    """A row for each vector and each of its best ``probes`` parts, and for more until they hold ``min_rows``."""
+    """Add each vector's best ``parts``: as many as ``probes``, and more until they hold ``min_rows``."""
 
     def route(batches: Batches) -> Batches:
         step = _MATRIX_CELLS // router.n_parts
@@ -123,13 +127,16 @@ def _routed(
             offsets = np.append(0, is_visited.sum(axis=1).cumsum())
             yield batch.append_column("parts", pa.ListArray.from_arrays(offsets, parts[is_visited]))
 
-    routes = map_batches(vectors, route, "vec_id long, vector array<double>, parts array<long>")
-    return routes.select("vec_id", "vector", F.explode("parts").alias("part"))
+    return map_batches(vectors, route, "vec_id long, vector array<double>, parts array<long>")
+
+
+def _per_part(routed: DataFrame) -> DataFrame:
+    return routed.select("vec_id", "vector", F.explode("parts").alias("part"))
 
 
 def _into_blocks(rows: DataFrame, own: str, n_own: Column, other: str, n_other: Column) -> DataFrame:
     """Put each row into one block of its own side, and copy it for every block of the other side."""
-    dealt = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), n_own))
+    dealt = rows.where(n_other > 0).withColumn(own, F.pmod(F.xxhash64("vec_id"), n_own))
     return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
 
 
