@@ -2,8 +2,8 @@
 
 All chunks of a batch are read at the same time, before the state that each is entered in is known. That works because
 the transducer forgets its state at every restart. A chunk's map from entry state to exit state and count is therefore
-its head, up to the first restart, which has to be read from the entry state, and a count and an exit state for the rest,
-which are the same for every entry. Such maps compose associatively.
+its head, up to the first restart, which has to be read from the entry state, and a count and an exit state for the
+rest, which are the same for every entry. Such maps compose associatively.
 """
 
 import numpy as np

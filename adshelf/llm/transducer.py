@@ -2,7 +2,8 @@
 
 A state is the end of the text that is still undecided. Reading a character leads to the next state and emits the
 number of tokens that no continuation can change any more. The full automaton is far too large to build, so each
-transition is compiled when it is first taken, and kept in a table.
+transition is compiled when it is first taken, and kept in a table. Natural text soon takes few new ones; random strings
+keep taking them, and are counted just as exactly but far more slowly.
 """
 
 from functools import lru_cache
