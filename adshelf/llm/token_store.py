@@ -84,13 +84,15 @@ class TokenStore:
 
         def read_files(batches: Batches) -> Batches:
             for file in (row for batch in batches for row in batch.to_pylist()):
-                if wanted is None:
-                    yield from _read_file(folder, file["file"], file["start"], None)
-                elif (in_range := (wanted >= file["first_doc_id"]) & (wanted <= file["last_doc_id"])).any():
-                    yield from _read_file(folder, file["file"], file["start"], wanted[in_range])
+                yield from _read_file(folder, file["file"], file["start"], wanted)
+
+        def keep_needed_files(batches: Batches) -> Batches:
+            for batch in batches:
+                before = np.searchsorted(wanted, batch["first_doc_id"])
+                yield batch.filter(before < np.searchsorted(wanted, batch["last_doc_id"], side="right"))
 
         if wanted is not None:
-            files = files.where(F.isnotnull("first_doc_id"))
+            files = map_batches(files.where(F.isnotnull("first_doc_id")), keep_needed_files, f"{_MANIFEST}, start long")
         tasks = files.repartition(max(files.count(), 1))
         return map_batches(tasks, read_files, "doc_id long, start long, n_tokens long, ids binary")
 
