@@ -46,7 +46,7 @@ class JaccardJoin:
         docs: DataFrame,
         width: int = 5,
         threshold: float = 0.8,
-        shard_bytes: int = 4 << 20,
+        shard_bytes: int = 8 << 20,
         tile_shingles: int = 1 << 20,
     ) -> None:
         if not 0 < threshold <= 1:

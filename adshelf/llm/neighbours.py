@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adshelf.llm.routing import Router, learn_router
-from adshelf.llm.tasks import Batches, map_batches
+from adshelf.llm.tasks import Batches, map_batches, map_cogroups
 from adshelf.operators.ranking import top_k
 from adshelf.sources.scratch import materialize
 
@@ -64,8 +64,7 @@ class PartitionIndex:
         keys = ["part", "row_block", "query_block"]
         asked = _into_blocks(visits, "query_block", query_blocks, "row_block", row_blocks)
         held = _into_blocks(self.rows, "row_block", row_blocks, "query_block", query_blocks)
-        blocks = asked.groupBy(*keys).cogroup(held.groupBy(*keys))
-        return _ranked(blocks.applyInArrow(lambda left, right: _nearest(left, right, k), _MATCHES), k)
+        return _ranked(map_cogroups(asked, held, keys, partial(_nearest, k=k), _MATCHES), k)
 
     def recall_curve(self, queries: DataFrame, k: int = 10, n_queries: int = 256) -> np.ndarray:
         """The recall with 1, 2, … probes: how many of the true neighbours of ``n_queries`` queries lie in those parts.

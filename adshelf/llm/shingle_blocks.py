@@ -6,9 +6,8 @@ documents fall into no block at all, and a passage that many share comes last an
 hardly hold anything else. A shingle's block is named after one fixed holder of it, so a group of near copies meets in
 a few blocks instead of one for every shingle.
 
-The frequencies are exact. Documents are dealt into shards of bounded size, each shard sends its distinct shingles with
-their counts to the owners of their hash ranges, and gets their ranks back in the same order. A frequent shingle is thus
-one entry per shard, and the entries travel as compressed arrays at about four bytes each.
+The frequencies are counted over all documents. These are dealt into shards of bounded size, and each shard has its
+distinct shingles ranked by a ``FrequencyExchange``.
 """
 
 import math
@@ -20,21 +19,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adshelf.llm import documents
-from adshelf.llm.tasks import map_groups, offsets_of, run_starts, sorted_set, text_slices
+from adshelf.llm.frequencies import HOLDER_BITS, MESSAGES, FrequencyExchange, distinct, replied_ranks
+from adshelf.llm.tasks import map_cogroups, map_groups, offsets_of, sorted_set, text_slices
 from adshelf.llm.words import hash_strings, ngram_hashes, split_words
 
 _SETS_SCHEMA = (
     "row_key struct<doc_id: long, fingerprint: long>, n_shingles long, set_key binary, blocks array<long>, "
     "shingles binary"
 )
-# A rank is a frequency above a block. A block is a holder's tag above the number of its shard. Rank 0 means unique.
-_SHARD_BITS, _TAG_BITS, _FREQUENCY_BITS = 28, 16, 20
-_BLOCK_BITS = _SHARD_BITS + _TAG_BITS
 # Shingles are counted under shortened hashes, of which about one in a thousand collides. That only adds candidates.
 _SPARE_BITS = 7
 _ROW_OVERHEAD_BYTES = 100
@@ -51,53 +47,38 @@ def shingle_sets(texts: pa.Table, width: int) -> list[np.ndarray]:
     return sets
 
 
-def blocked_sets(docs: DataFrame, width: int, threshold: Fraction, shard_bytes: int) -> DataFrame:
+def blocked_sets(
+    docs: DataFrame, width: int, threshold: Fraction, shard_bytes: int, max_fan_out: int = 8192
+) -> DataFrame:
     """Per row, ``row_key`` and ``n_shingles``; if it may have links, also ``set_key``, ``blocks`` and ``shingles``."""
     rows = docs.select(documents.row_key("text"), documents.text())
     size = rows.agg(F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES)).first()[0] or 1
-    plan = _Plan(width, threshold, math.ceil(size / shard_bytes), min(size.bit_length() + _SPARE_BITS, 63))
-    shards = rows.withColumn("shard", F.pmod(F.xxhash64("row_key"), F.lit(plan.n_shards)))
-    tallies = map_groups(shards, ["shard"], plan.tally, "owner long, sender long, entries binary")
-    replies = map_groups(tallies, ["owner"], _rank, "sender long, owner long, ranks binary")
-    both = shards.groupBy("shard").cogroup(replies.groupBy("sender"))
-    return both.applyInArrow(lambda shard, ranks: plan.assign(shard, ranks), _SETS_SCHEMA)
+    n_shards = math.ceil(size / shard_bytes)
+    exchange = FrequencyExchange.among(n_shards, min(size.bit_length() + _SPARE_BITS, 62), max_fan_out)
+    plan = _Plan(width, threshold, exchange)
+    shards = rows.withColumn("node", F.pmod(F.xxhash64("row_key"), F.lit(exchange.n_nodes)))
+    replies = exchange.replies_to(map_groups(shards, ["node"], plan.tally, MESSAGES))
+    return map_cogroups(shards, replies, ["node"], plan.assign, _SETS_SCHEMA)
 
 
 @dataclass(frozen=True)
 class _Plan:
     width: int
     threshold: Fraction
-    n_shards: int
-    key_bits: int
+    exchange: FrequencyExchange
 
     def tally(self, shard: pa.Table) -> pa.Table:
-        """For each hash range, the shard's distinct shingles, their counts and the lowest tags of their holders."""
-        sets = shingle_sets(shard, self.width)
-        keys, order, starts = self._sorted_keys(sets)
+        """The messages that ask for the ranks of a shard's shingles."""
+        sets, node = shingle_sets(shard, self.width), shard["node"][0].as_py()
+        # A document is named by 16 bits of its hash above the number of its shard. Equal names only merge blocks.
         tags = pc.struct_field(shard["row_key"], "fingerprint").to_numpy().astype(np.uint16)
-        lowest_tags = np.minimum.reduceat(np.repeat(tags, list(map(len, sets)))[order], starts)
-        counts = np.diff(starts, append=len(order))
-        owners = keys // np.uint64(-(-(1 << self.key_bits) // self.n_shards))
-        firsts = run_starts(owners)
-        gaps = np.diff(keys, prepend=np.uint64(0))
-        gaps[firsts] = keys[firsts]
-        entries = [_pack(gaps[a:b], counts[a:b], lowest_tags[a:b]) for a, b in pairwise([*firsts, len(keys)])]
-        return pa.table(
-            {
-                "owner": owners[firsts].astype(np.int64),
-                "sender": pa.repeat(shard["shard"][0], len(firsts)),
-                "entries": pa.array(entries, pa.binary()),
-            }
-        )
+        holders = np.repeat(tags.astype(np.uint64) << np.uint64(32) | np.uint64(node), list(map(len, sets)))
+        return self.exchange.messages(node, self._keys(sets), np.ones(len(holders), np.uint64), holders)
 
     def assign(self, shard: pa.Table, replies: pa.Table) -> pa.Table:
         """The blocks of each document's prefix."""
         sets = shingle_sets(shard, self.width)
-        _, order, starts = self._sorted_keys(sets)
-        answers = [_unpack(ranks, 1)[0] for ranks in replies.sort_by("owner")["ranks"].to_pylist()]
-        ranks = np.zeros(len(order), np.uint64)
-        ranks[order] = np.repeat(np.concatenate([ranks[:0], *answers]), np.diff(starts, append=len(order)))
-
+        ranks = distinct(self._keys(sets)).spread(replied_ranks(replies))
         sizes = np.array(list(map(len, sets)))
         offsets = offsets_of(sizes)
         prefix_lengths = sizes + (-sizes * self.threshold.numerator // self.threshold.denominator) + 1
@@ -105,7 +86,7 @@ class _Plan:
         set_keys, blocks, shingles = ([None] * len(sets) for _ in range(3))
         for row in np.flatnonzero((n_unique < prefix_lengths) & (sizes > 0)):
             prefix = np.sort(ranks[offsets[row] : offsets[row + 1]])[n_unique[row] : prefix_lengths[row]]
-            blocks[row] = sorted_set(prefix & np.uint64((1 << _BLOCK_BITS) - 1)).astype(np.int64)
+            blocks[row] = sorted_set(prefix & np.uint64((1 << HOLDER_BITS) - 1)).astype(np.int64)
             shingles[row] = sets[row].tobytes()
             set_keys[row] = xxhash.xxh3_128_digest(shingles[row])
         return pa.table(
@@ -118,39 +99,5 @@ class _Plan:
             }
         )
 
-    def _sorted_keys(self, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct shortened hashes, the order that sorts all shingles, and where each hash starts in it."""
-        keys = np.concatenate(sets) >> np.uint64(64 - self.key_bits)
-        order = np.argsort(keys)
-        keys = keys[order]
-        starts = run_starts(keys)
-        return keys[starts], order, starts
-
-
-def _rank(tallies: pa.Table) -> pa.Table:
-    """Add up one hash range, and tell each shard the ranks of the shingles that it sent."""
-    parts = [_unpack(entries, 3) for entries in tallies["entries"].to_pylist()]
-    lengths = [part.shape[1] for part in parts]
-    for part in parts:
-        np.cumsum(part[0], out=part[0])
-    keys, counts, tags = np.hstack(parts)
-    holders = tags << np.uint64(_SHARD_BITS) | np.repeat(tallies["sender"].to_numpy().astype(np.uint64), lengths)
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    frequencies = np.minimum(np.add.reduceat(counts[order], starts), (1 << _FREQUENCY_BITS) - 1)
-    shared = (frequencies << np.uint64(_BLOCK_BITS) | np.minimum.reduceat(holders[order], starts)) * (frequencies > 1)
-    ranks = np.empty(len(keys), np.uint64)
-    ranks[order] = np.repeat(shared, np.diff(starts, append=len(keys)))
-    replies = [_pack(ranks[start:end]) for start, end in pairwise(offsets_of(lengths))]
-    return pa.table({"sender": tallies["sender"], "owner": tallies["owner"], "ranks": replies})
-
-
-def _pack(*columns: np.ndarray) -> bytes:
-    """Columns of small or repeating integers, compressed with the bytes of equal significance side by side."""
-    matrix = np.array(columns, "<u8")
-    return zstandard.compress(matrix.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1).tobytes(), 1)
-
-
-def _unpack(packed: bytes, n_columns: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(n_columns, 8, -1)
-    return planes.transpose(0, 2, 1).copy().view("<u8")[..., 0]
+    def _keys(self, sets: list[np.ndarray]) -> np.ndarray:
+        return np.concatenate(sets) >> np.uint64(64 - self.exchange.key_bits)

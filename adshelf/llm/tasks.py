@@ -48,6 +48,14 @@ def map_groups(df: DataFrame, keys: list[str], work: Callable[[pa.Table], pa.Tab
     return df.groupBy(*keys).applyInArrow(lambda group: work(group), schema)
 
 
+def map_cogroups(
+    left: DataFrame, right: DataFrame, keys: list[str], work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Apply ``work`` to the rows of both tables that have each key. The caller must have bounded their number."""
+    ship_library(left.sparkSession)
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(lambda one, other: work(one, other), schema)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int, max_rows: int = 1 << 16) -> Batches:
     """Cut batches into slices with about ``max_bytes`` in the column ``text``. A longer text stays whole."""
     for batch in batches:

@@ -81,6 +81,13 @@ def test_pairs_and_representatives_hold_every_link(spark, texts):
     assert rows(join.representatives()) == sorted(copies)
 
 
+def test_a_deep_exchange_gives_the_same_blocks_as_a_direct_one(spark, texts):
+    docs = documents(spark, texts.items())
+    an_eighth = sum(len((text or "").encode()) + 100 for text in texts.values()) // 8 + 1
+    direct, deep = (blocked_sets(docs, 5, THRESHOLD, an_eighth, max_fan_out) for max_fan_out in (8, 2))
+    assert rows(deep, "row_key.doc_id", "blocks") == rows(direct, "row_key.doc_id", "blocks")
+
+
 def test_a_shared_passage_makes_no_block_and_near_copies_make_few(spark):
     rng = random.Random(2)
     passage, base = prose(rng, 60), prose(rng, 400)
