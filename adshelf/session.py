@@ -13,11 +13,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Product-day keys overflow the small first-level map at once; probing it only costs time.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
-    # Streaming state belongs on disk, not on the executors' heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
