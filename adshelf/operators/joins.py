@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adshelf.schemas import TEXT
 
-_SALTS = 4096
+_SALTS_PER_PARTITION = 2
 _REPLICAS = 64
 
 
@@ -34,7 +34,8 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], spread: Co
     The rows of a key are dealt by ``spread`` over many salts, and each row of ``right`` is copied to just the salts
     that its key uses. ``left`` is read twice, so it should be a stored table or a cheap scan.
     """
-    salted = left.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(_SALTS)))
+    salts = _SALTS_PER_PARTITION * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = left.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(salts)))
     copies = salted.select(*on, "_salt").distinct().join(right, list(on))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
