@@ -87,7 +87,7 @@ def pack_pieces(pieces: DataFrame, max_length: int = 2048) -> DataFrame:
     # A frequent length is numbered in many salted parts, each shifted by the sizes of the parts before it.
     shifts = counts.select("length", "salt", sum_before("count", ["length"], ["salt"]).alias("shift"))
     place = F.row_number().over(Window.partitionBy("length", "salt").orderBy("piece")) - 1
-    ranked = salted.withColumn("place", place).join(shifts, ["length", "salt"])
+    ranked = salted.withColumn("place", place).join(shifts.hint("merge"), ["length", "salt"])
     rank = F.col("shift") + F.col("place")
     placed = ranked.join(F.broadcast(slots), "length").where((rank >= F.col("first_rank")) & (rank < F.col("end_rank")))
     return placed.withColumn("turn", rank - F.col("first_rank")).select(
