@@ -1,18 +1,24 @@
 """Advertisers with similar catalogues, found without comparing all pairs.
 
-Equal catalogues are folded into one first, and a catalogue is dropped if it shares too few products with anybody to be
-similar to anything. The others meet in the buckets of banded MinHash (Broder, 1997), which misses a pair right at the
-threshold once in ten thousand times and a closer pair far less often. Every candidate is counted exactly, so a reported
-pair is always right. Whether a pair is found depends on its two catalogues alone, not on how many others there are.
+Equal catalogues are folded into one first. Two others become candidates if they pass both of two filters:
+
+- They share a band of MinHash values (Broder, 1997). This misses a pair right at the threshold once in ten thousand
+  times, and a closer pair far less often. It keeps apart a crowd of catalogues that have only common products.
+- With every catalogue ordered from its rarest product to its most common one, they share a product near the start of
+  both (Bayardo, Ma and Srikant, 2007). This misses nothing. It keeps apart small catalogues with one bestseller.
+
+Every candidate is counted exactly, so a reported pair is always right. Whether a pair is found depends on its two
+catalogues alone, not on how many others there are.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adshelf.operators.joins import skew_safe_join
 from adshelf.operators.logs import usable_rows
+from adshelf.operators.ranking import sum_before
 from adshelf.schemas import ADVERTISER_PRODUCT
 from adshelf.sources.scratch import materialize
 
@@ -37,8 +43,8 @@ def similar_advertisers(views: DataFrame, min_jaccard: float = 0.5, block_size:
     sizes = catalogues.select("catalogue", "size")
     contents = skew_safe_join(pairs.toDF("catalogue", "product_id"), sizes, ["catalogue"])
 
-    bands = materialize(_min_hash_bands(_with_enough_shared(contents, min_jaccard), min_jaccard))
-    similar = _verify(_candidates(bands, min_jaccard, block_size), pairs).where(F.col("jaccard") >= min_jaccard)
+    similar = _verify(_candidates(_keys(contents, min_jaccard), min_jaccard, block_size), pairs)
+    similar = similar.where(F.col("jaccard") >= min_jaccard)
     equal = catalogues.where(F.col("n_owners") > 1).select("catalogue", "catalogue", "size", F.lit(1.0))
     matches = similar.unionByName(equal.toDF(*similar.columns))
 
@@ -68,13 +74,33 @@ def _fold_equal_catalogues(pairs: DataFrame, block_size: int) -> DataFrame:
     return skew_safe_join(fingerprints, catalogues, ["fingerprint"]).withColumn("block", block).drop("fingerprint")
 
 
-def _with_enough_shared(contents: DataFrame, min_jaccard: float) -> DataFrame:
-    """The contents of the catalogues of which at least ``min_jaccard`` is also found in some other catalogue."""
-    rarity = contents.groupBy("product_id").agg(F.count("*").alias("sellers"))
-    rated = materialize(skew_safe_join(contents, rarity, ["product_id"]))
-    shared = rated.where(F.col("sellers") > 1).groupBy("catalogue", "size").count()
-    hopeful = shared.where(F.col("count") >= F.col("size") * min_jaccard * _SLACK).select("catalogue")
-    return skew_safe_join(rated, hopeful, ["catalogue"], "left_semi")
+def _keys(contents: DataFrame, min_jaccard: float) -> DataFrame:
+    """A ``key`` for each pivot of a catalogue with each of the bands that some other catalogue has too."""
+    pivots = materialize(_pivots(contents, min_jaccard))
+    hopeful = skew_safe_join(contents, pivots.select("catalogue").distinct(), ["catalogue"], "left_semi")
+    bands = materialize(_min_hash_bands(hopeful, min_jaccard))
+    shared = skew_safe_join(bands, bands.groupBy("key").count().where(F.col("count") > 1), ["key"], "left_semi")
+    return materialize(skew_safe_join(pivots, shared, ["catalogue"]).withColumn("key", F.xxhash64("key", "pivot")))
+
+
+def _pivots(contents: DataFrame, min_jaccard: float) -> DataFrame:
+    """The products that could be the rarest one that a catalogue shares with a similar one.
+
+    A product is named by a ``pivot``, one fixed seller, so that the many products of two twins collapse into one row.
+    ``room`` is the most that the catalogue can share if nothing rarer is shared. It comes from a histogram of
+    rarities, so no catalogue has to be sorted.
+    """
+    about_sellers = F.count("*").alias("sellers"), F.min(F.xxhash64("catalogue")).alias("pivot")
+    rated = materialize(skew_safe_join(contents, contents.groupBy("product_id").agg(*about_sellers), ["product_id"]))
+    rooms = (
+        rated.groupBy("catalogue", "size", "sellers")
+        .count()
+        .withColumn("room", F.col("size") - sum_before("count", ["catalogue"], ["sellers"]))
+        .where((F.col("sellers") > 1) & (F.col("room") >= F.col("size") * min_jaccard * _SLACK))
+        .select("catalogue", "sellers", "room")
+    )
+    prefixes = skew_safe_join(rated, rooms, ["catalogue", "sellers"])
+    return prefixes.groupBy("catalogue", "pivot").agg(F.max("room").alias("room"))
 
 
 def _min_hash_bands(contents: DataFrame, min_jaccard: float) -> DataFrame:
@@ -94,24 +120,35 @@ def _min_hash_bands(contents: DataFrame, min_jaccard: float) -> DataFrame:
     )
 
 
-def _candidates(bands: DataFrame, min_jaccard: float, block_size: int) -> DataFrame:
-    """The pairs of a ``small`` and a ``large`` catalogue that share a bucket, with the sum of their ``sizes``."""
-    buckets = bands.groupBy("key").count().where(F.col("count") > 1)
-    n_blocks = F.ceil(F.col("count") / block_size)
-    own_block, every_block = F.pmod(F.xxhash64("catalogue"), n_blocks), F.explode(F.sequence(F.lit(0), n_blocks - 1))
-    members = skew_safe_join(bands, buckets, ["key"]).select("key", "catalogue", "size", own_block, every_block)
-    small = members.toDF("key", "small", "small_size", "small_block", "large_block")
-    large = members.toDF("key", "large", "large_size", "large_block", "small_block")
+def _candidates(keys: DataFrame, min_jaccard: float, block_size: int) -> DataFrame:
+    """The pairs of a ``small`` and a ``large`` catalogue that share a key, with the sum of their ``sizes``."""
+    # The smaller catalogue of a pair must share more of itself, so fewer of its products do for it.
+    can_be_small = F.col("room") >= _least_overlap(2 * F.col("size"), min_jaccard)
+    buckets = keys.groupBy("key").agg(F.count_if(can_be_small).alias("n_small"), F.count("*").alias("n_large"))
+    members = skew_safe_join(keys, buckets.where((F.col("n_small") > 0) & (F.col("n_large") > 1)), ["key"])
+
+    def in_blocks(rows: DataFrame, side: str, other: str) -> DataFrame:
+        own_block = F.pmod(F.xxhash64("catalogue"), F.ceil(F.col(f"n_{side}") / block_size))
+        other_block = F.explode(F.sequence(F.lit(0), F.ceil(F.col(f"n_{other}") / block_size) - 1))
+        blocked = rows.select("key", "catalogue", "size", "room", own_block, other_block)
+        return blocked.toDF("key", side, f"{side}_size", f"{side}_room", f"{side}_block", f"{other}_block")
+
     small_size, large_size = F.col("small_size"), F.col("large_size")
     return (
-        large.join(small, ["key", "small_block", "large_block"])
+        in_blocks(members, "large", "small")
+        .join(in_blocks(members.where(can_be_small), "small", "large"), ["key", "small_block", "large_block"])
         .where((small_size < large_size) | ((small_size == large_size) & (F.col("small") < F.col("large"))))
-        .where(small_size >= large_size * min_jaccard * _SLACK)
+        .where(F.least("small_room", "large_room") >= _least_overlap(small_size + large_size, min_jaccard))
         .select("small", "large", (small_size + large_size).alias("sizes"))
         .distinct()
     )
 
 
+def _least_overlap(sizes: Column, min_jaccard: float) -> Column:
+    """How many products two catalogues must share, given the sum of their sizes."""
+    return sizes * (min_jaccard / (1 + min_jaccard) * _SLACK)
+
+
 def _verify(candidates: DataFrame, pairs: DataFrame) -> DataFrame:
     """Count what each pair shares by looking up the small catalogue's products in the large one."""
     lookups = skew_safe_join(pairs.toDF("small", "product_id"), candidates, ["small"])

@@ -2,10 +2,11 @@
 
 import random
 from itertools import combinations
+from unittest.mock import Mock
 
 import pytest
 
-from adshelf.operators import network, sketches
+from adshelf.operators import network, similarity, sketches
 from adshelf.operators.similarity import similar_advertisers
 from adshelf.queries import estimates
 from adshelf.queries.shared_sql import LOGS
@@ -118,6 +119,13 @@ def test_in_a_crowd_nearly_all_pairs_are_found_and_the_same_ones_as_among_few(sp
     assert results[0] == results[1]
 
 
+def test_a_bestseller_does_not_make_all_its_small_sellers_candidates(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_verify", verify := Mock(wraps=similarity._verify))
+    catalogues = {f"a{n}": {"hot", f"p{n}", f"p{n + 1}", f"q{n // 2}"} for n in range(600)}
+    assert rows(similar_advertisers(views_of(spark, catalogues))) == similar_pairs(catalogues, 0.5)
+    assert verify.call_args.args[0].count() < 2 * len(catalogues)
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     links = [(f"c{n}", f"c{n + 1}") for n in range(300)] + [("s", f"s{n}") for n in range(200)]
     links += [("p1", "p2"), ("p2", "p1"), ("loop", "loop")]
