@@ -1,30 +1,31 @@
 """Taking events in: good rows become typed logs, and the others go to a quarantine with a reason.
 
-Layout: ``root/outcome=accepted|quarantined/log=…/``, for uploads followed by ``date=…/``. One job writes both
+Layout: ``root/outcome=accepted|quarantined/log=…/``, for uploads followed by ``date=…/load=…/``. One job writes both
 outcomes, so the input is parsed once and no row can end up in both or in neither.
 """
 
-import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adshelf.operators.joins import skew_safe_join
+from adshelf.operators.joins import flag_matches, skew_safe_join
 from adshelf.operators.logs import with_fault_reason
 from adshelf.operators.uploads import latest_uploads, parse_uploads
 from adshelf.schemas import BIGINT, DAY, MOMENT, TEXT, table_schema
-from adshelf.sources.day_tables import folder_label
-from adshelf.sources.files import join_path
-from adshelf.sources.formats import PARQUET, append_rows, publish_table, read_if_present, replace_partitions
+from adshelf.sources.day_tables import day_label, folder_label
+from adshelf.sources.files import join_path, next_number
+from adshelf.sources.formats import PARQUET, publish_table, read_if_present, replace_partitions
 from adshelf.sources.scratch import materialize
 
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
+REPLACED = "replaced"
 
 _EVENT = {"file_id": BIGINT, "log_name": TEXT, "date": DAY, "advertiser_id": TEXT, "product_id": TEXT, "type": TEXT}
-_RECORDS = table_schema(**_EVENT, record_no=BIGINT, record=TEXT, reason=TEXT, load=TEXT, outcome=TEXT, log=TEXT)
-_MANIFEST = table_schema(file_id=BIGINT, file_name=TEXT, received_at=MOMENT, load=TEXT)
+_RECORDS = table_schema(**_EVENT, record_no=BIGINT, record=TEXT, reason=TEXT, load=BIGINT, outcome=TEXT, log=TEXT)
+_RECORD_FOLDERS = ["outcome", "log", "date", "load"]
+_MANIFEST = table_schema(file_id=BIGINT, file_name=TEXT, received_at=MOMENT, load=BIGINT)
 
 
 class Intake(NamedTuple):
@@ -50,8 +51,8 @@ def validate_logs(logs: DataFrame, root: str) -> Intake:
 class UploadedLogs:
     """The records of all uploads so far, of which the latest of each file name counts.
 
-    A load appends its records and then enters its files in a manifest. Readers go by the manifest, so they see neither
-    the records of a load that stopped halfway nor those of a file that was replaced.
+    A load writes its records, enters its files in a manifest, and then moves the records of the versions that they
+    supersede to ``outcome=replaced``. Readers here go by the manifest, so they are right wherever a load stopped.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -66,17 +67,22 @@ class UploadedLogs:
         fresh = materialize(latest.join(loaded, "file_id", "left_anti"))
         if fresh.isEmpty():
             return
-        load = F.lit(uuid.uuid4().hex)
+        load = next_number(self.spark, self._manifest_root, "load")
         records = (
             parse_uploads(uploads.join(fresh, "file_id", "left_semi"))
             .withColumn("reason", F.coalesce("file_fault", "record_fault"))
             .where(F.isnotnull("record") | F.isnotnull("file_fault"))
             .withColumn("record", F.when(F.isnotnull("reason"), F.col("record")))
             .withColumn("date", F.when(F.isnull("reason"), F.col("date")))
-            .withColumn("load", load)
+            .withColumn("load", F.lit(load))
         )
-        append_rows(_with_folders(records).to(_RECORDS), self.root, ["outcome", "log", "date"])
-        replace_partitions(fresh.withColumn("load", load), self._manifest_root, PARQUET, ["load"], rebalance=False)
+        earlier_attempt = f"outcome=*/log=*/date=*/load={load}"
+        replace_partitions(_with_folders(records).to(_RECORDS), self.root, PARQUET, _RECORD_FOLDERS, [earlier_attempt])
+        entries = fresh.withColumn("load", F.lit(load))
+        replace_partitions(entries, self._manifest_root, PARQUET, ["load"], rebalance=False)
+        if load > 1:
+            superseded = latest_uploads(self._manifest().where(F.col("load") < load).join(fresh, "file_name", "semi"))
+            self._retire(materialize(superseded))
 
     def read(self) -> Intake:
         """The events and the quarantine. A skipped file is quarantined with all its records, if any."""
@@ -89,7 +95,18 @@ class UploadedLogs:
     def events_ever_named(self, uploads: DataFrame) -> DataFrame:
         """The events of all loaded versions, replaced ones too, of the file names in ``uploads``."""
         versions = self._manifest().join(uploads, "file_name", "left_semi").select("file_id")
-        return skew_safe_join(_by_outcome(self._records()).accepted, versions, ["file_id"], "left_semi").select(*_EVENT)
+        events = self._records().where(F.isnull("reason"))
+        return skew_safe_join(events, versions, ["file_id"], "left_semi").select(*_EVENT)
+
+    def _retire(self, files: DataFrame) -> None:
+        """Rewrite just the folders that hold records of these entries of the manifest."""
+        loads = [row.load for row in files.select("load").distinct().collect()]
+        records = flag_matches(self._records().where(F.col("load").isin(loads)), files, ["file_id"], "is_old")
+        folders = F.format_string("outcome=*/log=%s/date=%s/load=%d", "log", day_label(), "load")
+        if scope := [pattern for (pattern,) in records.where("is_old").select(folders).distinct().collect()]:
+            outcome = F.when(F.col("is_old"), REPLACED).otherwise(F.col("outcome"))
+            moved = records.where(folders.isin(scope)).withColumn("outcome", outcome)
+            replace_partitions(moved.to(_RECORDS), self.root, PARQUET, _RECORD_FOLDERS, scope)
 
     def _manifest(self) -> DataFrame:
         return read_if_present(self.spark, self._manifest_root, _MANIFEST)

@@ -9,13 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adshelf.functions.dates import iso_text
 from adshelf.schemas import BIGINT, table_schema
+from adshelf.sources.day_tables import day_label
 from adshelf.sources.files import join_path, matching_paths
 from adshelf.sources.formats import PARQUET, empty_table, reader, replace_partitions
 
-# The name that Spark gives to the partition of a null value.
-_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 _CELL_FOLDER = re.compile(r"/date=([^/]+)/bucket=(\d+)\Z")
 
 
@@ -43,7 +41,7 @@ class CellTable:
 
     def cells_of(self, rows: DataFrame) -> list[Cell]:
         """The cells that rows fall into. The calendar and the number of buckets bound them."""
-        return [Cell(*cell) for cell in rows.select(_day_text(), self._bucket).distinct().collect()]
+        return [Cell(*cell) for cell in rows.select(day_label(), self._bucket).distinct().collect()]
 
     def read(self) -> DataFrame:
         """The whole table."""
@@ -85,7 +83,7 @@ class RunningTotals(CellTable):
         earlier = self.slots_before(batch_id, cells)
         in_slot_0 = [f"{cell.day}/{cell.bucket}" for cell, slot in earlier.items() if slot == 0]
         totals = add_up(self.read_slots(earlier).unionByName(rows)).select(*self.schema.names, self._bucket)
-        slot = F.concat_ws("/", _day_text(), "bucket").isin(in_slot_0).cast(BIGINT)
+        slot = F.concat_ws("/", day_label(), "bucket").isin(in_slot_0).cast(BIGINT)
         versioned = totals.withColumns({"slot": slot, "batch": F.lit(batch_id).cast(BIGINT)})
         replace_partitions(versioned, self.root, PARQUET, self.partition_by)
         return {cell: 1 - earlier.get(cell, 1) for cell in cells}
@@ -93,7 +91,7 @@ class RunningTotals(CellTable):
     def slots_before(self, batch_id: int, cells: Collection[Cell]) -> dict[Cell, int]:
         """Where the totals of these cells lie as they stood before a batch."""
         stored = self._scan([self._folder(cell) for cell in self._existing(_patterns(cells))], "slot", "batch")
-        latest = stored.where(F.col("batch") < batch_id).groupBy(_day_text(), "bucket").agg(F.max_by("slot", "batch"))
+        latest = stored.where(F.col("batch") < batch_id).groupBy(day_label(), "bucket").agg(F.max_by("slot", "batch"))
         return {Cell(day, bucket): slot for day, bucket, slot in latest.collect()}
 
     def read_slots(self, slots: dict[Cell, int]) -> DataFrame:
@@ -108,10 +106,6 @@ class RunningTotals(CellTable):
         return join_path(self.root, f"date={cell.day}", f"bucket={cell.bucket}")
 
 
-def _day_text() -> Column:
-    return F.coalesce(iso_text(F.col("date")), F.lit(_NO_DAY))
-
-
 def _patterns(cells: Collection[Cell]) -> list[str]:
     """One glob pattern per day."""
     buckets = defaultdict(list)

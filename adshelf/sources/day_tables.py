@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from adshelf.functions.dates import iso_text
 from adshelf.schemas import BIGINT, RECOMMENDATIONS, TEXT
 from adshelf.sources.files import join_path, matching_paths
 from adshelf.sources.formats import PARQUET, read_if_present, replace_partitions
@@ -20,6 +21,11 @@ def folder_label(label: Column) -> Column:
     return F.when(label.rlike(r"\A[a-z][a-z0-9_]{0,63}\z"), label).otherwise("other")
 
 
+def day_label() -> Column:
+    """``date`` as Spark spells it in the name of a folder."""
+    return F.coalesce(iso_text(F.col("date")), F.lit("__HIVE_DEFAULT_PARTITION__"))
+
+
 class DayTable:
     """A plain partitioned table under ``root/date=yyyy-MM-dd/`` that any Spark reader can open."""
 

@@ -30,6 +30,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def next_number(spark: SparkSession, root: str, column: str) -> int:
+    """One more than the highest number among the folders ``root/column=…``; 1 if there are none."""
+    folders = matching_paths(spark, join_path(root, f"{column}=*"))
+    return max((int(folder.rpartition("=")[2]) for folder in folders), default=0) + 1
+
+
 def holds_only(spark: SparkSession, path: str, name_patterns: Sequence[str]) -> bool:
     """Whether ``path`` is absent, or a folder whose entries all match one of the glob patterns."""
     file_system, location = _locate(spark, path)

@@ -69,12 +69,6 @@ def replace_partitions(
         write_table(empty_table(spark, df.schema).drop(*partition_by), folder, fmt)
 
 
-def append_rows(df: DataFrame, root: str, partition_by: Sequence[str]) -> None:
-    """Add rows to a partitioned Parquet table."""
-    _refuse_foreign_files(df.sparkSession, root, [f"{partition_by[0]}=*"])
-    _writer(df, PARQUET, partition_by, rebalance=True).mode("append").save(root)
-
-
 def reader(spark: SparkSession, schema: StructType, fmt: str = PARQUET) -> DataFrameReader:
     """A reader for files that this module made."""
     options = {**CSV_READING, "multiLine": "true", "lineSep": "\n"} if fmt == CSV else {}

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from adshelf.operators.joins import skew_safe_join
 from adshelf.operators.logs import with_rejects
 from adshelf.schemas import AD_EVENTS, BIGINT, TEXT, table_schema
-from adshelf.sources.files import join_path, matching_paths
+from adshelf.sources.files import next_number
 from adshelf.sources.formats import PARQUET, read_if_present, replace_partitions
 
 _REJECT = StructType([*table_schema(log_name=TEXT), *AD_EVENTS, *table_schema(record=TEXT, reason=TEXT)])
@@ -29,16 +29,15 @@ class RejectedRows:
 
         Logs that do not say which ``file`` a row is from are always checked, as one file that is called ``label``.
         """
-        runs = [int(run.rpartition("=")[2]) for run in matching_paths(self.spark, join_path(self.root, "run=*"))]
+        run = next_number(self.spark, self.root, "run")
         if "file" not in logs.columns:
             logs = logs.withColumn("file", F.struct(F.lit(label).alias("path"), F.lit(0).cast(BIGINT).alias("version")))
-        elif runs:
+        elif run > 1:
             # One value per file comes back, as in the file listing that Spark holds for any read.
             checked = [str(row.version) for row in self._stored().select("version").distinct().collect()]
             logs = logs.where(f"file.version NOT IN ({', '.join(checked)})")
         found = with_rejects(logs).select("file.path", "file.version", "reject").distinct()
-        numbered = found.withColumn("run", F.lit(max(runs, default=0) + 1))
-        replace_partitions(numbered, self.root, PARQUET, ["run"], rebalance=False)
+        replace_partitions(found.withColumn("run", F.lit(run)), self.root, PARQUET, ["run"], rebalance=False)
 
     def read(self) -> DataFrame:
         """The rejects of the latest version of every file."""
