@@ -7,7 +7,6 @@ Its records are found by joining on those ids, so they may lie in any order and
 import gzip
 import io
 import string
-import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from itertools import groupby
@@ -184,7 +183,9 @@ def _http_head(start_line: str, headers: list[tuple[str, object]]) -> bytes:
 
 
 def _record_id(capture: str, role: str) -> str:
-    return f"<{uuid.uuid5(uuid.UUID(capture), role).urn}>"
+    """A UUID of the free-form version 8 that holds the capture's hash and, in its variant digit, the record's role."""
+    variant = {"request": "8", "response": "9", "metadata": "a"}[role]
+    return f"<urn:uuid:{capture[:8]}-{capture[8:12]}-8{capture[13:16]}-{variant}{capture[17:20]}-{capture[20:]}>"
 
 
 def _target_uri(url: str | None) -> str:
@@ -196,8 +197,8 @@ def _record_rows(folder: SharedFolder, name: str) -> Iterator[tuple[int, dict]]:
     """Each record of a file as a row, with the number of the batch that it belongs in."""
     with folder.open(name) as file:
         position = 0
-        stream = gzip.GzipFile(fileobj=file, mode="rb") if name.endswith(".gz") else io.BufferedReader(file)
-        for fields, block in parse_records(stream):
+        stream = gzip.GzipFile(fileobj=file, mode="rb") if name.endswith(".gz") else file
+        for fields, block in parse_records(io.BufferedReader(stream, 1 << 20)):
             yield position // _BATCH_BYTES, {**_record_row(fields, block), "file": name}
             position += len(block) + _RECORD_OVERHEAD_BYTES
 

@@ -1,5 +1,6 @@
 """Single records of the WARC 1.1 format, to and from bytes."""
 
+import re
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
@@ -7,6 +8,8 @@ Fields = list[tuple[str, str]]
 
 LINE_END = b"\r\n"
 
+_FOLD = re.compile(r"\n[ \t]+")
+
 
 class MalformedRecordError(ValueError):
     """An archive is cut short or does not follow the format."""
@@ -19,14 +22,8 @@ def format_fields(fields: Iterable[tuple[str, object]]) -> bytes:
 
 def parse_fields(content: bytes) -> Fields:
     """The fields of a header, with names in lower case. A line that starts with white space continues a value."""
-    fields: Fields = []
-    for line in content.decode(errors="replace").split("\n"):
-        if fields and line.startswith((" ", "\t")):
-            fields[-1] = fields[-1][0], f"{fields[-1][1]} {line.strip()}"
-        elif ":" in line:
-            name, _, value = line.partition(":")
-            fields.append((name.lower(), value.strip()))
-    return fields
+    lines = _FOLD.sub(" ", content.decode(errors="replace").replace("\r\n", "\n")).split("\n")
+    return [(name.lower(), value.strip()) for name, colon, value in [line.partition(":") for line in lines] if colon]
 
 
 def format_record(fields: Iterable[tuple[str, object]], block: bytes) -> bytes:
