@@ -7,9 +7,10 @@ whose bit is set most often, after taking off the hits that its filter gives by
 
 import sys
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ _PROBES = np.array([0x85EBCA6B, 0xC2B2AE35, 0x27D4EB2F], np.uint32)
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 _SLICE_BYTES = 1 << 20
 _ROWS_PER_SLICE = 2048
+_WINDOW = 1 << 19
 _PENDING_COUNTS = 1 << 20
 
 
@@ -49,10 +51,9 @@ class LanguageModel:
         symbols, offsets, has_letter = _symbols(texts)
         if not self.languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
-        first_bin = np.repeat(np.arange(len(texts)) * 256, np.diff(offsets))
+        first_bin = np.repeat(np.arange(len(texts), dtype=np.int32) * 256, np.diff(offsets))
         histograms = np.zeros((len(self.planes), len(texts) * 256), np.int32)
-        for order in self.orders:
-            grams, positions = _ngrams(symbols, order)
+        for grams, positions in _ngrams(symbols, self.orders):
             cells, bins = _cells(grams), first_bin[positions]
             for plane, histogram in zip(self.planes, histograms):
                 histogram += np.bincount(bins + np.bitwise_and.reduce(plane[cells]), minlength=len(histogram))
@@ -131,16 +132,18 @@ def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return symbols.take(points), offsets, np.logical_or.reduceat(is_letter.take(points), offsets[:-1])
 
 
-def _ngrams(symbols: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes and positions of the n-grams that lie within one word and the gaps on either side of it."""
-    columns = [symbols[shift : max(len(symbols) - order + 1, 0) + shift] for shift in range(order)]
-    hashes = np.full(len(columns[0]), order, np.uint32)
-    for column in columns:
-        hashes = (hashes + column) * _ROLL
-        hashes ^= hashes >> np.uint32(15)
-    inner = [column != 0 for column in columns[1:-1]] or [(columns[0] | columns[-1]) != 0]
-    positions = np.flatnonzero(np.logical_and.reduce(inner))
-    return hashes[positions], positions
+def _ngrams(symbols: np.ndarray, orders: tuple[int, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A window at a time, the hashes and positions of the n-grams within one word and the gaps on either side of it."""
+    for start, order in product(range(0, len(symbols), _WINDOW), orders):
+        window = symbols[start : start + _WINDOW + order - 1]
+        columns = [window[shift : max(len(window) - order + 1, 0) + shift] for shift in range(order)]
+        hashes = np.full(len(columns[0]), order, np.uint32)
+        for column in columns:
+            hashes = (hashes + column) * _ROLL
+            hashes ^= hashes >> np.uint32(15)
+        inner = [column != 0 for column in columns[1:-1]] or [(columns[0] | columns[-1]) != 0]
+        positions = np.flatnonzero(np.logical_and.reduce(inner))
+        yield hashes[positions], positions + start
 
 
 def _cells(grams: np.ndarray) -> np.ndarray:
@@ -150,13 +153,8 @@ def _cells(grams: np.ndarray) -> np.ndarray:
 def _count(batches: Batches, orders: tuple[int, ...]) -> Batches:
     """The n-gram counts of a partition by language, combined as far as a bounded buffer allows."""
     pending: list[pa.Table] = []
-    for batch in text_slices(batches, 2 * _SLICE_BYTES):
-        for language in pc.unique(batch["lang"]):
-            symbols, _, _ = _symbols(batch["text"].filter(pc.equal(batch["lang"], language)))
-            grams = np.sort(np.concatenate([_ngrams(symbols, order)[0] for order in orders]))
-            starts = run_starts(grams)
-            counts = {"gram": grams[starts].astype(np.int64), "n": np.diff(starts, append=len(grams))}
-            pending.append(pa.table({"lang": pa.repeat(language.as_py(), len(starts)), **counts}))
+    for counts in _window_counts(batches, orders):
+        pending.append(counts)
         if sum(map(len, pending)) > _PENDING_COUNTS:
             yield from _combined(pending)
             pending = []
@@ -164,6 +162,17 @@ def _count(batches: Batches, orders: tuple[int, ...]) -> Batches:
         yield from _combined(pending)
 
 
+def _window_counts(batches: Batches, orders: tuple[int, ...]) -> Iterator[pa.Table]:
+    for batch in text_slices(batches, 2 * _SLICE_BYTES):
+        for language in pc.unique(batch["lang"]):
+            symbols, _, _ = _symbols(batch["text"].filter(pc.equal(batch["lang"], language)))
+            for grams, _ in _ngrams(symbols, orders):
+                grams.sort()
+                starts = run_starts(grams)
+                counts = {"gram": grams[starts].astype(np.int64), "n": np.diff(starts, append=len(grams))}
+                yield pa.table({"lang": pa.repeat(language.as_py(), len(starts)), **counts})
+
+
 def _combined(counts: list[pa.Table]) -> list[pa.RecordBatch]:
     sums = pa.concat_tables(counts).group_by(["lang", "gram"], use_threads=False).aggregate([("n", "sum")])
     return sums.select(["lang", "gram", "n_sum"]).rename_columns(["lang", "gram", "n"]).to_batches()

@@ -36,10 +36,13 @@ def test_unseen_texts_get_their_language(spark, syllables, model):
     assert dict(rows(identify_languages(documents(spark, unseen), model), "doc_id", "lang_pred")) == truth
 
 
-def test_the_whole_text_decides(syllables, model):
+def test_the_whole_text_decides_however_it_is_cut_into_windows(monkeypatch, syllables, model):
     rng = random.Random(3)
     text = f"{prose(rng, 20_000, syllables['l2'])} {prose(rng, 60_000, syllables['l9'])}"
-    assert model.classify(pa.array([text]))[0].tolist() == ["l9"]
+    [language], [score] = model.classify(pa.array([text]))
+    assert language == "l9"
+    monkeypatch.setattr("adshelf.llm.language._WINDOW", 1001)
+    assert model.classify(pa.array([text]))[1] == [score]
 
 
 def test_a_crowded_filter_gains_nothing_from_its_false_positives(syllables, model):
