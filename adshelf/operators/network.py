@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adshelf.operators.counts import count_views
-from adshelf.operators.joins import skew_safe_join
+from adshelf.operators.joins import salted_join, skew_safe_join
 from adshelf.operators.logs import usable_rows
 from adshelf.schemas import ADVERTISER_PRODUCT
 from adshelf.sources.scratch import materialize
@@ -65,7 +65,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     both_ways = edges.union(edges.select("neighbour", "node"))
     tickets = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in edges.columns]
     lowest_nearby = both_ways.groupBy("neighbour").agg(F.min(F.least(*tickets)).alias("ticket"))
-    offers = skew_safe_join(both_ways, lowest_nearby, ["neighbour"])
+    offers = salted_join(both_ways, lowest_nearby, ["neighbour"], F.col("node"))
     return offers.groupBy("node").agg(F.min("ticket")["id"].alias("leader"))
 
 
