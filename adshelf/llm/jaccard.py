@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from adshelf.llm import documents
 from adshelf.llm.count_tree import CountTree
 from adshelf.llm.shingle_blocks import blocked_sets
-from adshelf.llm.tasks import Batches, map_batches
+from adshelf.llm.tasks import Batches, map_batches, prompt_shuffle_cleanup
 from adshelf.operators.joins import salted_join
 from adshelf.operators.network import connected_components
 from adshelf.sources.scratch import materialize
@@ -53,7 +53,8 @@ class JaccardJoin:
             raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
         self._docs, self._threshold = docs, Fraction(threshold).limit_denominator(10_000)
         sets = blocked_sets(docs, width, self._threshold, shard_bytes)
-        self._rows = materialize(sets.withColumn("doc_id", F.col("row_key.doc_id")))
+        with prompt_shuffle_cleanup(docs.sparkSession):
+            self._rows = materialize(sets.withColumn("doc_id", F.col("row_key.doc_id")))
         self._candidates = self._rows.dropna(subset=["doc_id", "set_key"])
         alike = [F.first(column).alias(column) for column in ("n_shingles", "blocks", "shingles")]
         self._sets = materialize(self._candidates.groupBy("set_key").agg(F.min("doc_id").alias("node"), *alike))

@@ -12,6 +12,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from adshelf.llm.tasks import prompt_shuffle_cleanup
 from adshelf.sources.files import join_path, qualified_uri
 
 _MANIFEST = "manifest"
@@ -42,7 +43,8 @@ class SharedFolder:
 
 def commit_manifest(files: DataFrame, folder: str) -> None:
     """Run the job that writes the files, and record them. A folder that has a manifest already is refused."""
-    files.write.parquet(join_path(folder, _MANIFEST))
+    with prompt_shuffle_cleanup(files.sparkSession):
+        files.write.parquet(join_path(folder, _MANIFEST))
 
 
 def read_manifest(spark: SparkSession, folder: str, schema: str) -> DataFrame:

@@ -4,6 +4,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from weakref import WeakSet
 
@@ -18,6 +19,8 @@ from adshelf.sources.scratch import scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -56,6 +59,17 @@ def map_cogroups(
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(lambda one, other: work(one, other), schema)
 
 
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int, max_rows: int = 1 << 16) -> Batches:
     """Cut batches into slices with about ``max_bytes`` in the column ``text``. A longer text stays whole."""
     for batch in batches:
