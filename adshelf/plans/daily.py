@@ -13,6 +13,7 @@ from adshelf.functions.dates import iso_text
 from adshelf.operators.logs import rows_on, rows_to_stage
 from adshelf.operators.models import recommend
 from adshelf.schemas import LIST_LENGTH
+from adshelf.session import run_together
 from adshelf.sources.day_tables import ListStore
 from adshelf.sources.staged_logs import StagedLogs
 
@@ -28,8 +29,11 @@ def stage_day(logs: DataFrame, active: DataFrame, run_date: date, staging: Stage
     The day is picked out at the scan. With traced logs, only files that no earlier run has seen are read in full.
     """
     day = data_day(run_date)
-    staging.rejects.check(logs, label=f"the logs of {run_date}")
-    staging.replace_day(rows_to_stage(rows_on(logs, [day]), active), day)
+    run_together(
+        logs.sparkSession,
+        lambda: staging.rejects.check(logs, label=f"the logs of {run_date}"),
+        lambda: staging.replace_day(rows_to_stage(rows_on(logs, [day]), active), day),
+    )
     return staging.read(day)
 
 

@@ -12,6 +12,7 @@ from adshelf.operators.lists import with_combined_key, with_true_ranks
 from adshelf.operators.logs import distinct_days, keep_active, rows_on
 from adshelf.operators.models import lists_from_counts, recommend
 from adshelf.schemas import LIST_LENGTH, MODELS
+from adshelf.session import run_together
 from adshelf.sources.day_tables import ListStore
 from adshelf.sources.formats import PARQUET, publish_table
 from adshelf.sources.scratch import materialize
@@ -34,9 +35,12 @@ def backfill(
     """
     counts = materialize(count_traffic_with_rejects(logs))
     rejects = counts.where(F.isnull("date")).select("reject.*").drop("serial")
-    publish_table(rejects, workspace.path("set_aside"), fmt, ["log_name"], rebalance=False)
     store = workspace.store(fmt)
-    store.replace_all(lists_from_counts(keep_active(counts.where(F.isnotnull("date")), active), k))
+    run_together(
+        logs.sparkSession,
+        lambda: store.replace_all(lists_from_counts(keep_active(counts.where(F.isnotnull("date")), active), k)),
+        lambda: publish_table(rejects, workspace.path("set_aside"), fmt, ["log_name"], rebalance=False),
+    )
     published = store.read()
     publish_table(with_combined_key(published), workspace.path("overlap"), fmt)
     return published

@@ -3,8 +3,10 @@
 Results never depend on these settings, so every function also takes a session built elsewhere.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -24,3 +26,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent Spark actions side by side, so that one fills the cores that another leaves idle.
+
+    All of them end before the first failure is raised.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        for outcome in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
+            outcome.result()
