@@ -55,27 +55,27 @@ class DigestIndex:
         """The rows whose ``digest`` is not in the index."""
         return digests.join(self.entries().hint("merge"), "digest", "left_anti")
 
-    def admit(self, docs: DataFrame) -> DataFrame:
+    def admit(self, docs: DataFrame, increments: int = 2) -> DataFrame:
         """Add the new texts of a delivery to the index, and give the verdict on each of its rows.
 
         Returns ``doc_id``, ``keep_id``, ``group_size`` (rows of this delivery with that text), ``kept``,
         ``text_sha256`` and ``row_key``. A text from an earlier delivery keeps its id; among the rows of a new text
         the smallest id stays, a null id last. Null and empty texts are equal. Of rows that repeat one id and text,
         one is kept. Admitting a delivery again, as after a failure, adds nothing and gives the same verdicts.
+
+        The delivery is appended in ``increments`` of ascending ids, each checked against the ones before it. More of
+        them mean smaller shuffles and less to write again after a failure; the verdicts are the same.
         """
         digest, serial = text_digest().alias("digest"), F.monotonically_increasing_id().alias("serial")
         rows = materialize(docs.select(documents.doc_id(), documents.row_key("text"), digest, serial))
-        first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key.fingerprint", "serial"))
-        groups = materialize(
-            rows.groupBy("digest").agg(
-                first["doc_id"].alias("keep_id"), first["serial"].alias("first"), F.count("*").alias("group_size")
-            )
-        )
-        arrivals = self.unseen(groups.select("digest", "keep_id").repartition(self.buckets, "digest"))
-        with self._as_table() as table:
-            arrivals.write.insertInto(table)
-
-        verdicts = groups.drop("keep_id").join(self.entries().hint("merge"), "digest")
+        bounds = rows.approxQuantile("doc_id", [step / increments for step in range(increments)], 0.01)[1:]
+        increment = sum((F.coalesce(F.col("doc_id") > bound, F.lit(True)).cast("int") for bound in bounds), F.lit(0))
+        for step in range(len(bounds) + 1):
+            self._append(rows.where(increment == step).groupBy("digest").agg(F.min("doc_id").alias("keep_id")))
+
+        first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key.fingerprint", "serial"))["serial"]
+        groups = rows.groupBy("digest").agg(first.alias("first"), F.count("*").alias("group_size"))
+        verdicts = groups.join(self.entries().hint("merge"), "digest")
         return salted_join(rows, verdicts, ["digest"], F.col("serial")).select(
             "doc_id",
             "keep_id",
@@ -90,6 +90,11 @@ class DigestIndex:
         kept = self.admit(docs).where("kept").select("row_key", F.lit(1).alias("copies"))
         return documents.take_rows(docs, documents.row_key("text"), kept)
 
+    def _append(self, candidates: DataFrame) -> None:
+        arrivals = self.unseen(candidates.repartition(self.buckets, "digest"))
+        with self._as_table() as table:
+            arrivals.write.insertInto(table)
+
     @contextmanager
     def _as_table(self) -> Iterator[str]:
         """Spark knows buckets only through its catalog. The entry is an external table, so the files outlive it."""

@@ -3,6 +3,8 @@
 import hashlib
 import re
 
+import pytest
+
 from adshelf.llm.digest_index import DigestIndex
 from tests.builders import session_settings
 from tests.compare import rows
@@ -11,12 +13,13 @@ from tests.llm.corpus import documents
 VERDICT = ("doc_id", "keep_id", "group_size", "kept")
 
 
-def test_only_runs_of_ascii_white_space_are_levelled(spark):
+@pytest.mark.parametrize("increments", [1, 5])
+def test_only_runs_of_ascii_white_space_are_levelled(spark, increments):
     long_text = "word\n" * 300_000
     groups = [["a b", "a \t\r\n b", "a\x0bb"], ["a\xa0b"], ["A b"], [" a b", "\n\na b"], [None, ""], [" ", "\n"]]
     groups += [[long_text, long_text.replace("\n", "  ")], [long_text + "x"]]
     given = [(100 * number - place, text) for number, texts in enumerate(groups) for place, text in enumerate(texts)]
-    found = {row.doc_id: row for row in DigestIndex(spark).admit(documents(spark, given)).collect()}
+    found = {row.doc_id: row for row in DigestIndex(spark).admit(documents(spark, given), increments).collect()}
     for doc_id, text in given:
         number = -(-doc_id // 100)
         keep_id = 100 * number - len(groups[number]) + 1
