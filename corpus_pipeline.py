@@ -4,12 +4,17 @@ Each stage takes what the one before it kept. All but the last return rows of th
 columns pass through, and an empty table gives an empty table. The operators say what they make of odd rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adshelf.llm import mixing, packing, quality, queries
 from adshelf.llm.digest_index import DigestIndex
 from adshelf.llm.jaccard import JaccardJoin
-from adshelf.sources.scratch import materialize
+from adshelf.session import build_session
+from adshelf.sources.files import exists, join_path, write_text
+from adshelf.sources.formats import write_table
+from adshelf.sources.workspace import Workspace
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,9 +51,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet to the shared checkpoint folder."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, writing each result as Parquet to a folder of the stage's name.
+
+    Given the same ``output`` again, a run goes on after the last stage that was completed. Without one, the results
+    lie in the shared checkpoint folder for as long as the application lasts.
+    """
+    docs, workspace = queries.read_table(spark, sf_dir, "documents"), Workspace(spark, output)
+    for name, stage in STAGES:
+        folder = workspace.path(name)
+        if not exists(spark, marker := join_path(folder, "_COMPLETE")):
+            write_table(stage(spark, docs, sf_dir), folder)
+            write_text(spark, marker, "")
+        docs = spark.read.parquet(folder)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the results of the stages; name it again to resume")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data, arguments.output)

@@ -4,6 +4,7 @@ import random
 import zlib
 from collections import Counter
 from pathlib import Path
+from unittest.mock import Mock
 
 import duckdb
 import numpy as np
@@ -11,8 +12,7 @@ import pytest
 
 import corpus_pipeline
 from adshelf.llm import queries
-from adshelf.sources.scratch import materialize
-from tests.builders import frame
+from tests.builders import data_files, frame
 from tests.compare import rows
 from tests.llm.corpus import documents, nulls_first, odd_rows, prose
 
@@ -66,7 +66,7 @@ def test_stored_ids_have_the_checksums_of_the_librarys_ids(spark, sample_dir, li
     assert rows(queries.stored_token_ids(spark, sample_dir), "doc_id", "ids_crc32") == expected
 
 
-def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, library_ids):
+def test_every_stage_of_the_pipeline_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, monkeypatch, library_ids):
     rng = random.Random(0)
     clean = [(n, prose(rng, rng.randint(100, 300)), "xx", rng.choice(["a", "b", None])) for n in range(20_000, 20_090)]
     # Made-up junk, and copies of clean texts.
@@ -76,9 +76,17 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, library_ids):
     labels = [(row[0], 1) for row in clean] + [(row[0], 0) for row in junk]
     folder = write_corpus(spark, tmp_path, clean + clean[:3] + junk + copies + near_copies + odd_rows(1, 2), labels)
 
+    output = tmp_path / "out"
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(corpus_pipeline, "JaccardJoin", Mock(side_effect=InterruptedError))
+        corpus_pipeline.run(spark, folder, str(output))
+    early_files = data_files(output)
+    corpus_pipeline.run(spark, folder, str(output))
+    assert early_files
+    assert early_files < data_files(output)
+
     results = [queries.read_table(spark, folder, "documents")]
-    for _, stage in corpus_pipeline.STAGES:
-        results.append(materialize(stage(spark, results[-1], folder)))
+    results += [spark.read.parquet(str(output / name)) for name, _ in corpus_pipeline.STAGES]
     given, good, distinct, dissimilar, mixed, packed = results
     assert all(result.columns == given.columns for result in results[:-1])
     for result, expected in ((good, clean[:3] + copies + near_copies), (distinct, near_copies), (dissimilar, [])):
