@@ -11,10 +11,10 @@ import numpy as np
 _GRAPH_BLOCK = 512
 _SMOOTHING_STEPS = 30
 _REFINEMENT_PASSES = 6
-_HIDDEN_UNITS = 64
+_HIDDEN_UNITS = 16
 _BATCH_SIZE = 256
 _TRAINING_STEPS = 600
-_LEARNING_RATE = 0.01
+_LEARNING_RATE = 0.005
 
 
 @dataclass(frozen=True)
