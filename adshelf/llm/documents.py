@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
+ROW_KEY_TYPE = "struct<doc_id: long, fingerprint: long>"
 
 
 def doc_id() -> Column:
@@ -38,7 +39,8 @@ def is_held_out() -> Column:
 def row_key(*columns: str) -> Column:
     """A join key that tells rows apart by id and by these columns, even if the id is null or repeated."""
     fingerprint = F.xxhash64(*columns, *[F.isnull(column) for column in columns])
-    return F.struct(doc_id(), fingerprint.alias("fingerprint")).alias("row_key")
+    # With the very type that it has when read back from a table, a join needs no cast and keeps its partitioning.
+    return F.struct(doc_id(), fingerprint).cast(ROW_KEY_TYPE).alias("row_key")
 
 
 def take_rows(docs: DataFrame, key: Column, choices: DataFrame) -> DataFrame:

@@ -23,8 +23,8 @@ from adshelf.sources.scratch import materialize
 # A fraction this close to 0 or 1, in words, is whole.
 _TOLERANCE = 1e-6
 _NODE_SCHEMA = (
-    "row_key struct<doc_id: long, fingerprint: long>, origin struct<source: string>, size long, source_size long, "
-    "target double, node long, copies long, share double"
+    f"row_key {documents.ROW_KEY_TYPE}, origin struct<source: string>, size long, source_size long, target double, "
+    "node long, copies long, share double"
 )
 
 

@@ -27,10 +27,7 @@ from adshelf.llm.frequencies import HOLDER_BITS, MESSAGES, FrequencyExchange, di
 from adshelf.llm.tasks import map_cogroups, map_groups, offsets_of, sorted_set, text_slices
 from adshelf.llm.words import hash_strings, ngram_hashes, split_words
 
-_SETS_SCHEMA = (
-    "row_key struct<doc_id: long, fingerprint: long>, n_shingles long, set_key binary, blocks array<long>, "
-    "shingles binary"
-)
+_SETS_SCHEMA = f"row_key {documents.ROW_KEY_TYPE}, n_shingles long, set_key binary, blocks array<long>, shingles binary"
 # Shingles are counted under shortened hashes, of which about one in a thousand collides. That only adds candidates.
 _SPARE_BITS = 7
 _ROW_OVERHEAD_BYTES = 100
@@ -91,7 +88,7 @@ class _Plan:
             set_keys[row] = xxhash.xxh3_128_digest(shingles[row])
         return pa.table(
             {
-                "row_key": shard["row_key"].cast(pa.struct({"doc_id": pa.int64(), "fingerprint": pa.int64()})),
+                "row_key": shard["row_key"],
                 "n_shingles": sizes,
                 "set_key": pa.array(set_keys, pa.binary()),
                 "blocks": pa.array(blocks, pa.list_(pa.int64())),
