@@ -91,7 +91,8 @@ class DigestIndex:
         return documents.take_rows(docs, documents.row_key("text"), kept)
 
     def _append(self, candidates: DataFrame) -> None:
-        arrivals = self.unseen(candidates.repartition(self.buckets, "digest"))
+        # Unless the candidates are stored, Spark may move the anti-join ahead of the folding of a hot text's copies.
+        arrivals = self.unseen(materialize(candidates).repartition(self.buckets, "digest"))
         with self._as_table() as table:
             arrivals.write.insertInto(table)
 
