@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 ROW_KEY_TYPE = "struct<doc_id: long, fingerprint: long>"
 
+_REPEATS_PER_RUN = 1024
+
 
 def doc_id() -> Column:
     """The id as a long integer."""
@@ -43,6 +45,21 @@ def row_key(*columns: str) -> Column:
     return F.struct(doc_id(), fingerprint).cast(ROW_KEY_TYPE).alias("row_key")
 
 
+def unfold(folded: DataFrame) -> DataFrame:
+    """Each row as often as its ``n_rows`` says, numbered from 0 in ``repeat``. ``folded`` should be a stored table.
+
+    A row with many repeats is first cut into runs, which are dealt over all tasks.
+    """
+    n_rows, repeat = F.col("n_rows"), F.col("repeat")
+    partitions = int(folded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    starts = F.explode(F.sequence(F.lit(0), n_rows - 1, F.lit(_REPEATS_PER_RUN)))
+    many = folded.where(n_rows > _REPEATS_PER_RUN).withColumn("repeat", starts)
+    few = folded.where(n_rows.between(1, _REPEATS_PER_RUN)).withColumn("repeat", F.lit(0))
+    runs = few.union(many.repartition(partitions, "row_key", "repeat"))
+    numbers = F.explode(F.sequence(repeat, F.least(repeat + _REPEATS_PER_RUN, n_rows) - 1))
+    return runs.withColumn("repeat", numbers).drop("n_rows")
+
+
 def take_rows(docs: DataFrame, key: Column, choices: DataFrame) -> DataFrame:
     """For each ``row_key`` in ``choices``, the row of ``docs`` with that ``key``, as often as its ``copies`` add up to.
 

@@ -23,8 +23,8 @@ from adshelf.sources.scratch import materialize
 # A fraction this close to 0 or 1, in words, is whole.
 _TOLERANCE = 1e-6
 _NODE_SCHEMA = (
-    f"row_key {documents.ROW_KEY_TYPE}, origin struct<source: string>, size long, source_size long, target double, "
-    "node long, copies long, share double"
+    f"row_key {documents.ROW_KEY_TYPE}, origin struct<source: string>, size long, repeat long, source_size long, "
+    "target double, node long, copies long, share double"
 )
 
 
@@ -50,16 +50,20 @@ def mix_sources(
         raise ValueError(f"fan_in must be at least 2, not {fan_in}")
     size = F.regexp_count(documents.text(), F.lit(documents.WORD)).cast("long")
     # Inside a struct, a null source joins like any other value.
-    rows = materialize(docs.select(_row_key(), F.struct("source").alias("origin"), size.alias("size")))
-    sources = materialize(rows.groupBy("origin").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs")))
+    sized = docs.select(_row_key(), F.struct("source").alias("origin"), size.alias("size"))
+    folded = materialize(sized.groupBy(*sized.columns).agg(F.count("*").alias("n_rows")))
+    totals = F.sum(F.col("size") * F.col("n_rows")).alias("source_size"), F.sum("n_rows").alias("n_docs")
+    sources = materialize(folded.groupBy("origin").agg(*totals))
     targets = _targets(_with_weights(sources, weights), budget, max_copies)
 
+    # Equal rows are numbered, so that they spread over the leaves like any others.
+    rows, identity = documents.unfold(folded), F.struct("row_key", "repeat")
     due = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    pending = salted_join(rows, targets, ["origin"], F.col("row_key")).select(
+    pending = salted_join(rows, targets, ["origin"], identity).select(
         *rows.columns,
         "source_size",
         "target",
-        F.pmod(F.xxhash64(F.lit(seed), "row_key"), F.ceil(F.col("n_docs") / fan_in)).alias("node"),
+        F.pmod(F.xxhash64(F.lit(seed), identity), F.ceil(F.col("n_docs") / fan_in)).alias("node"),
         F.floor(due).alias("copies"),
         (due % 1 * F.col("size")).alias("share"),
     )
@@ -135,7 +139,7 @@ def _targets(sources: DataFrame, budget: float, max_copies: int) -> DataFrame:
 
 
 def _round_nodes(pending: DataFrame, seed: int, depth: int, is_root: bool) -> DataFrame:
-    drawn = pending.withColumn("ticket", F.xxhash64("row_key", F.lit(seed), F.lit(depth)))
+    drawn = pending.withColumn("ticket", F.xxhash64("row_key", "repeat", F.lit(seed), F.lit(depth)))
     return map_groups(drawn, ["origin", "node"], partial(_round_node, is_root=is_root), _NODE_SCHEMA)
 
 

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from adshelf.llm import mixing
 from adshelf.llm.mixing import mix_sources, mixed_documents, pivotal_round
 from tests.builders import frame
 from tests.compare import rows
@@ -46,6 +47,20 @@ def test_a_deep_tree_meets_each_target_and_does_not_depend_on_partitioning(spark
     assert sum(targets.values()) == pytest.approx(1.5 * sum(row[1] for row in mix))
 
 
+def test_a_row_that_is_repeated_very_often_is_spread_over_the_leaves(spark, monkeypatch):
+    node_sizes, round_nodes = [], mixing._round_nodes
+
+    def measure_and_round(pending, *arguments, **options):
+        node_sizes.extend(size for (size,) in rows(pending.groupBy("origin", "node").count(), "count"))
+        return round_nodes(pending, *arguments, **options)
+
+    monkeypatch.setattr(mixing, "_round_nodes", measure_and_round)
+    given = [(None, "two words")] * 3000 + [(n, "some text") for n in range(200)]
+    taken = [words for (words,) in rows(mix_sources(documents(spark, given), fan_in=64), "taken")]
+    assert (len(taken), sum(taken), set(taken)) == (3200, 9600, {2, 4})
+    assert max(node_sizes) < 2 * 64
+
+
 def test_weights_can_come_from_a_table(spark):
     docs = documents(spark, [(n, "one two", None, ["a", "b", None][n % 3]) for n in range(30)])
     weights = frame(spark, "source string, weight double", [("a", 1.0), (None, 2.0), ("absent", 5.0)])
