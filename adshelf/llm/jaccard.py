@@ -62,10 +62,10 @@ class JaccardJoin:
         self._members = self._sets.select(F.explode("blocks").alias("block"), "set_key", "node", tile_share)
 
     def representatives(self) -> DataFrame:
-        """``doc_id`` and ``representative``, the smallest id with the same set, wherever the two differ."""
+        """Each pair of ``doc_id`` and ``representative``, the smallest id with the same set, where the two differ."""
         owners = self._sets.select("set_key", F.col("node").alias("representative"))
         copies = salted_join(self._candidates.select("set_key", "doc_id"), owners, ["set_key"], F.col("doc_id"))
-        return copies.where(F.col("doc_id") != F.col("representative")).select("doc_id", "representative")
+        return copies.where(F.col("doc_id") != F.col("representative")).select("doc_id", "representative").distinct()
 
     def pairs(self) -> DataFrame:
         """Every link between representatives: ``doc_a`` < ``doc_b`` and their ``similarity``.
@@ -98,7 +98,9 @@ class JaccardJoin:
             rest = sized.where(~F.col("is_settled") & ~is_last_pass)
             is_last_pass = (F.col("n_open") == 1) | (F.col("settled_share") < _MIN_SETTLED_SHARE)
         labelled = self._rows.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        return labelled.select("doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id"), "row_key")
+        component = F.coalesce("label", "doc_id").alias("component_id")
+        folded = materialize(labelled.select("doc_id", "n_shingles", component, "row_key", "n_rows"))
+        return documents.unfold(folded).drop("repeat")
 
     def drop_near_copies(self) -> DataFrame:
         """The document with the smallest id of each component, with all its columns. Repeated rows stay once."""

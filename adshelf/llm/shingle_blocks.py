@@ -27,7 +27,10 @@ from adshelf.llm.frequencies import HOLDER_BITS, MESSAGES, FrequencyExchange, di
 from adshelf.llm.tasks import map_cogroups, map_groups, offsets_of, sorted_set, text_slices
 from adshelf.llm.words import hash_strings, ngram_hashes, split_words
 
-_SETS_SCHEMA = f"row_key {documents.ROW_KEY_TYPE}, n_shingles long, set_key binary, blocks array<long>, shingles binary"
+_SETS_SCHEMA = (
+    f"row_key {documents.ROW_KEY_TYPE}, n_rows long, n_shingles long, "
+    "set_key binary, blocks array<long>, shingles binary"
+)
 # Shingles are counted under shortened hashes, of which about one in a thousand collides. That only adds candidates.
 _SPARE_BITS = 7
 _ROW_OVERHEAD_BYTES = 100
@@ -47,9 +50,11 @@ def shingle_sets(texts: pa.Table, width: int) -> list[np.ndarray]:
 def blocked_sets(
     docs: DataFrame, width: int, threshold: Fraction, shard_bytes: int, max_fan_out: int = 8192
 ) -> DataFrame:
-    """Per row, ``row_key`` and ``n_shingles``; if it may have links, also ``set_key``, ``blocks`` and ``shingles``."""
-    rows = docs.select(documents.row_key("text"), documents.text())
-    size = rows.agg(F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES)).first()[0] or 1
+    """``row_key`` and ``n_shingles``; for a text that may have links, also ``set_key``, ``blocks`` and ``shingles``.
+
+    Each row stands for ``n_rows`` equal rows of ``docs``.
+    """
+    rows, size = _spreadable_rows(docs, shard_bytes)
     n_shards = math.ceil(size / shard_bytes)
     exchange = FrequencyExchange.among(n_shards, min(size.bit_length() + _SPARE_BITS, 62), max_fan_out)
     plan = _Plan(width, threshold, exchange)
@@ -58,6 +63,21 @@ def blocked_sets(
     return map_cogroups(shards, replies, ["node"], plan.assign, _SETS_SCHEMA)
 
 
+def _spreadable_rows(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """Rows that a hash of their key deals evenly into shards, and their size in bytes.
+
+    Rows with one id and text hash alike. Folding them costs a shuffle of the texts, so it is done only if the repeats
+    of some row would fill a shard. The links are the same either way.
+    """
+    rows = docs.select(documents.row_key("text"), documents.text())
+    n_rows, size = F.count("*").alias("n_rows"), F.max(F.octet_length("text") + _ROW_OVERHEAD_BYTES).alias("size")
+    keys = rows.groupBy("row_key").agg(n_rows, size)
+    whole, folded, repeated = keys.selectExpr("sum(n_rows * size)", "sum(size)", "max((n_rows - 1) * size)").first()
+    if whole and repeated > shard_bytes:
+        return rows.groupBy("row_key", "text").agg(n_rows), folded
+    return rows.withColumn("n_rows", F.lit(1).cast("long")), whole or 1
+
+
 @dataclass(frozen=True)
 class _Plan:
     width: int
@@ -89,6 +109,7 @@ class _Plan:
         return pa.table(
             {
                 "row_key": shard["row_key"],
+                "n_rows": shard["n_rows"],
                 "n_shingles": sizes,
                 "set_key": pa.array(set_keys, pa.binary()),
                 "blocks": pa.array(blocks, pa.list_(pa.int64())),

@@ -127,6 +127,16 @@ def test_one_row_stays_of_each_group_whatever_the_ids(spark):
     assert rows(kept, "doc_id", "text") == [(None, one), (1, None), (2, None), (4, one)]
 
 
+def test_rows_whose_repeats_would_fill_a_shard_are_folded_and_all_come_back(spark):
+    rng = random.Random(5)
+    hot, other = prose(rng, 100), prose(rng, 100)
+    given = [(8, hot)] * 1500 + [(None, hot)] * 700 + [(3, f"{hot} tail"), (9, other), (9, other), (1, None)]
+    docs = documents(spark, given)
+    assert rows(blocked_sets(docs, 5, THRESHOLD, 50_000), "n_rows") == [(1,), (1,), (2,), (700,), (1500,)]
+    found = JaccardJoin(docs, shard_bytes=50_000).components().drop("row_key")
+    assert rows(found) == [(None, 96, None)] * 700 + [(1, 0, 1), (3, 97, 3)] + [(8, 96, 3)] * 1500 + [(9, 96, 9)] * 2
+
+
 @pytest.mark.parametrize("given", [[], [(1, None), (2, "")]], ids=["empty", "wordless"])
 def test_without_words_there_are_no_links(spark, given):
     found = JaccardJoin(documents(spark, given)).components().drop("row_key")
