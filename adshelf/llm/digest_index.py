@@ -2,6 +2,7 @@
 
 The index is a Parquet table that is bucketed and sorted by digest. A delivery is reduced to one row per digest and
 shuffled to match those buckets, so a sort-merge anti-join finds the new texts without ever shuffling the index.
+While each bucket is one file, the index is not sorted again either; ``absorb`` brings a grown index back to that state.
 """
 
 import json
@@ -13,12 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adshelf.llm import documents
+from adshelf.llm.tasks import switched_on
 from adshelf.operators.joins import salted_join
 from adshelf.sources.files import exists, join_path, matching_paths, read_text, write_text
 from adshelf.sources.scratch import materialize, scratch_folder
 
 # Any run of white space other than one plain space, which would be replaced by itself.
 _IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+# Lets the planner rely on the order within a bucket that is a single file.
+_SORTED_SCAN = "spark.sql.legacy.bucketedTableScan.outputOrdering"
 
 
 def text_digest() -> Column:
@@ -71,7 +75,9 @@ class DigestIndex:
         bounds = rows.approxQuantile("doc_id", [step / increments for step in range(increments)], 0.01)[1:]
         increment = sum((F.coalesce(F.col("doc_id") > bound, F.lit(True)).cast("int") for bound in bounds), F.lit(0))
         for step in range(len(bounds) + 1):
-            self._append(rows.where(increment == step).groupBy("digest").agg(F.min("doc_id").alias("keep_id")))
+            candidates = rows.where(increment == step).groupBy("digest").agg(F.min("doc_id").alias("keep_id"))
+            # Unless they are stored, Spark may move the anti-join ahead of the folding of a hot text's copies.
+            self._append(materialize(candidates))
 
         first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key.fingerprint", "serial"))["serial"]
         groups = rows.groupBy("digest").agg(first.alias("first"), F.count("*").alias("group_size"))
@@ -90,10 +96,17 @@ class DigestIndex:
         kept = self.admit(docs).where("kept").select("row_key", F.lit(1).alias("copies"))
         return documents.take_rows(docs, documents.row_key("text"), kept)
 
+    def absorb(self, other: "DigestIndex") -> None:
+        """Add the entries of another index, which stays as it is. A text that both know keeps the id that it has here.
+
+        Every increment adds a file to each bucket. A new index that absorbs an old one is its compacted copy, with one
+        sorted file in each of any number of buckets. Absorbing again, as after a failure, adds only what is missing.
+        """
+        self._append(other.entries())
+
     def _append(self, candidates: DataFrame) -> None:
-        # Unless the candidates are stored, Spark may move the anti-join ahead of the folding of a hot text's copies.
-        arrivals = self.unseen(materialize(candidates).repartition(self.buckets, "digest"))
-        with self._as_table() as table:
+        arrivals = self.unseen(candidates.repartition(self.buckets, "digest"))
+        with self._as_table() as table, switched_on(self.spark, _SORTED_SCAN):
             arrivals.write.insertInto(table)
 
     @contextmanager

@@ -4,7 +4,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from weakref import WeakSet
 
@@ -60,14 +60,19 @@ def map_cogroups(
 
 
 @contextmanager
-def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a write's shuffle files when it ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Turn a setting of the session on for the actions that run inside the block."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(setting, before)
+
+
+def prompt_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark drop a write's shuffle files when it ends, not at some later garbage collection."""
+    return switched_on(spark, _SHUFFLE_CLEANUP)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int, max_rows: int = 1 << 16) -> Batches:

@@ -3,8 +3,10 @@
 import hashlib
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
+from adshelf.llm import digest_index
 from adshelf.llm.digest_index import DigestIndex
 from tests.builders import session_settings
 from tests.compare import rows
@@ -51,6 +53,23 @@ def test_the_anti_join_merges_without_shuffling_the_index(spark, capsys):
     assert plan.count("Exchange") == 1
 
 
+def test_absorbing_compacts_an_index_into_sorted_buckets_that_are_merged_as_they_lie(spark, tmp_path, capsys):
+    grown, compact = DigestIndex(spark, buckets=2), DigestIndex(spark, str(tmp_path), buckets=5)
+    grown.admit(documents(spark, [(n, f"text {n % 150}") for n in range(200)]), increments=3)
+    for _ in range(2):
+        compact.absorb(grown)
+    assert rows(compact.entries()) == rows(grown.entries())
+    stored = [pq.read_table(file)["digest"].to_pylist() for file in tmp_path.glob("digests/*.parquet")]
+    assert len(stored) == 5
+    assert all(digests == sorted(digests) for digests in stored)
+
+    with session_settings(spark, {digest_index._SORTED_SCAN: "true"}):
+        compact.unseen(spark.range(10).selectExpr("binary(string(id)) AS digest")).explain()
+    assert capsys.readouterr().out.count("Sort [") == 1
+    found = compact.admit(documents(spark, [(n + 1000, f"text {n}") for n in range(160)]))
+    assert rows(found, "keep_id") == [(n if n < 150 else n + 1000,) for n in range(160)]
+
+
 def test_one_row_stays_of_repeated_rows_and_rows_without_an_id(spark):
     given = [(1, "a b")] * 3 + [(1, "a  b"), (1, "own"), (None, "a b"), (None, "lone"), (None, "lone")]
     docs = documents(spark, given + [(number, "hot") for number in range(10, 3000)])
