@@ -19,8 +19,6 @@ from adshelf.llm.tasks import Batches, map_batches, map_cogroups
 from adshelf.operators.ranking import top_k
 from adshelf.sources.scratch import materialize
 
-MAX_PARTS = 1024
-
 _MATCHES = "query_id long, vec_id long, score double"
 _SAMPLE_ROWS_PER_PART = 16
 _MATRIX_CELLS = 1 << 21
@@ -29,6 +27,9 @@ _MATRIX_CELLS = 1 << 21
 class PartitionIndex:
     """An index of all rows of ``vec_id`` and ``embedding``. The router is fitted on ``sample_size`` of them.
 
+    By default ``n_parts`` is twice the square root of the number of rows, as far as the sample has 16 rows for each
+    part; a larger table needs a larger sample to get more. There are never more parts than distinct sampled vectors.
+
     A row takes no part, in the index or as a query, if its id is null or its vector is null, zero, holds a null or
     non-finite component, or has another length than most. Of rows that repeat an id, the smallest vector counts.
     A task holds about ``block_rows`` vectors and as many queries, however many fall into one part.
@@ -45,7 +46,7 @@ class PartitionIndex:
 
         sample = _matrix(_sample(vectors, sample_size, seed=0)["vector"]) if n_rows else np.zeros((1, 1))
         n_parts = n_parts or min(2 * math.isqrt(n_rows), len(sample) // _SAMPLE_ROWS_PER_PART)
-        self.router = learn_router(sample, min(max(n_parts, 1), MAX_PARTS))
+        self.router = learn_router(sample, max(n_parts, 1))
         self.rows = materialize(_per_part(_routed(vectors, self.router, 1)))
 
     def search(self, queries: DataFrame, k: int = 10, probes: int | None = None, recall: float = 0.97) -> DataFrame:
