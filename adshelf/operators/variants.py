@@ -12,8 +12,11 @@ from adshelf.operators.counts import count_ad_events, count_traffic, sums
 from adshelf.operators.logs import rows_between
 from adshelf.operators.models import RANKED_PRODUCT, lists_from_counts, top_products
 from adshelf.operators.ranking import best_products
+from adshelf.operators.slicing import in_slices
 from adshelf.schemas import ADVERTISER_DAY, ADVERTISER_PRODUCT, LIST_LENGTH, LOOKBACK_DAYS, PRODUCT_DAY
+from adshelf.sources.scratch import materialize
 
+_COPIES_PER_TASK = 2_000_000
 _BUILT_LISTS = "array<struct<date: date, ranking: array<string>, n_kept: int, products: array<string>>>"
 
 
@@ -29,11 +32,13 @@ def confidence_top_ctr(
 def pool_trailing_days(counts: DataFrame, lookback_days: int) -> DataFrame:
     """For each day, each product's counts summed over that day and the ``lookback_days`` before it.
 
-    A product's days are brought together first, so the copies for the overlapping windows are never shuffled.
+    A product's days are brought together first, so the copies for the overlapping windows are never shuffled. Spark
+    sizes tasks by what is shuffled and cannot see those copies, so their number sets the number of tasks here. An
+    advertiser's products stay side by side, which lets a ranking cut most lists before its own shuffle.
     """
     measures = [column for column in counts.columns if column not in PRODUCT_DAY]
     return (
-        counts.repartition(*ADVERTISER_PRODUCT)
+        in_slices(materialize(counts), ADVERTISER_PRODUCT, _COPIES_PER_TASK // (lookback_days + 1))
         .withColumn("date", each_shift(F.col("date"), 0, lookback_days))
         .groupBy(*PRODUCT_DAY)
         .agg(*sums(*measures))
