@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from adshelf.functions.rates import ranking_ctr, reported_ctr
 from adshelf.operators.counts import count_ad_events, count_traffic, count_views
 from adshelf.operators.ranking import best_products, top_k
-from adshelf.schemas import ADVERTISER_DAY, CTR_MODEL, LIST_KEY, LIST_LENGTH, PRODUCT_DAY, RECOMMENDATIONS, VIEWS_MODEL
+from adshelf.schemas import ADVERTISER_DAY, CTR_MODEL, LIST_LENGTH, PRODUCT_DAY, RECOMMENDATIONS, VIEWS_MODEL
 
 RANKED_PRODUCT = [*ADVERTISER_DAY, "rank", "product_id"]
+# A list's key in the order that sorts an advertiser's rows side by side, where their repeated ids compress well.
+ADVERTISER_LIST = ["advertiser_id", "date", "modelo"]
 
 
 def ctr_table(ads: DataFrame, active: DataFrame | None = None) -> DataFrame:
@@ -58,7 +60,7 @@ def model_scores(counts: DataFrame) -> DataFrame:
 
 def lists_from_counts(counts: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Both models' lists as one consolidated table, from clicks, impressions and views per product-day."""
-    return best_products(model_scores(counts), LIST_KEY, F.col("score"), k).select(RECOMMENDATIONS.names)
+    return best_products(model_scores(counts), ADVERTISER_LIST, F.col("score"), k).select(RECOMMENDATIONS.names)
 
 
 def recommend(logs: DataFrame, active: DataFrame | None = None, k: int = LIST_LENGTH) -> DataFrame:
