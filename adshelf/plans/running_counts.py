@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adshelf.operators.counts import count_traffic, sums
+from adshelf.operators.slicing import in_slices
 from adshelf.schemas import BIGINT, PRODUCT_DAY, TRAFFIC_COUNTS, table_schema
 from adshelf.sources.day_tables import BatchLedger, DayTable
 from adshelf.sources.files import join_path
 
 _BATCHES = table_schema(first_batch=BIGINT, last_batch=BIGINT)
 _STORED = StructType([*TRAFFIC_COUNTS, *_BATCHES])
+_ROWS_PER_TASK = 1_000_000
 
 
 class RunningCounts:
@@ -27,7 +29,8 @@ class RunningCounts:
         faulty delivery can be corrected.
         """
         counts = count_traffic(logs).withColumns(dict.fromkeys(_BATCHES.names, F.lit(batch_id).cast(BIGINT)))
-        self._ledger.merge_into(self._table, counts, batch_id, _add_up)
+        # In key order the repeated ids compress well, both in the files and when those are shuffled.
+        self._ledger.merge_into(self._table, counts.sortWithinPartitions(*PRODUCT_DAY), batch_id, _add_up)
 
     def read(self) -> DataFrame:
         """The current counts."""
@@ -45,4 +48,5 @@ class RunningCounts:
 
 def _add_up(parts: DataFrame) -> DataFrame:
     batches = F.min("first_batch").alias("first_batch"), F.max("last_batch").alias("last_batch")
-    return parts.groupBy(*PRODUCT_DAY).agg(*sums("clicks", "impressions", "views"), *batches)
+    product_days = in_slices(parts, PRODUCT_DAY, _ROWS_PER_TASK).groupBy(*PRODUCT_DAY)
+    return product_days.agg(*sums("clicks", "impressions", "views"), *batches).sortWithinPartitions(*PRODUCT_DAY)

@@ -49,16 +49,19 @@ class DayTable:
         """Add or replace the folders that ``rows`` fall into. A job that fails leaves them as they were."""
         self._replace(rows, [])
 
-    def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
-        """Make ``rows``, which must all be dated within ``days``, the content of those days, even if there are none."""
-        self._replace(rows, [f"date={day}" for day in set(days)])
+    def replace_days(self, rows: DataFrame, days: Collection[date], rebalance: bool = True) -> None:
+        """Make ``rows``, which must all be dated within ``days``, the content of those days, even if there are none.
+
+        Rows that are already divided among tasks by day need no ``rebalance``, which saves a shuffle.
+        """
+        self._replace(rows, [f"date={day}" for day in set(days)], rebalance)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. The old rows stay readable until the new ones are written."""
         self._replace(rows, ["date=*"])
 
-    def _replace(self, rows: DataFrame, scope: list[str]) -> None:
-        replace_partitions(self._as_stored(rows), self.root, self.fmt, self.partition_by, scope)
+    def _replace(self, rows: DataFrame, scope: list[str], rebalance: bool = True) -> None:
+        replace_partitions(self._as_stored(rows), self.root, self.fmt, self.partition_by, scope, rebalance)
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return rows.select(self.schema.names)
@@ -104,9 +107,10 @@ class BatchLedger(DayTable):
     def __init__(self, spark: SparkSession, root: str, schema: StructType) -> None:
         super().__init__(spark, root, StructType([*schema, StructField("batch", BIGINT)]))
 
-    def record(self, contribution: DataFrame, batch_id: int) -> list[date]:
+    def record(self, contribution: DataFrame, batch_id: int, rebalance: bool = True) -> list[date]:
         """File a batch's contribution in place of any earlier attempt, and return the days that either touches."""
-        self._replace(contribution.withColumn("batch", F.lit(batch_id).cast(BIGINT)), [f"date=*/batch={batch_id}"])
+        rows = contribution.withColumn("batch", F.lit(batch_id).cast(BIGINT))
+        self._replace(rows, [f"date=*/batch={batch_id}"], rebalance)
         return _days_of(self._batch_folders(batch_id))
 
     def merge_into(
@@ -116,15 +120,17 @@ class BatchLedger(DayTable):
 
         A new batch is added to the stored totals, so its cost does not depend on how many came before. A batch that
         the ledger knows may or may not have reached the totals, so its days are added up afresh from the ledger.
+
+        Both tables are written by the tasks that aggregate them, so ``add_up`` should give each task only a few days.
         """
         is_replay = bool(self._batch_folders(batch_id))
-        if not (days := self.record(contribution, batch_id)):
+        if not (days := self.record(contribution, batch_id, False)):
             return
         if is_replay:
             parts = self.read(days)
         else:
             parts = self._scan(self._batch_folders(batch_id)).unionByName(totals.read(days), allowMissingColumns=True)
-        totals.replace_days(add_up(parts), days)
+        totals.replace_days(add_up(parts), days, rebalance=False)
 
     def _batch_folders(self, batch_id: int) -> list[str]:
         return self._matching(f"date=*/batch={batch_id}")
