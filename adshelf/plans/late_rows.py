@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adshelf.functions.dates import hours_into
+from adshelf.functions.lists import products_by_rank
 from adshelf.operators.counts import counted_events, event_kinds
 from adshelf.operators.logs import distinct_days, keep_active
-from adshelf.operators.models import lists_from_counts
-from adshelf.schemas import LIST_ENTRY, LIST_LENGTH, MOMENT, PRODUCT_DAY
+from adshelf.operators.models import ADVERTISER_LIST, lists_from_counts
+from adshelf.schemas import ADVERTISER_PRODUCT, LIST_KEY, LIST_LENGTH, MOMENT, PRODUCT_DAY
 from adshelf.sources.day_tables import ListStore
 from adshelf.sources.inputs import MissingColumnError
 from adshelf.sources.scratch import materialize
@@ -39,37 +40,65 @@ def days_with_late_rows(
 def count_by_arrival(logs: DataFrame, active: DataFrame, deadline_hours: int = DEADLINE_HOURS) -> DataFrame:
     """Clicks, impressions and views per product-day, and as ``late_clicks`` and so on how many came late.
 
-    The table is computed once, so that the steps which follow do not go back to the logs.
+    The table is computed once, so that the steps which follow do not go back to the logs. It is written in
+    order of advertiser and product, which keeps it small when a file holds too many ids for Parquet's dictionary.
     """
     kinds = event_kinds()
     totals = [F.count_if(is_kind).alias(name) for name, is_kind in kinds.items()]
     late = [F.count_if(is_kind & F.col("is_late")).alias(f"late_{name}") for name, is_kind in kinds.items()]
     events = counted_events(logs).withColumn("is_late", _is_late(deadline_hours))
-    return materialize(keep_active(events.groupBy(*PRODUCT_DAY).agg(*totals, *late), active))
+    counts = keep_active(events.groupBy(*PRODUCT_DAY).agg(*totals, *late), active)
+    return materialize(counts.sortWithinPartitions(*ADVERTISER_PRODUCT))
 
 
 def publish_on_time_lists(counts: DataFrame, store: ListStore, k: int = LIST_LENGTH) -> None:
     """Replace the store by the lists as the nightly runs saw them, without the rows that came late."""
     on_time = counts.withColumns({name: F.col(name) - F.col(f"late_{name}") for name in event_kinds()})
-    store.replace_all(lists_from_counts(on_time, k))
+    store.replace_all(_entries_by_folder(_whole_lists(on_time, k)), rebalance=False)
 
 
 def refresh_late_days(counts: DataFrame, store: ListStore, k: int = LIST_LENGTH) -> DataFrame:
     """Rebuild the days that received late rows, and return each product whose place differs from the stored one.
 
     Only days on which something differs are rewritten, so a second run changes nothing and reports nothing.
+    Lists are compared whole, in the task that ranks them, so no entry is shuffled by its product.
     """
     late_days = distinct_days(counts.where(F.greatest(*[f"late_{name}" for name in event_kinds()]) > 0))
-    rebuilt = lists_from_counts(counts.where(F.col("date").isin(late_days)), k).withColumnRenamed("rank", "new_rank")
-    stored = store.read(late_days).withColumnRenamed("rank", "old_rank")
-    compared = materialize(stored.join(rebuilt, LIST_ENTRY, "full"))
+    rebuilt = _whole_lists(counts.where(F.col("date").isin(late_days)), k)
+    old = F.collect_list(F.struct("product_id", "rank")).alias("old")
+    both = store.read(late_days).groupBy(*ADVERTISER_LIST).agg(old).join(rebuilt, ADVERTISER_LIST, "full")
+    moves = _moves(F.coalesce("old", F.array()), F.coalesce("products", F.array()))
+    compared = materialize(both.select(*LIST_KEY, "products", moves.alias("moves")))
 
-    changes = compared.where(~F.col("old_rank").eqNullSafe(F.col("new_rank")))
+    changes = compared.select(*LIST_KEY, F.inline("moves"))
     if changed_days := distinct_days(changes):
-        corrected = compared.where(F.col("date").isin(changed_days) & F.col("new_rank").isNotNull())
-        store.replace_days(corrected.withColumnRenamed("new_rank", "rank"), changed_days)
+        corrected = compared.where(F.col("date").isin(changed_days))
+        store.replace_days(_entries_by_folder(corrected), changed_days, rebalance=False)
     return changes
 
 
+def _whole_lists(counts: DataFrame, k: int) -> DataFrame:
+    """Both models' lists, each as one row with its at most ``k`` ``products`` in order."""
+    return lists_from_counts(counts, k).groupBy(*ADVERTISER_LIST).agg(products_by_rank().alias("products"))
+
+
+def _entries_by_folder(lists: DataFrame) -> DataFrame:
+    """Bring whole lists together by day and model, as the store files them, and only then give each entry a row."""
+    entries = lists.hint("rebalance", "date", "modelo").select("*", F.posexplode("products").alias("at", "product_id"))
+    return entries.withColumn("rank", F.col("at").cast("long") + 1)
+
+
+def _moves(old: Column, products: Column) -> Column:
+    """The products whose rank among the ``old`` entries is not their place in ``products``, with both ranks."""
+
+    def move(product: Column, old_rank: Column) -> Column:
+        new_rank = F.nullifzero(F.array_position(products, product))
+        return F.struct(product.alias("product_id"), old_rank.alias("old_rank"), new_rank.alias("new_rank"))
+
+    listed = F.transform(old, lambda entry: move(entry["product_id"], entry["rank"]))
+    entering = F.transform(F.array_except(products, old["product_id"]), lambda new: move(new, F.lit(None).cast("long")))
+    return F.filter(F.concat(listed, entering), lambda entry: ~entry["old_rank"].eqNullSafe(entry["new_rank"]))
+
+
 def _is_late(deadline_hours: int) -> Column:
     return F.col("received_at") >= hours_into(F.col("date"), deadline_hours)

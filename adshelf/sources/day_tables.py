@@ -56,9 +56,9 @@ class DayTable:
         """
         self._replace(rows, [f"date={day}" for day in set(days)], rebalance)
 
-    def replace_all(self, rows: DataFrame) -> None:
+    def replace_all(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Make ``rows`` the whole table. The old rows stay readable until the new ones are written."""
-        self._replace(rows, ["date=*"])
+        self._replace(rows, ["date=*"], rebalance)
 
     def _replace(self, rows: DataFrame, scope: list[str], rebalance: bool = True) -> None:
         replace_partitions(self._as_stored(rows), self.root, self.fmt, self.partition_by, scope, rebalance)
