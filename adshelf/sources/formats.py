@@ -1,6 +1,7 @@
 """Readers and writers for Parquet and CSV, set up so that ids come back byte for byte."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ CSV_READING = {**_CSV_DIALECT, "nullValue": chr(0xFDD0) + chr(0xFDD1)}
 # A CSV file whose fields may hold line breaks is read by one task, so such files are kept short.
 _CSV_WRITING = {**_CSV_DIALECT, "lineSep": "\n", "maxRecordsPerFile": "1000000"}
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 8
+
 
 def write_table(df: DataFrame, path: str, fmt: str = PARQUET, partition_by: Sequence[str] = ()) -> None:
     """Write a table in place of its earlier version. A path that holds anything else is refused, not replaced.
@@ -54,7 +58,8 @@ def replace_partitions(
 ) -> None:
     """Add or replace the partitions that ``df`` has rows for. They are written aside, then moved into place.
 
-    Partitions that get no rows are emptied if they lie under one of the glob patterns in ``scope``.
+    Partitions that get no rows are emptied if they lie under one of the glob patterns in ``scope``. Without
+    ``rebalance`` the rows are not shuffled, and a task that feeds only a few partitions does not sort them either.
     """
     spark = df.sparkSession
 
@@ -63,7 +68,8 @@ def replace_partitions(
         return {file for pattern in patterns for file in matching_paths(spark, pattern)}
 
     earlier_files = files_in_scope()
-    _writer(df, fmt, partition_by, rebalance).option("partitionOverwriteMode", "dynamic").save(root)
+    with nullcontext() if rebalance else _files_kept_open(spark):
+        _writer(df, fmt, partition_by, rebalance).option("partitionOverwriteMode", "dynamic").save(root)
     # Every write gives its files new names, so a file that is still there marks a folder that got no rows.
     for folder in {file.rpartition("/")[0] for file in earlier_files and earlier_files & files_in_scope()}:
         write_table(empty_table(spark, df.schema).drop(*partition_by), folder, fmt)
@@ -95,6 +101,22 @@ def _refuse_foreign_files(spark: SparkSession, path: str, own_names: Sequence[st
         raise FileExistsError(f"{path} holds something other than an earlier version of this table")
 
 
+@contextmanager
+def _files_kept_open(spark: SparkSession) -> Iterator[None]:
+    """Let a task write to several partitions at once. By default it sorts, and so spills, all its rows first.
+
+    Spark offers this only as a setting of the session. A value that the session has already is left alone.
+    """
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_FILES_SETTING)
+
+
 def _writer(df: DataFrame, fmt: str, partition_by: Sequence[str], rebalance: bool) -> DataFrameWriter:
     if partition_by and rebalance:
         df = df.hint("rebalance", *partition_by)
