@@ -1,8 +1,10 @@
 """Readers and writers for Parquet and CSV, set up so that ids come back byte for byte."""
 
+import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager, nullcontext, suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,8 +29,7 @@ CSV_READING = {**_CSV_DIALECT, "nullValue": chr(0xFDD0) + chr(0xFDD1)}
 # A CSV file whose fields may hold line breaks is read by one task, so such files are kept short.
 _CSV_WRITING = {**_CSV_DIALECT, "lineSep": "\n", "maxRecordsPerFile": "1000000"}
 
-_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
-_OPEN_FILES = 8
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 
 def write_table(df: DataFrame, path: str, fmt: str = PARQUET, partition_by: Sequence[str] = ()) -> None:
@@ -68,8 +69,8 @@ def replace_partitions(
         return {file for pattern in patterns for file in matching_paths(spark, pattern)}
 
     earlier_files = files_in_scope()
-    with nullcontext() if rebalance else _files_kept_open(spark):
-        _writer(df, fmt, partition_by, rebalance).option("partitionOverwriteMode", "dynamic").save(root)
+    with nullcontext(df) if rebalance else _with_files_kept_open(df) as rows:
+        _writer(rows, fmt, partition_by, rebalance).option("partitionOverwriteMode", "dynamic").save(root)
     # Every write gives its files new names, so a file that is still there marks a folder that got no rows.
     for folder in {file.rpartition("/")[0] for file in earlier_files and earlier_files & files_in_scope()}:
         write_table(empty_table(spark, df.schema).drop(*partition_by), folder, fmt)
@@ -102,19 +103,23 @@ def _refuse_foreign_files(spark: SparkSession, path: str, own_names: Sequence[st
 
 
 @contextmanager
-def _files_kept_open(spark: SparkSession) -> Iterator[None]:
-    """Let a task write to several partitions at once. By default it sorts, and so spills, all its rows first.
+def _with_files_kept_open(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` in a session whose tasks write to several partitions at once instead of sorting, and so spilling, first.
 
-    Spark offers this only as a setting of the session. A value that the session has already is left alone.
+    Spark offers this only as a setting, and a write fails if the setting is withdrawn under it. Other threads may be
+    writing through the caller's session, so that one is left as it is.
     """
-    if spark.conf.get(_OPEN_FILES_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+    spark, view = df.sparkSession, f"adshelf_{uuid.uuid4().hex}"
+    session = spark.newSession()
+    for key, value in (_OPEN_FILES | spark.conf.getAll).items() - session.conf.getAll.items():
+        # Settings of the whole application are refused, and hold for every session anyway.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
+    df.createGlobalTempView(view)
     try:
-        yield
+        yield session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        spark.conf.unset(_OPEN_FILES_SETTING)
+        spark.catalog.dropGlobalTempView(view)
 
 
 def _writer(df: DataFrame, fmt: str, partition_by: Sequence[str], rebalance: bool) -> DataFrameWriter:

@@ -12,3 +12,17 @@ def test_logs_go_to_their_folders_without_being_sorted_or_shuffled(spark, tmp_pa
     assert [outcome.count() for outcome in outcomes] == [150, 150]
     assert (cost.shuffled_rows, cost.task_memory) == (0, 0)
     assert spark.conf.getAll == settings
+
+
+def test_the_split_changes_no_setting_under_other_writes_of_the_session(spark, tmp_path, monkeypatch):
+    logs = stacked(spark, [(APRIL_28, "A", "p", 1, 1, 1)])
+    settings, seen, save = spark.conf.getAll, [], type(logs.write).save
+
+    def look_and_save(*args):
+        seen.append(spark.conf.getAll)
+        save(*args)
+
+    monkeypatch.setattr(type(logs.write), "save", look_and_save)
+    intake.validate_logs(logs, str(tmp_path))
+    assert seen == [settings]
+    assert not [table for table in spark.catalog.listTables("global_temp") if table.name.startswith("adshelf_")]
